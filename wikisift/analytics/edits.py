@@ -34,7 +34,7 @@ def with_edits(rows: DataFrame, revisions: DataFrame, repeats: bool = True) -> D
     Pass ``repeats=False`` if every title occurs once, to save the search for hot titles.
     """
     counts = distinct_edits(revisions, "title").groupBy("title").agg(F.count("*").alias("edits"))
-    return lookup(rows, counts, "title", hot=None if repeats else []).fillna(0, "edits")
+    return lookup(rows, counts, "title", hot=None if repeats else {}).fillna(0, "edits")
 
 
 def monthly_activity(revisions: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def with_views(
     Pass ``repeats=False`` if every title occurs once, to save the search for hot titles.
     """
     totals = sum_views(in_scope(pageviews, scope), "title")
-    return lookup(rows, totals, "title", hot=None if repeats else []).fillna(0, "views")
+    return lookup(rows, totals, "title", hot=None if repeats else {}).fillna(0, "views")
 
 
 def top_titles_by_day(pageviews: DataFrame, k: int = 100) -> DataFrame:

@@ -21,7 +21,7 @@ from wikisift.sources import filesystem
 from wikisift.sources.scratch import materialize_measured, store
 from wikisift.sources.service import OUTCOME, FetchPolicy, Transport, fetch
 from wikisift.sources.stored_tables import AppendTable, KeyedTable
-from wikisift.sources.tables import literal_rows
+from wikisift.sources.tables import literal_rows, read_parquet_table
 
 # A stop costs at most the requests of one portion.
 REQUESTS_PER_PORTION = 1_000_000
@@ -31,7 +31,7 @@ def read_log(spark: SparkSession, log_dir: str, table: str = "title_responses")
     """A log of ``title_responses`` or ``top_responses``; it is empty before the first crawl."""
     if not filesystem.exists(spark, log_dir):
         return literal_rows(spark, [], TABLE_SCHEMAS[table])
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(filesystem.escape_glob(log_dir))
+    return read_parquet_table(spark, log_dir, table)
 
 
 def fetch_and_store(

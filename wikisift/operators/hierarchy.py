@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikisift.operators.chains import follow_chains
-from wikisift.operators.skew import hot_keys, lookup
+from wikisift.operators.skew import HotKeys, hot_keys, lookup
 from wikisift.sources.scratch import materialize, materialize_measured
 from wikisift.sources.tables import literal_rows
 
@@ -44,7 +44,7 @@ def depths_below(edges: DataFrame, root: str) -> DataFrame:
             reached = reached.withColumn("improved", F.lit(True))
 
 
-def _descend(moves: DataFrame, reached: DataFrame, hot: list[int]) -> DataFrame:
+def _descend(moves: DataFrame, reached: DataFrame, hot: HotKeys) -> DataFrame:
     offers = lookup(moves, reached, "node", "inner", hot).where("improved OR length = 0")
     return offers.groupBy(F.col("child").alias("node")).agg(
         F.expr("min(depth + length) AS depth"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wikisift.operators.skew import is_hot, shuffle_partitions
+from wikisift.operators.skew import HotKeys, is_hot, shuffle_partitions
 from wikisift.sources.scratch import materialize
 
 
@@ -14,7 +14,7 @@ def in_order(
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
-    hot: Sequence[int],
+    hot: HotKeys,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and its neighbours.
 

@@ -13,7 +13,7 @@ step. Its remainder is a geometric series and is added in closed form (Haveliwal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikisift.operators.skew import hot_keys, lookup
+from wikisift.operators.skew import HotKeys, hot_keys, lookup
 from wikisift.sources.scratch import materialize, materialize_measured
 
 # Steps in one Spark query; they share one shuffle of the edges. Six spans loops of 1, 2, 3 and 6.
@@ -54,7 +54,7 @@ def pagerank(
             return state.select("node", (estimate / (overall["total"] or 1.0)).alias("score"))
 
 
-def _step(moves: DataFrame, state: DataFrame, hot: list[int]) -> DataFrame:
+def _step(moves: DataFrame, state: DataFrame, hot: HotKeys) -> DataFrame:
     arrivals = lookup(moves, state, "node", "inner", hot)
     return arrivals.groupBy(F.col("target").alias("node")).agg(
         F.expr("coalesce(sum(share * moving), 0) AS moving"),

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,12 @@ _DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_BYTES: 32 << 20}
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _TYPICAL_ROW_BYTES = 40
+# Salts fall on tasks at random; several per task even that out.
+_SALTS_PER_TASK = 8
+_EXACT_TYPES = ("string", "int", "bigint", "date", "timestamp_ntz")
+
+# The hash of each hot key, and into how many parts its rows are to be split.
+HotKeys = dict[int, int]
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -36,23 +43,27 @@ def is_small(rows: DataFrame) -> bool:
     return size <= _setting(rows.sparkSession, HOT_KEY_ROWS) * _TYPICAL_ROW_BYTES
 
 
-def hot_keys(rows: DataFrame, keys: str | Sequence[str]) -> list[int]:
-    """Hashes of the keys that have too many rows for one task.
+def hot_keys(rows: DataFrame, keys: str | Sequence[str]) -> HotKeys:
+    """The keys that have too many rows for one task, hottest first.
 
     They are estimated from a sample of the key columns. The estimate only steers how work is
     split, never what is computed. ``rows`` is read for it, so pass a scan or a stored table.
     """
     if is_small(rows):
-        return []
+        return {}
     limit = _setting(rows.sparkSession, HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sample = rows.select(F.xxhash64(*_as_list(keys)).alias("hash")).sample(fraction, seed=1)
     hot = sample.groupBy("hash").count().where(F.col("count") > limit * fraction)
-    return [row["hash"] for row in hot.orderBy(F.desc("count"), "hash").take(_MAX_HOT_KEYS)]
+    tasks = shuffle_partitions(rows.sparkSession)
+    return {
+        key: _SALTS_PER_TASK * min(tasks, math.ceil(count / fraction / limit))
+        for key, count in hot.orderBy(F.desc("count"), "hash").take(_MAX_HOT_KEYS)
+    }
 
 
-def is_hot(keys: str | Sequence[str], hot: Sequence[int]) -> Column:
-    return F.xxhash64(*_as_list(keys)).isin(list(hot))
+def is_hot(keys: str | Sequence[str], hot: HotKeys) -> Column:
+    return F.expr(f"xxhash64({', '.join(_as_list(keys))}) IN ({', '.join(f'{key}L' for key in hot)})")
 
 
 def lookup(
@@ -60,7 +71,7 @@ def lookup(
     table: DataFrame,
     keys: str | Sequence[str],
     how: str = "left",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
@@ -75,9 +86,12 @@ def lookup(
         raise TypeError(f"Both sides must have the same types for {keys}, to hash them alike")
     hot = hot_keys(rows, keys) if hot is None else hot
     if hot:
-        # The partition number spreads even identical rows, and a retried task salts as before.
-        salts = F.when(is_hot(keys, hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        parts = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
+        salts = F.when(is_hot(keys, hot), parts[F.xxhash64(*keys)]).otherwise(1)
+        # A retried task must salt as before, so nothing random or rounded goes into the salt.
+        # The partition number spreads even identical rows.
+        content = [name for name, kind in rows.dtypes if kind in _EXACT_TYPES and name not in keys]
+        salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *content), salts))
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = salted.join(copied, [*keys, "_salt"], how).drop("_salt")
     else:

@@ -8,14 +8,20 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wikisift.functions.times import epoch_micros, from_micros
 from wikisift.schemas import TABLE_SCHEMAS
+from wikisift.sources.filesystem import escape_glob
 
 # A stream that has fallen behind catches up in batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
 
+def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a file or folder with the declared schema of the table ``name``."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(escape_glob(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``."""
+    return read_parquet_table(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
