@@ -19,6 +19,7 @@ from wikisift.operators.near_matches import one_edit_matches
 from wikisift.operators.neighbours import nearest_neighbours
 from wikisift.operators.ordering import in_order
 from wikisift.operators.ranking import latest, median_of_counts
+from wikisift.operators.subtotals import subtotals
 from wikisift.sources.scratch import materialize
 
 
@@ -70,6 +71,20 @@ def test_median_of_counts(spark):
     assert_rows(medians, [(key, statistics.median(values)) for key, values in groups.items()])
 
 
+@pytest.mark.parametrize("colours", [2, 32, 33])
+def test_subtotals_equal_a_cube(spark, colours):
+    rows = spark.range(3000).selectExpr(
+        "id % 3 AS day",
+        f"string(id % {colours}) AS colour",
+        "string(id DIV 100 % 2) AS size",
+        "pmod(hash(id), 200) AS item",
+        "id AS amount",
+    )
+    cube = rows.cube("day", "colour", "size").agg(F.sum("amount"), F.count_distinct("item"))
+    found = subtotals(rows, ["day"], {"colour": "all", "size": "all"}, "amount", "item")
+    assert_rows(found, cube.dropna(subset="day").fillna("all"))
+
+
 def test_in_order_numbers_groups_across_slices(spark, any_size):
     chance = random.Random(1)
     rows = [(chance.choice([1, 1, 1, 2, n + 3]), n, chance.choice([None, n])) for n in range(300)]

@@ -56,7 +56,7 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*100, Partial", plan_of("top_articles_by_day"))
 
 
-def test_labelling_shuffles_once_and_needs_no_python(plan_of):
+def test_labelling_shuffles_titles_once_and_needs_no_python(plan_of):
     plan = plan_of("top_label")
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning(title") == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wikisift.functions.pages import PAGE_FIELDS, is_well_formed, parse_page
 from wikisift.functions.titles import normal_form
+from wikisift.operators.skew import spread
 from wikisift.sources.scratch import materialize_measured
 
 SUMMARY_FIELDS = ("id", "title", "timestamp")
@@ -21,7 +22,7 @@ def parse_records(records: DataFrame, *fields: str) -> DataFrame:
     well_formed = is_well_formed(page)
     values = [F.when(well_formed, PAGE_FIELDS[name].value(page)).alias(name) for name in fields]
     # Filters are not pushed through a generator, so each record is parsed exactly once.
-    parsed = records.select(*kept, F.explode(F.array(parse_page("xml", fields))).alias("_page"))
+    parsed = spread(records).withColumn("_page", F.explode(F.array(parse_page("xml", fields))))
     return parsed.select(*kept, well_formed.alias("well_formed"), *values)
 
 

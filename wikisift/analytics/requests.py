@@ -9,6 +9,7 @@ from wikisift.analytics.pages import distinct_titles
 from wikisift.analytics.responses import KINDS, RECENCY
 from wikisift.functions import urls
 from wikisift.functions.responses import is_good
+from wikisift.operators.skew import spread
 from wikisift.settings import ALL_ACCESS, REPORT_SCOPE, Endpoints, ViewScope
 
 
@@ -63,7 +64,8 @@ def open_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """
     keys = requests.columns
     history = (
-        responses.select(*keys, *RECENCY, "status", is_good().alias("good"))
+        spread(responses)
+        .select(*keys, *RECENCY, "status", is_good().alias("good"))
         .groupBy(keys)
         .agg(
             F.count("good").alias("attempts"),

@@ -3,17 +3,19 @@
 The latest response to a request is its answer, even if only an earlier one succeeded.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikisift.functions import responses as body
 from wikisift.operators.ranking import latest
+from wikisift.operators.skew import spread
 
 RECENCY = ("fetched_at", "response_id")
 
 # For each kind of request about a title, the column that answers it and how to read that.
+Answers = Mapping[str, tuple[str, Callable[[], Column]]]
 ANSWERS = {
     "pageviews": ("views", body.view_total),
     "categories": ("categories", body.category_list),
@@ -28,38 +30,30 @@ def latest_values(responses: DataFrame, kind: str, **values: Column) -> DataFram
     The expressions are evaluated first, so that bodies are never shuffled.
     """
     named = [value.alias(name) for name, value in values.items()]
-    reduced = responses.where(F.col("kind") == kind).select("title", *RECENCY, *named)
+    reduced = spread(responses).where(F.col("kind") == kind).select("title", *RECENCY, *named)
     return latest(reduced, ["title"], RECENCY).drop("response_id")
 
 
-def title_answers(responses: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+def title_answers(
+    responses: DataFrame, kinds: Sequence[str] = KINDS, answers: Answers = ANSWERS
+) -> DataFrame:
     """One row per title with the answer of each kind, in one pass; also works on a stream.
 
-    The columns are ``views``, ``categories`` and ``edits``, null where unknown. Beside each
-    stands ``<column>_failure``, the reason why the latest response gave no value.
+    By default the columns are ``views``, ``categories`` and ``edits``, null where unknown. Beside
+    each stands ``<column>_failure``, the reason why the latest response gave no value.
     """
-    newest, columns = [], []
-    for kind in kinds:
-        name, value = ANSWERS[kind]
-        answer = F.struct(*RECENCY, value().alias("value"), body.failure_reason().alias("reason"))
-        newest.append(F.when(F.col("kind") == kind, answer).alias(kind))
-        found = F.col(kind)
-        failure = F.when(found["value"].isNull(), found["reason"])
-        columns += [found["value"].alias(name), failure.alias(f"{name}_failure")]
     if set(kinds) != set(KINDS):
         responses = responses.where(F.col("kind").isin(*kinds))
-    return (
-        responses.select("title", *newest)
-        .groupBy("title")
-        .agg(*(_newest_of(kind) for kind in kinds))
-        .select("title", *columns)
-    )
-
-
-def _newest_of(kind: str) -> Column:
-    answer = F.col(kind)
-    recency = F.when(answer.isNotNull(), F.struct(*(answer[name] for name in RECENCY)))
-    return F.max_by(answer, recency).alias(kind)
+    values, newest, columns = {"reason": body.failure_reason()}, [], []
+    for kind in kinds:
+        name, value = answers[kind]
+        recency = f"IF(kind = '{kind}', struct({', '.join(RECENCY)}), NULL)"
+        values[name] = F.when(F.col("kind") == kind, value())
+        newest.append(F.expr(f"max_by(struct({name}, reason), {recency}) AS {kind}"))
+        failure = f"IF({kind}.{name} IS NULL, {kind}.reason, NULL) AS {name}_failure"
+        columns += [f"{kind}.{name}", failure]
+    by_title = spread(responses).withColumns(values).groupBy("title").agg(*newest)
+    return by_title.selectExpr("title", *columns)
 
 
 def top_entries(top_responses: DataFrame) -> DataFrame:
@@ -69,10 +63,5 @@ def top_entries(top_responses: DataFrame) -> DataFrame:
     """
     day = ["project", "access", "dt"]
     answers = latest(top_responses.select(*day, *RECENCY, "status", "body"), day, RECENCY)
-    entry = F.col("entry")
-    return answers.select(*day, F.posexplode(body.top_list()).alias("index", "entry")).select(
-        *day,
-        (F.col("index") + 1).alias("rank"),
-        body.entry_article(entry).alias("article"),
-        body.entry_views(entry).alias("views"),
-    )
+    entries = answers.select(*day, F.posexplode(body.top_list()).alias("index", "entry"))
+    return entries.selectExpr(*day, "index + 1 AS rank", "entry.article", "entry.views")

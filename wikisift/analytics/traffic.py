@@ -15,6 +15,7 @@ from wikisift.functions.times import midnight, month_of
 from wikisift.operators.near_matches import one_edit_matches
 from wikisift.operators.ranking import top_k
 from wikisift.operators.skew import lookup
+from wikisift.operators.subtotals import subtotals
 from wikisift.settings import (
     ALL_ACCESS,
     ALL_AGENTS,
@@ -91,19 +92,9 @@ def monthly_views(pageviews: DataFrame, scope: ViewScope = ViewScope()) -> DataF
 
 def daily_rollup(pageviews: DataFrame) -> DataFrame:
     """Daily views and exact distinct titles by access method and agent, with their subtotals."""
-    cell = ["project", "dt", "access", "agent"]
-    # Once a title's day is in one partition, its four levels are summed without another shuffle.
-    levels = (
-        sum_views(pageviews, *cell, "title")
-        .repartition("project", "dt", "title")
-        .withColumn("access", F.explode(F.array("access", F.lit(ALL_ACCESS))))
-        .withColumn("agent", F.explode(F.array("agent", F.lit(ALL_AGENTS))))
-    )
-    return (
-        sum_views(levels, *cell, "title")
-        .groupBy(cell)
-        .agg(F.sum("views").alias("views"), F.count("*").alias("titles"))
-    )
+    levels = {"access": ALL_ACCESS, "agent": ALL_AGENTS}
+    totals = subtotals(countable(pageviews), ["project", "dt"], levels, "views", "title")
+    return totals.withColumnsRenamed({"total": "views", "items": "titles"})
 
 
 def views_within(first: int, last: int) -> Column:

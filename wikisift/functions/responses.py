@@ -5,124 +5,94 @@ null, which means unknown and is kept apart from zero and from an empty list. A
 null or of an unexpected type counts as missing. Each expression parses the body once.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "mismatch",
-}
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'mismatch')"""
 
 # A map keeps the entries in body order; variant values keep one odd entry from spoiling the rest.
 _QUERY = "query: struct<pages: map<string, variant>>"
 
 
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _usable_body(fields: str) -> Column:
+def _from_document(fields: str, value: str) -> Column:
+    """Parse a usable body's ``fields`` as ``document`` and evaluate the SQL ``value``; else null."""
     # Spark's parser stops at the end of the first value. Inside a frame, whatever trails the
     # object breaks the frame. A mismatch may be one of type or of syntax; only then is the body
-    # parsed again, to tell which.
-    framed = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"whole":true}'))
-    schema = f"bodies array<struct<{fields}>>, whole boolean, mismatch string"
+    # parsed again, to tell which. The lambdas give the parsed values names.
+    frame = f"""from_json(
+        concat('{{"documents":[', body, '],"whole":true}}'),
+        'documents array<struct<{fields}>>, whole boolean, mismatch string',
+        {_STRICT})"""
+    is_object = """frame.whole AND size(frame.documents) = 1 AND frame.documents[0] IS NOT NULL
+        AND (frame.mismatch IS NULL OR try_parse_json(body) IS NOT NULL)"""
+    read = f"IF({is_object}, transform(frame.documents, document -> {value})[0], NULL)"
+    return F.expr(f"IF(status = 200, transform(array({frame}), frame -> {read})[0], NULL)")
 
-    def only_object(frame: Column) -> Column:
-        is_json = frame["mismatch"].isNull() | F.try_parse_json("body").isNotNull()
-        is_single = frame["whole"] & (F.array_size(frame["bodies"]) == 1)
-        return F.when(is_single & is_json, frame["bodies"][0])
 
-    return F.when(F.col("status") == 200, _using(F.from_json(framed, schema, _STRICT), only_object))
+def _typed(variant: str, sql_type: str) -> str:
+    return f"IF(schema_of_variant({variant}) = '{sql_type}', CAST({variant} AS {sql_type}), NULL)"
 
 
-def _typed(value: Column, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == sql_type, value.cast(sql_type))
+def _page_entries(fields: str) -> str:
+    entries = "map_values(document.query.pages)"
+    return f"array_compact(transform({entries}, entry -> try_cast(entry AS struct<{fields}>)))"
 
 
-def _page_entries(body: Column, fields: str) -> Column:
-    entries = F.transform(
-        F.map_values(body["query"]["pages"]),
-        lambda entry: F.try_variant_get(entry, "$", f"struct<{fields}>"),
-    )
-    return F.array_compact(entries)
-
-
-def _revision_count(body: Column) -> Column:
-    lengths = F.transform(
-        _page_entries(body, "revisions: array<variant>"),
-        lambda entry: F.coalesce(F.array_size(entry["revisions"]), F.lit(0)),
-    )
-    return F.get(lengths, 0).cast("bigint")
+def _revision_count() -> str:
+    entries = _page_entries("revisions: array<variant>")
+    return f"get(transform({entries}, entry -> coalesce(array_size(entry.revisions), 0L)), 0)"
 
 
 def is_usable() -> Column:
-    return _usable_body("error: string").isNotNull()
+    return _from_document("error: string", "true").isNotNull()
 
 
 def is_good() -> Column:
     """Whether the response is usable and does not report an error in its body."""
-    body = _usable_body("error: string")
-    return _using(body, lambda body: body.isNotNull() & body["error"].isNull())
+    return _from_document("error: string", "document.error IS NULL").eqNullSafe(True)
 
 
 def view_total() -> Column:
     """The sum of ``items[].views``; null if the list is missing or an item has no count."""
-    items = _usable_body("items: array<struct<views: bigint>>")["items"]
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(items, zero, lambda total, item: F.try_add(total, item["views"]))
+    total = "aggregate(document.items, 0L, (total, item) -> try_add(total, item.views))"
+    return _from_document("items: array<struct<views: bigint>>", total)
 
 
 def category_list() -> Column:
-    """The category names of the last page entry that has any list; empty if none has."""
-
-    def names(body: Column) -> Column:
-        lists = _page_entries(body, "categories: array<struct<title: variant>>")["categories"]
-        last = F.try_element_at(F.array_compact(lists), F.lit(-1))
-        titles = F.array_compact(F.transform(last, lambda item: _typed(item["title"], "STRING")))
-        return F.when(body.isNotNull(), F.coalesce(titles, F.array()))
-
-    return _using(_usable_body(_QUERY), names)
+    """The category names of the last page entry that has a list of them; empty if none has."""
+    entries = _page_entries("categories: array<struct<title: variant>>")
+    last = f"try_element_at(array_compact({entries}.categories), -1)"
+    names = f"array_compact(transform({last}, item -> {_typed('item.title', 'STRING')}))"
+    return _from_document(_QUERY, f"coalesce({names}, array())")
 
 
 def revision_count() -> Column:
     """The number of revisions in the first page entry; null if there is no entry."""
-    return _revision_count(_usable_body(_QUERY))
+    return _from_document(_QUERY, _revision_count())
 
 
 def revision_listing() -> Column:
     """A struct of the revision ``count`` and whether the service ``capped`` the list."""
-    return _using(
-        _usable_body(f"{_QUERY}, continue: string"),
-        lambda body: F.struct(
-            _revision_count(body).alias("count"), body["continue"].isNotNull().alias("capped")
-        ),
-    )
+    listing = f"struct({_revision_count()} AS count, document.continue IS NOT NULL AS capped)"
+    return _from_document(f"{_QUERY}, continue: string", listing)
 
 
 def top_list() -> Column:
-    """The entries of ``items[0].articles``; read their articles with ``entry_article``."""
-    first = F.get(_usable_body("items: array<variant>")["items"], 0)
-    return F.try_variant_get(first, "$.articles", "array<struct<article: variant, views: variant>>")
-
-
-def entry_article(entry: Column) -> Column:
-    return _typed(entry["article"], "STRING")
-
-
-def entry_views(entry: Column) -> Column:
-    return _typed(entry["views"], "BIGINT")
+    """The entries of ``items[0].articles``, as structs of ``article`` and ``views``."""
+    entries = """try_variant_get(
+        get(document.items, 0), '$.articles', 'array<struct<article: variant, views: variant>>')"""
+    article, views = _typed("entry.article", "STRING"), _typed("entry.views", "BIGINT")
+    typed = f"transform({entries}, entry -> struct({article} AS article, {views} AS views))"
+    return _from_document("items: array<variant>", typed)
 
 
 def failure_reason() -> Column:
     """Why a response gave no value, for responses that gave none."""
-    status = F.col("status")
-    return (
-        F.when(status.isNull(), F.coalesce("error", F.lit("no reply")))
-        .when(status != 200, F.concat(F.lit("HTTP "), status.cast("string")))
-        .otherwise("unusable body")
+    return F.expr(
+        """CASE WHEN status IS NULL THEN coalesce(error, 'no reply')
+                WHEN status != 200 THEN concat('HTTP ', status)
+                ELSE 'unusable body' END"""
     )

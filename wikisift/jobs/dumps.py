@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wikisift.analytics.pages import SUMMARY_FIELDS, page_summary, parse_records
 from wikisift.analytics.validation import parse_for_checks, record_problems
-from wikisift.sources.dumps import list_chunks, read_dump
+from wikisift.sources.dumps import fine_splits, list_chunks, read_dump
 from wikisift.sources.scratch import materialize, store
 from wikisift.sources.stored_tables import AppendTable
 from wikisift.sources.title_lists import read_title_list, write_title_list
@@ -22,7 +22,8 @@ log = logging.getLogger(__name__)
 
 def export_titles(spark: SparkSession, dump_dir: str, output_dir: str) -> DataFrame:
     """Replace ``output_dir`` with the title of every page, one per line; return the lines."""
-    write_title_list(page_summary(read_dump(spark, dump_dir)), output_dir)
+    with fine_splits(spark):
+        write_title_list(page_summary(read_dump(spark, dump_dir)), output_dir)
     return read_title_list(spark, output_dir)
 
 
@@ -32,7 +33,9 @@ def export_pages(spark: SparkSession, dump_dir: str, output_dir: str) -> DataFra
     A malformed record gives a row of nulls, so that rows and records can be reconciled.
     """
     fields = ("id", "title", "revision")
-    return store(parse_records(read_dump(spark, dump_dir), *fields).select(*fields), output_dir)
+    pages = parse_records(read_dump(spark, dump_dir), *fields).select(*fields)
+    with fine_splits(spark):
+        return store(pages, output_dir)
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
@@ -91,7 +94,8 @@ class DumpLoad:
         waiting = waiting[:max_chunks]
         for chunks in batched(waiting, chunks_per_commit):
             records = parse_records(read_dump(self._spark, dump_dir, chunks), *SUMMARY_FIELDS)
-            self._table.append(chunks[0], records, chunks=chunks)
+            with fine_splits(self._spark):
+                self._table.append(chunks[0], records, chunks=chunks)
             log.info("Loaded %s to %s", chunks[0], chunks[-1])
         return len(waiting)
 

@@ -11,7 +11,7 @@ from wikisift.analytics.responses import ANSWERS, KINDS
 from wikisift.functions.rendering import list_text
 from wikisift.operators.skew import lookup
 from wikisift.settings import TopListKey
-from wikisift.sources.dumps import read_dump
+from wikisift.sources.dumps import fine_splits, read_dump
 from wikisift.sources.scratch import materialize, store
 from wikisift.sources.title_lists import write_title_list
 
@@ -22,7 +22,9 @@ def trending_in_dump_files(
     spark: SparkSession, dump_dir: str, top_responses: DataFrame, key: TopListKey = TopListKey()
 ) -> Report:
     """Which of one day's most viewed articles exist in the dump, in trending order."""
-    return trending_report(top_responses, page_titles(read_dump(spark, dump_dir)), key)
+    rows, failures = trending_report(top_responses, page_titles(read_dump(spark, dump_dir)), key)
+    with fine_splits(spark):
+        return Report(materialize(rows).orderBy("rank"), failures)
 
 
 def dump_insights(
@@ -48,7 +50,8 @@ def dump_insights(
     if "trending" in insights and top_responses is None:
         raise ValueError("The trending insight needs top_responses")
 
-    summary = materialize(page_summary(read_dump(spark, dump_dir)))
+    with fine_splits(spark):
+        summary = materialize(page_summary(read_dump(spark, dump_dir)))
     write_title_list(summary, f"{output_dir}/titles")
     if kinds:
         summary = _add_title_reports(summary, title_responses, kinds, output_dir)

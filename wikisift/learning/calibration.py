@@ -5,7 +5,8 @@ The log loss is convex in the factor (Guo and others, "On calibration of modern
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -59,18 +60,22 @@ def calibrate(reviews: DataFrame, model: TopicModel) -> Calibration:
     titles, total = materialize_measured(titles, reviews=F.sum("weight"))
     if not total["reviews"]:
         return Calibration(0)
-    grid = _evaluate(titles, _GRID)
-    best = _minimum(titles, grid)
+    evaluate = partial(_evaluate, titles, len(labels))
+    grid = evaluate(_GRID)
+    best = _minimum(evaluate, grid)
     return Calibration(total["reviews"], best.factor, grid[_GRID.index(1.0)].loss, best.loss)
 
 
-def _evaluate(titles: DataFrame, factors: Sequence[float]) -> list[_Point]:
+def _evaluate(titles: DataFrame, labels: int, factors: Sequence[float]) -> list[_Point]:
+    # Spelled out per label, the sums are compiled; over the array they would be interpreted.
+    terms = {f"term{i}": F.expr(f"exp(-factor * gaps[{i}])") for i in range(labels)}
     moments = [
-        f"aggregate(gaps, 0D, (sum, gap) -> sum + {power} * exp(-factor * gap)) AS m{order}"
-        for order, power in enumerate(("1", "gap", "gap * gap"))
+        " + ".join(f"term{i}" + f" * gaps[{i}]" * order for i in range(labels)) + f" AS m{order}"
+        for order in range(3)
     ]
     rows = (
         titles.withColumn("factor", F.explode(F.lit(list(factors))))
+        .withColumns(terms)
         .selectExpr("factor", "weight", "missed", *moments)
         .groupBy("factor")
         .agg(
@@ -82,7 +87,7 @@ def _evaluate(titles: DataFrame, factors: Sequence[float]) -> list[_Point]:
     return sorted(_Point(*row) for row in rows.collect())
 
 
-def _minimum(titles: DataFrame, grid: list[_Point]) -> _Point:
+def _minimum(evaluate: Callable[[list[float]], list[_Point]], grid: list[_Point]) -> _Point:
     if grid[0].slope >= 0:
         return grid[0]
     if grid[-1].slope <= 0:
@@ -96,6 +101,6 @@ def _minimum(titles: DataFrame, grid: list[_Point]) -> _Point:
             break
         # A step that would leave the bracket is replaced by halving it.
         factor = point.factor - step if low < point.factor - step < high else math.sqrt(low * high)
-        (point,) = _evaluate(titles, [factor])
+        (point,) = evaluate([factor])
         low, high = (factor, high) if point.slope < 0 else (low, factor)
     return point

@@ -29,8 +29,9 @@ def cluster_titles(
     # alone makes the clusters the same however the input was stored.
     tasks = number["points"] // _POINTS_PER_TASK + 4
     arranged = points.repartition(tasks, "title").sortWithinPartitions("title")
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(arranged)
-    return model.transform(points).select("title", "cluster").union(unplaced)
+    # The block solver fails if there are fewer different points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row").fit(arranged)
+    return unplaced.union(model.transform(points).select("title", "prediction"))
 
 
 def related_titles(titles: DataFrame, token_vectors: DataFrame, k: int = 5) -> DataFrame:

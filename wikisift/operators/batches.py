@@ -1,0 +1,18 @@
+"""A helper for operators that work on a task's Arrow batches."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+
+def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather batches into tables of about ``rows`` rows, which bounds a task's memory."""
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(chunk)
+            chunk, size = [], 0
+    if size:
+        yield pa.Table.from_batches(chunk)

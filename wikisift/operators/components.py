@@ -1,23 +1,34 @@
 """Connected components by randomised contraction.
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Each pass
-merges every node into the neighbour with the least hash, which removes a constant share of the
-nodes whatever the graph's diameter. The edge table only ever shrinks.
+merges every node into the one with the least hash that any task can link it to. That is at least
+the least of its neighbours, which removes a constant share of the nodes whatever the graph's
+diameter. The edge table only ever shrinks.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikisift.operators.batches import in_chunks
 from wikisift.operators.skew import hot_keys, lookup
+from wikisift.session import ship_package
 from wikisift.sources.scratch import materialize, materialize_measured
 
+_ENDS = ("source", "target")
+_EDGES_PER_CHUNK = 2_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the ends of ``(source, target)`` edges, in either direction.
 
-    Nodes are numbers, and a component is named by one of its nodes. ``edges`` should be a
+    Nodes are bigints, and a component is named by one of its nodes. ``edges`` should be a
     stored table.
     """
+    ship_package(edges.sparkSession)
     merges: list[DataFrame] = []
     while True:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
@@ -33,18 +44,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    source, target = (F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
-    offers = edges.select(
-        F.explode(F.array("source", "target")).alias("node"),
-        F.when(source <= target, F.col("source")).otherwise(F.col("target")).alias("into"),
-        F.least(source, target).alias("hash"),
-    )
+    hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in _ENDS}
+    offers = edges.withColumns(hashes).mapInArrow(_offers, "node bigint, into bigint, hash bigint")
     return offers.groupBy("node").agg(F.min_by("into", "hash").alias("into"))
 
 
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a chunk of edges, the node with the least hash that the chunk links it to."""
+    for chunk in in_chunks(batches, _EDGES_PER_CHUNK):
+        nodes = np.concatenate([chunk[end].to_numpy() for end in _ENDS])
+        hashes = np.concatenate([chunk[f"{end}_hash"].to_numpy() for end in _ENDS])
+        # The hash of a 64-bit number is one-to-one, so nodes can be numbered by their hashes.
+        hashes, first, ends = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes, least = nodes[first], _least_linked(len(hashes), *ends.reshape(2, -1))
+        yield pa.record_batch([nodes, nodes[least], hashes[least]], ["node", "into", "hash"])
+
+
+def _least_linked(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    least = np.arange(count)
+    while (apart := least[sources] != least[targets]).any():
+        sources, targets = least[sources[apart]], least[targets[apart]]
+        np.minimum.at(least, np.maximum(sources, targets), np.minimum(sources, targets))
+        while ((further := least[least]) != least).any():
+            least = further
+    return least
+
+
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = edges
-    for end in ("source", "target"):
+    for end in _ENDS:
         moved = lookup(moved, merge.toDF(end, f"new_{end}"), end, "inner", hot_keys(edges, end))
     return (
         moved.where("new_source != new_target")

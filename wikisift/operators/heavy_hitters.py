@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wikisift.operators.batches import in_chunks
 from wikisift.operators.ranking import top_k
 from wikisift.session import ship_package
 
@@ -31,15 +32,15 @@ def heavy_hitters(rows: DataFrame, share: float, error: float) -> DataFrame:
     counters = math.ceil(1 / error)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary: list[pa.RecordBatch] = []
-        totals: list[pa.RecordBatch] = []
-        for chunk in _chunks(batches):
-            summary = _prune(_sums(summary + chunk, "group", "item"), counters).to_batches()
-            totals += _sums(chunk, "group").to_batches()
-        yield from summary
-        # A group's total travels as the row without an item.
-        for batch in totals:
-            yield batch.add_column(1, "item", pa.nulls(batch.num_rows, batch["group"].type))
+        summary: list[pa.Table] = []
+        for chunk in in_chunks(batches, _ROWS_PER_MERGE):
+            summary = [_prune(_sums([*summary, chunk], "group", "item"), counters)]
+            # A group's total travels as the row without an item.
+            totals = _sums([chunk], "group")
+            no_item = pa.nulls(totals.num_rows, chunk["item"].type)
+            yield from totals.add_column(1, "item", no_item).to_batches()
+        for table in summary:
+            yield from table.to_batches()
 
     ship_package(rows.sparkSession)
     summaries = rows.toDF("group", "item", "weight").mapInArrow(summarize, _SCHEMA)
@@ -53,21 +54,9 @@ def heavy_hitters(rows: DataFrame, share: float, error: float) -> DataFrame:
     )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    chunk, rows = [], 0
-    for batch in batches:
-        chunk.append(batch)
-        rows += batch.num_rows
-        if rows >= _ROWS_PER_MERGE:
-            yield chunk
-            chunk, rows = [], 0
-    if rows:
-        yield chunk
-
-
-def _sums(batches: list[pa.RecordBatch], *keys: str) -> pa.Table:
-    tables = [pa.table(batch.columns, batch.schema.names) for batch in batches]
-    sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("weight", "sum")])
+def _sums(tables: list[pa.Table], *keys: str) -> pa.Table:
+    rows = pa.concat_tables(tables, promote_options="default")
+    sums = rows.group_by(keys, use_threads=False).aggregate([("weight", "sum")])
     return sums.select([*keys, "weight_sum"]).rename_columns([*keys, "weight"])
 
 

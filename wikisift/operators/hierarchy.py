@@ -1,11 +1,13 @@
 """Distances and ancestors in a graph of ``(child, parent)`` edges that may have cycles."""
 
+from collections.abc import Iterable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikisift.operators.chains import follow_chains
+from wikisift.operators.iteration import joined_often
 from wikisift.operators.skew import HotKeys, hot_keys, lookup
 from wikisift.sources.scratch import materialize, materialize_measured
 from wikisift.sources.tables import literal_rows
@@ -25,23 +27,28 @@ def depths_below(edges: DataFrame, root: str) -> DataFrame:
     start = literal_rows(edges.sparkSession, [[root]], "node string")
     nodes = edges.select("child").union(start).distinct()
     # A move of length 0 from each node to itself carries its depth into the next level.
-    moves = materialize(
-        edges.selectExpr("parent AS node", "child", "1L AS length").union(
-            nodes.selectExpr("child AS node", "child", "0L AS length")
-        )
+    moves = edges.selectExpr("parent AS node", "child", "1L AS length").union(
+        nodes.selectExpr("child AS node", "child", "0L AS length")
     )
-    hot = hot_keys(moves, "node")
-    reached = start.selectExpr("node", "0L AS depth", "true AS improved")
-    for passes in count(1):
-        for _ in range(_LEVELS_PER_PASS):
-            reached = _descend(moves, reached, hot)
-        reached, nodes_that = materialize_measured(reached, improved=F.count_if("improved"))
-        if not nodes_that["improved"]:
-            return reached.drop("improved")
-        if passes == _PASSES_BEFORE_SHORTCUTS:
-            moves = materialize(moves.union(_shortcuts(edges, root)))
-            hot = hot_keys(moves, "node")
-            reached = reached.withColumn("improved", F.lit(True))
+    reached = start.selectExpr("node", "0L AS depth")
+    reached, complete = _search(moves, reached, range(_PASSES_BEFORE_SHORTCUTS))
+    if not complete:
+        reached, _ = _search(moves.union(_shortcuts(edges, root)), reached, count())
+    return reached
+
+
+def _search(moves: DataFrame, reached: DataFrame, passes: Iterable[int]) -> tuple[DataFrame, bool]:
+    """Search on from ``reached``; also tell whether the search ended within the ``passes``."""
+    with joined_often(moves, F.expr("octet_length(node || child) + 8")) as moves:
+        hot = hot_keys(moves, "node")
+        reached = reached.withColumn("improved", F.lit(True))
+        for _ in passes:
+            for _ in range(_LEVELS_PER_PASS):
+                reached = _descend(moves, reached, hot)
+            reached, number = materialize_measured(reached, improved=F.count_if("improved"))
+            if not number["improved"]:
+                break
+    return reached.drop("improved"), not number["improved"]
 
 
 def _descend(moves: DataFrame, reached: DataFrame, hot: HotKeys) -> DataFrame:

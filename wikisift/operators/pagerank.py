@@ -2,8 +2,8 @@
 
 With uniform restarts, PageRank is proportional to the solution of ``y = 1 + d A y``, where A
 splits each node's value over its edges. Nodes without edges then need no treatment of their own.
-If an estimate misses that equation by at most e at every node, it is within a factor 1 ± e of the
-solution at every node, which gives an exact rule for stopping.
+If an estimate falls short of that equation by between lo and hi at every node, it is between
+1 - hi and 1 - lo times the solution at every node, which gives an exact rule for stopping.
 
 The slowest part of the series is value that circles in closed loops, shrinking by exactly d per
 step. Its remainder is a geometric series and is added in closed form (Haveliwala and others,
@@ -13,8 +13,9 @@ step. Its remainder is a geometric series and is added in closed form (Haveliwal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikisift.operators.iteration import joined_often
 from wikisift.operators.skew import HotKeys, hot_keys, lookup
-from wikisift.sources.scratch import materialize, materialize_measured
+from wikisift.sources.scratch import materialize_measured
 
 # Steps in one Spark query; they share one shuffle of the edges. Six spans loops of 1, 2, 3 and 6.
 _STEPS_PER_PASS = 6
@@ -32,15 +33,21 @@ def pagerank(
     hot = hot_keys(edges, "source")
     shares = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
     # A move from each node to itself, with no share, carries its sums into the next step.
-    moves = materialize(
+    moves = (
         lookup(edges, shares, "source", "inner", hot)
         .selectExpr("source AS node", "target", "share")
         .union(nodes.selectExpr("node", "node AS target", "CAST(NULL AS double) AS share"))
     )
+    with joined_often(moves, row_bytes=F.lit(24)) as moves:
+        return _iterate(nodes, moves, hot, damping, tolerance)
 
+
+def _iterate(
+    nodes: DataFrame, moves: DataFrame, hot: HotKeys, damping: float, tolerance: float
+) -> DataFrame:
     decay = damping**_STEPS_PER_PASS
     estimate = F.col("settled") + F.col("gained") / (1 - decay)
-    residual = F.abs(F.col("moving") - decay * F.col("started")) / (1 - decay)
+    shortfall = (F.col("moving") - decay * F.col("started")) / (1 - decay)
     state = nodes.selectExpr("node", "1D AS moving", "0D AS settled", "0D AS gained")
     while True:
         state = state.selectExpr(
@@ -48,10 +55,12 @@ def pagerank(
         )
         for _ in range(_STEPS_PER_PASS):
             state = _step(moves, state, hot)
-        state, overall = materialize_measured(state, error=F.max(residual), total=F.sum(estimate))
-        # Dividing by the total, which has the same error, can double it.
-        if (overall["error"] or 0.0) <= tolerance / (2 + tolerance):
-            return state.select("node", (estimate / (overall["total"] or 1.0)).alias("score"))
+        state, overall = materialize_measured(
+            state, lo=F.min(shortfall), hi=F.max(shortfall), total=F.sum(estimate)
+        )
+        lo, hi, total = overall["lo"] or 0.0, overall["hi"] or 0.0, overall["total"] or 1.0
+        if hi - lo <= tolerance * (1 - hi):
+            return state.select("node", (estimate / total).alias("score"))
 
 
 def _step(moves: DataFrame, state: DataFrame, hot: HotKeys) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this session setting is spread over many tasks.
 HOT_KEY_ROWS = "spark.wikisift.hotKeyRows"
-# Keys are broadcast only after they were measured at no more than this many bytes.
+# A table is broadcast only after it was measured at no more than this many bytes.
 BROADCAST_BYTES = "spark.wikisift.broadcastBytes"
 
 _DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_BYTES: 32 << 20}
@@ -37,10 +37,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether, by the size of its files, all of ``rows`` is no more than one hot key."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= _setting(rows.sparkSession, HOT_KEY_ROWS) * _TYPICAL_ROW_BYTES
+    return _stored_bytes(rows) <= _setting(rows.sparkSession, HOT_KEY_ROWS) * _TYPICAL_ROW_BYTES
+
+
+def fits_broadcast(spark: SparkSession, rows: int, content_bytes: int | None) -> bool:
+    """Whether a table that was measured at this many rows and bytes may be broadcast."""
+    return rows * _TYPICAL_ROW_BYTES + (content_bytes or 0) <= _setting(spark, BROADCAST_BYTES)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan of a few megabytes out to all cores, ahead of costly work on every row.
+
+    Spark would read it in one or two tasks. Larger and smaller tables are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not 1 << 20 < _stored_bytes(rows) < cores << 20:
+        return rows
+    return rows.repartition(cores)
 
 
 def hot_keys(rows: DataFrame, keys: str | Sequence[str]) -> HotKeys:
@@ -107,8 +126,8 @@ def among(rows: DataFrame, large: DataFrame, key: str, present: bool = True) ->
     several times, so pass a stored or cached table.
     """
     how = "left_semi" if present else "left_anti"
-    size = rows.agg(F.sum(F.octet_length(key) + _TYPICAL_ROW_BYTES)).first()[0] or 0
-    if size > _setting(rows.sparkSession, BROADCAST_BYTES):
+    size = rows.agg(F.count(key), F.sum(F.octet_length(key))).first()
+    if not fits_broadcast(rows.sparkSession, *size):
         return lookup(rows, large.select(key).distinct(), key, how)
     found = large.select(key).join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
     return rows.join(F.broadcast(found.distinct()), key, how).select(rows.columns)

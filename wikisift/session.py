@@ -1,7 +1,9 @@
-"""Starting a session, and making this package importable in its Python workers."""
+"""Starting and tuning a session, and making this package importable in its Python workers."""
 
 import io
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,10 +17,28 @@ _shipped_to: set[str] = set()
 
 def build_session(app_name: str = "wikisift", conf: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and parallelism come from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python line of every expression makes building a plan several times slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(app_name).config(map=defaults | (conf or {})).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply tuning settings for the length of a block, except where the user made a choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application.
 

@@ -6,10 +6,12 @@ by many tasks, and a damaged record cannot take its neighbours with it.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikisift.session import unless_set
 from wikisift.sources import filesystem
 from wikisift.sources.tables import FILES_PER_BATCH, folder_watcher
 
@@ -40,6 +42,16 @@ def _records(pieces: DataFrame) -> DataFrame:
     )
 
 
+def fine_splits(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, files are split as suits dumps: a compressed megabyte is seconds of work."""
+    settings = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.maxPartitionBytes": "32m",
+        "spark.sql.files.minPartitionNum": str(4 * spark.sparkContext.defaultParallelism),
+    }
+    return unless_set(spark, settings)
+
+
 def list_chunks(spark: SparkSession, folder: str) -> list[str]:
     """File names of the dump's chunks."""
     _require_folder(spark, folder)

@@ -8,6 +8,8 @@ _DIALECT = {"header": True, "sep": "||"}
 _LOSSLESS = {
     "quoteAll": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader then swallows.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wikisift.analytics.responses import title_answers
-from wikisift.functions.responses import is_usable
+from wikisift.analytics.responses import ANSWERS, title_answers
+from wikisift.functions.responses import category_list, is_usable
 from wikisift.sources.stored_tables import KeyedTable
 from wikisift.streaming import runner
 
@@ -22,7 +22,8 @@ class TitleInsights:
         self.table = KeyedTable(spark, f"{folder}/insights", schema, ["title"])
 
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-        changed = title_answers(responses).withColumn("category_count", F.array_size("categories"))
+        counted = {"categories": ("category_count", lambda: F.array_size(category_list()))}
+        changed = title_answers(responses, answers=ANSWERS | counted)
         upsert = runner.once(self.table, self.table.upsert)
         return runner.start(changed, self._folder, upsert, every, "update")
 

@@ -8,10 +8,11 @@ table records a batch under its number, which makes a replay after a stop harmle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wikisift.session import unless_set
 from wikisift.sources.stored_tables import AppendTable, KeyedTable
 
 # Takes a batch's name and its rows.
@@ -41,23 +42,10 @@ def start(
         .trigger(**trigger)
         .foreachBatch(lambda batch, number: handle(f"batch-{number}", batch))
     )
-    with _unless_set(rows.sparkSession, _STATE_ON_DISK):
+    with unless_set(rows.sparkSession, _STATE_ON_DISK):
         return writer.start()
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so defaults need last only that long."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def without_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Each key's first row, however much later it comes again.
 

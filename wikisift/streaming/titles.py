@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wikisift.analytics.pages import page_titles, titled
+from wikisift.sources.dumps import fine_splits
 from wikisift.sources.stored_tables import AppendTable
 from wikisift.streaming import runner
 from wikisift.topics.labelling import label_rows
@@ -19,7 +20,9 @@ class DumpTitles:
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         titles = runner.without_repeats(titled(page_titles(records)), "title")
-        return runner.start(titles, self._folder, runner.once(self.table, self.table.append), every)
+        append = runner.once(self.table, self.table.append)
+        with fine_splits(records.sparkSession):
+            return runner.start(titles, self._folder, append, every)
 
 
 class NewPageTopics:

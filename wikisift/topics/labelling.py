@@ -27,6 +27,11 @@ def _softmax_terms(titles: DataFrame, model: TopicModel) -> DataFrame:
     )
 
 
+def _computed_once(**columns: Column) -> Column:
+    """The columns as a generator, which keeps a later filter from repeating their expressions."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def _ranked_labels() -> Column:
     """Structs of each label's distance below the best logit and its index, best first."""
     gaps = "transform(logits, (x, i) -> named_struct('gap', _best - x, 'index', i))"
@@ -36,23 +41,20 @@ def _ranked_labels() -> Column:
 def with_topic(titles: DataFrame, model: TopicModel) -> DataFrame:
     """Add ``topic`` and its ``score``, null if uncategorized, to one row per title."""
     best = label_at(model, F.expr("int(array_position(logits, _best)) - 1"))
-    return _softmax_terms(titles, model).select(
-        *titles.columns,
-        F.coalesce(best, F.lit(UNCATEGORIZED)).alias("topic"),
-        (1 / F.col("_total")).alias("score"),
-    )
+    topic = _computed_once(topic=F.coalesce(best, F.lit(UNCATEGORIZED)), score=1 / F.col("_total"))
+    return _softmax_terms(titles, model).select(*titles.columns, topic)
 
 
 def with_runner_up(titles: DataFrame, model: TopicModel) -> DataFrame:
     """Add ``topic``, ``runner_up`` and the ``margin`` between their scores; null if unscored."""
     ranked = _softmax_terms(titles, model).withColumn("_ranked", _ranked_labels())
     first, second = (F.get("_ranked", place) for place in (0, 1))
-    return ranked.select(
-        *titles.columns,
-        label_at(model, first["index"]).alias("topic"),
-        label_at(model, second["index"]).alias("runner_up"),
-        ((1 - F.exp(-second["gap"])) / F.col("_total")).alias("margin"),
+    best_two = _computed_once(
+        topic=label_at(model, first["index"]),
+        runner_up=label_at(model, second["index"]),
+        margin=(1 - F.exp(-second["gap"])) / F.col("_total"),
     )
+    return ranked.select(*titles.columns, best_two)
 
 
 def label_scores(titles: DataFrame, model: TopicModel) -> DataFrame:

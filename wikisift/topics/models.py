@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wikisift.functions.titles import fold_case, letter_runs
+from wikisift.operators.skew import shuffle_partitions
 from wikisift.sources import filesystem
 from wikisift.sources.scratch import store
 from wikisift.sources.tables import read_tables
@@ -85,11 +86,12 @@ class TokenModel:
         The products are taken once per token rather than once per title.
         """
         labels = collect_labels(topic_labels.orderBy("pos"))
-        matrix = F.from_json(F.lit(json.dumps([row.vector for row in labels])), "array<array<double>>")
-        width = len(labels[0].vector) if labels else 0
-        dot = " + ".join(["0D"] + [f"label[{i}] * vector[{i}]" for i in range(width)])
-        weights = token_vectors.withColumn("labels", matrix).selectExpr(
-            "token", f"transform(labels, label -> {dot}) AS logits"
+        matrix = F.lit(json.dumps([row.vector for row in labels]))
+        dot = "aggregate(zip_with(label, vector, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
+        weights = (
+            token_vectors.repartition(shuffle_partitions(token_vectors.sparkSession), "token")
+            .withColumn("labels", F.from_json(matrix, "array<array<double>>"))
+            .selectExpr("token", f"transform(labels, label -> {dot}) AS logits")
         )
         return cls([row.label for row in labels], weights)
 
