@@ -37,5 +37,6 @@ def test_a_missing_dump_is_an_error_message(spark, tmp_path, folder, capsys):
 def test_queries_are_shown_or_stored(spark, tiny_wiki, tmp_path, folder, capsys):
     cli.main(["query", "first_n", tiny_wiki], spark)
     assert "Front Page" in capsys.readouterr().out
-    cli.main(["query", "fetch_backlog", tiny_wiki, "--output", folder, "--keep-in", f"{tmp_path}/kept"], spark)
-    assert_rows(spark.read.parquet(folder), spark.read.parquet(f"{tmp_path}/kept"))
+    kept = f"{tmp_path}/kept"
+    cli.main(["query", "fetch_backlog", tiny_wiki, "--output", folder, "--keep-in", kept], spark)
+    assert_rows(spark.read.parquet(folder), spark.read.parquet(kept))

@@ -48,6 +48,13 @@ def test_missing_dump_stops_the_job_and_spares_earlier_output(spark, dump, folde
     assert lines.count() == 5
 
 
+def test_a_folder_that_is_not_earlier_output_is_never_replaced(spark, dump):
+    for mistyped in (dump, f"{dump}/notes.txt", str(Path(dump).parent)):
+        with pytest.raises(FileExistsError):
+            dumps.export_titles(spark, dump, mistyped)
+    assert len(list(Path(dump).iterdir())) == 4
+
+
 def test_page_table_has_the_last_revision_and_a_row_per_record(spark, dump, folder):
     rows = sorted_rows(dumps.flatten_pages(dumps.export_pages(spark, dump, folder)))
     assert rows[0] == (

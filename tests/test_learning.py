@@ -14,7 +14,6 @@ from wikisift.analytics.categories import title_categories
 from wikisift.analytics.pages import distinct_titles
 from wikisift.learning import calibration, classifier, forecast, similarity, suggestions
 from wikisift.plans import learning
-from wikisift.plans.sql import equivalent_sql
 from wikisift.sources.tables import read_table, read_tables
 from wikisift.topics.models import TokenModel
 

@@ -11,7 +11,7 @@ from wikisift.jobs.crawl import ResponseStore
 from wikisift.jobs.loads import DailyViews, PageSnapshot
 from wikisift.plans.sql import equivalent_sql
 from wikisift.sources.scratch import materialize, shared_folder
-from wikisift.sources.stored_tables import KeyedTable
+from wikisift.sources.stored_tables import CombiningTable, KeyedTable
 from wikisift.sources.tables import in_batches, read_table, read_tables
 
 SQL = equivalent_sql()
@@ -30,7 +30,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_keyed_table_upserts_deletes_and_compacts(spark, folder):
     def reopened():
-        return KeyedTable(spark, folder, "key int, value string", ["key"], max_deltas=2)
+        return KeyedTable(spark, folder, "key int, value string", ["key"], fan_in=2)
 
     steps = [({1: "a", 2: "b"}, []), ({2: None}, [1, 9]), ({1: "c"}, []), ({3: "d"}, [2]), ({}, [3])]
     expected = {}
@@ -42,10 +42,20 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, folder):
         reopened().upsert("step-0", rows.selectExpr("7 AS key", "value"))
         expected = {key: value for key, value in (expected | changed).items() if key not in deleted}
         assert_rows(reopened().read(), expected.items())
-        assert_rows(reopened().read_matching(keys.union(rows.select("key"))), changed.items())
     assert len(reopened().unused_folders()) == 3
 
 
+def test_combining_table_adds_up_across_compactions(spark, folder):
+    def add_up(rows):
+        return rows.groupBy("id").sum("n").toDF("id", "n")
+
+    for size in (1, 2, 3, 3, 4, 1):
+        table = CombiningTable(spark, folder, "id bigint, n bigint", add_up, fan_in=3)
+        table.upsert(f"size-{size}", spark.range(size).selectExpr("id", "1 AS n"))
+    assert_rows(table.read(), [(0, 4), (1, 3), (2, 2), (3, 1)])
+    assert len(table.unused_folders()) == 2
+
+
 def test_a_second_writer_is_refused(spark, folder):
     first, second = (KeyedTable(spark, folder, "id bigint", ["id"]) for _ in range(2))
     first.upsert("one", spark.range(1))

@@ -71,7 +71,7 @@ def test_median_of_counts(spark):
     assert_rows(medians, [(key, statistics.median(values)) for key, values in groups.items()])
 
 
-@pytest.mark.parametrize("colours", [2, 32, 33])
+@pytest.mark.parametrize("colours", [2, 8, 9, 32, 33])
 def test_subtotals_equal_a_cube(spark, colours):
     rows = spark.range(3000).selectExpr(
         "id % 3 AS day",

@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("wikisift").setLevel(logging.INFO)
     try:
         options.run(spark or build_session(), options)
-    except MissingDumpError as error:
+    except (MissingDumpError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -20,7 +20,7 @@ from wikisift.settings import REPORT_SCOPE, Endpoints, ViewScope
 from wikisift.sources import filesystem
 from wikisift.sources.scratch import materialize_measured, store
 from wikisift.sources.service import OUTCOME, FetchPolicy, Transport, fetch
-from wikisift.sources.stored_tables import AppendTable, KeyedTable
+from wikisift.sources.stored_tables import AppendTable, CombiningTable
 from wikisift.sources.tables import literal_rows, read_parquet_table
 
 # A stop costs at most the requests of one portion.
@@ -119,13 +119,12 @@ class ResponseStore:
     once however the attempts are cut into batches and however often they are offered.
     """
 
-    _KEYS = ["kind", "title"]
     _SCHEMA = """
         kind string, title string, response_id bigint, fetched_at timestamp_ntz, status int,
         body string, good boolean, attempts bigint"""
 
     def __init__(self, spark: SparkSession, store_dir: str):
-        self._best = KeyedTable(spark, f"{store_dir}/best", self._SCHEMA, self._KEYS)
+        self._best = CombiningTable(spark, f"{store_dir}/best", self._SCHEMA, _best_responses)
         self._ledger = AppendTable(spark, f"{store_dir}/ledger", "response_id bigint")
 
     def read(self) -> DataFrame:
@@ -146,15 +145,13 @@ class ResponseStore:
         fresh = responses.join(self._ledger.read(overlapping), "response_id", "left_anti")
         batch = f"merge-{len(self._ledger.commits)}"
         self._ledger.append(batch, fresh, low=low, high=high)
+        self._best.upsert(batch, fresh.withColumns({"good": is_good(), "attempts": F.lit(1)}))
 
-        offers = fresh.withColumns({"good": is_good(), "attempts": F.lit(1)})
-        stored = self._best.read_matching(fresh.select(self._KEYS).distinct())
-        merged = (
-            stored.unionByName(offers.select(stored.columns))
-            .groupBy(self._KEYS)
-            .agg(
-                F.max(F.struct("good", *RECENCY, "status", "body")).alias("best"),
-                F.sum("attempts").alias("attempts"),
-            )
-        )
-        self._best.upsert(batch, merged.select(*self._KEYS, "best.*", "attempts"))
+
+def _best_responses(offers: DataFrame) -> DataFrame:
+    best = F.max(F.struct("good", *RECENCY, "status", "body"))
+    return (
+        offers.groupBy("kind", "title")
+        .agg(best.alias("best"), F.sum("attempts").alias("attempts"))
+        .select("kind", "title", "best.*", "attempts")
+    )

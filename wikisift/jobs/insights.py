@@ -1,8 +1,9 @@
 """The main job: from dump files to the title list and the reports on its titles."""
 
 from collections.abc import Collection
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikisift.analytics.pages import SUMMARY_FIELDS, page_summary, page_titles
@@ -10,6 +11,7 @@ from wikisift.analytics.reports import Report, look_up_titles, trending_report
 from wikisift.analytics.responses import ANSWERS, KINDS
 from wikisift.functions.rendering import list_text
 from wikisift.operators.skew import lookup
+from wikisift.session import run_together
 from wikisift.settings import TopListKey
 from wikisift.sources.dumps import fine_splits, read_dump
 from wikisift.sources.scratch import materialize, store
@@ -52,35 +54,33 @@ def dump_insights(
 
     with fine_splits(spark):
         summary = materialize(page_summary(read_dump(spark, dump_dir)))
-    write_title_list(summary, f"{output_dir}/titles")
+    outputs: dict[str, DataFrame] = {}
+    enriched = summary
     if kinds:
-        summary = _add_title_reports(summary, title_responses, kinds, output_dir)
+        answered, outputs["failures/titles"] = look_up_titles(summary, title_responses, kinds)
+        outputs |= {kind: _title_report(answered, kind) for kind in kinds}
+        enriched = answered.select(*SUMMARY_FIELDS, *map(_summary_column, kinds))
     if "trending" in insights:
-        summary = _add_trending_report(summary, top_responses, top_list, output_dir)
-    return store(summary, f"{output_dir}/summary")
+        trending, outputs["failures/trending"] = trending_report(top_responses, summary, top_list)
+        outputs["trending"] = trending
+        ranks = trending.groupBy("title").agg(F.min("rank").alias("trending_rank"))
+        enriched = lookup(enriched, ranks, "title")
 
+    stored_summary, *_ = run_together(
+        spark,
+        partial(store, enriched, f"{output_dir}/summary"),
+        partial(write_title_list, summary, f"{output_dir}/titles"),
+        *(partial(store, rows, f"{output_dir}/{name}") for name, rows in outputs.items()),
+    )
+    return stored_summary
 
-def _add_title_reports(
-    summary: DataFrame, responses: DataFrame, kinds: list[str], output_dir: str
-) -> DataFrame:
-    answered, failures = look_up_titles(summary, responses, kinds)
-    store(failures, f"{output_dir}/failures/titles")
-    added = []
-    for kind in kinds:
-        reported = summarized = F.col(ANSWERS[kind][0])
-        if kind == "categories":
-            reported = list_text("categories").alias("categories")
-            summarized = F.array_size("categories").alias("category_count")
-        store(answered.dropna(subset="title").select("title", reported), f"{output_dir}/{kind}")
-        added.append(summarized)
-    return answered.select(*SUMMARY_FIELDS, *added)
 
+def _title_report(answered: DataFrame, kind: str) -> DataFrame:
+    name = ANSWERS[kind][0]
+    value = list_text(name).alias(name) if kind == "categories" else F.col(name)
+    return answered.dropna(subset="title").select("title", value)
 
-def _add_trending_report(
-    summary: DataFrame, responses: DataFrame, key: TopListKey, output_dir: str
-) -> DataFrame:
-    trending, failures = trending_report(responses, summary, key)
-    store(failures, f"{output_dir}/failures/trending")
-    trending = store(trending, f"{output_dir}/trending")
-    ranks = trending.groupBy("title").agg(F.min("rank").alias("trending_rank"))
-    return lookup(summary, ranks, "title")
+
+def _summary_column(kind: str) -> Column:
+    name = ANSWERS[kind][0]
+    return F.array_size(name).alias("category_count") if kind == "categories" else F.col(name)

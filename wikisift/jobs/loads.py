@@ -1,5 +1,7 @@
 """Tables that are kept current batch by batch: pages, and daily view counts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from wikisift.analytics.traffic import sum_views
 from wikisift.functions.pages import as_time
 from wikisift.operators.ranking import latest
 from wikisift.schemas import TABLE_SCHEMAS
-from wikisift.sources.stored_tables import AppendTable, DailyTable, KeyedTable
+from wikisift.sources.stored_tables import AppendTable, CombiningTable, DailyTable
 from wikisift.sources.tables import in_batches
 
 
@@ -22,7 +24,8 @@ class PageSnapshot:
     _SCHEMA = "page_id bigint, title string, revid bigint, ts timestamp_ntz, record_id bigint"
 
     def __init__(self, spark: SparkSession, table_dir: str):
-        self._table = KeyedTable(spark, table_dir, self._SCHEMA, ["page_id"])
+        newest = partial(latest, keys=["page_id"], order=["ts", "revid", "record_id"])
+        self._table = CombiningTable(spark, table_dir, self._SCHEMA, newest)
 
     def read(self) -> DataFrame:
         source = "IF(record_id IS NULL, 'log', 'dump') AS source"
@@ -30,19 +33,17 @@ class PageSnapshot:
 
     def merge_dump(self, batch: str, records: DataFrame) -> None:
         """Take in the pages of a dump that have a valid id."""
-        offers = pages(records, "id", "title", "revision_id", "timestamp").select(
-            "id", "title", "revision_id", as_time("timestamp"), "record_id"
+        offers = (
+            pages(records, "id", "title", "revision_id", "timestamp")
+            .where("id IS NOT NULL")
+            .withColumnsRenamed({"id": "page_id", "revision_id": "revid"})
+            .withColumn("ts", as_time("timestamp"))
         )
-        self._merge(batch, self._table.read(), offers.where("id IS NOT NULL"))
+        self._table.upsert(batch, offers)
 
     def merge_edits(self, batch: str, revisions: DataFrame) -> None:
         """Take in a batch of the edit log: new pages are added and moved ones renamed."""
-        offers = revisions.select("page_id", "title", "revid", "ts", F.lit(None))
-        self._merge(batch, self._table.read_matching(revisions.select("page_id").distinct()), offers)
-
-    def _merge(self, batch: str, stored: DataFrame, offers: DataFrame) -> None:
-        newest = latest(stored.union(offers), ["page_id"], ["ts", "revid", "record_id"])
-        self._table.upsert(batch, newest)
+        self._table.upsert(batch, revisions.withColumn("record_id", F.lit(None)))
 
 
 class DailyViews:

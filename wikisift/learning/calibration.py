@@ -53,7 +53,7 @@ def calibrate(reviews: DataFrame, model: TopicModel) -> Calibration:
         .withColumn("best", F.array_max("logits"))
         .selectExpr(
             "weight",
-            "transform(logits, x -> best - x) AS gaps",
+            *(f"best - get(logits, {i}) AS gap{i}" for i in range(len(labels))),
             "aggregate(votes, 0D, (sum, v) -> sum + v.count * (best - logits[v.index])) AS missed",
         )
     )
@@ -67,10 +67,10 @@ def calibrate(reviews: DataFrame, model: TopicModel) -> Calibration:
 
 
 def _evaluate(titles: DataFrame, labels: int, factors: Sequence[float]) -> list[_Point]:
-    # Spelled out per label, the sums are compiled; over the array they would be interpreted.
-    terms = {f"term{i}": F.expr(f"exp(-factor * gaps[{i}])") for i in range(labels)}
+    # Spelled out per label, the sums are compiled; over an array they would be interpreted.
+    terms = {f"term{i}": F.expr(f"exp(-factor * gap{i})") for i in range(labels)}
     moments = [
-        " + ".join(f"term{i}" + f" * gaps[{i}]" * order for i in range(labels)) + f" AS m{order}"
+        " + ".join(f"term{i}" + f" * gap{i}" * order for i in range(labels)) + f" AS m{order}"
         for order in range(3)
     ]
     rows = (

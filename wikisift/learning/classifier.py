@@ -4,6 +4,7 @@ They are multinomial naive Bayes models. Training is a single aggregation and th
 table of words, so there is no limit on the vocabulary and no dependence on row order.
 """
 
+import json
 import logging
 import math
 from datetime import date
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikisift.functions.times import midnight
+from wikisift.sources import filesystem
 from wikisift.sources.scratch import materialize
 from wikisift.topics.labelling import with_topic
 from wikisift.topics.models import TokenModel, TopicModel, collect_labels, with_tokens
@@ -79,7 +81,8 @@ def train_on_reviews(
 ) -> tuple[TokenModel, Evaluation]:
     """Train on the reviews made before a day, and save the model.
 
-    It is judged on the later reviews of titles that it has not seen.
+    It is judged on the later reviews of titles that it has not seen. The outcome is logged, saved
+    beside the model as ``_evaluation.json``, and returned.
     """
     is_early = F.col("reviewed_at") < midnight(before)
     early, late = labelled(reviews).where(is_early), labelled(reviews).where(~is_early)
@@ -92,6 +95,8 @@ def train_on_reviews(
     right = F.when(F.col("topic") == F.col("label"), F.col("count")).otherwise(0)
     number, accuracy = judged.agg(F.sum("count"), F.sum(right) / F.sum("count")).first()
     evaluation = Evaluation(number or 0, accuracy)
+    report = json.dumps(evaluation._asdict())
+    filesystem.publish_text(reviews.sparkSession, model_dir, "_evaluation.json", report)
     log.info("Accuracy on %d later reviews of unseen titles: %s", *evaluation)
     return model, evaluation
 

@@ -54,12 +54,12 @@ def fits_broadcast(spark: SparkSession, rows: int, content_bytes: int | None) ->
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of a few megabytes out to all cores, ahead of costly work on every row.
 
-    Spark would read it in one or two tasks. Larger and smaller tables are left as they are.
+    Spark would read it in one or two tasks, unless it lies in many files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or not 1 << 20 < _stored_bytes(rows) < cores << 20:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores) if 2 * len(rows.inputFiles()) < cores else rows
 
 
 def hot_keys(rows: DataFrame, keys: str | Sequence[str]) -> HotKeys:

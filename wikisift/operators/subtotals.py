@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wikisift.sources.scratch import materialize
 
-_MASK_BITS = 64
+# With this many combinations at most, a key has at most 65,535 different masks.
+_MASK_BITS = 16
 
 
 def subtotals(

@@ -2,10 +2,13 @@
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from wikisift.sources import filesystem
@@ -39,6 +42,13 @@ def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, so that one's last tasks don't idle the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application.
 

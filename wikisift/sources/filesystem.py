@@ -3,7 +3,10 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What a finished or stopped write leaves in its folder: part files, markers and their checksums.
+_OUTPUT = re.compile(r"\.?(part-\d{5}|_)")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -16,13 +19,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """Sorted names in ``folder``, without the hidden ones that Spark's readers skip."""
+def _all_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if name.endswith(suffix) and name[0] not in "._")
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def list_names(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+    """Sorted names in ``folder``, without the hidden ones that Spark's readers skip."""
+    names = _all_names(spark, folder)
+    return [name for name in names if name.endswith(suffix) and name[0] not in "._"]
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier run's output in ``folder``.
+
+    A folder with anything else in it is refused, so that a mistyped path destroys nothing.
+    """
+    foreign = [name for name in _all_names(rows.sparkSession, folder) if not _OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"Will not replace {folder}: {foreign[0]} is not earlier output.")
+    return rows.write.mode("overwrite")
 
 
 def escape_glob(path: str) -> str:
@@ -60,7 +78,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
-    draft = f"{folder}/.{uuid.uuid4().hex}"
+    draft = f"{folder}/_{uuid.uuid4().hex}"
     write_bytes(spark, draft, text.encode())
     rename(spark, draft, f"{folder}/{name}")
 

@@ -39,7 +39,7 @@ def scratch_path(spark: SparkSession, name: str = "table") -> str:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of earlier output, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    filesystem.replacing(rows, path).parquet(str(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
 
 

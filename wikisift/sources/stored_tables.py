@@ -8,7 +8,7 @@ deleted here; ``unused_folders`` tells a clean-up job what is no longer read.
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import Any, NamedTuple
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wikisift.functions.times import epoch_micros, from_micros
+from wikisift.operators.ranking import latest
 from wikisift.sources import filesystem
 from wikisift.sources.tables import literal_rows
 
@@ -43,12 +44,12 @@ class _CommittedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that are superseded or were left by a stop. Ask while no job is writing."""
-        used = {commit.folder for commit in self._live_commits()}
+        used = set(self._live_folders())
         names = filesystem.list_names(self.spark, self._data)
         return [f"{self._data}/{name}" for name in names if name not in used]
 
-    def _live_commits(self) -> list[Commit]:
-        return self.commits
+    def _live_folders(self) -> list[str]:
+        return [commit.folder for commit in self.commits]
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"load={uuid.uuid4()}"
@@ -128,29 +129,88 @@ class DailyTable(_CommittedTable):
         """The whole table, or only the given days."""
         newest = self._newest_by_day()
         wanted = newest.keys() if days is None else newest.keys() & {f"dt={day}" for day in days}
-        folders = [f"{newest[day].folder}/{day}" for day in sorted(wanted)]
+        folders = [f"{newest[day]}/{day}" for day in sorted(wanted)]
         return self._scan(folders).select(self.columns)
 
-    def _newest_by_day(self) -> dict[str, Commit]:
-        return {day: commit for commit in self.commits for day in commit.details["days"]}
+    def _newest_by_day(self) -> dict[str, str]:
+        return {day: commit.folder for commit in self.commits for day in commit.details["days"]}
 
-    def _live_commits(self) -> list[Commit]:
+    def _live_folders(self) -> list[str]:
         return list(self._newest_by_day().values())
 
 
-class KeyedTable(_CommittedTable):
-    """A table with one row per key, where keys are never null.
+class _TieredTable(_CommittedTable):
+    """An upsert writes only its own rows, and reading resolves them against the earlier ones.
 
-    An upsert writes only the changed rows. After ``max_deltas`` of them, the next one writes the
-    whole table again, which keeps reading cheap.
+    Every ``fan_in``-th upsert also takes in the ones since the last such, and so on in tiers. A
+    row is thus rewritten, and a read opens folders, only logarithmically often.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fan_in: int):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        super().__init__(spark, path, schema)
+        self._fan_in = fan_in
+
+    def _next_span(self) -> int:
+        """How many commits the next one stands for, itself included."""
+        span = 1
+        while (len(self.commits) + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return span
+
+    def _folders_of_last(self, count: int) -> list[str]:
+        """The folders that hold the rows of the last ``count`` commits, oldest first."""
+        folders, covered = [], 0
+        while covered < count:
+            commit = self.commits[-1 - covered]
+            folders.insert(0, commit.folder)
+            covered += commit.details["span"]
+        return folders
+
+    def _live_folders(self) -> list[str]:
+        return self._folders_of_last(len(self.commits))
+
+
+class CombiningTable(_TieredTable):
+    """A table in which the rows offered for a key are combined, by a sum or a maximum, say.
+
+    ``combine`` reduces rows to one per key and must give the same result when applied in steps.
+    An upsert therefore needs no look at the stored rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_deltas: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        fan_in: int = 8,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, fan_in)
+        self._combine = combine
+
+    def upsert(self, batch: str, rows: DataFrame) -> None:
+        """Combine ``rows`` with the table, once per ``batch``."""
+        if batch not in self:
+            span = self._next_span()
+            offers = self._scan(self._folders_of_last(span - 1)).union(rows.select(self.columns))
+            self._commit(batch, self._write(self._combine(offers)), span=span)
+
+    def read(self) -> DataFrame:
+        folders = self._live_folders()
+        stored = self._scan(folders)
+        return self._combine(stored).select(self.columns) if len(folders) > 1 else stored
+
+
+class KeyedTable(_TieredTable):
+    """A table in which the last row written for a key counts. Keys are never null."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int = 8
+    ):
+        super().__init__(spark, path, schema, fan_in)
         self.keys = list(keys)
-        self.max_deltas = max_deltas
 
     def upsert(self, batch: str, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the keys in ``deleted``, once per ``batch``.
@@ -165,35 +225,22 @@ class KeyedTable(_CommittedTable):
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(len(self.commits)))
 
-        live = self._live_commits()
-        compact = len(live) > self.max_deltas
-        if compact:
-            deltas = self._versions(live[1:]).unionByName(changes)
-            changes = self._apply(self._versions(live[:1]), deltas)
-        self._commit(batch, self._write(changes), whole=compact or not live)
+        span = self._next_span()
+        if span > 1:
+            changes = self._newest(self._versions(self._folders_of_last(span - 1)).union(changes))
+        if span > len(self.commits):
+            changes = changes.where("NOT _deleted")
+        self._commit(batch, self._write(changes), span=span)
 
     def read(self) -> DataFrame:
-        live = self._live_commits()
-        return self._apply(self._versions(live[:1]), self._versions(live[1:])).select(self.columns)
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, whose columns are some of the keys."""
-        versions = self._versions(self._live_commits()).join(wanted, wanted.columns, "left_semi")
-        return self._newest(versions).where(~F.col("_deleted")).select(self.columns)
+        # The oldest folder holds most of the rows, so it is filtered rather than regrouped.
+        folders = self._live_folders()
+        base, later = self._versions(folders[:1]), self._versions(folders[1:])
+        current = base.join(later, self.keys, "left_anti").unionByName(self._newest(later))
+        return current.where("NOT _deleted").select(self.columns)
 
-    def _live_commits(self) -> list[Commit]:
-        whole = [index for index, commit in enumerate(self.commits) if commit.details["whole"]]
-        return self.commits[max(whole, default=0) :]
-
-    def _versions(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = f"{self.schema}, _deleted boolean, _version int"
-        return self._scan([commit.folder for commit in commits], schema)
+    def _versions(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders, f"{self.schema}, _deleted boolean, _version int")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in versions.columns if name not in self.keys))
-        newest = versions.groupBy(self.keys).agg(F.max_by(values, "_version").alias("newest"))
-        return newest.select(*self.keys, "newest.*")
-
-    def _apply(self, base: DataFrame, deltas: DataFrame) -> DataFrame:
-        untouched = base.join(deltas, self.keys, "left_anti")
-        return untouched.unionByName(self._newest(deltas)).where(~F.col("_deleted"))
+        return latest(versions, self.keys, ["_version"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikisift.sources.filesystem import escape_glob
+from wikisift.sources.filesystem import escape_glob, replacing
 
 
 def read_title_list(spark: SparkSession, path: str) -> DataFrame:
@@ -12,4 +12,4 @@ def read_title_list(spark: SparkSession, path: str) -> DataFrame:
 
 def write_title_list(titles: DataFrame, folder: str) -> None:
     """Replace ``folder`` with the non-null titles, written in parallel and in no set order."""
-    titles.select("title").dropna().write.mode("overwrite").text(str(folder))
+    replacing(titles.select("title").dropna(), folder).text(str(folder))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikisift.sources.filesystem import escape_glob
+from wikisift.sources.filesystem import escape_glob, replacing
 
 _DIALECT = {"header": True, "sep": "||"}
 _LOSSLESS = {
@@ -25,7 +25,7 @@ def write_topic_csv(rows: DataFrame, folder: str, lossless: bool = False) -> Non
     Plain CSV trims padding, and a title's closing ``|`` runs into the delimiter. With
     ``lossless`` every field is quoted, so that any line of a title list reads back unchanged.
     """
-    writer = rows.select("title", "category").write.mode("overwrite")
+    writer = replacing(rows.select("title", "category"), folder)
     writer.options(**_options(lossless)).csv(str(folder))
 
 

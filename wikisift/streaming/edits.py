@@ -78,7 +78,8 @@ class EditSessions:
             .selectExpr(*self._KEYS, "end_ts", "true AS new")
         )
         nearby = (
-            self.table.read_matching(edits.select("contributor_id").distinct())
+            self.table.read()
+            .join(edits.select("contributor_id").distinct(), "contributor_id", "left_semi")
             .where(F.col("end_ts") >= from_micros(first - micros(self._gap)))
             .where(F.col("start_ts") <= from_micros(last + micros(self._gap)))
             .selectExpr(*self._KEYS, "end_ts", "false AS new")

@@ -13,7 +13,7 @@ from wikisift.operators.ranking import top_k
 from wikisift.operators.skew import among
 from wikisift.schemas import TABLE_SCHEMAS
 from wikisift.settings import LARGE_PROJECT, ViewScope
-from wikisift.sources.stored_tables import AppendTable, KeyedTable
+from wikisift.sources.stored_tables import AppendTable, CombiningTable, KeyedTable
 from wikisift.streaming import runner
 
 ALLOWED_DELAY = timedelta(hours=2)
@@ -34,7 +34,7 @@ class HourlyViews:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self.table = KeyedTable(spark, f"{folder}/hours", self._SCHEMA, self._KEYS)
+        self.table = CombiningTable(spark, f"{folder}/hours", self._SCHEMA, self._totals)
         self.late_rows = AppendTable(spark, f"{folder}/late", TABLE_SCHEMAS["pageviews"])
 
     def start(
@@ -48,15 +48,14 @@ class HourlyViews:
 
     def _add(self, batch: str, rows: DataFrame) -> None:
         self.late_rows.append(batch, rows.where("late"))
-        counts = rows.withColumn("hour_start", floor_time(F.col("ts"), timedelta(hours=1))).selectExpr(
+        hour = floor_time(F.col("ts"), timedelta(hours=1))
+        counts = rows.withColumn("hour_start", hour).selectExpr(
             *self._KEYS,
             "IF(late, 0, views) AS views",
             "IF(late, views, 0) AS late_views",
             "IF(late, 1, 0) AS late_rows",
         )
-        with runner.cached(self._totals(counts)) as added:
-            earlier = self.table.read_matching(added.select(self._KEYS))
-            self.table.upsert(batch, self._totals(earlier.union(added)))
+        self.table.upsert(batch, counts)
 
     def _totals(self, counts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in counts.columns if name not in self._KEYS]
@@ -74,7 +73,7 @@ class LiveTopTitles:
         self._folder, self._k = folder, k
         self._titles = AppendTable(spark, f"{folder}/dump_titles", "title string")
         totals = "dt date, title string, views bigint"
-        self._totals = KeyedTable(spark, f"{folder}/totals", totals, ["dt", "title"])
+        self._totals = CombiningTable(spark, f"{folder}/totals", totals, _daily_sums)
         lists = "dt date, rank int, title string, views bigint"
         self.table = KeyedTable(spark, f"{folder}/lists", lists, ["dt", "rank"])
 
@@ -87,12 +86,16 @@ class LiveTopTitles:
     ) -> StreamingQuery:
         """The dump's ``titles`` are stored at the first start; a restart keeps to those."""
         self._titles.append("dump", distinct_titles(titles))
-        changed = sum_views(in_scope(pageviews, scope), "dt", "title")
-        return runner.start(changed, self._folder, self._rerank, every, "update")
+        counts = countable(in_scope(pageviews, scope)).select("dt", "title", "views")
+        return runner.start(counts, self._folder, self._add, every)
 
-    def _rerank(self, batch: str, changed: DataFrame) -> None:
-        with runner.cached(changed):
-            self._totals.upsert(batch, among(changed, self._titles.read(), "title"))
-            days = [row.dt for row in changed.select("dt").distinct().collect()]
+    def _add(self, batch: str, counts: DataFrame) -> None:
+        with runner.cached(_daily_sums(counts)) as added:
+            self._totals.upsert(batch, among(added, self._titles.read(), "title"))
+            days = [row.dt for row in added.select("dt").distinct().collect()]
         totals = self._totals.read().where(F.col("dt").isin(days))
         self.table.upsert(batch, top_k(totals, ["dt"], most_viewed_first(), self._k))
+
+
+def _daily_sums(counts: DataFrame) -> DataFrame:
+    return sum_views(counts, "dt", "title")
