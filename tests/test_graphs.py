@@ -11,6 +11,7 @@ from wikisift.operators.chains import follow_chains
 from wikisift.operators.components import connected_components
 from wikisift.operators.hierarchy import ancestors, depths_below
 from wikisift.operators.pagerank import pagerank
+from wikisift.operators.rollup import totals_below
 from wikisift.sources.scratch import materialize
 
 
@@ -60,7 +61,44 @@ def test_depths_follow_the_shortest_way_at_any_depth(spark, any_size):
 def test_ancestors_close_over_cycles(spark, any_size):
     edges = path(range(17)) | random_edges(range(20, 60), 55) | {(70, 70)}
     expected = [(node, above) for node in range(71) for above in distances(edges, node)]
-    assert_rows(ancestors(stored(spark, edges, "child int, parent int")), expected)
+    pairs, complete = ancestors(stored(spark, edges, "child int, parent int"))
+    assert complete
+    assert_rows(pairs, expected)
+
+
+def named_graph(spark, edges):
+    tops = {parent for _, parent in edges} - {child for child, _ in edges}
+    rows = [(str(child), str(parent)) for child, parent in edges] + [(str(top), None) for top in tops]
+    return stored(spark, rows, "child string, parent string")
+
+
+@pytest.mark.parametrize("pairs_per_edge", [0, 1000], ids=["folded", "plain"])
+def test_totals_below_count_an_item_once_per_node(spark, any_size, pairs_per_edge):
+    tangle, ring = random_edges(range(30), 70), path([*range(50, 58), 50])
+    edges = tangle | ring | path([*range(30, 40), 3]) | path([5, *range(40, 50)]) | {(35, 44), (70, 70)}
+    edges |= path([*range(60, 66), 60]) | {(62, 47)}
+    chance, nodes = random.Random(1), sorted({node for edge in edges for node in edge})
+    items = [
+        ({node, *chance.sample(nodes, chance.randint(0, 2))}, chance.randint(0, 9)) for node in nodes * 3
+    ]
+    above = {node: distances(edges, node).keys() for node in nodes}
+    expected = [
+        (str(node), sum(n for at, n in items if node in at.union(*map(above.get, at))), node in above[node])
+        for node in nodes
+    ]
+    rows = spark.createDataFrame([(list(map(str, at)), n) for at, n in items], "parents array<string>, n int")
+    assert_rows(totals_below(named_graph(spark, edges), rows, ["n"], pairs_per_edge), expected)
+
+
+@pytest.mark.parametrize("shape", ["chain", "tangle"])
+def test_totals_below_do_not_pair_all_nodes_of_a_huge_shape(spark, shape):
+    size = 30_000
+    edges = path(range(size))
+    if shape == "tangle":
+        edges |= {(size - 1, 0)} | random_edges(range(size), size)
+    items = spark.range(size).selectExpr("array(string(id)) AS parents", "1 AS n")
+    expected = [(str(n), size, True) if shape == "tangle" else (str(n), n + 1, False) for n in range(size)]
+    assert_rows(totals_below(named_graph(spark, edges), items, ["n"]), expected)
 
 
 def test_components_of_a_long_path_a_star_and_scattered_edges(spark, any_size):

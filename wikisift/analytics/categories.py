@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wikisift.analytics.responses import title_answers
 from wikisift.analytics.traffic import most_viewed_first, with_views
 from wikisift.operators.cooccurrence import shared_counts
-from wikisift.operators.hierarchy import ancestors, depths_below
+from wikisift.operators.hierarchy import depths_below
 from wikisift.operators.ranking import top_k
+from wikisift.operators.rollup import totals_below
 from wikisift.operators.skew import lookup
 from wikisift.settings import REPORT_SCOPE, ROOT_CATEGORY, ViewScope
 from wikisift.sources.scratch import materialize
@@ -115,29 +116,16 @@ def depths(lists: DataFrame, root: str = ROOT_CATEGORY) -> DataFrame:
 def tree_views(lists: DataFrame, pageviews: DataFrame, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """The titles and views under each category at any depth, counting each title once.
 
-    Only the graph of categories is closed. Titles with the same categories lie under the same
-    ancestors, so they are summed first and climb the hierarchy as one row.
+    Subcategories are titles too, but no category counts for itself, even in a cycle.
     """
     titles = materialize(with_views(lists, pageviews, scope, repeats=False))
-    graph = _category_graph(titles)
-    above = ancestors(graph.dropna()).toDF("category", "ancestor")
-    at_or_above = above.union(graph.select("child", "child").distinct())
-
-    groups = titles.groupBy(F.sort_array("categories").alias("categories")).agg(
-        F.count("*").alias("titles"), F.sum("views").alias("views")
-    )
-    groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()))
-    counted = (
-        lookup(memberships(groups), at_or_above, "category", "inner")
-        .select("group", "ancestor", "titles", "views")
-        .distinct()
-        .drop("group")
-    )
-    # A category in a cycle was just counted under itself.
-    cyclic = above.where("category = ancestor").selectExpr("category AS title")
-    corrections = titles.join(cyclic, "title").selectExpr("title", "-1L", "-views")
+    items = titles.selectExpr("categories AS parents", "1 AS titles", "views")
     return (
-        counted.union(corrections)
-        .groupBy(F.col("ancestor").alias("category"))
-        .agg(F.sum("titles").alias("titles"), F.sum("views").alias("views"))
+        totals_below(_category_graph(titles), items, ["titles", "views"])
+        .join(titles.selectExpr("title AS node", "views AS own_views"), "node", "left")
+        .selectExpr(
+            "node AS category",
+            "titles - IF(in_cycle, 1, 0) AS titles",
+            "views - IF(in_cycle, own_views, 0) AS views",
+        )
     )

@@ -6,7 +6,7 @@ stands for the title in the graph algorithms, which then shuffle numbers instead
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikisift.analytics.pages import pages, titled
@@ -32,24 +32,28 @@ def _current(versions: DataFrame) -> DataFrame:
     return top_k(titled(versions), ["title"], [F.desc("record_id")], 1).drop("rank")
 
 
-def _linking_pages(records: DataFrame) -> DataFrame:
+def _current_targets(records: DataFrame) -> DataFrame:
     """Each title's link targets. Texts are reduced to those before anything is shuffled."""
     texts = pages(records, "title", "text")
     targets = raw_link_targets("text").alias("targets")
-    return materialize(_current(texts.select("record_id", "title", targets)))
+    return _current(texts.select("record_id", "title", targets))
+
+
+def _clean_target(target: Column | str) -> Column:
+    return F.trim(spaced(target))
 
 
 def _mentions(linking: DataFrame, source: str) -> DataFrame:
     return (
         linking.select(F.col(source).alias("source"), F.explode("targets").alias("target"))
-        .withColumn("target", F.trim(spaced("target")))
+        .withColumn("target", _clean_target("target"))
         .where("target != ''")
     )
 
 
 def page_links(records: DataFrame) -> DataFrame:
     """How often each page links to each target, and whether the dump has that target."""
-    linking = _linking_pages(records)
+    linking = materialize(_current_targets(records))
     mentions = _mentions(linking, "title")
     links = mentions.groupBy("source", "target").agg(F.count("*").alias("links"))
     existing = linking.selectExpr("title AS target", "true AS target_exists")
@@ -57,9 +61,33 @@ def page_links(records: DataFrame) -> DataFrame:
     return checked.fillna(False, "target_exists")
 
 
+def wanted_pages(
+    records: DataFrame, pageviews: DataFrame, scope: ViewScope = REPORT_SCOPE
+) -> DataFrame:
+    """Link targets without a page: how many pages link to each, and how often it was asked for."""
+    linking = materialize(_current_targets(records))
+    targets = (
+        _mentions(linking, "record_id")
+        .groupBy(F.col("target").alias("title"))
+        .agg(F.count_distinct("source").alias("linking_pages"))
+    )
+    return with_views(targets.join(linking, "title", "left_anti"), pageviews, scope, repeats=False)
+
+
+def marked_up_categories(records: DataFrame, prefix: str = "Category:") -> DataFrame:
+    """Each title's distinct ``categories`` in text order, read from its links without any request.
+
+    The result can stand in for ``categories.title_categories``. Categories that templates add are
+    not in the text, and so not here.
+    """
+    targets = F.transform(F.coalesce("targets", F.array()), _clean_target)
+    names = F.array_distinct(F.filter(targets, lambda target: target.startswith(prefix)))
+    return _current_targets(records).select("title", names.alias("categories"))
+
+
 def link_graph(records: DataFrame) -> LinkGraph:
     """The links between different existing pages. Redirects are nodes like any other."""
-    linking = _linking_pages(records)
+    linking = materialize(_current_targets(records))
     nodes = linking.selectExpr("record_id AS node", "title")
     mentions = _mentions(linking, "record_id").withColumnRenamed("target", "title")
     edges = lookup(mentions, nodes, "title", "inner").selectExpr("source", "node AS target")

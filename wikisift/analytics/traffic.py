@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikisift.analytics.pages import titled
+from wikisift.analytics.responses import title_answers
 from wikisift.functions.pages import as_time
 from wikisift.functions.times import midnight, month_of
 from wikisift.operators.near_matches import one_edit_matches
@@ -73,6 +74,16 @@ def with_views(
     return lookup(rows, totals, "title", hot=None if repeats else {}).fillna(0, "views")
 
 
+def audit_view_totals(
+    responses: DataFrame, pageviews: DataFrame, scope: ViewScope = REPORT_SCOPE
+) -> DataFrame:
+    """Compare the view totals that the service ``reported`` with those ``counted`` in ``scope``."""
+    answers = title_answers(responses, ["pageviews"]).selectExpr("title", "views AS reported")
+    return with_views(answers.dropna(), pageviews, scope, repeats=False).selectExpr(
+        "title", "reported", "views AS counted", "reported - views AS difference"
+    )
+
+
 def top_titles_by_day(pageviews: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most viewed titles of every project and day."""
     daily = sum_views(pageviews, "project", "dt", "title")

@@ -1,5 +1,6 @@
 """Distances and ancestors in a graph of ``(child, parent)`` edges that may have cycles."""
 
+import math
 from collections.abc import Iterable
 from itertools import count
 
@@ -69,13 +70,15 @@ def _shortcuts(edges: DataFrame, root: str) -> DataFrame:
     return chains.where("hops > 1").select("end", "node", "hops")
 
 
-def ancestors(edges: DataFrame) -> DataFrame:
-    """``(node, ancestor)`` for every path of one or more edges; a node in a cycle is its own.
+def ancestors(edges: DataFrame, pairs_per_edge: float = math.inf) -> tuple[DataFrame, bool]:
+    """``(node, ancestor)`` for every path of one or more edges, and whether that is all of them.
 
-    Each pass doubles the distance covered, and extends only the pairs that lie exactly at the
-    distance covered so far. ``edges`` must be distinct.
+    A node in a cycle is its own ancestor. Each pass doubles the distance covered, and extends only
+    the pairs that lie exactly at the distance covered so far. The search gives up once it has more
+    than ``pairs_per_edge`` pairs per edge. ``edges`` must be distinct.
     """
-    pairs = materialize(edges.selectExpr("child AS node", "parent AS ancestor", "1L AS distance"))
+    pairs = edges.selectExpr("child AS node", "parent AS ancestor", "1L AS distance")
+    pairs, given = materialize_measured(pairs, edges=F.count("*"))
     covered = 1
     while True:
         rim = pairs.where(F.col("distance") == covered).selectExpr("node", "ancestor AS via")
@@ -87,6 +90,6 @@ def ancestors(edges: DataFrame) -> DataFrame:
         )
         covered *= 2
         at_rim = F.count_if(F.col("distance") == covered)
-        pairs, number = materialize_measured(shortest, at_rim=at_rim)
-        if not number["at_rim"]:
-            return pairs.drop("distance")
+        pairs, number = materialize_measured(shortest, pairs=F.count("*"), at_rim=at_rim)
+        if not number["at_rim"] or number["pairs"] > pairs_per_edge * given["edges"]:
+            return pairs.drop("distance"), not number["at_rim"]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wikisift.analytics import links, pages
+from wikisift.functions.rendering import list_text
 from wikisift.jobs.dumps import validate_dump
 from wikisift.sources.scratch import scratch_path
 from wikisift.sources.tables import read_table, read_tables
@@ -57,6 +58,17 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.page_links(read_table(spark, data_dir, "dump_records"))
 
 
+def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that are linked to but don't exist, with their linking pages and December views."""
+    return links.wanted_pages(*read_tables(spark, data_dir, "dump_records", "pageviews"))
+
+
+def dump_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories report read from the pages' own text, so that it needs no request."""
+    lists = links.marked_up_categories(read_table(spark, data_dir, "dump_records"))
+    return lists.withColumn("categories", list_text("categories"))
+
+
 def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's importance in the link graph."""
     return links.page_ranks(links.link_graph(read_table(spark, data_dir, "dump_records")))

@@ -1,7 +1,2 @@
-SELECT title,
-       coalesce('[' || array_to_string(list_transform(categories, lambda name:
-           CASE WHEN contains(name, '''') AND NOT contains(name, '"')
-                THEN '"' || replace(name, '\', '\\') || '"'
-                ELSE '''' || replace(replace(name, '\', '\\'), '''', '\''') || '''' END), ', ') || ']',
-           'None') AS categories
-FROM {{answers}} WHERE kind = 'categories'
+WITH lists AS (SELECT * FROM {{answers}} WHERE kind = 'categories')
+SELECT * FROM {{list_texts}}

@@ -23,6 +23,11 @@ def pageview_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.with_views(*read_tables(spark, data_dir, "title_lines", "pageviews"))
 
 
+def view_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web service's December totals, checked against the raw counts."""
+    return traffic.audit_view_totals(*read_tables(spark, data_dir, "title_responses", "pageviews"))
+
+
 def top_articles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most viewed titles of every project and day."""
     return traffic.top_titles_by_day(read_table(spark, data_dir, "pageviews"))
