@@ -8,8 +8,9 @@ table records a batch under its number, which makes a replay after a stop harmle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wikisift.session import unless_set
@@ -24,7 +25,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_COPY_SALTS = 64
 
 
 def start(
@@ -49,11 +49,15 @@ def start(
 def without_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Each key's first row, however much later it comes again.
 
-    Spark sends all copies of a key to one task without combining them first. So they are thinned
-    out under a salted key, and only the few survivors meet.
+    Spark sends all copies of a key to one task without combining them first. So each task drops
+    the copies within its own rows before the shuffle.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _COPY_SALTS)
-    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+
+    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(drop_local_copies, rows.schema).dropDuplicates([key])
 
 
 def once(table: AppendTable | KeyedTable, write: BatchHandler) -> BatchHandler:
