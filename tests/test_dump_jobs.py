@@ -2,6 +2,8 @@
 
 import bz2
 import random
+import re
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -80,6 +82,15 @@ def test_one_large_file_is_shared_by_many_tasks(spark, tmp_path, streams):
     assert len(set(tasks)) > 20
 
 
+def test_splits_may_fall_anywhere_even_inside_a_closing_tag(spark, tmp_path):
+    content = "\n".join(page(f"P{n}", n) for n in range(12)).encode()
+    tags = [match.start() for match in re.finditer(b"</page>", content)]
+    cuts = [0, *(tag + offset for offset, tag in enumerate(tags[:10], -1)), len(content)]
+    (tmp_path / "all.xml.bz2").write_bytes(b"".join(bz2.compress(content[a:b]) for a, b in pairwise(cuts)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7"}):
+        assert_rows(page_summary(read_dump(spark, str(tmp_path))).select("id"), spark.range(12))
+
+
 def test_validation_puts_every_record_in_exactly_one_output(spark, odd_wiki, folder):
     records = read_table(spark, odd_wiki, "dump_records")
     problems = dumps.validate_dump(records, folder)
