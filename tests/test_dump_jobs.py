@@ -93,10 +93,13 @@ def test_splits_may_fall_anywhere_even_inside_a_closing_tag(spark, tmp_path):
 
 def test_validation_puts_every_record_in_exactly_one_output(spark, odd_wiki, folder):
     records = read_table(spark, odd_wiki, "dump_records")
-    problems = dumps.validate_dump(records, folder)
-    clean, quarantine = (spark.read.parquet(f"{folder}/{name}") for name in ("clean", "quarantine"))
+    for _ in range(2):
+        problems = dumps.validate_dump(records, folder)
+    clean, quarantine = (spark.read.parquet(f"{folder}/verdict={name}") for name in ("clean", "quarantine"))
     assert_rows(clean.select("record_id").union(quarantine.select("record_id")), records.select("record_id"))
-    assert_rows(quarantine.drop("problems"), records.join(problems, "record_id", "left_semi"))
+    assert_rows(quarantine.select(records.columns), records.join(problems, "record_id", "left_semi"))
+    assert_rows(quarantine.select("record_id", F.explode("problems"), "chunk"), problems)
+    assert clean.where("title IS NULL OR revision.timestamp IS NULL").isEmpty()
 
 
 def test_load_resumes_after_a_stop_without_rereading(spark, dump, folder):

@@ -124,6 +124,7 @@ def test_trending_report_keeps_order_and_repeats_and_survives_a_failed_fetch(spa
     rows, failures = reports.trending_report(top, titles)
     assert rows.collect() == [(1, "April", 90), (5, "April", None)]
     assert failures.isEmpty()
+    assert (2, "New York", 80) in reports.trending_report(top, titles, exact=False).rows.collect()
     for day, reason in {2: "HTTP 500", 3: "never fetched"}.items():
         rows, failures = reports.trending_report(top, titles, TopListKey(day=date(2024, 12, day)))
         assert rows.isEmpty()

@@ -16,7 +16,7 @@ from wikisift.operators.chains import follow_chains
 from wikisift.operators.components import connected_components
 from wikisift.operators.pagerank import pagerank
 from wikisift.operators.ranking import top_k
-from wikisift.operators.skew import hot_keys, lookup
+from wikisift.operators.skew import lookup
 from wikisift.settings import REPORT_SCOPE, ViewScope
 from wikisift.sources.scratch import materialize
 
@@ -43,35 +43,33 @@ def _clean_target(target: Column | str) -> Column:
     return F.trim(spaced(target))
 
 
-def _mentions(linking: DataFrame, source: str) -> DataFrame:
-    return (
-        linking.select(F.col(source).alias("source"), F.explode("targets").alias("target"))
-        .withColumn("target", _clean_target("target"))
-        .where("target != ''")
+def _nodes_and_links(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of ``(node, title)`` and of ``(node, title, target, links)``."""
+    # A null target stands for the page itself. Rows are still partitioned by title here, so
+    # counting a page's links needs no shuffle.
+    targets = F.array_append(F.coalesce("targets", F.array()), F.lit(None).cast("string"))
+    counted = materialize(
+        _current_targets(records)
+        .select(F.col("record_id").alias("node"), "title", F.explode(targets).alias("target"))
+        .groupBy("node", "title", _clean_target("target").alias("target"))
+        .agg(F.count("*").alias("links"))
     )
+    return counted.where("target IS NULL").select("node", "title"), counted.where("target != ''")
 
 
 def page_links(records: DataFrame) -> DataFrame:
     """How often each page links to each target, and whether the dump has that target."""
-    linking = materialize(_current_targets(records))
-    mentions = _mentions(linking, "title")
-    links = mentions.groupBy("source", "target").agg(F.count("*").alias("links"))
-    existing = linking.selectExpr("title AS target", "true AS target_exists")
-    checked = lookup(links, existing, "target", hot=hot_keys(mentions, "target"))
-    return checked.fillna(False, "target_exists")
+    nodes, links = _nodes_and_links(records)
+    links = links.selectExpr("title AS source", "target", "links")
+    existing = nodes.selectExpr("title AS target", "true AS target_exists")
+    return lookup(links, existing, "target").fillna(False, "target_exists")
 
 
-def wanted_pages(
-    records: DataFrame, pageviews: DataFrame, scope: ViewScope = REPORT_SCOPE
-) -> DataFrame:
+def wanted_pages(records: DataFrame, pageviews: DataFrame, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """Link targets without a page: how many pages link to each, and how often it was asked for."""
-    linking = materialize(_current_targets(records))
-    targets = (
-        _mentions(linking, "record_id")
-        .groupBy(F.col("target").alias("title"))
-        .agg(F.count_distinct("source").alias("linking_pages"))
-    )
-    return with_views(targets.join(linking, "title", "left_anti"), pageviews, scope, repeats=False)
+    nodes, links = _nodes_and_links(records)
+    targets = links.groupBy("target").count().toDF("title", "linking_pages")
+    return with_views(targets.join(nodes, "title", "left_anti"), pageviews, scope, repeats=False)
 
 
 def marked_up_categories(records: DataFrame, prefix: str = "Category:") -> DataFrame:
@@ -87,11 +85,10 @@ def marked_up_categories(records: DataFrame, prefix: str = "Category:") -> DataF
 
 def link_graph(records: DataFrame) -> LinkGraph:
     """The links between different existing pages. Redirects are nodes like any other."""
-    linking = materialize(_current_targets(records))
-    nodes = linking.selectExpr("record_id AS node", "title")
-    mentions = _mentions(linking, "record_id").withColumnRenamed("target", "title")
-    edges = lookup(mentions, nodes, "title", "inner").selectExpr("source", "node AS target")
-    return LinkGraph(nodes, materialize(edges.where("source != target").distinct()))
+    nodes, links = _nodes_and_links(records)
+    edges = lookup(links.select("node", "target"), nodes.toDF("reached", "target"), "target", "inner")
+    edges = edges.where("node != reached").selectExpr("node AS source", "reached AS target")
+    return LinkGraph(materialize(nodes), materialize(edges))
 
 
 def page_ranks(graph: LinkGraph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:

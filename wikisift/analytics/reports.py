@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wikisift.analytics.responses import ANSWERS, KINDS, RECENCY, title_answers, top_entries
 from wikisift.functions.rendering import list_text
 from wikisift.functions.responses import failure_reason, top_list
+from wikisift.functions.titles import spaced
 from wikisift.operators.skew import among, lookup
 from wikisift.settings import TopListKey
 from wikisift.sources.scratch import materialize_measured
@@ -92,8 +93,13 @@ def one_top_list(top_responses: DataFrame, key: TopListKey) -> Report:
 
 
 def trending_report(
-    top_responses: DataFrame, titles: DataFrame, key: TopListKey = TopListKey()
+    top_responses: DataFrame, titles: DataFrame, key: TopListKey = TopListKey(), exact: bool = True
 ) -> Report:
-    """The entries of one day's top list that exactly equal one of ``titles``, in list order."""
+    """The entries of one day's top list that equal one of ``titles``, in list order.
+
+    The service writes underscores for spaces; unless ``exact``, they are read as spaces.
+    """
     entries, failures = one_top_list(top_responses, key)
+    if not exact:
+        entries = entries.withColumn("title", spaced("title"))
     return Report(among(entries, titles, "title").orderBy("rank"), failures)

@@ -6,26 +6,22 @@ from pyspark.sql import functions as F
 from wikisift.analytics.pages import parse_records, titled
 from wikisift.functions.pages import as_time
 from wikisift.operators.skew import lookup
+from wikisift.sources.scratch import materialize
 
 
-def parse_for_checks(records: DataFrame) -> DataFrame:
-    """The records with everything parsed that ``record_problems`` looks at."""
-    return parse_records(records, "id", "title", "revision", "revision_count")
-
-
-def record_problems(parsed: DataFrame) -> DataFrame:
+def record_problems(records: DataFrame) -> DataFrame:
     """One row ``(record_id, problem, chunk)`` per problem; a clean record has none.
 
     Of records that share an id or a title, the one with the lowest ``record_id`` is the original.
-    ``parsed`` comes from ``parse_for_checks`` and should be a stored table.
     """
+    parsed = materialize(parse_records(records, "id", "title", "timestamp", "revision_count"))
     revisions = F.col("revision_count")
     checks = {
         "bad_id": F.col("id").isNull(),
         "no_title": F.coalesce("title", F.lit("")) == "",
         "no_revision": revisions == 0,
         "several_revisions": revisions > 1,
-        "bad_timestamp": (revisions > 0) & as_time("revision.timestamp").isNull(),
+        "bad_timestamp": (revisions > 0) & as_time("timestamp").isNull(),
     }
     failed = F.array_compact(F.array(*(F.when(test, name) for name, test in checks.items())))
     own = F.when(F.col("well_formed"), failed).otherwise(F.array(F.lit("malformed")))

@@ -77,9 +77,8 @@ def _insights(spark: SparkSession, options: Namespace) -> None:
         if (path := getattr(options, name))
     }
     top_list = TopListKey(options.project, options.access, options.day)
-    insights.dump_insights(
-        spark, options.dump, options.output, **responses, insights=options.only, top_list=top_list
-    )
+    choices = {"insights": options.only, "top_list": top_list, "exact": not options.spaces}
+    insights.dump_insights(spark, options.dump, options.output, **responses, **choices)
 
 
 def _categorize(spark: SparkSession, options: Namespace) -> None:
@@ -173,6 +172,7 @@ def _parser() -> ArgumentParser:
     reports.add_argument("--top-responses", metavar="LOG")
     reports.add_argument("--only", nargs="*", choices=insights.INSIGHTS, default=insights.INSIGHTS)
     reports.add_argument("--day", type=date.fromisoformat, default=TopListKey.day)
+    reports.add_argument("--spaces", action="store_true", help="read _ in trending articles as a space")
     _add_project_options(reports, TopListKey.project)
 
     categorize = command("categorize", _categorize, "titles", "output")

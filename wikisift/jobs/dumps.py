@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikisift.analytics.pages import SUMMARY_FIELDS, page_summary, parse_records
-from wikisift.analytics.validation import parse_for_checks, record_problems
+from wikisift.analytics.validation import record_problems
 from wikisift.sources.dumps import fine_splits, list_chunks, read_dump
+from wikisift.sources.filesystem import replacing
 from wikisift.sources.scratch import materialize, store
 from wikisift.sources.stored_tables import AppendTable
 from wikisift.sources.title_lists import read_title_list, write_title_list
 
 log = logging.getLogger(__name__)
 
+_PAGE_COLUMNS = ("id", "title", "revision")
+
 
 def export_titles(spark: SparkSession, dump_dir: str, output_dir: str) -> DataFrame:
     """Replace ``output_dir`` with the title of every page, one per line; return the lines."""
@@ -32,8 +35,7 @@ def export_pages(spark: SparkSession, dump_dir: str, output_dir: str) -> DataFra
 
     A malformed record gives a row of nulls, so that rows and records can be reconciled.
     """
-    fields = ("id", "title", "revision")
-    pages = parse_records(read_dump(spark, dump_dir), *fields).select(*fields)
+    pages = parse_records(read_dump(spark, dump_dir), *_PAGE_COLUMNS).select(*_PAGE_COLUMNS)
     with fine_splits(spark):
         return store(pages, output_dir)
 
@@ -57,19 +59,25 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
 
 
 def validate_dump(records: DataFrame, output_dir: str) -> DataFrame:
-    """Sort numbered records into ``clean`` pages and a ``quarantine``; return the problems found.
+    """Sort numbered records into ``verdict=clean`` and ``verdict=quarantine``; return the problems.
 
-    Every record lands in exactly one of the two. The quarantine keeps the raw XML and all of a
-    record's problems, so that it can be repaired and offered again.
+    Clean records are stored as parsed pages. The quarantine keeps a record's raw ``xml`` and all
+    its ``problems``, so that it can be repaired and offered again. Both are partitions of one
+    write: every record lands in exactly one, and the texts are shuffled once at most.
     """
-    parsed = materialize(parse_for_checks(records))
-    flagged = record_problems(parsed).groupBy("record_id").agg(
-        F.sort_array(F.collect_list("problem")).alias("problems")
+    problems = materialize(record_problems(records))
+    flagged = problems.groupBy("record_id").agg(F.sort_array(F.collect_list("problem")).alias("problems"))
+    is_clean, xml = F.col("problems").isNull(), F.col("xml")
+    judged = records.join(flagged, "record_id", "left").withColumns(
+        {
+            "verdict": F.when(is_clean, "clean").otherwise("quarantine"),
+            "raw": F.when(~is_clean, xml),
+            "xml": F.when(is_clean, xml),
+        }
     )
-    quarantine = store(records.join(flagged, "record_id"), f"{output_dir}/quarantine")
-    clean = parsed.join(quarantine.select("record_id"), "record_id", "left_anti")
-    store(clean.select("record_id", "chunk", "id", "title", "revision"), f"{output_dir}/clean")
-    return quarantine.select("record_id", F.explode("problems").alias("problem"), "chunk")
+    output = parse_records(judged, *_PAGE_COLUMNS).drop("well_formed").withColumnRenamed("raw", "xml")
+    replacing(output, output_dir, partition_by="verdict").parquet(str(output_dir))
+    return problems
 
 
 class DumpLoad:

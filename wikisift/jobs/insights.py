@@ -21,10 +21,14 @@ INSIGHTS = (*KINDS, "trending")
 
 
 def trending_in_dump_files(
-    spark: SparkSession, dump_dir: str, top_responses: DataFrame, key: TopListKey = TopListKey()
+    spark: SparkSession,
+    dump_dir: str,
+    top_responses: DataFrame,
+    key: TopListKey = TopListKey(),
+    exact: bool = True,
 ) -> Report:
     """Which of one day's most viewed articles exist in the dump, in trending order."""
-    rows, failures = trending_report(top_responses, page_titles(read_dump(spark, dump_dir)), key)
+    rows, failures = trending_report(top_responses, page_titles(read_dump(spark, dump_dir)), key, exact)
     with fine_splits(spark):
         return Report(materialize(rows).orderBy("rank"), failures)
 
@@ -37,12 +41,14 @@ def dump_insights(
     top_responses: DataFrame | None = None,
     insights: Collection[str] = INSIGHTS,
     top_list: TopListKey = TopListKey(),
+    exact: bool = True,
 ) -> DataFrame:
     """Parse a dump once, and write its title list and the chosen ``insights``.
 
     ``output_dir`` gets the folder ``titles``, a Parquet report named after each insight, their
     failed lookups under ``failures``, and ``summary``: the page summary with a further column per
-    insight, which is returned. Responses are needed only for the insights that are on.
+    insight, which is returned. Responses are needed only for the insights that are on. Unless
+    ``exact``, underscores in trending articles are read as spaces.
     """
     kinds = [kind for kind in KINDS if kind in insights]
     if unknown := set(insights) - set(INSIGHTS):
@@ -61,7 +67,7 @@ def dump_insights(
         outputs |= {kind: _title_report(answered, kind) for kind in kinds}
         enriched = answered.select(*SUMMARY_FIELDS, *map(_summary_column, kinds))
     if "trending" in insights:
-        trending, outputs["failures/trending"] = trending_report(top_responses, summary, top_list)
+        trending, outputs["failures/trending"] = trending_report(top_responses, summary, top_list, exact)
         outputs["trending"] = trending
         ranks = trending.groupBy("title").agg(F.min("rank").alias("trending_rank"))
         enriched = lookup(enriched, ranks, "title")

@@ -32,15 +32,16 @@ def list_names(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return [name for name in names if name.endswith(suffix) and name[0] not in "._"]
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer that replaces an earlier run's output in ``folder``.
 
     A folder with anything else in it is refused, so that a mistyped path destroys nothing.
     """
-    foreign = [name for name in _all_names(rows.sparkSession, folder) if not _OUTPUT.match(name)]
-    if foreign:
-        raise FileExistsError(f"Will not replace {folder}: {foreign[0]} is not earlier output.")
-    return rows.write.mode("overwrite")
+    for name in _all_names(rows.sparkSession, folder):
+        if not (_OUTPUT.match(name) or name.startswith(f"{partition_by}=")):
+            raise FileExistsError(f"Will not replace {folder}: {name} is not earlier output.")
+    writer = rows.write.mode("overwrite")
+    return writer.partitionBy(partition_by) if partition_by else writer
 
 
 def escape_glob(path: str) -> str:

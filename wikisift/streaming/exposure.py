@@ -59,10 +59,11 @@ class EditExposure:
         touched = self._events.read_batch(batch).select("title").distinct()
         edits = self._events.read_between(first - period, last).where("revid IS NOT NULL")
         edits = lookup(edits, touched, "title", "left_semi").distinct().withColumn("slot", slot)
-        needed = edits.selectExpr("title", "explode(array(slot, slot + 1)) AS slot").distinct()
         counts = self._events.read_between(first - period, last + period).where("revid IS NULL")
-        counts = lookup(counts.withColumn("slot", slot), needed, ["title", "slot"], "left_semi")
-        self.table.upsert(batch, _totals_after(edits, counts, period))
+        with runner.cached(edits):
+            needed = edits.selectExpr("title", "explode(array(slot, slot + 1)) AS slot").distinct()
+            counts = lookup(counts.withColumn("slot", slot), needed, ["title", "slot"], "left_semi")
+            self.table.upsert(batch, _totals_after(edits, counts, period))
 
 
 def _totals_after(edits: DataFrame, counts: DataFrame, period: int) -> DataFrame:
