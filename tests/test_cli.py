@@ -26,7 +26,7 @@ def test_dump_to_titles_to_topics_and_reports(spark, tiny_wiki, tmp_path):
 
     assert_rows(load_categorized(spark, f"{tmp_path}/csv"), [("1984", "uncategorized", None)])
     assert_rows(spark.read.parquet(f"{tmp_path}/insights/pageviews"), [("1984", 3)])
-    assert_rows(DumpTitles(spark, f"{tmp_path}/stream").table.read(), [["1984"]])
+    assert_rows(DumpTitles(spark, f"{tmp_path}/stream").read(), [["1984"]])
 
 
 def test_a_missing_dump_is_an_error_message(spark, tmp_path, folder, capsys):

@@ -5,13 +5,15 @@ import random
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, page, table
+from tests.support import assert_rows, page, run_sql, table
 from wikisift.analytics import links
 from wikisift.operators.chains import follow_chains
 from wikisift.operators.components import connected_components
 from wikisift.operators.hierarchy import ancestors, depths_below
 from wikisift.operators.pagerank import pagerank
 from wikisift.operators.rollup import totals_below
+from wikisift.plans import dump
+from wikisift.plans.sql import equivalent_sql
 from wikisift.sources.scratch import materialize
 
 
@@ -33,6 +35,14 @@ def distances(edges, start):
     return found
 
 
+def exact_pagerank(size, edges):
+    moves = np.zeros((size, size))
+    moves[tuple(zip(*edges))] = 1
+    moves[moves.sum(axis=1) == 0] = 1
+    moves /= moves.sum(axis=1, keepdims=True)
+    return np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
+
+
 def stored(spark, rows, schema):
     return materialize(spark.createDataFrame(sorted(rows), schema))
 
@@ -115,18 +125,26 @@ def test_pagerank_is_within_its_tolerance_at_every_node(spark, any_size):
     edges = random_edges(range(60), 150) | {(n, 0) for n in range(40)} | {(0, n) for n in range(60, 90)}
     edges |= path([60, 61, 60]) | path([62, 90, 91, 92, 93, 94, 90]) | path([1, *range(95, 115)])
     edges = {(a, b) for a, b in edges if a != b}
-    moves = np.zeros((size, size))
-    moves[tuple(zip(*edges))] = 1
-    moves[moves.sum(axis=1) == 0] = 1
-    moves /= moves.sum(axis=1, keepdims=True)
-    limit = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
-
     graph = stored(spark, edges, "source bigint, target bigint")
     scores = [score for _, score in sorted(pagerank(spark.range(size).toDF("node"), graph).collect())]
-    assert scores == pytest.approx(limit, rel=0.001)
+    assert scores == pytest.approx(exact_pagerank(size, edges), rel=0.001)
     assert sum(scores) == pytest.approx(1)
 
 
+def test_ranks_and_islands_of_a_dirty_dump(spark, odd_wiki):
+    sql = equivalent_sql()
+    titles = sorted({title for (title,) in run_sql(odd_wiki, sql["page_titles"])[1] if title})
+    edges = {(a, b) for a, b, _, exists in run_sql(odd_wiki, sql["page_links"])[1] if exists and a != b}
+
+    limit = exact_pagerank(len(titles), [tuple(map(titles.index, edge)) for edge in edges])
+    assert sorted(dump.link_pagerank(spark, odd_wiki).collect()) == [
+        (title, pytest.approx(score, rel=0.001), sum(b == title for _, b in edges))
+        for title, score in zip(titles, limit)
+    ]
+    islands = {title: {title, *distances(edges | {(b, a) for a, b in edges}, title)} for title in titles}
+    assert_rows(dump.link_components(spark, odd_wiki), [(t, min(i), len(i)) for t, i in islands.items()])
+
+
 def test_link_graph_reads_the_last_page_of_a_title(spark):
     records = [
         page("B", text="[[Alone]]"),

@@ -52,6 +52,14 @@ def test_classifier_accuracy_on_later_reviews(spark, wiki, least, folder):
     assert reported.accuracy >= least
 
 
+def test_classifier_labels_every_listed_or_reviewed_title(spark, odd_wiki):
+    found = learning.title_topic_classifier(spark, odd_wiki).toPandas()
+    reviews = frame(odd_wiki, "topic_reviews")
+    assert sorted(found.title) == sorted({*reviews.title, *frame(odd_wiki, "title_lines").title} - {""})
+    assert found.topic.isin(reviews.label.dropna()).all()
+    assert found.confidence.between(0, 1).all()
+
+
 def test_classifier_ignores_case_and_later_reviews(spark, odd_wiki, tmp_path):
     reviews = read_table(spark, odd_wiki, "topic_reviews")
     early = reviews.where(F.col("reviewed_at") < learning.FIRST_TEST_DAY).repartition(3)

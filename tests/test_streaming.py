@@ -85,14 +85,14 @@ def test_dump_titles_are_written_once_even_if_a_finished_batch_is_replayed(spark
     write_chunk(dump, "b", [page("A"), page("a")])
     write_chunk(dump, "c", [page("a"), page(" A")])
     catch_up()
-    assert_rows(DumpTitles(spark, folder).table.read(), [["A"], ["a"], [" A"]])
+    assert_rows(DumpTitles(spark, folder).read(), [["A"], ["a"], [" A"]])
 
 
 def test_new_pages_are_labelled_once(spark, feed):
     weights = spark.createDataFrame([("a", [0.0, 0.0])], "token string, logits array<double>")
     batches = [[edit(1, 0), edit(1, 0), edit(2, 1, parentid=1)], [edit(1, 0), edit(3, -9000, 2, "7")]]
     job = feed(NewPageTopics, ["revisions"], batches, TokenModel(["art", "law"], weights))
-    assert_rows(job.table.read(), [(1, 1, "A", "art (0.50)"), (3, 2, "7", "uncategorized")])
+    assert_rows(job.read(), [(1, 1, "A", "art (0.50)"), (3, 2, "7", "uncategorized")])
 
 
 def test_a_response_changes_only_its_own_column(feed):
@@ -102,7 +102,7 @@ def test_a_response_changes_only_its_own_column(feed):
         [response(5, 5, None, kind="categories", title="B"), response(6, 0, 200, "{}", "other", "C")],
     ]
     expected = [("A", 7, 0, None), ("B", None, None, None), ("C", None, None, None)]
-    assert_rows(feed(TitleInsights, ["title_responses"], batches).table.read(), expected)
+    assert_rows(feed(TitleInsights, ["title_responses"], batches).read(), expected)
 
 
 def test_late_failures_still_raise_the_alert(feed):
@@ -116,7 +116,7 @@ def test_late_failures_still_raise_the_alert(feed):
         (165, 1, 0, 0, 0, False),
     ]
     job = feed(FetchHealth, ["title_responses"], batches)
-    assert_rows(job.table.read(), [("pageviews", at(start), *rest) for start, *rest in expected])
+    assert_rows(job.read(), [("pageviews", at(start), *rest) for start, *rest in expected])
 
 
 def test_hourly_views_set_late_rows_aside(feed):
@@ -126,7 +126,7 @@ def test_hourly_views_set_late_rows_aside(feed):
         [],
     ]
     job = feed(HourlyViews, ["pageviews"], batches, stop_at=2)
-    assert_rows(job.table.read().drop("project", "access"), [(at(120), 12, 100, 1), (at(240), 0, 0, 1)])
+    assert_rows(job.read().drop("project", "access"), [(at(120), 12, 100, 1), (at(240), 0, 0, 1)])
     assert_rows(job.late_rows.read().select("views"), [[100], [0]])
 
 
@@ -137,12 +137,12 @@ def test_a_title_returns_to_the_top_with_its_full_sum(spark, feed):
     titles = spark.createDataFrame([["A"], ["A"], ["B"], ["C"]], "title string")
     batches = [views(A=3, B=4, Unwritten=99), views(C=5) + [view(0, 99, "B")], views(A=2)]
     job = feed(lambda *place: LiveTopTitles(*place, k=2), ["pageviews"], batches, titles, stop_at=2)
-    assert_rows(job.table.read(), [(DAY, 1, "A", 5), (DAY, 2, "C", 5)])
+    assert_rows(job.read(), [(DAY, 1, "A", 5), (DAY, 2, "C", 5)])
 
 
 def test_an_old_edit_raises_the_count_and_a_copy_does_not(feed):
     batches = [[edit(5, 0), edit(3, 150, title="Moved")], [edit(9, -90_000, title="Old"), edit(5, 0)]]
-    assert_rows(feed(PageEditCounts, ["revisions"], batches).table.read(), [(1, "Moved", 3, 3, at(150))])
+    assert_rows(feed(PageEditCounts, ["revisions"], batches).read(), [(1, "Moved", 3, 3, at(150))])
 
 
 def test_late_edits_extend_and_join_sessions(feed):
@@ -152,7 +152,13 @@ def test_late_edits_extend_and_join_sessions(feed):
         [edit(7, 70, page_id=2)],
     ]
     expected = [(1, at(70), at(160), 4, 2), (1, at(190.5), at(190.5), 1, 1), (2, at(130), at(130), 1, 1)]
-    assert_rows(feed(EditSessions, ["revisions"], batches, stop_at=2).table.read(), expected)
+    assert_rows(feed(EditSessions, ["revisions"], batches, stop_at=2).read(), expected)
+
+
+def test_a_session_of_several_days_is_counted_in_full(feed):
+    bot = [edit(n, 30 * n, page_id=n % 7) for n in range(150)]
+    job = feed(EditSessions, ["revisions"], [bot[:10], bot[11:], bot[5:20]])
+    assert_rows(job.read(), [(1, at(0), at(30 * 149), 150, 7)])
 
 
 def test_edits_meet_their_views_whichever_comes_first(feed):
@@ -162,4 +168,4 @@ def test_edits_meet_their_views_whichever_comes_first(feed):
         [edit(2, 180), edit(1, 150), edit(3, 500)],
     ]
     job = feed(EditExposure, ["revisions", "pageviews"], batches, stop_at=2)
-    assert_rows(job.table.read(), [(1, "A", at(150), 3, 10), (2, "A", at(180), 3, 24)])
+    assert_rows(job.read(), [(1, "A", at(150), 3, 10), (2, "A", at(180), 3, 24)])

@@ -8,13 +8,17 @@ from pathlib import Path
 import pytest
 import tokenizers
 
-from tests.support import assert_rows, page, sorted_rows, stop_at_commit, write_chunk
+from tests.support import assert_rows, page, run_sql, sorted_rows, stop_at_commit, write_chunk
 from wikisift.jobs import labelling
+from wikisift.plans import topics
+from wikisift.plans.sql import equivalent_sql
 from wikisift.topics.entailment import EntailmentModel, OnnxLoader
 from wikisift.topics.labelling import label_scores, with_topic
 from wikisift.topics.models import TokenModel
 from wikisift.topics.quality import review_sample
 
+SQL = equivalent_sql()
+
 
 def titles_of(spark, *titles):
     return spark.createDataFrame([[title] for title in titles], "title string")
@@ -41,6 +45,21 @@ def test_title_list_is_categorized_line_by_line(spark, tmp_path, folder):
     assert labelling.load_categorized(spark, folder).count() == len(expected)
 
 
+def test_plain_csv_keeps_every_line_and_all_but_padding_and_outer_bars(spark, odd_wiki):
+    _, exact = run_sql(odd_wiki, f"FROM title_lines JOIN ({SQL['label_format']}) USING (title)")
+    read = Counter(sorted_rows(topics.categorized_csv_sink(spark, odd_wiki)))
+    assert read.total() == len(exact)
+    assert read >= Counter((title, text) for _, title, text in exact if title == title.strip(" |"))
+
+
+def test_review_sample_of_a_dirty_list_covers_every_topic(spark, odd_wiki):
+    topic_of = {title: topic for title, topic, _ in run_sql(odd_wiki, SQL["top_label"])[1]}
+    sample = topics.topic_review_sample(spark, odd_wiki).toPandas()
+    assert sample.title.is_unique
+    assert (sample.topic == sample.title.map(topic_of)).all()
+    assert dict(sample.groupby("topic").weight.sum()) == pytest.approx(dict(Counter(topic_of.values())))
+
+
 def test_labelling_a_dump_can_restart_from_its_title_list(spark, tmp_path, folder):
     dump = write_chunk(tmp_path / "dump", "a", [page(title) for title in ("The", "The", "", "7", "8")])
     expected = [("art", 2, 0.5, 0.5), ("uncategorized", 2, 0.5, None)]
@@ -75,9 +94,9 @@ def test_a_title_that_the_network_cannot_score_affects_only_itself(spark):
         return score
 
     fine = [f"Title {n}" for n in range(100)]
-    topics = with_topic(titles_of(spark, "raises", "nan", *fine), EntailmentModel(load))
+    found = with_topic(titles_of(spark, "raises", "nan", *fine), EntailmentModel(load))
     expected = [(title, "law", math.e / (math.e + 25)) for title in fine]
-    assert_rows(topics, [("raises", "uncategorized", None), ("nan", "uncategorized", None), *expected])
+    assert_rows(found, [("raises", "uncategorized", None), ("nan", "uncategorized", None), *expected])
 
 
 def test_a_network_that_cannot_be_loaded_fails_the_job_and_spares_earlier_output(spark, folder):

@@ -77,7 +77,9 @@ def _insights(spark: SparkSession, options: Namespace) -> None:
         if (path := getattr(options, name))
     }
     top_list = TopListKey(options.project, options.access, options.day)
-    choices = {"insights": options.only, "top_list": top_list, "exact": not options.spaces}
+    answered_by = {"title_responses": KINDS, "top_responses": ["trending"]}
+    chosen = options.only or [insight for name in responses for insight in answered_by[name]]
+    choices = {"insights": chosen, "top_list": top_list, "exact": not options.spaces}
     insights.dump_insights(spark, options.dump, options.output, **responses, **choices)
 
 
@@ -170,7 +172,7 @@ def _parser() -> ArgumentParser:
     reports = command("insights", _insights, "dump", "output")
     reports.add_argument("--title-responses", metavar="LOG")
     reports.add_argument("--top-responses", metavar="LOG")
-    reports.add_argument("--only", nargs="*", choices=insights.INSIGHTS, default=insights.INSIGHTS)
+    reports.add_argument("--only", nargs="+", choices=insights.INSIGHTS, help="default: all with responses")
     reports.add_argument("--day", type=date.fromisoformat, default=TopListKey.day)
     reports.add_argument("--spaces", action="store_true", help="read _ in trending articles as a space")
     _add_project_options(reports, TopListKey.project)

@@ -82,7 +82,9 @@ def hot_keys(rows: DataFrame, keys: str | Sequence[str]) -> HotKeys:
 
 
 def is_hot(keys: str | Sequence[str], hot: HotKeys) -> Column:
-    return F.expr(f"xxhash64({', '.join(_as_list(keys))}) IN ({', '.join(f'{key}L' for key in hot)})")
+    """Whether the row's key is one of ``hot``, which must not be empty."""
+    columns = ", ".join(f"`{name}`" for name in _as_list(keys))
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{key}L' for key in hot)})")
 
 
 def lookup(

@@ -10,7 +10,7 @@ from wikisift.sources.stored_tables import KeyedTable
 from wikisift.streaming import runner
 
 
-class TitleInsights:
+class TitleInsights(runner.StreamJob):
     """Keeps one row of views, category count and edits per title up to date.
 
     A response changes only its own kind's column, and only if it is that kind's latest.
@@ -19,16 +19,16 @@ class TitleInsights:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         schema = "title string, views bigint, category_count int, edits bigint"
-        self.table = KeyedTable(spark, f"{folder}/insights", schema, ["title"])
+        self._table = KeyedTable(spark, f"{folder}/insights", schema, ["title"])
 
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         counted = {"categories": ("category_count", lambda: F.array_size(category_list()))}
         changed = title_answers(responses, answers=ANSWERS | counted)
-        upsert = runner.once(self.table, self.table.upsert)
+        upsert = runner.once(self._table, self._table.upsert)
         return runner.start(changed, self._folder, upsert, every, "update")
 
 
-class FetchHealth:
+class FetchHealth(runner.StreamJob):
     """Counts a crawl's failures per kind in sliding windows, and raises ``alert`` in an outage."""
 
     _SCHEMA = """
@@ -37,7 +37,7 @@ class FetchHealth:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self.table = KeyedTable(spark, f"{folder}/windows", self._SCHEMA, ["kind", "window_start"])
+        self._table = KeyedTable(spark, f"{folder}/windows", self._SCHEMA, ["kind", "window_start"])
 
     def start(
         self,
@@ -61,5 +61,5 @@ class FetchHealth:
             .withColumn("window_start", F.col("window.start"))
             .withColumn("alert", (F.col("attempts") >= min_attempts) & F.expr("2 * failed >= attempts"))
         )
-        upsert = runner.once(self.table, self.table.upsert)
+        upsert = runner.once(self._table, self._table.upsert)
         return runner.start(changed, self._folder, upsert, every, "update")

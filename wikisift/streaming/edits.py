@@ -9,18 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from wikisift.analytics.edits import EDIT_ORDER
 from wikisift.functions.times import epoch_micros, from_micros, micros, slot_number
 from wikisift.operators.skew import lookup
+from wikisift.sources.scratch import materialize
 from wikisift.sources.stored_tables import EventTable, KeyedTable
+from wikisift.sources.tables import literal_rows
 from wikisift.streaming import runner
 
 
-class PageEditCounts:
+class PageEditCounts(runner.StreamJob):
     """Keeps each page's number of edits, and its title as of the newest one."""
 
     _SCHEMA = "page_id bigint, title string, edits bigint, last_revid bigint, last_ts timestamp_ntz"
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self.table = KeyedTable(spark, f"{folder}/pages", self._SCHEMA, ["page_id"])
+        self._table = KeyedTable(spark, f"{folder}/pages", self._SCHEMA, ["page_id"])
 
     def start(self, revisions: DataFrame, every: str | None = None) -> StreamingQuery:
         changed = (
@@ -29,17 +31,18 @@ class PageEditCounts:
             .agg(F.count("*").alias("edits"), F.max(F.struct(*EDIT_ORDER, "title")).alias("last"))
             .selectExpr("*", "last.title", "last.revid AS last_revid", "last.ts AS last_ts")
         )
-        upsert = runner.once(self.table, self.table.upsert)
+        upsert = runner.once(self._table, self._table.upsert)
         return runner.start(changed, self._folder, upsert, every, "update")
 
 
-class EditSessions:
+class EditSessions(runner.StreamJob):
     """Groups each contributor's edits into sessions with pauses of at most ``gap``.
 
     An edit of any age may extend a session or join two, which rules out Spark's session windows
     and their watermark. Instead, time is cut into slots as long as the gap. The edits of a slot
     are always in one session, so even the busiest bot brings only a row per slot to the merge,
-    and only the sessions that a batch touches are counted again.
+    and only the sessions that a batch touches are counted again. A bot that never pauses would
+    make that a recount of its whole history, so sessions of more than a day are counted on reading.
     """
 
     _EDITS = "contributor_id bigint, revid bigint, page_id bigint, ts timestamp_ntz"
@@ -47,19 +50,25 @@ class EditSessions:
         contributor_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz,
         edits bigint, pages bigint"""
     _KEYS = ["contributor_id", "start_ts"]
+    _IS_LONG = "end_ts - start_ts > INTERVAL '1' DAY"
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         self._folder, self._gap = folder, gap
         self._edits = EventTable(spark, f"{folder}/edits", self._EDITS)
-        self.table = KeyedTable(spark, f"{folder}/sessions", self._SESSIONS, self._KEYS)
+        self._table = KeyedTable(spark, f"{folder}/sessions", self._SESSIONS, self._KEYS)
 
     def start(self, revisions: DataFrame, every: str | None = None) -> StreamingQuery:
         edits = revisions.selectExpr("contributor.id AS contributor_id", "revid", "page_id", "ts")
         return runner.start(edits.where("contributor_id IS NOT NULL"), self._folder, self._add, every)
 
+    def read(self) -> DataFrame:
+        sessions = self._table.read()
+        long = sessions.where(self._IS_LONG).select(*self._KEYS, "end_ts")
+        return sessions.where(f"NOT {self._IS_LONG}").unionByName(self._counted(materialize(long)))
+
     def _add(self, batch: str, edits: DataFrame) -> None:
         span = self._edits.append(batch, edits)
-        if span is None or batch in self.table:
+        if span is None or batch in self._table:
             return
         with runner.cached(self._merged_spans(self._edits.read_batch(batch), *span)) as spans:
             touched = (
@@ -67,8 +76,11 @@ class EditSessions:
                 .agg(F.max("end_ts").alias("end_ts"), F.bool_or("new").alias("touched"))
                 .where("touched")
             )
+            sessions = self._counted(touched.where(f"NOT {self._IS_LONG}")).unionByName(
+                touched.where(self._IS_LONG), allowMissingColumns=True
+            )
             absorbed = spans.where("NOT new AND start_ts != session")
-            self.table.upsert(batch, self._counted(touched), deleted=absorbed)
+            self._table.upsert(batch, sessions, deleted=absorbed)
 
     def _merged_spans(self, edits: DataFrame, first: int, last: int) -> DataFrame:
         """The new slots and the stored sessions near them, each with the start of its session."""
@@ -78,7 +90,7 @@ class EditSessions:
             .selectExpr(*self._KEYS, "end_ts", "true AS new")
         )
         nearby = (
-            self.table.read()
+            self._table.read()
             .join(edits.select("contributor_id").distinct(), "contributor_id", "left_semi")
             .where(F.col("end_ts") >= from_micros(first - micros(self._gap)))
             .where(F.col("start_ts") <= from_micros(last + micros(self._gap)))
@@ -95,7 +107,10 @@ class EditSessions:
 
     def _counted(self, sessions: DataFrame) -> DataFrame:
         bounds = epoch_micros(F.min("start_ts")), epoch_micros(F.max("end_ts"))
-        edits = self._edits.read_between(*sessions.agg(*bounds).first())
+        first, last = sessions.agg(*bounds).first()
+        if first is None:
+            return literal_rows(sessions.sparkSession, [], self._SESSIONS)
+        edits = self._edits.read_between(first, last)
         edits = edits.withColumn("slot", slot_number(F.col("ts"), self._gap))
         ends = (slot_number(F.col(end), self._gap) for end in ("start_ts", "end_ts"))
         slots = sessions.withColumn("slot", F.explode(F.sequence(*ends)))

@@ -20,7 +20,7 @@ from wikisift.streaming import runner
 from wikisift.streaming.traffic import ALLOWED_DELAY, is_late
 
 
-class EditExposure:
+class EditExposure(runner.StreamJob):
     """Keeps, for each edit, the view counts of its title in the ``period`` that it starts."""
 
     # An event is an edit if it has a revid, and otherwise the counts of one title and time.
@@ -29,7 +29,7 @@ class EditExposure:
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = timedelta(hours=1)):
         self._folder, self._period = folder, period
         self._events = EventTable(spark, f"{folder}/events", self._EVENTS)
-        self.table = KeyedTable(spark, f"{folder}/edits", self._EVENTS, ["revid"])
+        self._table = KeyedTable(spark, f"{folder}/edits", self._EVENTS, ["revid"])
 
     def start(
         self,
@@ -51,7 +51,7 @@ class EditExposure:
             F.count("views").alias("matches"), F.sum("views").alias("views")
         )
         span = self._events.append(batch, events)
-        if span is None or batch in self.table:
+        if span is None or batch in self._table:
             return
         (first, last), period = span, micros(self._period)
         slot = slot_number(F.col("ts"), self._period)
@@ -63,7 +63,7 @@ class EditExposure:
         with runner.cached(edits):
             needed = edits.selectExpr("title", "explode(array(slot, slot + 1)) AS slot").distinct()
             counts = lookup(counts.withColumn("slot", slot), needed, ["title", "slot"], "left_semi")
-            self.table.upsert(batch, _totals_after(edits, counts, period))
+            self._table.upsert(batch, _totals_after(edits, counts, period))
 
 
 def _totals_after(edits: DataFrame, counts: DataFrame, period: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wikisift.session import unless_set
-from wikisift.sources.stored_tables import AppendTable, KeyedTable
+from wikisift.sources.stored_tables import AppendTable, CombiningTable, KeyedTable
 
 # Takes a batch's name and its rows.
 BatchHandler = Callable[[str, DataFrame], None]
@@ -27,6 +27,16 @@ _STATE_ON_DISK = {
 }
 
 
+class StreamJob:
+    """A job that is started on streams with ``start``, and whose result is read with ``read``."""
+
+    _table: AppendTable | CombiningTable | KeyedTable
+
+    def read(self) -> DataFrame:
+        """The result so far. To see what another process has added, create the job anew."""
+        return self._table.read()
+
+
 def start(
     rows: DataFrame, folder: str, handle: BatchHandler, every: str | None, mode: str = "append"
 ) -> StreamingQuery:

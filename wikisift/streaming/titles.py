@@ -11,34 +11,34 @@ from wikisift.topics.labelling import label_rows
 from wikisift.topics.models import TopicModel
 
 
-class DumpTitles:
+class DumpTitles(runner.StreamJob):
     """Appends each title of arriving dump records to a table the first time it is seen."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self.table = AppendTable(spark, f"{folder}/titles", "title string")
+        self._table = AppendTable(spark, f"{folder}/titles", "title string")
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         titles = runner.without_repeats(titled(page_titles(records)), "title")
-        append = runner.once(self.table, self.table.append)
+        append = runner.once(self._table, self._table.append)
         with fine_splits(records.sparkSession):
             return runner.start(titles, self._folder, append, every)
 
 
-class NewPageTopics:
+class NewPageTopics(runner.StreamJob):
     """Gives each newly created page a topic as its first edit arrives."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         schema = "revid bigint, page_id bigint, title string, category string"
-        self.table = AppendTable(spark, f"{folder}/pages", schema)
+        self._table = AppendTable(spark, f"{folder}/pages", schema)
 
     def start(
         self, revisions: DataFrame, model: TopicModel, every: str | None = None
     ) -> StreamingQuery:
         def label(batch: str, creations: DataFrame) -> None:
             with runner.cached(creations):
-                self.table.append(batch, label_rows(creations, model))
+                self._table.append(batch, label_rows(creations, model))
 
         creations = revisions.where("parentid IS NULL").select("revid", "page_id", "title")
         return runner.start(runner.without_repeats(creations, "revid"), self._folder, label, every)

@@ -24,7 +24,7 @@ def is_late(allowed_delay: timedelta) -> Column:
     return F.col("received_at") - F.col("ts") > F.lit(allowed_delay)
 
 
-class HourlyViews:
+class HourlyViews(runner.StreamJob):
     """Totals view counts by hour. Late rows are totalled apart, and kept in ``late_rows``."""
 
     _KEYS = ["project", "access", "hour_start"]
@@ -34,7 +34,7 @@ class HourlyViews:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self.table = CombiningTable(spark, f"{folder}/hours", self._SCHEMA, self._totals)
+        self._table = CombiningTable(spark, f"{folder}/hours", self._SCHEMA, self._totals)
         self.late_rows = AppendTable(spark, f"{folder}/late", TABLE_SCHEMAS["pageviews"])
 
     def start(
@@ -55,14 +55,14 @@ class HourlyViews:
             "IF(late, views, 0) AS late_views",
             "IF(late, 1, 0) AS late_rows",
         )
-        self.table.upsert(batch, counts)
+        self._table.upsert(batch, counts)
 
     def _totals(self, counts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in counts.columns if name not in self._KEYS]
         return counts.groupBy(self._KEYS).agg(*sums)
 
 
-class LiveTopTitles:
+class LiveTopTitles(runner.StreamJob):
     """Keeps each day's most viewed titles that exist in a dump.
 
     All daily totals are kept, so a title that drops out and returns has its full sum. A batch
@@ -75,7 +75,7 @@ class LiveTopTitles:
         totals = "dt date, title string, views bigint"
         self._totals = CombiningTable(spark, f"{folder}/totals", totals, _daily_sums)
         lists = "dt date, rank int, title string, views bigint"
-        self.table = KeyedTable(spark, f"{folder}/lists", lists, ["dt", "rank"])
+        self._table = KeyedTable(spark, f"{folder}/lists", lists, ["dt", "rank"])
 
     def start(
         self,
@@ -94,7 +94,7 @@ class LiveTopTitles:
             self._totals.upsert(batch, among(added, self._titles.read(), "title"))
             days = [row.dt for row in added.select("dt").distinct().collect()]
         totals = self._totals.read().where(F.col("dt").isin(days))
-        self.table.upsert(batch, top_k(totals, ["dt"], most_viewed_first(), self._k))
+        self._table.upsert(batch, top_k(totals, ["dt"], most_viewed_first(), self._k))
 
 
 def _daily_sums(counts: DataFrame) -> DataFrame:
