@@ -68,9 +68,15 @@ def test_depths_follow_the_shortest_way_at_any_depth(spark, any_size):
     assert_rows(depths_below(graph, "0"), [(str(node), depth) for node, depth in expected.items()])
 
 
+def test_depths_of_a_long_ladder_in_which_no_node_has_a_single_parent(spark):
+    edges = [(str(n), str(n - step)) for n in range(1, 1500) for step in (1, 2)]
+    depths = depths_below(stored(spark, edges, "child string, parent string"), "0")
+    assert_rows(depths, [(str(n), (n + 1) // 2) for n in range(1500)])
+
+
 def test_ancestors_close_over_cycles(spark, any_size):
     edges = path(range(17)) | random_edges(range(20, 60), 55) | {(70, 70)}
-    expected = [(node, above) for node in range(71) for above in distances(edges, node)]
+    expected = [(node, *above) for node in range(71) for above in distances(edges, node).items()]
     pairs, complete = ancestors(stored(spark, edges, "child int, parent int"))
     assert complete
     assert_rows(pairs, expected)

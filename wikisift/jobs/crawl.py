@@ -1,7 +1,8 @@
 """Jobs that ask the web service about titles and days, and keep what it says.
 
 Responses are appended to a Parquet log before anything reads them, so reports never send a
-request. A crawl sends only what its log leaves open, and so resumes by being run again.
+request. A crawl sends only what its log leaves open, and so resumes by being run again. Requests
+are filed by kind and title, so another project or period needs a log of its own.
 """
 
 import math

@@ -15,14 +15,15 @@ from wikisift.sources.tables import literal_rows
 
 # Levels searched in one Spark query; they share one shuffle of the edges.
 _LEVELS_PER_PASS = 8
-_PASSES_BEFORE_SHORTCUTS = 2
+_PASSES_BEFORE_SHORTCUTS = 4
+_SHORTCUTS_PER_EDGE = 16
 
 
 def depths_below(edges: DataFrame, root: str) -> DataFrame:
     """``(node, depth)``: the fewest parent steps to ``root``, for the nodes that reach it.
 
-    This is a breadth-first search. If it turns out deep, stretches of nodes with a single parent
-    are bridged by weighted shortcuts, so that a long chain does not cost a step per link.
+    This is a breadth-first search. If it turns out deep, the part that is left gets weighted
+    shortcuts, so that a long, thin stretch does not cost a step per link.
     ``edges`` should be a stored table of distinct rows.
     """
     start = literal_rows(edges.sparkSession, [[root]], "node string")
@@ -34,7 +35,7 @@ def depths_below(edges: DataFrame, root: str) -> DataFrame:
     reached = start.selectExpr("node", "0L AS depth")
     reached, complete = _search(moves, reached, range(_PASSES_BEFORE_SHORTCUTS))
     if not complete:
-        reached, _ = _search(moves.union(_shortcuts(edges, root)), reached, count())
+        reached, _ = _search(moves.union(_shortcuts(edges, reached)), reached, count())
     return reached
 
 
@@ -60,18 +61,19 @@ def _descend(moves: DataFrame, reached: DataFrame, hot: HotKeys) -> DataFrame:
     )
 
 
-def _shortcuts(edges: DataFrame, root: str) -> DataFrame:
-    parents = (
-        edges.where((F.col("child") != root) & (F.col("child") != F.col("parent")))
-        .groupBy(F.col("child").alias("node"))
-        .agg(F.min("parent").alias("target"), F.count("*").alias("parents"))
+def _shortcuts(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """Moves across whole chains of single parents, and a few dozen steps ahead elsewhere."""
+    left = materialize(lookup(edges, reached.selectExpr("node AS child"), "child", "left_anti"))
+    parents = left.groupBy(F.col("child").alias("node")).agg(
+        F.min("parent").alias("target"), F.count("*").alias("parents")
     )
     chains = follow_chains(materialize(parents.where("parents = 1").drop("parents")))
-    return chains.where("hops > 1").select("end", "node", "hops")
+    nearby, _ = ancestors(left, _SHORTCUTS_PER_EDGE)
+    return nearby.union(chains).where("distance > 1").select("ancestor", "node", "distance")
 
 
 def ancestors(edges: DataFrame, pairs_per_edge: float = math.inf) -> tuple[DataFrame, bool]:
-    """``(node, ancestor)`` for every path of one or more edges, and whether that is all of them.
+    """``(node, ancestor, distance)`` for every path of one or more edges, and if that is all.
 
     A node in a cycle is its own ancestor. Each pass doubles the distance covered, and extends only
     the pairs that lie exactly at the distance covered so far. The search gives up once it has more
@@ -92,4 +94,4 @@ def ancestors(edges: DataFrame, pairs_per_edge: float = math.inf) -> tuple[DataF
         at_rim = F.count_if(F.col("distance") == covered)
         pairs, number = materialize_measured(shortest, pairs=F.count("*"), at_rim=at_rim)
         if not number["at_rim"] or number["pairs"] > pairs_per_edge * given["edges"]:
-            return pairs.drop("distance"), not number["at_rim"]
+            return pairs, not number["at_rim"]

@@ -40,8 +40,9 @@ def totals_below(
     above, complete = ancestors(edges, pairs_per_edge)
     if not complete:
         return _folded_totals(edges, entries, _blocks(nodes, edges, above), measures)
+    at_or_above = above.select("node", "ancestor").union(nodes.select("node", "node"))
     totals = (
-        lookup(entries, above.union(nodes.select("node", "node")), "node", "inner")
+        lookup(entries, at_or_above, "node", "inner")
         .select("group", "ancestor", *measures)
         .distinct()
         .groupBy(F.col("ancestor").alias("node"))
@@ -98,7 +99,7 @@ def _folded_totals(
     above, _ = ancestors(folded.toDF("child", "parent"))
 
     own = blocks.selectExpr("block", "block AS reached", "true AS own").distinct()
-    reach = own.union(above.withColumn("own", F.lit(False)))
+    reach = own.union(above.select("node", "ancestor", F.lit(False)))
     lowest = F.expr(f"min(IF(own, position, {_BEFORE_ALL_POSITIONS})) AS position")
     arrivals = (
         lookup(materialize(lookup(entries, blocks, "node", "inner")), reach, "block", "inner")
