@@ -17,7 +17,7 @@ from wikisift.functions.times import midnight
 from wikisift.sources import filesystem
 from wikisift.sources.scratch import materialize
 from wikisift.topics.labelling import with_topic
-from wikisift.topics.models import TokenModel, TopicModel, collect_labels, with_tokens
+from wikisift.topics.models import TokenModel, TopicModel, collect_labels, title_words
 from wikisift.topics.quality import labelled
 
 log = logging.getLogger(__name__)
@@ -37,8 +37,7 @@ def fit(examples: DataFrame, smoothing: float = 1.0) -> TokenModel:
     """
     examples = materialize(examples.groupBy("title", "label").agg(F.count("*").alias("weight")))
     counts = (
-        with_tokens(examples, folds_case=True)
-        .dropna(subset="token")
+        examples.withColumn("token", F.explode(title_words(folds_case=True)))
         .groupBy("token", "label")
         .agg(F.sum("weight").alias("count"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wikisift.functions.titles import fold_case, letter_runs
@@ -40,10 +40,9 @@ def collect_labels(labels: DataFrame) -> list[Row]:
     return rows
 
 
-def with_tokens(titles: DataFrame, folds_case: bool = False) -> DataFrame:
-    """One row per title and lower-case ``token``; a title without any keeps a row with null."""
-    words = letter_runs(fold_case("title") if folds_case else "title")
-    return titles.withColumn("token", F.explode_outer(words)).withColumn("token", F.lower("token"))
+def title_words(folds_case: bool = False) -> Column:
+    """The words of ``title``; a word in lower case is a token."""
+    return letter_runs(fold_case("title") if folds_case else "title")
 
 
 def sum_over_tokens(
@@ -55,11 +54,17 @@ def sum_over_tokens(
     enough, and titles that are already grouped are then summed where they are; a larger one is
     joined by a shuffle. ``titles`` must have one row per title.
     """
-    sums = ", ".join(f"sum(_entry[{index}])" for index in range(width))
+    sums = ", ".join(f"sum(_times * _entry[{index}])" for index in range(width))
     total = F.expr(f"IF(count(_entry) > 0, CAST(array({sums}) AS array<double>), NULL)")
+    # Every row that is summed carries its whole title. With one row per different known word, and
+    # the first so that no title is lost, a very long title does not cost its length squared.
     return (
-        with_tokens(titles, folds_case)
-        .join(table.select("token", F.col(column).alias("_entry")), "token", "left")
+        titles.withColumn("_words", title_words(folds_case))
+        .select("*", F.posexplode_outer(F.array_distinct("_words")).alias("_place", "_word"))
+        .withColumn("_token", F.lower("_word"))
+        .join(table.select("token", column).toDF("_token", "_entry"), "_token", "left")
+        .where("_entry IS NOT NULL OR coalesce(_place, 0) = 0")
+        .withColumn("_times", F.expr("double(size(_words) - size(array_remove(_words, _word)))"))
         .groupBy(titles.columns)
         .agg(total.alias(column))
     )
