@@ -78,6 +78,8 @@ def test_one_large_file_is_shared_by_many_tasks(spark, tmp_path, streams):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
         summary = page_summary(read_dump(spark, str(tmp_path)))
         ids, tasks = zip(*summary.select("id", F.spark_partition_id()).collect())
+        numbered = dumps.export_records(spark, str(tmp_path), f"{tmp_path}/records")
+    assert_rows(numbered, [(number, "all.xml.bz2", xml) for number, xml in enumerate(records, 1)])
     assert sorted(ids) == list(range(20_000))
     assert len(set(tasks)) > 20
 

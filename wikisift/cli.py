@@ -64,6 +64,11 @@ def _pages(spark: SparkSession, options: Namespace) -> None:
     dumps.export_pages(spark, options.dump, options.output)
 
 
+def _records(spark: SparkSession, options: Namespace) -> None:
+    """Convert dump chunks into the dump_records table that the ready-made queries read."""
+    dumps.export_records(spark, options.dump, options.output)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the page summaries of the chunks that are not loaded yet."""
     dumps.DumpLoad(spark, options.output).run(options.dump)
@@ -167,6 +172,7 @@ def _parser() -> ArgumentParser:
 
     command("titles", _titles, "dump", "output")
     command("pages", _pages, "dump", "output")
+    command("records", _records, "dump", "output")
     command("ingest", _ingest, "dump", "output")
 
     reports = command("insights", _insights, "dump", "output")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wikisift.analytics.pages import SUMMARY_FIELDS, page_summary, parse_records
 from wikisift.analytics.validation import record_problems
-from wikisift.sources.dumps import fine_splits, list_chunks, read_dump
+from wikisift.sources.dumps import fine_splits, list_chunks, read_dump, read_numbered_dump
 from wikisift.sources.filesystem import replacing
 from wikisift.sources.scratch import materialize, store
 from wikisift.sources.stored_tables import AppendTable
@@ -40,6 +40,11 @@ def export_pages(spark: SparkSession, dump_dir: str, output_dir: str) -> DataFra
         return store(pages, output_dir)
 
 
+def export_records(spark: SparkSession, dump_dir: str, output_dir: str) -> DataFrame:
+    """Replace ``output_dir`` with the ``dump_records`` table: every raw record, numbered in order."""
+    return store(read_numbered_dump(spark, dump_dir), output_dir)
+
+
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """The table of ``export_pages`` with one plain column per field."""
     return pages.selectExpr(

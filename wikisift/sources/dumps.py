@@ -8,11 +8,12 @@ by many tasks, and a damaged record cannot take its neighbours with it.
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wikisift.session import unless_set
 from wikisift.sources import filesystem
+from wikisift.sources.scratch import materialize
 from wikisift.sources.tables import FILES_PER_BATCH, folder_watcher
 
 CHUNK_SUFFIX = ".xml.bz2"
@@ -35,13 +36,20 @@ def _records(pieces: DataFrame) -> DataFrame:
     # passed on without a closing tag, and so are rejected when they are parsed.
     chunk = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     parts = F.split(F.concat("value", F.lit(_CLOSE)), _OPEN)
+    split = F.col("_metadata.file_block_start").alias("split")
     return (
-        pieces.select(chunk.alias("chunk"), F.posexplode(parts).alias("index", "content"))
+        pieces.select(chunk.alias("chunk"), split, F.posexplode(parts).alias("index", "content"))
         .where(F.col("index") > 0)
-        .select("chunk", F.concat(F.lit(_OPEN), "content").alias("xml"))
+        .select("chunk", "split", F.concat(F.lit(_OPEN), "content").alias("xml"))
     )
 
 
+def _scan(spark: SparkSession, folder: str, chunks: Sequence[str] | None = None) -> DataFrame:
+    _require_folder(spark, folder)
+    paths = [folder] if chunks is None else [f"{folder}/{chunk}" for chunk in chunks]
+    return _records(spark.read.text([filesystem.escape_glob(p) for p in paths], **_TEXT_OPTIONS))
+
+
 def fine_splits(spark: SparkSession) -> AbstractContextManager:
     """Within this block, files are split as suits dumps: a compressed megabyte is seconds of work."""
     settings = {
@@ -60,9 +68,20 @@ def list_chunks(spark: SparkSession, folder: str) -> list[str]:
 
 def read_dump(spark: SparkSession, folder: str, chunks: Sequence[str] | None = None) -> DataFrame:
     """One row ``(chunk, xml)`` per record of the folder's chunks, or of the named ones."""
-    _require_folder(spark, folder)
-    paths = [folder] if chunks is None else [f"{folder}/{chunk}" for chunk in chunks]
-    return _records(spark.read.text([filesystem.escape_glob(p) for p in paths], **_TEXT_OPTIONS))
+    return _scan(spark, folder, chunks).drop("split")
+
+
+def read_numbered_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """``(record_id, chunk, xml)``, numbered from 1 by chunk name and then by place in the file.
+
+    Nothing is sorted. Each task numbers its own records, and those numbers are then shifted by the
+    count of the records in all earlier splits.
+    """
+    with fine_splits(spark):
+        records = materialize(_scan(spark, folder).withColumn("number", F.monotonically_increasing_id()))
+    through = F.sum(F.count("*")).over(Window.orderBy("chunk", "split"))
+    shifts = materialize(records.groupBy("chunk", "split").agg((through - F.max("number")).alias("shift")))
+    return records.join(shifts, ["chunk", "split"]).selectExpr("number + shift AS record_id", "chunk", "xml")
 
 
 def stream_dump(
@@ -72,4 +91,4 @@ def stream_dump(
     _require_folder(spark, folder)
     # Downloaded chunks often keep the server's modification time, so none counts as too old.
     watcher = folder_watcher(spark, files_per_batch).option("maxFileAge", "36500d")
-    return _records(watcher.text(str(folder), **_TEXT_OPTIONS))
+    return _records(watcher.text(str(folder), **_TEXT_OPTIONS)).drop("split")
