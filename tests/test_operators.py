@@ -156,22 +156,15 @@ def test_fingerprints_are_small_and_never_miss(spark, folder, members):
     assert all_found - right <= 3
 
 
-def test_heavy_hitters_keep_their_error_bound(spark):
+def test_heavy_hitters_are_exact(spark, any_size):
     rows = spark.range(1_200_000, numPartitions=2).selectExpr(
         "IF(id % 1000 = 0, 'tiny', string(id % 2)) AS group",
         "string(IF(id % 3 = 0, id, bigint(100000 / (pmod(hash(id), 100000) + 1)))) AS item",
         "IF(id = 999999, 50000, id % 5 + 1) AS weight",
     )
-    totals = dict(rows.groupBy("group").sum("weight").collect())
-    exact = rows.groupBy("group", "item").agg(F.sum("weight").alias("n")).where("n > 1").toPandas()
-    exact["share"] = exact.n / exact.group.map(totals)
-    truth = {(r.group, r.item): r for r in exact[exact.share >= 0.004].itertuples()}
-
-    found = {(row.group, row.item): row for row in heavy_hitters(rows, 0.005, 0.001).collect()}
-    assert {key for key, row in truth.items() if row.share >= 0.005} <= found.keys() <= truth.keys()
-    for key, row in found.items():
-        assert row.total == totals[row.group]
-        assert 0 <= truth[key].n - row.weight <= 0.001 * row.total
+    sums = rows.groupBy("group", "item").agg(F.sum("weight").alias("weight"))
+    exact = sums.selectExpr("*", "sum(weight) OVER (PARTITION BY group) AS total")
+    assert_rows(heavy_hitters(rows, 0.005), exact.where("200 * weight >= total"))
 
 
 @pytest.mark.parametrize("count, width, tile", [(1, 4, 99), (4, 4, 99), (2000, 32, 9999), (2000, 4, 40)])

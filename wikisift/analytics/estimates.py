@@ -66,14 +66,13 @@ def category_editors(lists: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def dominant_titles(pageviews: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
+def dominant_titles(pageviews: DataFrame, share: float = 0.005) -> DataFrame:
     """The titles with at least ``share`` of their project's views.
 
-    ``views`` is too low by at most ``error`` times the exact ``project_views``, and titles within
-    that margin below the share may be listed too.
+    A sketch only picks the candidates; their ``views`` and the ``project_views`` are exact.
     """
     counts = _read_rows(pageviews).select("project", "title", "views")
-    return heavy_hitters(counts, share, error).toDF("project", "title", "views", "project_views")
+    return heavy_hitters(counts, share).toDF("project", "title", "views", "project_views")
 
 
 def view_quantiles(pageviews: DataFrame, rank_error: float = 0.0002) -> DataFrame:

@@ -72,6 +72,13 @@ def wanted_pages(records: DataFrame, pageviews: DataFrame, scope: ViewScope = RE
     return with_views(targets.join(nodes, "title", "left_anti"), pageviews, scope, repeats=False)
 
 
+def orphan_pages(records: DataFrame, pageviews: DataFrame, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
+    """Pages that no other page links to, with their views: the most read most need a link."""
+    nodes, links = _nodes_and_links(records)
+    linked = links.where("title != target").selectExpr("target AS title").distinct()
+    return with_views(nodes.drop("node").join(linked, "title", "left_anti"), pageviews, scope, repeats=False)
+
+
 def marked_up_categories(records: DataFrame, prefix: str = "Category:") -> DataFrame:
     """Each title's distinct ``categories`` in text order, read from its links without any request.
 

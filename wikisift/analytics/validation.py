@@ -1,11 +1,17 @@
-"""Finding the dump records that would break or distort jobs keyed by title or page id."""
+"""Checking a dump before use: records that would break or distort jobs, and pages it lacks."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikisift.analytics.pages import parse_records, titled
+from wikisift.analytics.edits import EDIT_ORDER
+from wikisift.analytics.pages import pages, parse_records, titled
 from wikisift.functions.pages import as_time
+from wikisift.functions.times import midnight
+from wikisift.operators.ranking import latest
 from wikisift.operators.skew import lookup
+from wikisift.settings import DUMP_DAY
 from wikisift.sources.scratch import materialize
 
 
@@ -32,14 +38,34 @@ def record_problems(records: DataFrame) -> DataFrame:
     )
 
 
-def _repeats(pages: DataFrame, key: str) -> DataFrame:
+def gaps_in_dump(records: DataFrame, revisions: DataFrame, taken: date = DUMP_DAY) -> DataFrame:
+    """Check a dump against the edit log up to the day it was ``taken``; a lost chunk shows here.
+
+    One row per logged page that is ``missing`` from the dump, or ``outdated`` in it: none of its
+    records has a valid time as late as its last edit.
+    """
+    earlier = revisions.where(F.col("ts") < midnight(taken)).select("page_id", "title", *EDIT_ORDER)
+    dumped = (
+        pages(records, "id", "timestamp")
+        .groupBy(F.col("id").alias("page_id"))
+        .agg(F.max(as_time("timestamp")).alias("dumped_ts"), F.lit("outdated").alias("gap"))
+    )
+    return (
+        latest(earlier, ["page_id"], EDIT_ORDER)
+        .join(dumped, "page_id", "left")
+        .where("dumped_ts IS NULL OR dumped_ts < ts")
+        .selectExpr("page_id", "title", "coalesce(gap, 'missing') AS gap", "ts AS logged_ts", "dumped_ts")
+    )
+
+
+def _repeats(rows: DataFrame, key: str) -> DataFrame:
     repeated = (
-        pages.groupBy(key)
+        rows.groupBy(key)
         .agg(F.min("record_id").alias("original"), F.count("*").alias("records"))
         .where("records > 1")
     )
     return (
-        lookup(pages.select("record_id", "chunk", key), repeated, key, "inner")
+        lookup(rows.select("record_id", "chunk", key), repeated, key, "inner")
         .where("record_id > original")
         .select("record_id", F.lit(f"repeated_{key}"), "chunk")
     )

@@ -7,19 +7,20 @@ diameter. The edge table only ever shrinks.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikisift.operators.batches import in_chunks
 from wikisift.operators.skew import hot_keys, lookup
 from wikisift.session import ship_package
 from wikisift.sources.scratch import materialize, materialize_measured
 
 _ENDS = ("source", "target")
-_EDGES_PER_CHUNK = 2_000_000
+# With Arrow batches of the default size, a task holds two million edges at a time.
+_BATCHES_PER_CHUNK = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a chunk of edges, the node with the least hash that the chunk links it to."""
-    for chunk in in_chunks(batches, _EDGES_PER_CHUNK):
+    for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_CHUNK)):
         nodes = np.concatenate([chunk[end].to_numpy() for end in _ENDS])
         hashes = np.concatenate([chunk[f"{end}_hash"].to_numpy() for end in _ENDS])
         # The hash of a 64-bit number is one-to-one, so nodes can be numbered by their hashes.

@@ -1,73 +1,46 @@
-"""The items that carry a large share of their group's weight, in one pass.
+"""The items that carry a large share of their group's weight, without shuffling the long tail.
 
-Each task keeps a weighted Misra-Gries summary (Agarwal and others, "Mergeable summaries", 2012),
-so the long tail of rare items is never shuffled.
+A first pass adds the weights up in a fixed number of hashed counters per group. An item can weigh
+no more than its counter, so the second pass sums only the items of the few heavy counters (Fang
+and others, "Computing iceberg queries efficiently", VLDB 1998).
 """
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wikisift.operators.batches import in_chunks
-from wikisift.operators.ranking import top_k
-from wikisift.session import ship_package
+from wikisift.operators.skew import fits_broadcast
+from wikisift.sources.scratch import materialize_measured
 
-_SCHEMA = "group string, item string, weight bigint"
-_ROWS_PER_MERGE = 500_000
+# At most one in this many counters is heavy, and so about as few of the light items get through.
+_COUNTERS_PER_HEAVY_ONE = 64
 
 
-def heavy_hitters(rows: DataFrame, share: float, error: float) -> DataFrame:
-    """``(group, item, weight, total)`` for the items with at least ``share`` of their group.
+def heavy_hitters(rows: DataFrame, share: float) -> DataFrame:
+    """``(group, item, weight, total)`` for exactly the items with at least ``share`` of the total.
 
-    ``rows`` has a group, an item and a positive weight, in that order and never null. ``total``
-    is exact. ``weight`` is too low by at most ``error`` times the total, and no item with less
-    than ``share - error`` of the total is returned.
+    ``rows`` has a text group, an item and a positive weight, in that order and never null.
     """
-    if not 0 < error < share <= 1:
-        raise ValueError("error must be positive and below share, and share at most 1")
-    counters = math.ceil(1 / error)
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary: list[pa.Table] = []
-        for chunk in in_chunks(batches, _ROWS_PER_MERGE):
-            summary = [_prune(_sums([*summary, chunk], "group", "item"), counters)]
-            # A group's total travels as the row without an item.
-            totals = _sums([chunk], "group")
-            no_item = pa.nulls(totals.num_rows, chunk["item"].type)
-            yield from totals.add_column(1, "item", no_item).to_batches()
-        for table in summary:
-            yield from table.to_batches()
-
-    ship_package(rows.sparkSession)
-    summaries = rows.toDF("group", "item", "weight").mapInArrow(summarize, _SCHEMA)
-    merged = summaries.groupBy("group", "item").agg(F.sum("weight").alias("weight"))
-    # No more items than this can reach the threshold; the total takes one more place.
-    heaviest = top_k(merged, ["group"], [F.desc("weight")], math.ceil(1 / (share - error)) + 1)
-    return (
-        heaviest.withColumn("total", F.max("weight").over(Window.partitionBy("group")))
-        .where(F.col("item").isNotNull() & (F.col("weight") >= (share - error) * F.col("total")))
-        .drop("rank")
+    if not 0 < share <= 1:
+        raise ValueError("share must be above 0 and at most 1")
+    counter = F.pmod(F.xxhash64("item"), F.lit(math.ceil(_COUNTERS_PER_HEAVY_ONE / share)))
+    rows = rows.toDF("group", "item", "weight").withColumn("counter", counter)
+    weight, is_heavy = F.sum("weight").alias("weight"), F.col("weight") / F.col("total") >= share
+
+    heavy, size = materialize_measured(
+        rows.groupBy("group", "counter")
+        .agg(weight)
+        .withColumn("total", F.sum("weight").over(Window.partitionBy("group")))
+        .where(is_heavy)
+        .drop("weight"),
+        rows=F.count("*"),
+        bytes=F.sum(F.octet_length("group")),
     )
-
-
-def _sums(tables: list[pa.Table], *keys: str) -> pa.Table:
-    rows = pa.concat_tables(tables, promote_options="default")
-    sums = rows.group_by(keys, use_threads=False).aggregate([("weight", "sum")])
-    return sums.select([*keys, "weight_sum"]).rename_columns([*keys, "weight"])
-
-
-def _prune(sums: pa.Table, counters: int) -> pa.Table:
-    """Lower each group's weights by that of its first item too many, and keep what stays."""
-    groups = sums["group"].combine_chunks().dictionary_encode().indices.to_numpy()
-    weights = sums["weight"].to_numpy()
-    heaviest_first = weights[np.lexsort((-weights, groups))]
-    sizes = np.bincount(groups)
-    crowded = sizes > counters
-    cut = np.zeros(len(sizes), dtype=np.int64)
-    cut[crowded] = heaviest_first[(sizes.cumsum() - sizes)[crowded] + counters]
-    lowered = weights - cut[groups]
-    return sums.set_column(2, "weight", pa.array(lowered)).filter(lowered > 0)
+    if fits_broadcast(rows.sparkSession, size["rows"], size["bytes"]):
+        heavy = F.broadcast(heavy)
+    else:
+        # Summed first, a heavy item cannot skew the shuffle that the join then needs.
+        rows = rows.groupBy("group", "counter", "item").agg(weight)
+    candidates = rows.join(heavy, ["group", "counter"]).groupBy("group", "item", "total").agg(weight)
+    return candidates.where(is_heavy).select("group", "item", "weight", "total")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wikisift.analytics import links, pages
+from wikisift.analytics.validation import gaps_in_dump
 from wikisift.functions.rendering import list_text
 from wikisift.jobs.dumps import validate_dump
 from wikisift.sources.scratch import scratch_path
@@ -63,6 +64,16 @@ def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.wanted_pages(*read_tables(spark, data_dir, "dump_records", "pageviews"))
 
 
+def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that no other page links to, with their December views."""
+    return links.orphan_pages(*read_tables(spark, data_dir, "dump_records", "pageviews"))
+
+
+def dump_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that, by the edit log, the dump lacks or holds in an outdated state."""
+    return gaps_in_dump(*read_tables(spark, data_dir, "dump_records", "revisions"))
+
+
 def dump_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories report read from the pages' own text, so that it needs no request."""
     lists = links.marked_up_categories(read_table(spark, data_dir, "dump_records"))

@@ -42,6 +42,8 @@ def category_topics(lists: DataFrame, model: TopicModel) -> DataFrame:
 def daily_topic_views(pageviews: DataFrame, model: TopicModel) -> DataFrame:
     """What people read about: each topic's views, titles and share per project and day."""
     topics = with_topic(countable(pageviews).select("title").distinct(), model)
+    # Once stored, the topics have a known size, and Spark broadcasts them if that allows.
+    topics = materialize(topics.select("title", "topic"))
     day_total = F.sum("views").over(Window.partitionBy("project", "dt"))
     return (
         sum_views(pageviews, "project", "dt", "title")
