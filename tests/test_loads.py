@@ -56,6 +56,14 @@ def test_combining_table_adds_up_across_compactions(spark, folder):
     assert len(table.unused_folders()) == 2
 
 
+def test_a_long_log_is_read_like_a_short_one(spark, folder, monkeypatch):
+    table = KeyedTable(spark, folder, "id bigint", ["id"])
+    for size in range(3):
+        table.upsert(f"size-{size}", spark.range(size))
+    monkeypatch.setattr("wikisift.sources.stored_tables._LONG_LOG", 1)
+    assert KeyedTable(spark, folder, "id bigint", ["id"]).commits == table.commits
+
+
 def test_a_second_writer_is_refused(spark, folder):
     first, second = (KeyedTable(spark, folder, "id bigint", ["id"]) for _ in range(2))
     first.upsert("one", spark.range(1))

@@ -141,7 +141,7 @@ class ResponseStore:
         overlapping = [
             batch
             for batch, _, ids in self._ledger.commits
-            if batch in self._best and ids["low"] <= high and ids["high"] >= low
+            if ids["low"] <= high and ids["high"] >= low and batch in self._best
         ]
         fresh = responses.join(self._ledger.read(overlapping), "response_id", "left_anti")
         batch = f"merge-{len(self._ledger.commits)}"

@@ -73,7 +73,7 @@ def _shortcuts(edges: DataFrame, reached: DataFrame) -> DataFrame:
 
 
 def ancestors(edges: DataFrame, pairs_per_edge: float = math.inf) -> tuple[DataFrame, bool]:
-    """``(node, ancestor, distance)`` for every path of one or more edges, and if that is all.
+    """``(node, ancestor, distance)`` for paths of one or more edges, and whether none is missing.
 
     A node in a cycle is its own ancestor. Each pass doubles the distance covered, and extends only
     the pairs that lie exactly at the distance covered so far. The search gives up once it has more

@@ -38,7 +38,8 @@ def replacing(rows: DataFrame, folder: str, partition_by: str | None = None) ->
     A folder with anything else in it is refused, so that a mistyped path destroys nothing.
     """
     for name in _all_names(rows.sparkSession, folder):
-        if not (_OUTPUT.match(name) or name.startswith(f"{partition_by}=")):
+        is_partition = partition_by is not None and name.startswith(f"{partition_by}=")
+        if not (is_partition or _OUTPUT.match(name)):
             raise FileExistsError(f"Will not replace {folder}: {name} is not earlier output.")
     writer = rows.write.mode("overwrite")
     return writer.partitionBy(partition_by) if partition_by else writer

@@ -21,6 +21,13 @@ from wikisift.operators.ranking import latest
 from wikisift.sources import filesystem
 from wikisift.sources.tables import literal_rows
 
+# A log with more commits than this is read in parallel.
+_LONG_LOG = 100
+
+
+def _commit_file(number: int) -> str:
+    return f"{number:010d}.json"
+
 
 class Commit(NamedTuple):
     batch: str
@@ -34,10 +41,7 @@ class _CommittedTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self._data, self._log = f"{path}/data", f"{path}/commits"
-        self.commits = [
-            Commit(**json.loads(filesystem.read_text(spark, f"{self._log}/{name}")))
-            for name in filesystem.list_names(spark, self._log, ".json")
-        ]
+        self.commits = [Commit(**json.loads(text)) for text in self._read_log()]
 
     def __contains__(self, batch: str) -> bool:
         return any(commit.batch == batch for commit in self.commits)
@@ -51,6 +55,13 @@ class _CommittedTable:
     def _live_folders(self) -> list[str]:
         return [commit.folder for commit in self.commits]
 
+    def _read_log(self) -> list[str]:
+        if filesystem.exists(self.spark, f"{self._log}/{_commit_file(_LONG_LOG)}"):
+            files = self.spark.read.text(filesystem.escape_glob(self._log))
+            return [text for _, text in sorted(files.select("_metadata.file_name", "value").collect())]
+        names = filesystem.list_names(self.spark, self._log)
+        return [filesystem.read_text(self.spark, f"{self._log}/{name}") for name in names]
+
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"load={uuid.uuid4()}"
         rows.write.parquet(f"{self._data}/{folder}", partitionBy=partition_by)
@@ -58,7 +69,7 @@ class _CommittedTable:
 
     def _commit(self, batch: str, folder: str, **details: Any) -> None:
         commit = Commit(batch, folder, details)
-        name = f"{len(self.commits):010d}.json"
+        name = _commit_file(len(self.commits))
         filesystem.publish_text(self.spark, self._log, name, json.dumps(commit._asdict()))
         self.commits.append(commit)
 
