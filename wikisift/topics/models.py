@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wikisift.functions.titles import fold_case, letter_runs
-from wikisift.operators.skew import shuffle_partitions
+from wikisift.operators.skew import is_small
 from wikisift.sources import filesystem
 from wikisift.sources.scratch import store
 from wikisift.sources.tables import read_tables
@@ -18,6 +18,7 @@ from wikisift.sources.tables import read_tables
 MAX_LABELS = 1000
 
 _DESCRIPTION = "_model.json"
+_VOCABULARY_TASKS = 8
 
 
 class TopicModel(Protocol):
@@ -93,10 +94,11 @@ class TokenModel:
         labels = collect_labels(topic_labels.orderBy("pos"))
         matrix = F.lit(json.dumps([row.vector for row in labels]))
         dot = "aggregate(zip_with(label, vector, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
-        weights = (
-            token_vectors.repartition(shuffle_partitions(token_vectors.sparkSession), "token")
-            .withColumn("labels", F.from_json(matrix, "array<array<double>>"))
-            .selectExpr("token", f"transform(labels, label -> {dot}) AS logits")
+        if is_small(token_vectors):
+            # It would be read by one task, which every query would then wait for.
+            token_vectors = token_vectors.repartition(_VOCABULARY_TASKS, "token")
+        weights = token_vectors.withColumn("labels", F.from_json(matrix, "array<array<double>>")).selectExpr(
+            "token", f"transform(labels, label -> {dot}) AS logits"
         )
         return cls([row.label for row in labels], weights)
 
