@@ -145,6 +145,22 @@ def test_an_old_edit_raises_the_count_and_a_copy_does_not(feed):
     assert_rows(feed(PageEditCounts, ["revisions"], batches).read(), [(1, "Moved", 3, 3, at(150))])
 
 
+def test_a_running_stream_can_be_read_between_batches_and_across_a_compaction(spark, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = PageEditCounts(spark, folder)
+    query = job.start(stream_table(spark, str(inbox), "revisions"), every="100 milliseconds")
+    try:
+        for revid in range(1, 10):
+            table(spark, "revisions", [edit(revid, revid)[1]]).coalesce(1).write.parquet(str(inbox), "append")
+            # The first wait can end with a look at the folder that began before the file was there.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert_rows(job.read(), [(1, "A", revid, revid, at(revid))])
+    finally:
+        query.stop()
+
+
 def test_late_edits_extend_and_join_sessions(feed):
     batches = [
         [edit(1, 100), edit(2, 160), edit(3, 190.5), edit(4, 100, user=None), edit(5, 130, user=2)],
