@@ -57,11 +57,12 @@ def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.concatenate([chunk[f"{end}_hash"].to_numpy() for end in _ENDS])
         # The hash of a 64-bit number is one-to-one, so nodes can be numbered by their hashes.
         hashes, first, ends = np.unique(hashes, return_index=True, return_inverse=True)
-        nodes, least = nodes[first], _least_linked(len(hashes), *ends.reshape(2, -1))
+        nodes, least = nodes[first], least_linked(len(hashes), *ends.reshape(2, -1))
         yield pa.record_batch([nodes, nodes[least], hashes[least]], ["node", "into", "hash"])
 
 
-def _least_linked(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def least_linked(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count - 1``, the least node that the edges connect it to."""
     least = np.arange(count)
     while (apart := least[sources] != least[targets]).any():
         sources, targets = least[sources[apart]], least[targets[apart]]

@@ -8,12 +8,14 @@ and lets Spark plan the next step from its true size.
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wikisift.sources import filesystem
 
 _application_folders: dict[str, str] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +47,17 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scratch table."""
-    return store(rows, scratch_path(rows.sparkSession))
+    path = scratch_path(rows.sparkSession)
+    table = store(rows, path)
+    _scratch_tables[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            filesystem.remove_own_folder(table.sparkSession, path)
 
 
 def materialize_measured(
