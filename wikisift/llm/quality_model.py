@@ -93,7 +93,7 @@ def train_quality_model(
     and contradictory labels are ignored; with none left, the model scores everything one half.
     """
     vectors = learn_word_vectors(documents)
-    dimensions = vectors.table.shape[1]
+    dimensions = vectors.pooled_size
     shared = documents.sparkSession.sparkContext.broadcast(vectors)
 
     def pool(chunk: pa.RecordBatch) -> list[pa.Array]:

@@ -21,6 +21,7 @@ from wikisift.llm.corpus import whole_text
 
 # An index vector has an entry for each of these 16-bit fields of the word's hash.
 _ENTRY_FIELDS = (2, 3)
+_WORDS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -29,15 +30,30 @@ class WordVectors:
 
     table: np.ndarray
 
+    @property
+    def pooled_size(self) -> int:
+        return self.table.shape[1] + 3
+
     def pooled(self, texts: pa.Array) -> np.ndarray:
-        """The mean vector of each text's words; zero for a text without words."""
+        """Each text's word vectors pooled into one row; zeros for a text without words.
+
+        The row is their mean, and three numbers that tell stuttering text from prose: the length
+        of that mean, its length if repeats of a word count as zero, and the mean similarity of
+        neighbouring words.
+        """
         hashes, offsets = hashed_words(texts, symbols=True)
         rows = _rows_of(hashes, len(self.table))
-        means = np.zeros((len(texts), self.table.shape[1]), np.float32)
-        for mean, (start, end) in zip(means, pairwise(offsets)):
+        pooled = np.zeros((len(texts), self.pooled_size), np.float32)
+        for result, (start, end) in zip(pooled, pairwise(offsets)):
             used, counts = np.unique(rows[start:end], return_counts=True)
-            mean += (counts / max(end - start, 1)).astype(np.float32) @ self.table.take(used, axis=0)
-        return means
+            distinct = self.table.take(used, axis=0)
+            result[:-3] = counts.astype(np.float32) @ distinct
+            result[-3:-1] = np.linalg.norm([result[:-3], distinct.sum(axis=0)], axis=1)
+            for first in range(start, end, _WORDS_AT_ONCE):
+                vectors = self.table.take(rows[first : min(first + _WORDS_AT_ONCE + 1, end)], axis=0)
+                result[-1] += np.vdot(vectors[1:], vectors[:-1])
+            result /= max(end - start, 1)
+        return pooled
 
 
 def _rows_of(hashes: np.ndarray, rows: int) -> np.ndarray:
