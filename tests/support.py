@@ -9,7 +9,7 @@ from unittest.mock import patch
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from wikisift.schemas import TABLE_SCHEMAS
@@ -100,3 +100,31 @@ def write_chunk(folder, name, records):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def parquet_writes():
+    """Collects the DataFrames that are written as Parquet within the block."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield written
+
+
+def shuffles(rows):
+    """Run ``rows`` as first planned; give each shuffle's columns and the rows that it sent to each task."""
+
+    def exchanges(node):
+        if node.nodeName() == "Exchange":
+            tasks = node.execute().toJavaRDD().glom().collect()
+            yield list(node.schema().names()), [task.size() for task in tasks]
+        children = node.children()
+        for number in range(children.size()):
+            yield from exchanges(children.apply(number))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return list(exchanges(rows.select("*")._jdf.queryExecution().executedPlan()))

@@ -46,3 +46,8 @@ def whole_seconds(start: Column, end: Column) -> Column:
 def month_of(moment: str) -> Column:
     """The first day of the month of a date or time column."""
     return F.trunc(F.col(moment).cast("date"), "month")
+
+
+def days_from_to(first: Column, last: Column) -> Column:
+    """A row for each day ``dt`` from that of the time ``first`` to that of ``last``."""
+    return F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("dt")

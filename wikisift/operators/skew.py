@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,11 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def quoted(name: str) -> str:
+    """A column's name as ``select`` and SQL need it, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -83,7 +89,7 @@ def hot_keys(rows: DataFrame, keys: str | Sequence[str]) -> HotKeys:
 
 def is_hot(keys: str | Sequence[str], hot: HotKeys) -> Column:
     """Whether the row's key is one of ``hot``, which must not be empty."""
-    columns = ", ".join(f"`{name}`" for name in _as_list(keys))
+    columns = ", ".join(map(quoted, _as_list(keys)))
     return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{key}L' for key in hot)})")
 
 
@@ -111,13 +117,25 @@ def lookup(
         salts = F.when(is_hot(keys, hot), parts[F.xxhash64(*keys)]).otherwise(1)
         # A retried task must salt as before, so nothing random or rounded goes into the salt.
         # The partition number spreads even identical rows.
-        content = [name for name, kind in rows.dtypes if kind in _EXACT_TYPES and name not in keys]
-        salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *content), salts))
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+        content = [quoted(name) for name, kind in rows.dtypes if kind in _EXACT_TYPES and name not in keys]
+        salt = f"_salt_{uuid.uuid4().hex}"
+        salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *content), salts))
+        copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = salted.join(copied, [*keys, salt], how).drop(salt)
     else:
         joined = rows.join(table, keys, how)
-    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+    return joined.select(*map(quoted, dict.fromkeys(rows.columns + joined.columns)))
+
+
+def lookup_few(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A ``lookup`` of a few numbers by a text ``key``, in a stored ``table`` that is usually small.
+
+    If it proves so it is broadcast, and ``rows`` are neither searched for hot keys nor shuffled.
+    """
+    size = table.agg(F.count("*"), F.sum(F.octet_length(key))).first()
+    if fits_broadcast(rows.sparkSession, *size):
+        return lookup(rows, F.broadcast(table), key, how, hot={})
+    return lookup(rows, table, key, how)
 
 
 def among(rows: DataFrame, large: DataFrame, key: str, present: bool = True) -> DataFrame:

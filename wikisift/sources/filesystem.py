@@ -19,6 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob names anything that Spark's readers do not skip as hidden."""
+    system, location = _resolve(spark, pattern)
+    return any(status.getPath().getName()[0] not in "._" for status in system.globStatus(location) or [])
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, so that it means the same on every machine."""
     system, location = _resolve(spark, path)
@@ -32,10 +43,9 @@ def _all_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def list_names(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in ``folder``, without the hidden ones that Spark's readers skip."""
-    names = _all_names(spark, folder)
-    return [name for name in names if name.endswith(suffix) and name[0] not in "._"]
+    return [name for name in _all_names(spark, folder) if name[0] not in "._"]
 
 
 def replacing(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrameWriter:
