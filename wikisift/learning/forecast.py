@@ -24,17 +24,15 @@ def forecast_views(
     last_day: date,
     scope: ViewScope = READER_SCOPE,
     horizon: int = 7,
-    history: int = 63,
     half_life: float = 28.0,
 ) -> DataFrame:
     """``(title, dt, forecast)`` for the ``horizon`` days after ``last_day``.
 
-    Titles are those read in the month of ``last_day``. Only the ``history`` days up to it are
-    used, and a day's weight halves every ``half_life`` days.
+    Titles are those read in the month of ``last_day``. All days up to it are used, and a day's
+    weight halves every ``half_life`` days.
     """
     month_start = last_day.replace(day=1)
-    first_day = min(last_day - timedelta(days=history - 1), month_start)
-    daily = sum_views(in_scope(pageviews, replace(scope, start=first_day, end=last_day)), "title", "dt")
+    daily = sum_views(in_scope(pageviews, replace(scope, end=last_day)), "title", "dt")
     all_days = Window.partitionBy("title").orderBy(F.desc("views"))
     all_days = all_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ceiling = 2.0 * F.coalesce(F.nth_value("views", 3).over(all_days), F.lit(0)) + _RUSH_ALLOWANCE
@@ -42,15 +40,15 @@ def forecast_views(
 
     totals = dict(daily.groupBy("dt").agg(F.sum("usual")).collect())
     days_seen = (last_day - min(totals, default=last_day)).days + 1
-    past = [last_day - timedelta(days=age) for age in range(days_seen)]
-    factors = _weekday_factors({day: totals.get(day, 0.0) for day in past})
-    # Whole-number weights keep the sums exact, and so independent of the order of the rows.
-    weights = [float(int(1024 * 0.5 ** (age / half_life))) for age in range(days_seen)]
-    exposure = sum(weight * factors[day.weekday()] for weight, day in zip(weights, past)) or 1.0
+    weights = {last_day - timedelta(days=age): 0.5 ** (age / half_life) for age in range(days_seen)}
+    factors = _weekday_factors(totals, weights)
+    exposure = sum(weight * factors[day.weekday()] for day, weight in weights.items())
 
-    weight = F.get(F.lit(weights), F.datediff(F.lit(last_day), "dt"))
+    weight = F.pow(0.5, F.datediff(F.lit(last_day), "dt") / half_life)
+    # A title has one term per day. Added in sorted order, their sum does not depend on that of the rows.
+    terms = F.sort_array(F.collect_list(weight * F.col("usual")))
     levels = daily.groupBy("title").agg(
-        (F.sum(weight * F.col("usual")) / exposure).alias("level"),
+        (F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / exposure).alias("level"),
         F.sum(F.when(F.col("dt") >= month_start, F.col("views"))).alias("month_views"),
     )
     coming = F.sequence(F.date_add(F.lit(last_day), 1), F.date_add(F.lit(last_day), horizon))
@@ -72,8 +70,11 @@ def backtest(
     return forecasts.join(actual, ["title", "dt"], "left").fillna(0, "actual")
 
 
-def _weekday_factors(totals: dict[date, float]) -> list[float]:
-    """Each weekday's traffic relative to the mean, as if it had also had one average day."""
-    mean = sum(totals.values()) / len(totals) or 1.0
-    by_weekday = [[v for day, v in totals.items() if day.weekday() == w] for w in range(7)]
-    return [(sum(views) / mean + 1) / (len(views) + 1) for views in by_weekday]
+def _weekday_factors(totals: dict[date, float], weights: dict[date, float]) -> list[float]:
+    """Each weekday's traffic relative to the mean, as if it had also had one recent average day."""
+    views, days = [0.0] * 7, [0.0] * 7
+    for day, weight in weights.items():
+        views[day.weekday()] += weight * totals.get(day, 0.0)
+        days[day.weekday()] += weight
+    mean = sum(views) / sum(days) or 1.0
+    return [(total / mean + 1) / (count + 1) for total, count in zip(views, days)]

@@ -6,26 +6,20 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wikisift.operators.skew import fits_broadcast, shuffle_partitions
+from wikisift.operators.skew import fits_broadcast
 from wikisift.session import unless_set
-from wikisift.sources.scratch import materialize_measured
-
-# With more shuffle partitions than this, re-planning pays for itself by merging them.
-_FEW_PARTITIONS = 16
+from wikisift.sources.scratch import discard, materialize_measured
 
 
 @contextmanager
 def joined_often(rows: DataFrame, row_bytes: Column) -> Iterator[DataFrame]:
-    """Store ``rows`` for the length of an iteration; ``row_bytes`` is the size of each.
+    """Store ``rows`` for the length of an iteration, and broadcast them if they prove small.
 
-    If they prove small they are broadcast, and queries are not planned anew after every stage,
-    which would take longer than the stages themselves.
+    ``row_bytes`` is the size of each.
     """
     rows, size = materialize_measured(rows, rows=F.count("*"), bytes=F.sum(row_bytes))
     small = fits_broadcast(rows.sparkSession, size["rows"], size["bytes"])
     # Equal steps then share one compiled class instead of warming up one each.
-    settings = {"spark.sql.codegen.useIdInClassName": "false"}
-    if small and shuffle_partitions(rows.sparkSession) <= _FEW_PARTITIONS:
-        settings["spark.sql.adaptive.enabled"] = "false"
-    with unless_set(rows.sparkSession, settings):
+    with unless_set(rows.sparkSession, {"spark.sql.codegen.useIdInClassName": "false"}):
         yield F.broadcast(rows) if small else rows
+    discard(rows)

@@ -4,6 +4,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -55,7 +56,9 @@ class FetchPolicy:
     """How to treat the service.
 
     ``requests_per_second`` limits the whole cluster, retries included: the work is split into
-    ``connections`` tasks, and each keeps to its share. ``None`` lifts the limit.
+    ``connections`` tasks, and each keeps to its share. ``None`` lifts the limit. The pause
+    before a retry starts at ``backoff`` seconds and doubles up to ``max_wait``; a longer one that
+    the service asks for is kept in full.
     """
 
     user_agent: str
@@ -93,9 +96,19 @@ class HttpTransport:
         if self._session is None:
             self._session = self._make_session()
         response = self._session.get(request.url, headers=request.headers, timeout=request.timeout)
-        wait = response.headers.get("Retry-After", "")
         body = response.content.decode(errors="replace")
-        return Reply(response.status_code, body, float(wait) if wait.isdecimal() else 0.0)
+        return Reply(response.status_code, body, _seconds_until(response.headers.get("Retry-After", "")))
+
+
+def _seconds_until(retry_after: str) -> float:
+    """The header gives a number of seconds or a date; anything else asks for no pause."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    try:
+        moment = parsedate_to_datetime(retry_after)
+    except ValueError:
+        return 0.0
+    return max(moment.replace(tzinfo=moment.tzinfo or UTC).timestamp() - time.time(), 0.0)
 
 
 class _Connection:
@@ -122,7 +135,7 @@ class _Connection:
             if status is not None and status != 429 and status < 500:
                 break
             backoff = policy.backoff * 2 ** (attempt - 1) if attempt < policy.max_attempts else 0.0
-            wait = min(max(asked_wait, backoff), policy.max_wait)
+            wait = max(asked_wait, min(backoff, policy.max_wait))
             self._next_turn = max(self._next_turn, time.monotonic() + wait)
         fetched_at = datetime.now(UTC).replace(tzinfo=None)
         return attempt, status, body if status == 200 else None, error, fetched_at
