@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wikisift.operators.skew import hot_keys, lookup
 from wikisift.session import ship_package
-from wikisift.sources.scratch import materialize, materialize_measured
+from wikisift.sources.scratch import discard, materialize, materialize_measured
 
 _ENDS = ("source", "target")
 # With Arrow batches of the default size, a task holds two million edges at a time.
@@ -33,9 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while True:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges, left = materialize_measured(_contract(edges, merges[-1]), edges=F.count("*"))
+        contracted, left = materialize_measured(_contract(edges, merges[-1]), edges=F.count("*"))
+        if len(merges) > 1:
+            discard(edges)
         if not left["edges"]:
             break
+        edges = contracted
 
     components = merges.pop()
     for merge in reversed(merges):

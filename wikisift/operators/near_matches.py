@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikisift.operators.skew import lookup
-from wikisift.sources.scratch import materialize
+from wikisift.sources.scratch import discard, materialize
 
 
 def one_edit_matches(texts: DataFrame) -> DataFrame:
@@ -19,13 +19,14 @@ def one_edit_matches(texts: DataFrame) -> DataFrame:
     ``texts`` has one row ``(text, known)`` per distinct non-empty text and should be a stored
     table. The result is ``(text, matches, first_match)`` for the texts that have a match.
     """
-    frames = _frames(texts)
+    frames = materialize(_frames(texts))
     shared = (
         frames.groupBy("frame")
         .agg(F.expr("bool_or(known) AND bool_or(NOT known) AS both_sides"))
         .where("both_sides")
     )
     keyed = materialize(_edit_keys(lookup(frames, shared, "frame", "left_semi")))
+    discard(frames)
 
     key = ["edit", "place", "shorter"]
     known = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wikisift.operators.iteration import joined_often
 from wikisift.operators.skew import HotKeys, hot_keys, lookup
-from wikisift.sources.scratch import materialize_measured
+from wikisift.sources.scratch import discard, materialize_measured
 
 # Steps in one Spark query; they share one shuffle of the edges. Six spans loops of 1, 2, 3 and 6.
 _STEPS_PER_PASS = 6
@@ -50,6 +50,7 @@ def _iterate(
     shortfall = (F.col("moving") - decay * F.col("started")) / (1 - decay)
     state = nodes.selectExpr("node", "1D AS moving", "0D AS settled", "0D AS gained")
     while True:
+        before = state
         state = state.selectExpr(
             "node", "moving", "moving AS started", "settled + gained AS settled", "0D AS gained"
         )
@@ -58,6 +59,7 @@ def _iterate(
         state, overall = materialize_measured(
             state, lo=F.min(shortfall), hi=F.max(shortfall), total=F.sum(estimate)
         )
+        discard(before)
         lo, hi, total = overall["lo"] or 0.0, overall["hi"] or 0.0, overall["total"] or 1.0
         if hi - lo <= tolerance * (1 - hi):
             return state.select("node", (estimate / total).alias("score"))
