@@ -1,6 +1,7 @@
 """The graph operators against brute force, on shapes that are hard for them."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,11 +10,12 @@ from tests.support import assert_rows, page, run_sql, table
 from wikisift.analytics import links
 from wikisift.operators.chains import follow_chains
 from wikisift.operators.components import connected_components
-from wikisift.operators.hierarchy import ancestors, depths_below
+from wikisift.operators.hierarchy import ancestor_bitmaps, ancestors, depths_below, set_members
 from wikisift.operators.pagerank import pagerank
 from wikisift.operators.rollup import totals_below
 from wikisift.plans import dump
 from wikisift.plans.sql import equivalent_sql
+from wikisift.sources import scratch
 from wikisift.sources.scratch import materialize
 
 
@@ -82,6 +84,13 @@ def test_ancestors_close_over_cycles(spark, any_size):
     assert_rows(pairs, expected)
 
 
+def test_ancestor_bitmaps_hold_the_same_pairs(spark):
+    edges = path(range(55, 72)) | random_edges(range(100, 200), 130) | {(300, 300)}
+    bitmaps = ancestor_bitmaps(stored(spark, edges, "child bigint, parent bigint"))
+    expected = [(node, above) for node in range(301) for above in distances(edges, node)]
+    assert_rows(bitmaps.select("node", set_members("bits")), expected)
+
+
 def named_graph(spark, edges):
     tops = {parent for _, parent in edges} - {child for child, _ in edges}
     rows = [(str(child), str(parent)) for child, parent in edges] + [(str(top), None) for top in tops]
@@ -117,6 +126,20 @@ def test_totals_below_do_not_pair_all_nodes_of_a_huge_shape(spark, shape):
     assert_rows(totals_below(named_graph(spark, edges), items, ["n"]), expected)
 
 
+def test_totals_below_a_ladder_of_double_parents_store_no_row_per_pair(spark):
+    size, write, largest = 1500, scratch.store, []
+
+    def write_and_count(rows, folder):
+        largest.append((written := write(rows, folder)).count())
+        return written
+
+    graph = named_graph(spark, {(n - step, n) for step in (1, 2) for n in range(step, size)})
+    items = spark.range(size).selectExpr("array(string(id)) AS parents", "1 AS n")
+    with patch.object(scratch, "store", write_and_count):
+        assert_rows(totals_below(graph, items, ["n"]), [(str(n), n + 1, False) for n in range(size)])
+    assert max(largest) <= 64 * size
+
+
 def test_components_of_a_long_path_a_star_and_scattered_edges(spark, any_size):
     edges = path(range(200)) | {(n, 300) for n in range(301, 500)} | random_edges(range(600, 900), 140)
     found = connected_components(stored(spark, edges, "source bigint, target bigint")).collect()

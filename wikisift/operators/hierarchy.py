@@ -4,13 +4,13 @@ import math
 from collections.abc import Iterable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikisift.operators.chains import follow_chains
 from wikisift.operators.iteration import joined_often
 from wikisift.operators.skew import HotKeys, hot_keys, lookup
-from wikisift.sources.scratch import materialize, materialize_measured
+from wikisift.sources.scratch import discard, materialize, materialize_measured
 from wikisift.sources.tables import literal_rows
 
 # Levels searched in one Spark query; they share one shuffle of the edges.
@@ -45,9 +45,11 @@ def _search(moves: DataFrame, reached: DataFrame, passes: Iterable[int]) -> tupl
         hot = hot_keys(moves, "node")
         reached = reached.withColumn("improved", F.lit(True))
         for _ in passes:
+            before = reached
             for _ in range(_LEVELS_PER_PASS):
                 reached = _descend(moves, reached, hot)
             reached, number = materialize_measured(reached, improved=F.count_if("improved"))
+            discard(before)
             if not number["improved"]:
                 break
     return reached.drop("improved"), not number["improved"]
@@ -92,6 +94,36 @@ def ancestors(edges: DataFrame, pairs_per_edge: float = math.inf) -> tuple[DataF
         )
         covered *= 2
         at_rim = F.count_if(F.col("distance") == covered)
-        pairs, number = materialize_measured(shortest, pairs=F.count("*"), at_rim=at_rim)
+        longer, number = materialize_measured(shortest, pairs=F.count("*"), at_rim=at_rim)
+        discard(pairs)
+        pairs = longer
         if not number["at_rim"] or number["pairs"] > pairs_per_edge * given["edges"]:
             return pairs, not number["at_rim"]
+
+
+def ancestor_bitmaps(edges: DataFrame) -> DataFrame:
+    """All ancestors of numbered nodes as ``(node, word, bits)``, up to 64 of them in a row.
+
+    Bit ``b`` of word ``w`` stands for the node ``64 w + b``. The passes are those of ``ancestors``:
+    ``rim`` holds the ancestors at exactly the distance covered so far, and ``inner`` the nearer ones.
+    """
+    first_steps = edges.selectExpr("child AS node", "parent DIV 64 AS word", "shiftleft(1L, parent % 64) AS rim")
+    offers, sets = first_steps.withColumn("inner", F.lit(0).cast("bigint")), None
+    while True:
+        merged = offers.groupBy("node", "word").agg(
+            F.expr("bit_or(rim) & ~bit_or(inner) AS rim"), F.expr("bit_or(inner) AS inner")
+        )
+        longer, number = materialize_measured(merged, at_rim=F.count_if(F.col("rim") != 0))
+        if sets is not None:
+            discard(sets)
+        sets = longer
+        if not number["at_rim"]:
+            return sets.selectExpr("node", "word", "inner AS bits")
+        rim = sets.where("rim != 0").select("node", set_members("rim").alias("via"))
+        beyond = lookup(rim, sets.withColumnRenamed("node", "via"), "via", "inner").drop("via")
+        offers = sets.selectExpr("node", "word", "0L AS rim", "inner | rim AS inner").unionByName(beyond)
+
+
+def set_members(bits: str) -> Column:
+    """A row for each node whose bit is set in this column of a bitmap's ``word``."""
+    return F.expr(f"explode(filter(sequence(64 * word, 64 * word + 63), n -> getbit({bits}, n % 64) = 1))")

@@ -1,10 +1,10 @@
 """Totals over everything below each node of a hierarchy, counting each item once per node.
 
 Only the hierarchy itself is closed, never the items: those with the same parents lie below the
-same nodes, so they are summed first and climb as one row. Two shapes would still make the closure
-quadratic, a large tangle of cycles and a long chain. If the closure grows fast, they are first
-folded into blocks. An item then enters a block at some position, and counts for every node of the
-block from there on.
+same nodes, so they are summed first and climb as one row. If the closure grows fast, the pairs
+found so far serve to fold cycles into blocks, as are long chains, and the ancestors of the blocks
+are kept as bitmaps instead of pairs. An item then enters a block at some position, and counts for
+every node of the block from there on.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikisift.operators.chains import follow_chains
-from wikisift.operators.hierarchy import ancestors, depths_below
+from wikisift.operators.hierarchy import ancestor_bitmaps, ancestors, depths_below, set_members
 from wikisift.operators.skew import hot_keys, lookup
 from wikisift.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ _BEFORE_ALL_POSITIONS = -(2**62)
 
 
 def totals_below(
-    graph: DataFrame, items: DataFrame, measures: Sequence[str], pairs_per_edge: int = 32
+    graph: DataFrame, items: DataFrame, measures: Sequence[str], pairs_per_edge: int = 24
 ) -> DataFrame:
     """Each ``node``'s sums of the ``measures`` of the items below it, and if it is ``in_cycle``.
 
@@ -48,11 +48,8 @@ def totals_below(
         .groupBy(F.col("ancestor").alias("node"))
         .agg(*sums)
     )
-    return totals.join(_cyclic(above), "node", "left").fillna(False, "in_cycle")
-
-
-def _cyclic(above: DataFrame) -> DataFrame:
-    return above.where("node = ancestor").selectExpr("node", "true AS in_cycle")
+    cyclic = above.where("node = ancestor").selectExpr("node", "true AS in_cycle")
+    return totals.join(cyclic, "node", "left").fillna(False, "in_cycle")
 
 
 def _blocks(nodes: DataFrame, edges: DataFrame, near_pairs: DataFrame) -> DataFrame:
@@ -68,6 +65,11 @@ def _blocks(nodes: DataFrame, edges: DataFrame, near_pairs: DataFrame) -> DataFr
     upside_down = edges.selectExpr("parent AS child", "child AS parent")
     tangle = depths_below(edges, hub).join(depths_below(upside_down, hub), "node", "left_semi")
 
+    # Nodes that reach each other have the same totals, so they can share a block.
+    turned = near_pairs.selectExpr("ancestor AS node", "node AS ancestor")
+    mutual = near_pairs.join(turned, ["node", "ancestor"], "left_semi")
+    cycles = materialize(mutual.groupBy("node").agg(F.expr("least(node, min(ancestor)) AS cycle")))
+
     def sole(end: str, other: str) -> DataFrame:
         counted = edges.groupBy(end).agg(F.min(other).alias(other), F.count("*").alias("edges"))
         return counted.where("edges = 1").select("child", "parent")
@@ -76,12 +78,15 @@ def _blocks(nodes: DataFrame, edges: DataFrame, near_pairs: DataFrame) -> DataFr
     # The hub is a block even if it is in no cycle, so no chain may run through it.
     clear_of_hub = (F.col("child") != hub) & (F.col("parent") != hub)
     links = links.where(clear_of_hub & (F.xxhash64("child") % _CHAIN_LINKS != 0))
+    for end in ("child", "parent"):
+        links = links.join(cycles.toDF(end, "cycle"), end, "left_anti").select("child", "parent")
     return materialize(
         nodes.join(tangle.select("node", F.lit(hub).alias("hub")), "node", "left")
+        .join(cycles, "node", "left")
         .join(follow_chains(materialize(links.toDF("node", "target"))), "node", "left")
         .selectExpr(
             "node",
-            "coalesce(hub, end, node) AS block",
+            "coalesce(hub, cycle, end, node) AS block",
             "IF(hub IS NULL, -coalesce(hops, 0), 0) AS position",
         )
     )
@@ -90,29 +95,41 @@ def _blocks(nodes: DataFrame, edges: DataFrame, near_pairs: DataFrame) -> DataFr
 def _folded_totals(
     edges: DataFrame, entries: DataFrame, blocks: DataFrame, measures: Sequence[str]
 ) -> DataFrame:
+    numbers = materialize(blocks.select("block").distinct().withColumn("number", F.monotonically_increasing_id()))
+    blocks = materialize(lookup(blocks, numbers, "block").selectExpr("node", "number AS block", "position"))
     folded = edges
     for end in ("child", "parent"):
         places = blocks.toDF(end, f"{end}_block", f"{end}_position")
         folded = lookup(folded, places, end, "inner", hot_keys(edges, end))
     # A chain is left only at its top, position 0, and other nodes lead only to its bottom.
     folded = folded.where("child_position = 0").select("child_block", "parent_block").distinct()
-    above, _ = ancestors(folded.toDF("child", "parent"))
-
-    own = blocks.selectExpr("block", "block AS reached", "true AS own").distinct()
-    reach = own.union(above.select("node", "ancestor", F.lit(False)))
-    lowest = F.expr(f"min(IF(own, position, {_BEFORE_ALL_POSITIONS})) AS position")
-    arrivals = (
-        lookup(materialize(lookup(entries, blocks, "node", "inner")), reach, "block", "inner")
-        .groupBy("group", F.col("reached").alias("block"), *measures)
-        .agg(lowest)
+    above = ancestor_bitmaps(folded.toDF("child", "parent")).withColumnRenamed("node", "block")
+    cyclic = above.where("word = block DIV 64 AND getbit(bits, block % 64) = 1")
+
+    sums = [F.sum(name).alias(name) for name in measures]
+    placed = materialize(lookup(entries, blocks, "node", "inner"))
+    reached = lookup(placed, above, "block", "inner").groupBy("group", "word", *measures)
+    reached = materialize(reached.agg(F.bit_or("bits").alias("bits")))
+    from_below = (
+        reached.groupBy("word", "bits")
+        .agg(*sums)
+        .select(set_members("bits").alias("block"), F.lit(_BEFORE_ALL_POSITIONS).alias("position"), *measures)
+    )
+    directly = (
+        placed.groupBy("group", "block", F.expr("block DIV 64 AS word"), *measures)
+        .agg(F.min("position").alias("position"))
+        .join(reached.drop(*measures), ["group", "word"], "left")
+        .where("bits IS NULL OR getbit(bits, block % 64) = 0")
+        .select(from_below.columns)
     )
     so_far = Window.partitionBy("block").orderBy("position")
     totals = (
-        arrivals.unionByName(blocks, allowMissingColumns=True)
+        from_below.union(directly)
+        .unionByName(blocks, allowMissingColumns=True)
         .groupBy("block", "position")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*sums)
         .withColumns({name: F.sum(name).over(so_far) for name in measures})
-        .join(_cyclic(above).toDF("block", "in_cycle"), "block", "left")
+        .join(cyclic.selectExpr("block", "true AS in_cycle"), "block", "left")
         .fillna(False, "in_cycle")
         .dropna()
     )
