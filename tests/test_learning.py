@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, run_sql, sorted_rows
+from tests.support import assert_rows, run_sql, sorted_rows, table
 from wikisift.analytics.categories import title_categories
 from wikisift.analytics.pages import distinct_titles
 from wikisift.learning import calibration, classifier, forecast, similarity, suggestions
@@ -167,6 +168,18 @@ def test_forecast_sees_nothing_of_the_future(spark, odd_wiki):
     assert forecasts and all(0 <= value < np.inf for *_, value in forecasts)
 
 
+def test_even_a_day_long_ago_moves_the_forecast(spark):
+    def next_day(views_long_ago):
+        last_day, reader = date(2024, 12, 31), {"project": "simple.pedia", "agent": "user", "title": "A"}
+        counts = dict.fromkeys(range(300), 20) | {300: views_long_ago}
+        rows = [reader | {"dt": last_day - timedelta(age), "views": views} for age, views in counts.items()]
+        # Another title makes up the difference, so that the weekday factors stay the same.
+        rows.append(rows[-1] | {"title": "B", "views": 5 - views_long_ago})
+        return forecast.forecast_views(table(spark, "pageviews", rows), last_day, horizon=1).first().forecast
+
+    assert next_day(0) < next_day(5) == pytest.approx(20, rel=0.01)
+
+
 def brute_force_suggestions(lists):
     """Per tested title: its hidden category, the five best candidates, and the five most popular."""
     known = {title: set(names[1:] if len(names) >= 3 else names) for title, names in lists.items()}
@@ -193,6 +206,21 @@ def test_suggestions_equal_scoring_every_candidate(spark, wiki, any_size):
     assert_rows(suggestions.held_out_suggestions(lists), expected)
 
 
+def test_only_a_title_with_very_many_categories_gets_deeper_rules(spark):
+    shared = [f"Shared {n}" for n in range(40)]
+    lists = {f"Title {n}": ["Hidden", f"Kind {n % 12}", f"Kind {n % 12 + 1}", "Common"] for n in range(60)}
+    lists |= {"Long": ["Hidden", *shared, *(f"Own {n}" for n in range(1160))], "Medium": ["Hidden", *shared]}
+    expected = [
+        (title, rank, name, False)
+        for title, _, best, _ in brute_force_suggestions(lists)
+        for rank, name in enumerate(best, 1)
+    ]
+    rows = spark.createDataFrame(lists.items(), "title string, categories array<string>")
+    with patch.object(suggestions, "_best_so_far", wraps=suggestions._best_so_far) as passes:
+        assert_rows(suggestions.held_out_suggestions(rows), expected)
+    assert [(call.args[0].count(), call.args[3]) for call in passes.call_args_list] == [(62, 15), (2, 120)]
+
+
 def test_suggestions_beat_popularity(spark, small_wiki):
     lists = title_categories(read_table(spark, small_wiki, "title_responses"))
     baseline = [hidden in popular for _, hidden, _, popular in brute_force_suggestions(dict(lists.collect()))]

@@ -1,5 +1,7 @@
 """Titles that mean similar things, judged by the direction of their summed word vectors."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from wikisift.operators.neighbours import nearest_neighbours
 from wikisift.operators.ranking import top_k
 from wikisift.operators.skew import lookup
+from wikisift.session import run_together
 from wikisift.sources.scratch import materialize, materialize_measured
 from wikisift.topics.models import with_unit_vectors
 
@@ -15,9 +18,12 @@ _POINTS_PER_TASK = 100_000
 
 
 def cluster_titles(
-    titles: DataFrame, token_vectors: DataFrame, clusters: int = 26, seed: int = 1
+    titles: DataFrame, token_vectors: DataFrame, clusters: int = 26, seed: int = 1, starts: int = 3
 ) -> DataFrame:
-    """Group distinct ``titles`` by k-means. A title without a vector has no ``cluster``."""
+    """Group distinct ``titles`` by k-means, keeping the tightest outcome of several ``starts``.
+
+    A title without a vector has no ``cluster``.
+    """
     vectors = with_unit_vectors(titles.select("title"), token_vectors)
     vectors, number = materialize_measured(vectors, points=F.count("vector"))
     unplaced = vectors.where("vector IS NULL").selectExpr("title", "CAST(NULL AS int) AS cluster")
@@ -30,7 +36,10 @@ def cluster_titles(
     tasks = number["points"] // _POINTS_PER_TASK + 4
     arranged = points.repartition(tasks, "title").sortWithinPartitions("title")
     # The block solver fails if there are fewer different points than clusters.
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row").fit(arranged)
+    trials = [KMeans(k=clusters, seed=seed + n, maxIter=100, tol=0.002, solver="row") for n in range(starts)]
+    models = run_together(titles.sparkSession, *(partial(trial.fit, arranged) for trial in trials))
+    # Rounding keeps the order of additions from deciding between equally good starts.
+    model = min(models, key=lambda model: round(model.summary.trainingCost / number["points"], 9))
     return unplaced.union(model.transform(points).select("title", "prediction"))
 
 

@@ -4,6 +4,9 @@ A rule "members of A are also in B" is as strong as the share of A's members for
 A candidate scores by its strongest rule, and popular categories fill any places that are left.
 """
 
+import json
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,58 +14,71 @@ from wikisift.analytics.categories import memberships
 from wikisift.operators.cooccurrence import shared_counts
 from wikisift.operators.ranking import top_k
 from wikisift.operators.skew import lookup
-from wikisift.sources.scratch import materialize
+from wikisift.sources.scratch import materialize, materialize_measured
 
 # Added to a category's size, so that a rule from a few members is not taken for a strong one.
 _CAUTION = 10
+_DEEPENING = 8
+# An offer of a candidate; better ones sort first.
+_OFFER = "struct<weakness: double, rarity: bigint, candidate: string>"
 
 
 def suggest_categories(lists: DataFrame, asking: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best new categories for each title of ``asking``, learned from all ``lists``.
 
-    Both are stored tables of ``(title, categories)``. A title with m categories can rule out only
-    m candidates, so the first k + m rules of each category give exactly the best k.
+    Both are stored tables of ``(title, categories)``. Titles first get the best ``3 k`` rules of
+    each of their categories. Only those for which a later rule could still change the answer go
+    on to deeper ones, so the result is exact and a very long list costs no other title anything.
     """
-    asking = asking.withColumn("depth", F.size("categories") + k)
-    deepest = asking.agg(F.max("depth")).first()[0] or k
-    best_first = [F.desc("strength"), F.desc("members"), F.asc("candidate")]
-
     rules = shared_counts(lists.selectExpr("categories AS items")).selectExpr(
         f"""stack(2,
-            a, b, shared / (a_total + {_CAUTION}), b_total,
-            b, a, shared / (b_total + {_CAUTION}), a_total
-        ) AS (category, candidate, strength, members)"""
-    )
-    popular = (
-        memberships(lists)
-        .groupBy(F.col("category").alias("candidate"))
-        .agg(F.lit(0.0).alias("strength"), F.count("*").alias("members"))
+            a, CAST(struct(-shared / (a_total + {_CAUTION}), -b_total, b) AS {_OFFER}),
+            b, CAST(struct(-shared / (b_total + {_CAUTION}), -a_total, a) AS {_OFFER})
+        ) AS (category, offer)"""
     )
+    sizes = memberships(lists).groupBy("category").count()
+    popular = sizes.selectExpr(f"CAST(struct(0, -count, category) AS {_OFFER}) AS offer")
+
+    rules, depth, answers = materialize(rules), 3 * k, []
+    while True:
+        judged = _best_so_far(asking, rules, popular, depth, k)
+        judged, number = materialize_measured(judged, open=F.count_if(~F.col("certain")))
+        answers.append(judged.where("certain").select("title", F.posexplode("best.candidate")))
+        if not number["open"]:
+            return reduce(DataFrame.union, answers).selectExpr("title", "pos + 1 AS rank", "col AS category")
+        asking = materialize(asking.join(judged.where("NOT certain"), "title", "left_semi"))
+        rules = lookup(rules, memberships(asking).select("category").distinct(), "category", "left_semi")
+        depth *= _DEEPENING
+
+
+def _best_so_far(asking: DataFrame, rules: DataFrame, popular: DataFrame, depth: int, k: int) -> DataFrame:
+    """Each title's ``best`` offers down to ``depth``, and if it is ``certain`` that none deeper beats them."""
     held = memberships(asking)
-    by_rule = _offers(held, top_k(rules, ["category"], best_first, deepest), "category")
-    by_popularity = _offers(
-        asking.selectExpr("title", "depth", "depth > 0 AS anyone"),
-        top_k(popular, [], best_first, deepest).withColumn("anyone", F.col("rank") > 0),
-        "anyone",
-    )
+    ranked = materialize(top_k(rules, ["category"], ["offer"], depth))
+    by_rule = lookup(held, ranked, "category", "inner").select("title", "offer", "rank")
+
+    favourites = json.dumps([row.offer.asDict() for row in popular.orderBy("offer").take(depth)])
+    # A title with m categories can rule out only m of them.
+    enough = F.slice(F.from_json(F.lit(favourites), f"array<{_OFFER}>"), 1, F.size("categories") + k)
+    by_popularity = asking.select("title", F.posexplode(enough)).selectExpr("title", "col", "pos + 1")
 
-    own = held.selectExpr("title", "category AS candidate", "true AS held")
+    # Whatever a list has beyond the depth is worse than its last offer.
     candidates = (
         by_rule.union(by_popularity)
-        .unionByName(own, allowMissingColumns=True)
-        .groupBy("title", "candidate")
-        .agg(*(F.max(name).alias(name) for name in ("strength", "members", "held")))
-        .where("held IS NULL")
+        .withColumn("category", F.col("offer.candidate"))
+        .unionByName(held.selectExpr("title", "category", "true AS held"), allowMissingColumns=True)
+        .groupBy("title", "category")
+        .agg(
+            F.expr("IF(max(held), NULL, min(offer)) AS offer"),
+            F.expr(f"min(IF(rank = {depth}, offer, NULL)) AS last_offer"),
+        )
+    )
+    best = F.slice(F.sort_array(F.collect_list("offer")), 1, k)
+    return (
+        candidates.groupBy("title")
+        .agg(best.alias("best"), F.min("last_offer").alias("bound"))
+        .selectExpr("title", "best", f"bound IS NULL OR (get(best, {k - 1}) <= bound) IS TRUE AS certain")
     )
-    best = top_k(candidates, ["title"], best_first, k)
-    return best.selectExpr("title", "rank", "candidate AS category")
-
-
-def _offers(takers: DataFrame, ranked: DataFrame, key: str) -> DataFrame:
-    """Give each taker the candidates of its ``key`` down to its ``depth``."""
-    needed = takers.select(key, "depth").distinct().join(ranked, key).where("rank <= depth")
-    offers = lookup(takers, needed, [key, "depth"], "inner")
-    return offers.select("title", "candidate", "strength", "members")
 
 
 def held_out_suggestions(lists: DataFrame, min_categories: int = 3, k: int = 5) -> DataFrame:
