@@ -2,17 +2,23 @@
 
 import math
 import os
+import sys
 from collections import Counter
+from contextlib import nullcontext
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import MagicMock
 
+import numpy as np
 import pytest
 import tokenizers
 
-from tests.support import assert_rows, page, run_sql, sorted_rows, stop_at_commit, write_chunk
+from tests.support import assert_rows, page, run_sql, settings, shuffles, sorted_rows, stop_at_commit, write_chunk
 from wikisift.jobs import labelling
+from wikisift.operators.skew import HOT_KEY_ROWS
 from wikisift.plans import topics
 from wikisift.plans.sql import equivalent_sql
-from wikisift.topics.entailment import EntailmentModel, OnnxLoader
+from wikisift.topics.entailment import EntailmentModel, OnnxLoader, TransformersLoader
 from wikisift.topics.labelling import label_scores, with_topic
 from wikisift.topics.models import TokenModel
 from wikisift.topics.quality import review_sample
@@ -29,7 +35,7 @@ def word_model(spark, labels=("art", "law")):
     return TokenModel(labels, spark.createDataFrame(weights, "token string, logits array<double>"))
 
 
-def test_title_list_is_categorized_line_by_line(spark, tmp_path, folder):
+def test_title_list_is_categorized_line_by_line(spark, tmp_path, folder, any_size):
     expected = [
         ("Paint", "art (0.73)"),
         ("Paint", "art (0.73)"),
@@ -45,6 +51,20 @@ def test_title_list_is_categorized_line_by_line(spark, tmp_path, folder):
     assert labelling.load_categorized(spark, folder).count() == len(expected)
 
 
+def test_a_large_vocabulary_is_joined_evenly_and_without_the_titles(spark, as_if_large):
+    word = "translate(string(id), '0123456789', 'abcdefghij')"
+    weights = spark.range(9000).selectExpr(f"{word} AS token", "array(1D, 0D) AS logits")
+    titles = spark.range(9000).selectExpr(f"concat(IF(id % 3 = 0, 'a', {word}), ' ', id) AS title")
+    with settings(spark, {HOT_KEY_ROWS: "200", "spark.sql.shuffle.partitions": "12"}):
+        scored = TokenModel(["art", "law"], weights).with_logits(titles)
+        moved = shuffles(scored)
+    assert scored.where("logits = array(1D, 0D)").count() == 9000
+    assert any("_token" in columns for columns, _ in moved)
+    for columns, sizes in moved:
+        assert "_words" not in columns and not {"_token", "title"} <= set(columns)
+        assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
+
+
 def test_plain_csv_keeps_every_line_and_all_but_padding_and_outer_bars(spark, odd_wiki):
     _, exact = run_sql(odd_wiki, f"FROM title_lines JOIN ({SQL['label_format']}) USING (title)")
     read = Counter(sorted_rows(topics.categorized_csv_sink(spark, odd_wiki)))
@@ -107,6 +127,34 @@ def test_a_network_that_cannot_be_loaded_fails_the_job_and_spares_earlier_output
     assert_rows(labelling.load_categorized(spark, folder), [("Paint", "art", 0.73)])
 
 
+def test_a_network_that_fails_on_every_call_fails_the_job(spark, folder):
+    def load():
+        def score(*_):
+            raise MemoryError("no room")
+
+        return score
+
+    with pytest.raises(Exception, match="no room"):
+        labelling.categorize(titles_of(spark, "Paint"), folder, EntailmentModel(load))
+    assert not Path(folder).exists()
+
+
+def test_transformers_loader_takes_the_entailment_logit_of_each_pair(monkeypatch):
+    # Both libraries are stand-ins, so this shows how the loader calls them and nothing more.
+    transformers = MagicMock()
+    tokenizer = transformers.AutoTokenizer.from_pretrained.return_value
+    tokenizer.return_value.to.return_value = {"input_ids": "encoded"}
+    network = transformers.AutoModelForSequenceClassification.from_pretrained().to().eval()
+    network.config.label2id = {"ENTAILMENT": 0, "CONTRADICTION": 1}
+    network.return_value.logits = np.array([[1.0, 2.0], [3.0, 4.0]])
+    monkeypatch.setitem(sys.modules, "transformers", transformers)
+    monkeypatch.setitem(sys.modules, "torch", SimpleNamespace(inference_mode=nullcontext))
+
+    assert TransformersLoader("some-model")()(["a", "b"], ["c", "d"]) == [1.0, 3.0]
+    assert tokenizer.call_args.args == (["a", "b"], ["c", "d"])
+    network.assert_called_once_with(input_ids="encoded")
+
+
 def test_the_network_is_loaded_at_most_once_per_task(spark, tmp_path):
     def load():
         Path(tmp_path, os.urandom(8).hex()).touch()

@@ -25,6 +25,9 @@ PairScorer = Callable[[list[str], list[str]], Sequence[float]]
 # Loads a model on an executor. Loaders that compare equal share one loaded model per worker.
 ScorerLoader = Callable[[], PairScorer]
 
+# A premise and a hypothesis that every working model can score.
+TRIAL_PAIR = ("A song", "This is about music.")
+
 
 @dataclass(frozen=True)
 class OnnxLoader:
@@ -90,15 +93,19 @@ class TransformersLoader:
 
 @lru_cache(maxsize=1)
 def _loaded(loader: ScorerLoader) -> PairScorer:
-    return loader()
+    scorer = loader()
+    # A network that fails on a plain pair is broken; that must not pass for titles it cannot score.
+    if not np.isfinite(scorer([TRIAL_PAIR[0]], [TRIAL_PAIR[1]])).all():
+        raise ValueError("The entailment model gives no finite score even for a plain title")
+    return scorer
 
 
 @dataclass(frozen=True)
 class EntailmentModel:
     """A ``TopicModel`` that scores titles in batches, loading the network once per worker.
 
-    A network that cannot be loaded fails the job. A title that it cannot score, such as one
-    longer than it can read, gets no logits and costs no other title its own.
+    A network that cannot be loaded, or cannot score a plain trial title, fails the job. A title that
+    it cannot score, such as one longer than it can read, gets no logits and costs no other its own.
     """
 
     loader: ScorerLoader

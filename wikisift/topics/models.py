@@ -3,15 +3,16 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wikisift.functions.titles import fold_case, letter_runs
-from wikisift.operators.skew import is_small
+from wikisift.operators.skew import fits_broadcast, is_small, lookup
 from wikisift.sources import filesystem
-from wikisift.sources.scratch import store
+from wikisift.sources.scratch import materialize, store
 from wikisift.sources.tables import read_tables
 
 # Labels become columns of the plan, so their number is checked before they are collected.
@@ -46,31 +47,57 @@ def title_words(folds_case: bool = False) -> Column:
     return letter_runs(fold_case("title") if folds_case else "title")
 
 
+def vocabulary_fits(table: DataFrame, width: int) -> bool:
+    """Whether a table of tokens with ``width`` numbers each is small enough to broadcast."""
+    tokens, letters = table.agg(F.count("*"), F.sum(F.octet_length("token"))).first()
+    return fits_broadcast(table.sparkSession, tokens, (letters or 0) + 8 * width * tokens)
+
+
 def sum_over_tokens(
-    titles: DataFrame, table: DataFrame, column: str, width: int, folds_case: bool = False
+    titles: DataFrame, table: DataFrame, column: str, width: int, fits: bool, folds_case: bool = False
 ) -> DataFrame:
     """Add ``column``: the sum of that array of ``table`` over each title's tokens.
 
-    It is null for a title without a known token. Spark broadcasts a vocabulary that is small
-    enough, and titles that are already grouped are then summed where they are; a larger one is
-    joined by a shuffle. ``titles`` must have one row per title.
+    It is null for a title without a known token. ``titles`` must have one row per title, and
+    ``fits`` is what ``vocabulary_fits`` says of the table.
     """
+    vocabulary = table.select("token", column).toDF("_token", "_entry")
+    summed = _sum_in_place if fits else _sum_by_shuffle
+    return summed(titles, title_words(folds_case), vocabulary, width).withColumnRenamed("_sum", column)
+
+
+def _sum_in_place(titles: DataFrame, words: Column, vocabulary: DataFrame, width: int) -> DataFrame:
+    """Broadcast the vocabulary; titles that are already grouped are then summed where they are."""
     sums = ", ".join(f"sum(_times * _entry[{index}])" for index in range(width))
     total = F.expr(f"IF(count(_entry) > 0, CAST(array({sums}) AS array<double>), NULL)")
     # Every row that is summed carries its whole title. With one row per different known word, and
     # the first so that no title is lost, a very long title does not cost its length squared.
     return (
-        titles.withColumn("_words", title_words(folds_case))
+        titles.withColumn("_words", words)
         .select("*", F.posexplode_outer(F.array_distinct("_words")).alias("_place", "_word"))
         .withColumn("_token", F.lower("_word"))
-        .join(table.select("token", column).toDF("_token", "_entry"), "_token", "left")
+        .join(F.broadcast(vocabulary), "_token", "left")
         .where("_entry IS NOT NULL OR coalesce(_place, 0) = 0")
         .withColumn("_times", F.expr("double(size(_words) - size(array_remove(_words, _word)))"))
         .groupBy(titles.columns)
-        .agg(total.alias(column))
+        .agg(total.alias("_sum"))
     )
 
 
+def _sum_by_shuffle(titles: DataFrame, words: Column, vocabulary: DataFrame, width: int) -> DataFrame:
+    """Send only a title's number, a token and its count to the vocabulary; common words are salted."""
+    numbered = materialize(titles.withColumn("_number", F.monotonically_increasing_id()))
+    tokens = numbered.select("_number", F.explode(words).alias("_word"))
+    counts = materialize(tokens.groupBy("_number", F.lower("_word").alias("_token")).count())
+    # Added in sorted order, a title's terms give the same sum however they arrive.
+    total = f"""aggregate(
+        sort_array(collect_list(transform(_entry, x -> double(x) * count))),
+        array_repeat(0D, {width}),
+        (sum, term) -> zip_with(sum, term, (a, b) -> a + b)) AS _sum"""
+    sums = lookup(counts, vocabulary, "_token", "inner").groupBy("_number").agg(F.expr(total))
+    return numbered.join(sums, "_number", "left").drop("_number")
+
+
 @dataclass(frozen=True)
 class TokenModel:
     """A linear model: a title's logits are the sum of its tokens' logits.
@@ -116,10 +143,14 @@ class TokenModel:
         filesystem.publish_text(spark, folder, _DESCRIPTION, json.dumps(description))
         return self.load(spark, folder)
 
+    @cached_property
+    def _fits(self) -> bool:
+        return vocabulary_fits(self.weights, len(self.labels))
+
     def with_logits(self, titles: DataFrame) -> DataFrame:
         if not self.labels:
             return titles.withColumn("logits", F.lit(None).cast("array<double>"))
-        summed = sum_over_tokens(titles, self.weights, "logits", len(self.labels), self.folds_case)
+        summed = sum_over_tokens(titles, self.weights, "logits", len(self.labels), self._fits, self.folds_case)
         if self.bias is None:
             return summed
         shifted = ", ".join(f"coalesce(logits[{i}], 0) + {b!r}D" for i, b in enumerate(self.bias))
@@ -133,8 +164,8 @@ def read_vector_model(spark: SparkSession, data_dir: str) -> TokenModel:
 
 def with_unit_vectors(titles: DataFrame, token_vectors: DataFrame) -> DataFrame:
     """Add each title's summed token ``vector`` at length 1; null if it is missing or zero."""
-    width = token_vectors.select(F.size("vector")).first()
-    summed = sum_over_tokens(titles, token_vectors, "vector", width[0] if width else 0)
+    (width,) = token_vectors.select(F.size("vector")).first() or [0]
+    summed = sum_over_tokens(titles, token_vectors, "vector", width, vocabulary_fits(token_vectors, width))
     return (
         summed.withColumn("_length", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"))
         .withColumn("vector", F.expr("IF(_length > 0, transform(vector, x -> x / _length), NULL)"))
