@@ -40,6 +40,7 @@ CASES = {
         pages({"missing": ""}, {"revisions": [{}]}): 0,
         pages({"revisions": {"revid": 1}}): 0,
         pages({"revisions": [None, 1, "x"]}, 5): 3,
+        pages({"ns": 0, "revisions": [{}]}).replace('"ns": 0', '"ns": 0, "ns": 0'): 1,
         pages(): None,
         '{"error":{"code":"x"}}': None,
     },
@@ -50,6 +51,7 @@ CASES = {
         pages(named("A", None, 5, ["B"], "")): ["A", ""],
         '{"error":{"code":"x"}}': [],
         '{"query":[]}': [],
+        '{"query":{"pages":{"1":{"ns":0,"ns":0,"categories":[{"title":"A","title":"B"}]}}}}': ["B"],
     },
 }
 
@@ -58,6 +60,7 @@ CASES = {
 def test_values_keep_unknown_apart_from_empty(spark, value):
     good = next(iter(CASES[value]))
     unusable = [None, "", "<html>", good[:-1], good + good, f"{good},{good}", f"[{good}]", "null"]
+    unusable += [good + '],"x":[1', '{}],"documents":[' + good]
     cases = [(200, body, wanted) for body, wanted in CASES[value].items()]
     cases += [(200, body, None) for body in unusable] + [(None, good, None), (404, good, None)]
     rows = spark.createDataFrame([case[:2] for case in cases], "status int, body string")
@@ -111,20 +114,22 @@ def test_report_keeps_every_row_and_lists_failures(spark, caplog):
 
 
 def test_trending_report_keeps_order_and_repeats_and_survives_a_failed_fetch(spark, any_size, caplog):
-    articles = [("April", 90), ("New_York", 80), ("april", 70), (None, 65), ("April", None)]
+    articles = [("April", 90), ("New_York", 80), ("april", 70), (None, 65), ("April", None), ("A_b", 1)]
     body = json.dumps({"items": [{"articles": [{"article": a, "views": v} for a, v in articles]}]})
+    body = body.replace('"views": 90', '"views": 90, "views": 90')
     series = {"project": "en.pedia", "access": "all-access", "fetched_at": NOON, "body": body}
     log = [
         series | {"response_id": 1, "dt": date(2024, 12, 1), "status": 200},
         series | {"response_id": 2, "dt": date(2024, 12, 2), "status": 500},
     ]
     top = table(spark, "top_responses", log)
-    titles = spark.createDataFrame([["April"], ["April"], ["New York"], [None]], "title string")
+    titles = spark.createDataFrame([["April"], ["April"], ["New York"], [None], ["A_b"]], "title string")
 
     rows, failures = reports.trending_report(top, titles)
-    assert rows.collect() == [(1, "April", 90), (5, "April", None)]
+    assert rows.collect() == [(1, "April", 90), (5, "April", None), (6, "A_b", 1)]
     assert failures.isEmpty()
-    assert (2, "New York", 80) in reports.trending_report(top, titles, exact=False).rows.collect()
+    loose = reports.trending_report(top, titles, exact=False).rows.collect()
+    assert loose == [(1, "April", 90), (2, "New York", 80), (5, "April", None), (6, "A b", 1)]
     for day, reason in {2: "HTTP 500", 3: "never fetched"}.items():
         rows, failures = reports.trending_report(top, titles, TopListKey(day=date(2024, 12, day)))
         assert rows.isEmpty()

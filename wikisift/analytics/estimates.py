@@ -10,6 +10,7 @@ from wikisift.analytics.traffic import sum_views, viewed_titles
 from wikisift.functions.times import month_of
 from wikisift.operators.fingerprints import with_membership
 from wikisift.operators.heavy_hitters import heavy_hitters
+from wikisift.operators.ranking import percentiles_of_counts
 
 # 2**14 registers: 8 KB per sketch at most, and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -75,18 +76,14 @@ def dominant_titles(pageviews: DataFrame, share: float = 0.005) -> DataFrame:
     return heavy_hitters(counts, share).toDF("project", "title", "views", "project_views")
 
 
-def view_quantiles(pageviews: DataFrame, rank_error: float = 0.0002) -> DataFrame:
-    """The long tail: median, 90th and 99th percentile of monthly views per title."""
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("views", [p / 100 for p in percents], int(1 / rank_error))
-    return (
-        sum_views(pageviews, "project", month_of("dt").alias("month"), "title")
-        .groupBy("project", "month")
-        .agg(
-            F.count("*").alias("titles"),
-            *(quantiles[index].alias(f"p{p}") for index, p in enumerate(percents)),
-        )
-    )
+def view_quantiles(pageviews: DataFrame) -> DataFrame:
+    """The long tail: median, 90th and 99th percentile of monthly views per title.
+
+    The summary is a histogram of the sums, so there is no error and each value is a sum that occurs.
+    """
+    monthly = sum_views(pageviews, "project", month_of("dt").alias("month"), "title")
+    percentiles = percentiles_of_counts(monthly, ["project", "month"], "views", (50, 90, 99))
+    return percentiles.withColumnRenamed("rows", "titles")
 
 
 def screen_viewed_titles(pageviews: DataFrame, fingerprint_dir: str) -> DataFrame:

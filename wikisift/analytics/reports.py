@@ -97,9 +97,9 @@ def trending_report(
 ) -> Report:
     """The entries of one day's top list that equal one of ``titles``, in list order.
 
-    The service writes underscores for spaces; unless ``exact``, they are read as spaces.
+    The service writes underscores for spaces; unless ``exact``, they are read as spaces on both sides.
     """
     entries, failures = one_top_list(top_responses, key)
     if not exact:
-        entries = entries.withColumn("title", spaced("title"))
+        entries, titles = (rows.withColumn("title", spaced("title")) for rows in (entries, titles))
     return Report(among(entries, titles, "title").orderBy("rank"), failures)

@@ -2,10 +2,13 @@
 
 A response is usable if its status is 200 and its body is a JSON object; an unusable one gives
 null, which means unknown and is kept apart from zero and from an empty list. A key whose value is
-null or of an unexpected type counts as missing. Each expression parses the body once.
+null or of an unexpected type counts as missing, and of a repeated key the last value counts. Each
+expression parses the body once.
 """
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _STRICT = """map(
@@ -13,22 +16,28 @@ _STRICT = """map(
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'mismatch')"""
 
+# No body can know this key, and so none can close the frame around it and forge the rest.
+_FRAME_KEY = f"frame_{uuid.uuid4().hex}"
+
 # A map keeps the entries in body order; variant values keep one odd entry from spoiling the rest.
 _QUERY = "query: struct<pages: map<string, variant>>"
 
 
 def _from_document(fields: str, value: str) -> Column:
     """Parse a usable body's ``fields`` as ``document`` and evaluate the SQL ``value``; else null."""
-    # Spark's parser stops at the end of the first value. Inside a frame, whatever trails the
-    # object breaks the frame. A mismatch may be one of type or of syntax; only then is the body
-    # parsed again, to tell which. The lambdas give the parsed values names.
+    # JSON allows a key to be repeated; Spark's variants accept that only with this session setting.
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark's parser stops at the end of the first value, so the body goes into a frame: a list in
+    # which only a seal may follow it. A mismatch may be one of type or of syntax; only then is the
+    # body parsed again, to tell which. The lambdas give the parsed values names.
     frame = f"""from_json(
-        concat('{{"documents":[', body, '],"whole":true}}'),
-        'documents array<struct<{fields}>>, whole boolean, mismatch string',
+        concat('{{"{_FRAME_KEY}":[', body, ',{{"{_FRAME_KEY}":true}}]}}'),
+        '{_FRAME_KEY} array<struct<{fields}, {_FRAME_KEY}: boolean>>, mismatch string',
         {_STRICT})"""
-    is_object = """frame.whole AND size(frame.documents) = 1 AND frame.documents[0] IS NOT NULL
+    items = f"frame.{_FRAME_KEY}"
+    is_object = f"""size({items}) = 2 AND get({items}, 0) IS NOT NULL AND get({items}, 1).{_FRAME_KEY}
         AND (frame.mismatch IS NULL OR try_parse_json(body) IS NOT NULL)"""
-    read = f"IF({is_object}, transform(frame.documents, document -> {value})[0], NULL)"
+    read = f"IF({is_object}, transform(slice({items}, 1, 1), document -> {value})[0], NULL)"
     return F.expr(f"IF(status = 200, transform(array({frame}), frame -> {read})[0], NULL)")
 
 

@@ -30,19 +30,32 @@ def top_k(
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def median_of_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` of a column of counts in each group.
+def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each value of a group, with its ``_rows``, the rows ``_through`` it and the group's ``_total``.
 
-    Only a histogram is sorted. Counts that add up to N take at most sqrt(2N) + 1 different
-    values, however many rows the group has.
+    Only this is sorted. Counts that add up to N take at most sqrt(2N) + 1 different values,
+    however many rows the group has.
     """
     group = Window.partitionBy(*keys)
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    placed = histogram.withColumns(
+    return histogram.withColumns(
         {
             "_through": F.sum("_rows").over(group.orderBy(value)),
             "_total": F.sum("_rows").over(group),
         }
     )
+
+
+def median_of_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact ``median`` of a column of counts in each group."""
+    placed = _histogram(rows, keys, value)
     middle = placed.where("2 * _through >= _total AND 2 * (_through - _rows) <= _total")
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+
+
+def percentiles_of_counts(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+) -> DataFrame:
+    """Each group's number of ``rows`` and, as ``p50`` and so on, the least counts that reach the percents."""
+    reaching = [F.expr(f"min(IF(100 * _through >= {p} * _total, {value}, NULL)) AS p{p}") for p in percents]
+    return _histogram(rows, keys, value).groupBy(*keys).agg(F.max("_total").alias("rows"), *reaching)
