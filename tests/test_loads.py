@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
@@ -10,8 +11,9 @@ from tests.support import assert_matches_sql, assert_rows, stop_at_commit
 from wikisift.jobs.crawl import ResponseStore
 from wikisift.jobs.loads import DailyViews, PageSnapshot
 from wikisift.plans.sql import equivalent_sql
-from wikisift.sources.scratch import materialize, shared_folder
-from wikisift.sources.stored_tables import CombiningTable, KeyedTable
+from wikisift.sources import filesystem
+from wikisift.sources.scratch import discard, materialize, shared_folder
+from wikisift.sources.stored_tables import AppendTable, CombiningTable, KeyedTable
 from wikisift.sources.tables import in_batches, read_table, read_tables
 
 SQL = equivalent_sql()
@@ -22,6 +24,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_only_scratch_tables_are_discarded(spark, odd_wiki):
+    given = read_table(spark, odd_wiki, "title_lines")
+    copy = materialize(given)
+    files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (given, copy)]
+    discard(given, copy)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -42,7 +52,7 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, folder):
         reopened().upsert("step-0", rows.selectExpr("7 AS key", "value"))
         expected = {key: value for key, value in (expected | changed).items() if key not in deleted}
         assert_rows(reopened().read(), expected.items())
-    assert len(reopened().unused_folders()) == 3
+    assert len(reopened().unused_folders()) == 5
 
 
 def test_combining_table_adds_up_across_compactions(spark, folder):
@@ -53,15 +63,30 @@ def test_combining_table_adds_up_across_compactions(spark, folder):
         table = CombiningTable(spark, folder, "id bigint, n bigint", add_up, fan_in=3)
         table.upsert(f"size-{size}", spark.range(size).selectExpr("id", "1 AS n"))
     assert_rows(table.read(), [(0, 4), (1, 3), (2, 2), (3, 1)])
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_folders()) == 3
+
+
+def test_reopening_reads_one_commit_and_few_folders_yet_knows_every_batch(spark, folder):
+    table = AppendTable(spark, folder, "id bigint", fan_in=3)
+    for number in range(11):
+        table.append(f"batch/{number}", spark.range(number, number + 1, numPartitions=1))
+    with patch.object(filesystem, "read_text", wraps=filesystem.read_text) as read_text:
+        reopened = AppendTable(spark, folder, "id bigint", fan_in=3)
+        assert [f"batch/{number}" in reopened for number in range(12)] == [True] * 11 + [False]
+    assert read_text.call_count == 1
+    assert_rows(reopened.read(), spark.range(11))
+    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 3
 
 
-def test_a_long_log_is_read_like_a_short_one(spark, folder, monkeypatch):
-    table = KeyedTable(spark, folder, "id bigint", ["id"])
-    for size in range(3):
-        table.upsert(f"size-{size}", spark.range(size))
-    monkeypatch.setattr("wikisift.sources.stored_tables._LONG_LOG", 1)
-    assert KeyedTable(spark, folder, "id bigint", ["id"]).commits == table.commits
+def test_each_day_is_merged_on_its_own(spark, folder):
+    table = AppendTable(spark, folder, "n int, dt date", by_day=True, fan_in=2)
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    table.append("both", spark.createDataFrame([(1, first), (2, second)], table.schema))
+    untouched = table.read([first]).inputFiles()
+    table.append("second", spark.createDataFrame([(3, second)], table.schema))
+    assert table.read([first]).inputFiles() == untouched
+    assert len(table.read([second]).inputFiles()) == 1
+    assert_rows(table.read(), [(1, first), (2, second), (3, second)])
 
 
 def test_a_second_writer_is_refused(spark, folder):
@@ -74,16 +99,16 @@ def test_a_second_writer_is_refused(spark, folder):
 def test_page_snapshot_ignores_order_repeats_and_stops(spark, odd_wiki, folder):
     records, revisions = read_tables(spark, odd_wiki, "dump_records", "revisions")
     early, late = in_batches(revisions.where("ts >= '2024-12-01'"), "received_at", 2).values()
-    PageSnapshot(spark, folder).merge_edits("late", late)
+    PageSnapshot(spark, folder).merge_edits(late)
     before = PageSnapshot(spark, folder).read().collect()
     with stop_at_commit(1):
-        PageSnapshot(spark, folder).merge_dump("dump", records)
+        PageSnapshot(spark, folder).merge_dump(records)
 
     snapshot = PageSnapshot(spark, folder)
     assert_rows(snapshot.read(), before)
-    snapshot.merge_dump("dump", records)
-    snapshot.merge_edits("early", early)
-    snapshot.merge_edits("early again", early)
+    snapshot.merge_dump(records)
+    snapshot.merge_edits(early)
+    snapshot.merge_edits(early)
     assert_matches_sql(snapshot.read(), odd_wiki, SQL["page_snapshot_upsert"])
 
 

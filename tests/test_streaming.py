@@ -1,5 +1,6 @@
 """The streaming jobs on hand-made feeds, each restarted for every batch and once mid-batch."""
 
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -175,6 +176,42 @@ def test_a_session_of_several_days_is_counted_in_full(feed):
     bot = [edit(n, 30 * n, page_id=n % 7) for n in range(150)]
     job = feed(EditSessions, ["revisions"], [bot[:10], bot[11:], bot[5:20]])
     assert_rows(job.read(), [(1, at(0), at(30 * 149), 150, 7)])
+    assert all("/sessions/" in file for file in job.read().inputFiles())
+
+
+@contextmanager
+def unreadable(folder, pattern):
+    """Deliberately corrupt the matching data files for a while, so that opening one fails the job."""
+    contents = {file: file.read_bytes() for file in Path(folder).glob(f"{pattern}/*.parquet")}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"not Parquet")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_a_batch_of_edits_opens_no_files_of_unrelated_days(feed, folder):
+    week = 7 * 24 * 60
+    feed(EditSessions, ["revisions"], [[edit(1, 600), edit(2, week + 600)]])
+    with unreadable(folder, f"**/dt={DAY}"):
+        job = feed(EditSessions, ["revisions"], [[edit(3, week + 610), edit(4, -week)]])
+    expected = [(at(600), 1), (at(week + 600), 2), (at(-week), 1)]
+    assert_rows(job.read().select("start_ts", "edits"), expected)
+
+
+def test_a_batch_of_views_opens_neither_other_days_nor_needlessly_the_dump(spark, feed, folder):
+    def add(*counts):
+        batch = [view(minute, views, title, "en.pedia") for minute, title, views in counts]
+        return feed(lambda *place: LiveTopTitles(*place, k=1), ["pageviews"], [batch], titles)
+
+    titles, next_day = spark.createDataFrame([["A"], ["B"]], "title string"), 24 * 60
+    add((0, "A", 1), (next_day, "A", 5), (next_day, "Unwritten", 9))
+    with unreadable(folder, f"**/dt={DAY}"):
+        with unreadable(folder, "dump_titles/**"):
+            add((next_day, "A", 1), (next_day, "B", 4), (next_day, "Unwritten", 9))
+        job = add((next_day, "B", 4))
+    assert_rows(job.read(), [(DAY, 1, "A", 1), (at(next_day).date(), 1, "B", 8)])
 
 
 def test_edits_meet_their_views_whichever_comes_first(feed):

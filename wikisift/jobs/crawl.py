@@ -35,6 +35,15 @@ def read_log(spark: SparkSession, log_dir: str, table: str = "title_responses")
     return read_parquet_table(spark, log_dir, table)
 
 
+def attempts_by_title(spark: SparkSession, log_dir: str) -> DataFrame:
+    """How many ``attempts`` the crawls of a log have made for each title, retries included."""
+    schema = "title string, attempts int"
+    if not filesystem.exists(spark, log_dir):
+        return literal_rows(spark, [], schema)
+    log = spark.read.schema(schema).parquet(filesystem.escape_glob(log_dir))
+    return log.groupBy("title").agg(F.sum("attempts").cast("int").alias("attempts"))
+
+
 def fetch_and_store(
     requests: DataFrame,
     keys: Sequence[str],
@@ -109,7 +118,7 @@ def _crawl(
         responses = fetch(due, transport, policy).withColumn(
             "response_id", F.monotonically_increasing_id() + next_id
         )
-        responses.select(log.columns).write.mode("append").parquet(log_dir)
+        responses.select(*log.columns, "attempts").write.mode("append").parquet(log_dir)
     return read_log(spark, log_dir, table)
 
 
@@ -136,17 +145,13 @@ class ResponseStore:
         low, high = responses.agg(F.min("response_id"), F.max("response_id")).first()
         if low is None:
             return
-        # A ledger entry counts only if its merge was committed too. Batches usually have ids
-        # of their own, and then nothing of the ledger is read.
-        overlapping = [
-            batch
-            for batch, _, ids in self._ledger.commits
-            if ids["low"] <= high and ids["high"] >= low and batch in self._best
-        ]
-        fresh = responses.join(self._ledger.read(overlapping), "response_id", "left_anti")
-        batch = f"merge-{len(self._ledger.commits)}"
-        self._ledger.append(batch, fresh, low=low, high=high)
-        self._best.upsert(batch, fresh.withColumns({"good": is_good(), "attempts": F.lit(1)}))
+        self._ledger.rewind(self._best.details.get("ledger_version", 0))
+        # Batches usually have ids of their own, and then the range rules out all of the ledger's rows.
+        taken = self._ledger.read().where(F.col("response_id").between(low, high))
+        fresh = responses.join(taken, "response_id", "left_anti")
+        self._ledger.append(None, fresh)
+        offers = fresh.withColumns({"good": is_good(), "attempts": F.lit(1)})
+        self._best.upsert(None, offers, ledger_version=self._ledger.version)
 
 
 def _best_responses(offers: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables that are kept current batch by batch: pages, and daily view counts."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,14 @@ from wikisift.analytics.traffic import sum_views
 from wikisift.functions.pages import as_time
 from wikisift.operators.ranking import latest
 from wikisift.schemas import TABLE_SCHEMAS
-from wikisift.sources.stored_tables import AppendTable, CombiningTable, DailyTable
-from wikisift.sources.tables import in_batches
+from wikisift.sources.stored_tables import CombiningTable, DailyTable
+from wikisift.sources.tables import beyond_batch, in_batches
 
 
 class PageSnapshot:
     """Each page's newest known title and revision, from dumps and from the edit log.
 
-    The newest state always wins, so batches can be repeated or come in any order.
+    The newest state always wins, so batches need no names: they can be repeated or come in any order.
     """
 
     # A row from a dump keeps its record_id; on a tie that puts it ahead of the log.
@@ -31,7 +32,7 @@ class PageSnapshot:
         source = "IF(record_id IS NULL, 'log', 'dump') AS source"
         return self._table.read().selectExpr("page_id", "title", "revid", "ts", source)
 
-    def merge_dump(self, batch: str, records: DataFrame) -> None:
+    def merge_dump(self, records: DataFrame) -> None:
         """Take in the pages of a dump that have a valid id."""
         offers = (
             pages(records, "id", "title", "revision_id", "timestamp")
@@ -39,11 +40,11 @@ class PageSnapshot:
             .withColumnsRenamed({"id": "page_id", "revision_id": "revid"})
             .withColumn("ts", as_time("timestamp"))
         )
-        self._table.upsert(batch, offers)
+        self._table.upsert(None, offers)
 
-    def merge_edits(self, batch: str, revisions: DataFrame) -> None:
+    def merge_edits(self, revisions: DataFrame) -> None:
         """Take in a batch of the edit log: new pages are added and moved ones renamed."""
-        self._table.upsert(batch, revisions.withColumn("record_id", F.lit(None)))
+        self._table.upsert(None, revisions.withColumn("record_id", F.lit(None)))
 
 
 class DailyViews:
@@ -54,36 +55,60 @@ class DailyViews:
     def __init__(self, spark: SparkSession, table_dir: str):
         self.facts = DailyTable(spark, f"{table_dir}/facts", self._SCHEMA)
         rejected = f"{TABLE_SCHEMAS['pageviews']}, reason string"
-        self._rejected = AppendTable(spark, f"{table_dir}/quarantine", rejected)
+        self._rejected = DailyTable(spark, f"{table_dir}/quarantine", rejected)
 
-    def quarantine(self) -> DataFrame:
-        """The rows of the loaded batches that lack a title or a valid count, with the reason."""
-        return self._rejected.read({commit.batch for commit in self.facts.commits})
+    def quarantine(self, days: list[date] | None = None) -> DataFrame:
+        """The loaded rows that lack a title or a valid count, with the reason."""
+        self._rejected.rewind(self.facts.details.get("quarantine_version", 0))
+        return self._rejected.read(days)
 
     def load(self, batch: str, pageviews: DataFrame) -> None:
         """Add a batch of raw counts, rewriting only the days it has rows for, however old.
 
         Raw counts have no key, so it is the name ``batch`` that makes a second offer harmless.
         """
-        if batch in self.facts:
-            return
+        if batch not in self.facts:
+            self._write(batch, pageviews, add=True)
+
+    def catch_up(self, pageviews: DataFrame, batches: int = 1) -> None:
+        """Load the rows that a growing table has gained since the last call.
+
+        Those received after all earlier ones are added in ``batches``. A row may also have landed
+        with a time of arrival that is already passed. Its day then has more raw rows than were
+        loaded, and is built again. Use either this or ``load`` on one fact table, not both.
+        """
+        if last := self.facts.details.get("last_batch"):
+            is_new = beyond_batch(pageviews, "received_at", last)
+            passed, loaded = pageviews.where(~is_new), self.facts.details["raw_rows"]
+            if grown := [day for day, rows in _rows_by_day(passed).items() if rows > loaded.get(str(day), 0)]:
+                self._write(None, passed.where(F.col("dt").isin(grown)), add=False)
+            pageviews = pageviews.where(is_new)
+        for name, batch in in_batches(pageviews, "received_at", batches).items():
+            self.load(name, batch)
+
+    def _write(self, batch: str | None, pageviews: DataFrame, add: bool) -> None:
+        """Add the raw rows to their days, or else put them in place of those days."""
         reason = (
             F.when(F.coalesce("title", F.lit("")) == "", "no_title")
             .when(F.col("views").isNull(), "no_views")
             .when(F.col("views") < 0, "negative_views")
         )
-        judged = pageviews.withColumn("reason", reason)
-        self._rejected.append(batch, judged.where("reason IS NOT NULL"))
-        accepted = judged.where("reason IS NULL").select(self.facts.columns)
-        days = [row.dt for row in accepted.select("dt").distinct().collect()]
-        counts = accepted.union(self.facts.read(days))
-        self.facts.replace_days(batch, sum_views(counts, *self.facts.columns[:-1]))
+        judged = pageviews.withColumn("reason", reason).select(self._rejected.columns)
+        offered, raw_rows = _rows_by_day(pageviews), dict(self.facts.details.get("raw_rows", {}))
+        for day, rows in offered.items():
+            raw_rows[str(day)] = rows + (raw_rows.get(str(day), 0) if add else 0)
+        kept_days = list(offered) if add else []
+
+        self._rejected.replace_days(None, judged.where("reason IS NOT NULL").union(self.quarantine(kept_days)))
+        counts = judged.where("reason IS NULL").select(self.facts.columns).union(self.facts.read(kept_days))
+        self.facts.replace_days(
+            batch,
+            sum_views(counts, *self.facts.columns[:-1]),
+            last_batch=batch or self.facts.details["last_batch"],
+            raw_rows=raw_rows,
+            quarantine_version=self._rejected.version,
+        )
 
-    def catch_up(self, pageviews: DataFrame, batches: int = 1) -> None:
-        """Load the rows of a growing table that were received after the last call's.
 
-        Use either this or ``load`` on one fact table, not both.
-        """
-        last = self.facts.commits[-1].batch if self.facts.commits else None
-        for name, batch in in_batches(pageviews, "received_at", batches, after=last).items():
-            self.load(name, batch)
+def _rows_by_day(pageviews: DataFrame) -> dict[date, int]:
+    return dict(pageviews.groupBy("dt").count().collect())

@@ -16,13 +16,13 @@ BATCHES = 3
 def page_snapshot_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Start a page table from the dump, and merge in the edits made since."""
+    """Merge the dump, and the edits made since, into a page table."""
     records, revisions = read_tables(spark, data_dir, "dump_records", "revisions")
     snapshot = PageSnapshot(spark, output_dir or scratch_path(spark))
-    snapshot.merge_dump(f"dump-{DUMP_DAY}", records)
+    snapshot.merge_dump(records)
     since_dump = revisions.where(F.col("ts") >= midnight(DUMP_DAY))
-    for name, batch in in_batches(since_dump, "received_at", BATCHES).items():
-        snapshot.merge_edits(name, batch)
+    for batch in in_batches(since_dump, "received_at", BATCHES).values():
+        snapshot.merge_edits(batch)
     return snapshot.read()
 
 

@@ -1,189 +1,185 @@
 """Parquet tables that are changed batch by batch, all or nothing.
 
-Each batch is written to a folder of its own and then recorded in a small commit file. Readers
-follow the commit files only, so a job that stops halfway leaves the earlier table as it was, and
-a batch whose name is already recorded is skipped. A table has one writer at a time. Nothing is
-deleted here; ``unused_folders`` tells a clean-up job what is no longer read.
+Each batch is written to a folder of its own, and then a small commit file names the folders that
+now make up the table. Readers follow the last commit file only, so a job that stops halfway leaves
+the earlier table as it was. A batch whose name was committed before is skipped; one named ``None``
+never is. A table has one writer at a time. Nothing is deleted here; ``unused_folders`` tells a
+clean-up job what is no longer read.
+
+Every ``fan_in``-th batch is merged with those since the last such, and so on in tiers. A row is
+thus rewritten, and a read opens folders, only logarithmically often. A table that is laid out
+``by_day`` of its ``dt`` column has these tiers for each day, so a batch touches no other days.
 """
 
+import hashlib
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wikisift.functions.times import epoch_micros, from_micros
 from wikisift.operators.ranking import latest
+from wikisift.session import unless_set
 from wikisift.sources import filesystem
 from wikisift.sources.tables import literal_rows
 
-# A log with more commits than this is read in parallel.
-_LONG_LOG = 100
+# For each day, or under "" for the whole table: its folders, oldest first, and the batches in each.
+_Parts = dict[str, list[tuple[str, int]]]
 
+# Many small days cost more in opening files than in rows, so all cores should share them.
+_SMALL_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
-def _commit_file(number: int) -> str:
-    return f"{number:010d}.json"
 
+def days_of(rows: DataFrame) -> list[date]:
+    return [row.dt for row in rows.select("dt").distinct().collect()]
 
-class Commit(NamedTuple):
-    batch: str
-    folder: str
-    details: dict[str, Any]
 
+class StoredTable:
+    """What the kinds of table share.
 
-class _CommittedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
-        self._data, self._log = f"{path}/data", f"{path}/commits"
-        self.commits = [Commit(**json.loads(text)) for text in self._read_log()]
+    ``version`` counts the commits, and ``details`` is what the writer noted in the last one.
+    """
 
-    def __contains__(self, batch: str) -> bool:
-        return any(commit.batch == batch for commit in self.commits)
+    def __init__(self, spark: SparkSession, path: str, schema: str, by_day: bool = False, fan_in: int = 8):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        self.spark, self.schema = spark, schema
+        self.columns = StructType.fromDDL(schema).names
+        self._path, self._data = path, f"{path}/data"
+        self._by_day, self._fan_in = by_day, fan_in
+        self.version = self._count_commits()
+        self._last_batch, self._parts, self.details = self._read_commit(self.version)
+
+    def __contains__(self, batch: str | None) -> bool:
+        if batch is None:
+            return False
+        return batch == self._last_batch or filesystem.exists(self.spark, self._marker(batch))
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The whole table or, of one that is laid out by day, only the given days."""
+        wanted = self._parts.keys() if days is None else self._parts.keys() & {f"dt={day}" for day in days}
+        return self._resolve({part: self._parts[part] for part in sorted(wanted)}).select(self.columns)
+
+    def rewind(self, version: int) -> None:
+        """Read and build on the table as it was at ``version``.
+
+        A table that must keep in step with another is written first, and its version is noted in the
+        other's commit. Rewinding to that undoes a write after which the job was stopped.
+        """
+        _, self._parts, self.details = self._read_commit(version)
 
     def unused_folders(self) -> list[str]:
         """Folders that are superseded or were left by a stop. Ask while no job is writing."""
-        used = set(self._live_folders())
+        used = {folder for tiers in self._parts.values() for folder, _ in tiers}
         names = filesystem.list_names(self.spark, self._data)
         return [f"{self._data}/{name}" for name in names if name not in used]
 
-    def _live_folders(self) -> list[str]:
-        return [commit.folder for commit in self.commits]
+    def _resolve(self, parts: _Parts) -> DataFrame:
+        """The rows that a reader sees in these parts."""
+        return self._scan(parts)
 
-    def _read_log(self) -> list[str]:
-        if filesystem.exists(self.spark, f"{self._log}/{_commit_file(_LONG_LOG)}"):
-            files = self.spark.read.text(filesystem.escape_glob(self._log))
-            return [text for _, text in sorted(files.select("_metadata.file_name", "value").collect())]
-        names = filesystem.list_names(self.spark, self._log)
-        return [filesystem.read_text(self.spark, f"{self._log}/{name}") for name in names]
+    def _merge(self, parts: _Parts, from_start: bool) -> DataFrame:
+        """The rows to store in place of these newest folders, which may be all ``from_start``."""
+        return self._resolve(parts)
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _add(self, batch: str | None, rows: DataFrame, details: dict, replace: bool = False) -> None:
+        if batch in self:
+            return
+        parts, due = dict(self._parts), {}
+        for part, folder in self._write(rows).items():
+            parts[part] = [*([] if replace else parts.get(part, [])), (folder, 1)]
+            batches, tier = sum(span for _, span in parts[part]), 1
+            while batches % (tier * self._fan_in) == 0:
+                tier *= self._fan_in
+            if len(lower := [(name, span) for name, span in parts[part] if span < tier]) > 1:
+                due[part] = lower
+        if due:
+            merged = self._write(self._merge(due, all(due[part] == parts[part] for part in due)))
+            for part, lower in due.items():
+                spanned = sum(span for _, span in lower)
+                parts[part][-len(lower) :] = [(merged[part], spanned)] if part in merged else []
+        self._commit(batch, parts, details)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write a new folder; return its name for each part that it has."""
         folder = f"load={uuid.uuid4()}"
-        rows.write.parquet(f"{self._data}/{folder}", partitionBy=partition_by)
-        return folder
-
-    def _commit(self, batch: str, folder: str, **details: Any) -> None:
-        commit = Commit(batch, folder, details)
-        name = _commit_file(len(self.commits))
-        filesystem.publish_text(self.spark, self._log, name, json.dumps(commit._asdict()))
-        self.commits.append(commit)
+        if not self._by_day:
+            rows.write.parquet(f"{self._data}/{folder}")
+            return {"": folder}
+        with unless_set(rows.sparkSession, _SMALL_WRITE_TASKS):
+            # Rebalancing gathers each day in few files, yet splits a day that is too large.
+            rows.hint("rebalance", "dt").write.parquet(f"{self._data}/{folder}", partitionBy="dt")
+        return dict.fromkeys(filesystem.list_names(self.spark, f"{self._data}/{folder}"), folder)
 
-    def _scan(self, folders: Sequence[str], schema: str | None = None) -> DataFrame:
+    def _scan(self, parts: _Parts, schema: str | None = None) -> DataFrame:
         schema = schema or self.schema
-        if not folders:
+        paths = [f"{self._data}/{folder}/{part}" for part, tiers in parts.items() for folder, _ in tiers]
+        if not paths:
             return literal_rows(self.spark, [], schema)
-        paths = [filesystem.escape_glob(f"{self._data}/{folder}") for folder in folders]
         reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*paths).drop("load")
-
-
-class AppendTable(_CommittedTable):
+        # Spark would start a task for every folder just to list it.
+        with unless_set(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}):
+            rows = reader.parquet(*map(filesystem.escape_glob, paths))
+        return rows.select(StructType.fromDDL(schema).names)
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self._path}/versions/{version:010d}.json"
+
+    def _marker(self, batch: str) -> str:
+        return f"{self._path}/batches/{hashlib.sha256(batch.encode()).hexdigest()}"
+
+    def _count_commits(self) -> int:
+        def is_missing(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._commit_file(version))
+
+        if filesystem.exists(self.spark, f"{self._path}/commits"):
+            raise ValueError(f"{self._path} has the layout of an earlier release; load it into a new folder")
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _read_commit(self, version: int) -> tuple[str | None, _Parts, dict[str, Any]]:
+        if not version:
+            return None, {}, {}
+        commit = json.loads(filesystem.read_text(self.spark, self._commit_file(version)))
+        parts = {part: list(map(tuple, tiers)) for part, tiers in commit["parts"].items()}
+        return commit["batch"], parts, commit["details"]
+
+    def _commit(self, batch: str | None, parts: _Parts, details: dict[str, Any]) -> None:
+        # The last commit vouches for its own batch; before it stops being the last, a marker must.
+        if self._last_batch is not None and not filesystem.exists(self.spark, self._marker(self._last_batch)):
+            filesystem.write_bytes(self.spark, self._marker(self._last_batch), b"")
+        commit = json.dumps({"batch": batch, "parts": parts, "details": details})
+        filesystem.publish_text(self.spark, *self._commit_file(self.version + 1).rsplit("/", 1), commit)
+        self.version, self._last_batch, self._parts, self.details = self.version + 1, batch, parts, details
+
+
+class AppendTable(StoredTable):
     """A table that only grows."""
 
-    def append(self, batch: str, rows: DataFrame, **details: Any) -> None:
-        """Add ``rows`` unless ``batch`` was added before. ``details`` go into its commit."""
-        if batch not in self:
-            self._commit(batch, self._write(rows.select(self.columns)), **details)
-
-    def read(self, batches: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only the named batches."""
-        wanted = (commit for commit in self.commits if batches is None or commit.batch in batches)
-        return self._scan([commit.folder for commit in wanted])
+    def append(self, batch: str | None, rows: DataFrame, **details: Any) -> None:
+        """Add ``rows``, once per ``batch``."""
+        self._add(batch, rows.select(self.columns), details)
 
 
-class EventTable(_CommittedTable):
-    """A growing table with a ``ts`` column, read by time without opening unrelated batches.
-
-    Times are given in microseconds since 1970.
-    """
-
-    def append(self, batch: str, rows: DataFrame) -> tuple[int, int] | None:
-        """Add ``rows`` unless ``batch`` was added before; return its first and last time."""
-        if batch not in self:
-            span = Observation()
-            first, last = epoch_micros(F.min("ts")), epoch_micros(F.max("ts"))
-            rows = rows.select(self.columns).observe(span, first.alias("first"), last.alias("last"))
-            self._commit(batch, self._write(rows), **span.get)
-        details = next(commit.details for commit in self.commits if commit.batch == batch)
-        return None if details["first"] is None else (details["first"], details["last"])
-
-    def read_batch(self, batch: str) -> DataFrame:
-        return self._scan([commit.folder for commit in self.commits if commit.batch == batch])
-
-    def read_between(self, first: int, last: int) -> DataFrame:
-        """The rows from ``first`` to ``last``, both included."""
-        folders = [
-            folder
-            for _, folder, span in self.commits
-            if span["first"] is not None and span["first"] <= last and span["last"] >= first
-        ]
-        return self._scan(folders).where(F.col("ts").between(from_micros(first), from_micros(last)))
-
-
-class DailyTable(_CommittedTable):
+class DailyTable(StoredTable):
     """A table laid out by its ``dt`` column, in which a batch replaces whole days."""
 
-    def replace_days(self, batch: str, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, unless ``batch`` was applied before."""
-        if batch not in self:
-            # Rebalancing gathers each day in few files, yet splits a day that is too large.
-            folder = self._write(rows.select(self.columns).hint("rebalance", "dt"), "dt")
-            days = filesystem.list_names(self.spark, f"{self._data}/{folder}")
-            self._commit(batch, folder, days=days)
-
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The whole table, or only the given days."""
-        newest = self._newest_by_day()
-        wanted = newest.keys() if days is None else newest.keys() & {f"dt={day}" for day in days}
-        folders = [f"{newest[day]}/{day}" for day in sorted(wanted)]
-        return self._scan(folders).select(self.columns)
-
-    def _newest_by_day(self) -> dict[str, str]:
-        return {day: commit.folder for commit in self.commits for day in commit.details["days"]}
-
-    def _live_folders(self) -> list[str]:
-        return list(self._newest_by_day().values())
-
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, by_day=True)
 
-class _TieredTable(_CommittedTable):
-    """An upsert writes only its own rows, and reading resolves them against the earlier ones.
+    def replace_days(self, batch: str | None, rows: DataFrame, **details: Any) -> None:
+        """Replace the days that occur in ``rows``, once per ``batch``."""
+        self._add(batch, rows.select(self.columns), details, replace=True)
 
-    Every ``fan_in``-th upsert also takes in the ones since the last such, and so on in tiers. A
-    row is thus rewritten, and a read opens folders, only logarithmically often.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, fan_in: int):
-        if fan_in < 2:
-            raise ValueError("fan_in must be at least 2")
-        super().__init__(spark, path, schema)
-        self._fan_in = fan_in
-
-    def _next_span(self) -> int:
-        """How many commits the next one stands for, itself included."""
-        span = 1
-        while (len(self.commits) + 1) % (span * self._fan_in) == 0:
-            span *= self._fan_in
-        return span
-
-    def _folders_of_last(self, count: int) -> list[str]:
-        """The folders that hold the rows of the last ``count`` commits, oldest first."""
-        folders, covered = [], 0
-        while covered < count:
-            commit = self.commits[-1 - covered]
-            folders.insert(0, commit.folder)
-            covered += commit.details["span"]
-        return folders
-
-    def _live_folders(self) -> list[str]:
-        return self._folders_of_last(len(self.commits))
-
-
-class CombiningTable(_TieredTable):
+class CombiningTable(StoredTable):
     """A table in which the rows offered for a key are combined, by a sum or a maximum, say.
 
     ``combine`` reduces rows to one per key and must give the same result when applied in steps.
@@ -191,67 +187,49 @@ class CombiningTable(_TieredTable):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        combine: Callable[[DataFrame], DataFrame],
-        fan_in: int = 8,
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame], **layout
     ):
-        super().__init__(spark, path, schema, fan_in)
+        super().__init__(spark, path, schema, **layout)
         self._combine = combine
 
-    def upsert(self, batch: str, rows: DataFrame) -> None:
+    def upsert(self, batch: str | None, rows: DataFrame, **details: Any) -> None:
         """Combine ``rows`` with the table, once per ``batch``."""
-        if batch not in self:
-            span = self._next_span()
-            offers = self._scan(self._folders_of_last(span - 1)).union(rows.select(self.columns))
-            self._commit(batch, self._write(self._combine(offers)), span=span)
+        # The union gives the offered columns the table's types.
+        self._add(batch, self._combine(self._scan({}).union(rows.select(self.columns))), details)
 
-    def read(self) -> DataFrame:
-        folders = self._live_folders()
-        stored = self._scan(folders)
-        return self._combine(stored).select(self.columns) if len(folders) > 1 else stored
+    def _resolve(self, parts: _Parts) -> DataFrame:
+        overlapping = any(len(tiers) > 1 for tiers in parts.values())
+        return self._combine(self._scan(parts)) if overlapping else self._scan(parts)
 
 
-class KeyedTable(_TieredTable):
+class KeyedTable(StoredTable):
     """A table in which the last row written for a key counts. Keys are never null."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int = 8
-    ):
-        super().__init__(spark, path, schema, fan_in)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **layout):
+        super().__init__(spark, path, schema, **layout)
         self.keys = list(keys)
 
-    def upsert(self, batch: str, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+    def upsert(self, batch: str | None, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the keys in ``deleted``, once per ``batch``.
 
         A key may occur only once in the two together.
         """
-        if batch in self:
-            return
         changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
         if deleted is not None:
             tombstones = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(len(self.commits)))
-
-        span = self._next_span()
-        if span > 1:
-            changes = self._newest(self._versions(self._folders_of_last(span - 1)).union(changes))
-        if span > len(self.commits):
-            changes = changes.where("NOT _deleted")
-        self._commit(batch, self._write(changes), span=span)
+        self._add(batch, changes.withColumn("_version", F.lit(self.version)), {})
 
-    def read(self) -> DataFrame:
+    def _resolve(self, parts: _Parts) -> DataFrame:
         # The oldest folder holds most of the rows, so it is filtered rather than regrouped.
-        folders = self._live_folders()
-        base, later = self._versions(folders[:1]), self._versions(folders[1:])
-        current = base.join(later, self.keys, "left_anti").unionByName(self._newest(later))
-        return current.where("NOT _deleted").select(self.columns)
+        base = self._versions({part: tiers[:1] for part, tiers in parts.items()})
+        later = self._versions({part: tiers[1:] for part, tiers in parts.items()})
+        current = base.join(later, self.keys, "left_anti").unionByName(latest(later, self.keys, ["_version"]))
+        return current.where("NOT _deleted")
 
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders, f"{self.schema}, _deleted boolean, _version int")
+    def _merge(self, parts: _Parts, from_start: bool) -> DataFrame:
+        newest = latest(self._versions(parts), self.keys, ["_version"])
+        return newest.where("NOT _deleted") if from_start else newest
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return latest(versions, self.keys, ["_version"])
+    def _versions(self, parts: _Parts) -> DataFrame:
+        return self._scan(parts, f"{self.schema}, _deleted boolean, _version int")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -47,18 +47,19 @@ def stream_table(
     return folder_watcher(spark, files_per_batch).schema(TABLE_SCHEMAS[name]).parquet(str(folder))
 
 
-def in_batches(
-    rows: DataFrame, column: str, batches: int, after: str | None = None
-) -> dict[str, DataFrame]:
+def beyond_batch(rows: DataFrame, column: str, batch: str) -> Column:
+    """Whether a row comes after the range that ``in_batches`` gave this name."""
+    as_value = from_micros if dict(rows.dtypes)[column] == "timestamp_ntz" else F.lit
+    return F.col(column) > as_value(int(batch.partition("..")[2]))
+
+
+def in_batches(rows: DataFrame, column: str, batches: int) -> dict[str, DataFrame]:
     """Cut a table for a backfill into equal ranges of a number or ``timestamp_ntz`` column.
 
-    Batches come in order and are named after their ranges, which reach the scan as filters. Given
-    the name of an earlier batch in ``after``, only the rows beyond it are taken.
+    Batches come in order and are named after their ranges, which reach the scan as filters.
     """
     is_time = dict(rows.dtypes)[column] == "timestamp_ntz"
     as_number, as_value = (epoch_micros, from_micros) if is_time else (F.lit, F.lit)
-    if after:
-        rows = rows.where(F.col(column) > as_value(int(after.partition("..")[2])))
     low, high = rows.agg(as_number(F.min(column)), as_number(F.max(column))).first()
     if low is None:
         return {}

@@ -2,16 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wikisift.analytics.edits import EDIT_ORDER
-from wikisift.functions.times import epoch_micros, from_micros, micros, slot_number
+from wikisift.functions.times import days_from_to, slot_number
 from wikisift.operators.skew import lookup
-from wikisift.sources.scratch import materialize
-from wikisift.sources.stored_tables import EventTable, KeyedTable
-from wikisift.sources.tables import literal_rows
+from wikisift.sources.stored_tables import AppendTable, KeyedTable, days_of
 from wikisift.streaming import runner
 
 
@@ -26,7 +24,8 @@ class PageEditCounts(runner.StreamJob):
 
     def start(self, revisions: DataFrame, every: str | None = None) -> StreamingQuery:
         changed = (
-            runner.without_repeats(revisions.select("revid", "page_id", "title", "ts"), "revid")
+            revisions.select("revid", "page_id", "title", "ts")
+            .dropDuplicates(["revid"])
             .groupBy("page_id")
             .agg(F.count("*").alias("edits"), F.max(F.struct(*EDIT_ORDER, "title")).alias("last"))
             .selectExpr("*", "last.title", "last.revid AS last_revid", "last.ts AS last_ts")
@@ -40,65 +39,61 @@ class EditSessions(runner.StreamJob):
 
     An edit of any age may extend a session or join two, which rules out Spark's session windows
     and their watermark. Instead, time is cut into slots as long as the gap. The edits of a slot
-    are always in one session, so even the busiest bot brings only a row per slot to the merge,
-    and only the sessions that a batch touches are counted again. A bot that never pauses would
-    make that a recount of its whole history, so sessions of more than a day are counted on reading.
+    are always in one session, so even the busiest bot brings only a row per slot to the merge.
+    Edits are kept by day, and a session is listed under each day that it spans. A batch counts
+    again only the sessions that it touches, and reads only their days.
     """
 
-    _EDITS = "contributor_id bigint, revid bigint, page_id bigint, ts timestamp_ntz"
+    _EDITS = "contributor_id bigint, revid bigint, page_id bigint, ts timestamp_ntz, dt date"
     _SESSIONS = """
         contributor_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz,
-        edits bigint, pages bigint"""
+        edits bigint, pages bigint, dt date"""
     _KEYS = ["contributor_id", "start_ts"]
-    _IS_LONG = "end_ts - start_ts > INTERVAL '1' DAY"
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         self._folder, self._gap = folder, gap
-        self._edits = EventTable(spark, f"{folder}/edits", self._EDITS)
-        self._table = KeyedTable(spark, f"{folder}/sessions", self._SESSIONS, self._KEYS)
+        self._edits = AppendTable(spark, f"{folder}/edits", self._EDITS, by_day=True)
+        self._table = KeyedTable(spark, f"{folder}/sessions", self._SESSIONS, [*self._KEYS, "dt"], by_day=True)
 
     def start(self, revisions: DataFrame, every: str | None = None) -> StreamingQuery:
         edits = revisions.selectExpr("contributor.id AS contributor_id", "revid", "page_id", "ts")
-        return runner.start(edits.where("contributor_id IS NOT NULL"), self._folder, self._add, every)
+        edits = edits.where("contributor_id IS NOT NULL").withColumn("dt", F.col("ts").cast("date"))
+        return runner.start(edits, self._folder, self._add, every)
 
     def read(self) -> DataFrame:
-        sessions = self._table.read()
-        long = sessions.where(self._IS_LONG).select(*self._KEYS, "end_ts")
-        return sessions.where(f"NOT {self._IS_LONG}").unionByName(self._counted(materialize(long)))
+        return self._table.read().where("dt = CAST(start_ts AS date)").drop("dt")
 
     def _add(self, batch: str, edits: DataFrame) -> None:
-        span = self._edits.append(batch, edits)
-        if span is None or batch in self._table:
+        if batch in self._table:
             return
-        with runner.cached(self._merged_spans(self._edits.read_batch(batch), *span)) as spans:
+        self._edits.append(batch, edits)
+        with runner.cached(self._merged_spans(edits)) as spans:
             touched = (
                 spans.groupBy("contributor_id", F.col("session").alias("start_ts"))
                 .agg(F.max("end_ts").alias("end_ts"), F.bool_or("new").alias("touched"))
                 .where("touched")
             )
-            sessions = self._counted(touched.where(f"NOT {self._IS_LONG}")).unionByName(
-                touched.where(self._IS_LONG), allowMissingColumns=True
-            )
-            absorbed = spans.where("NOT new AND start_ts != session")
-            self._table.upsert(batch, sessions, deleted=absorbed)
+            absorbed = spans.where("NOT new AND start_ts != session").select("*", _each_day())
+            self._table.upsert(batch, self._counted(touched).select("*", _each_day()), deleted=absorbed)
 
-    def _merged_spans(self, edits: DataFrame, first: int, last: int) -> DataFrame:
+    def _merged_spans(self, edits: DataFrame) -> DataFrame:
         """The new slots and the stored sessions near them, each with the start of its session."""
+        ts, gap = F.col("ts"), F.lit(self._gap)
         slots = (
-            edits.groupBy("contributor_id", slot_number(F.col("ts"), self._gap))
-            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
+            edits.groupBy("contributor_id", slot_number(ts, self._gap))
+            .agg(F.min(ts).alias("start_ts"), F.max(ts).alias("end_ts"))
             .selectExpr(*self._KEYS, "end_ts", "true AS new")
         )
+        reached = edits.select("contributor_id", days_from_to(ts - gap, ts + gap)).distinct()
         nearby = (
-            self._table.read()
-            .join(edits.select("contributor_id").distinct(), "contributor_id", "left_semi")
-            .where(F.col("end_ts") >= from_micros(first - micros(self._gap)))
-            .where(F.col("start_ts") <= from_micros(last + micros(self._gap)))
+            self._table.read(days_of(reached))
+            .join(reached, ["contributor_id", "dt"], "left_semi")
             .selectExpr(*self._KEYS, "end_ts", "false AS new")
+            .distinct()
         )
         in_time = Window.partitionBy("contributor_id").orderBy("start_ts", "new")
         busy_until = F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.col("start_ts") - busy_until <= F.lit(self._gap)
+        continues = F.col("start_ts") - busy_until <= gap
         return (
             slots.union(nearby)
             .withColumn("session", F.when(continues, None).otherwise(F.col("start_ts")))
@@ -106,11 +101,7 @@ class EditSessions(runner.StreamJob):
         )
 
     def _counted(self, sessions: DataFrame) -> DataFrame:
-        bounds = epoch_micros(F.min("start_ts")), epoch_micros(F.max("end_ts"))
-        first, last = sessions.agg(*bounds).first()
-        if first is None:
-            return literal_rows(sessions.sparkSession, [], self._SESSIONS)
-        edits = self._edits.read_between(first, last)
+        edits = self._edits.read(days_of(sessions.select(_each_day())))
         edits = edits.withColumn("slot", slot_number(F.col("ts"), self._gap))
         ends = (slot_number(F.col(end), self._gap) for end in ("start_ts", "end_ts"))
         slots = sessions.withColumn("slot", F.explode(F.sequence(*ends)))
@@ -119,3 +110,7 @@ class EditSessions(runner.StreamJob):
             .groupBy(*self._KEYS, "end_ts")
             .agg(F.count_distinct("revid").alias("edits"), F.count_distinct("page_id").alias("pages"))
         )
+
+
+def _each_day() -> Column:
+    return days_from_to(F.col("start_ts"), F.col("end_ts"))

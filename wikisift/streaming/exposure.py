@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wikisift.analytics.traffic import countable, in_scope
-from wikisift.functions.times import epoch_micros, micros, slot_number
+from wikisift.functions.times import days_from_to, epoch_micros, micros, slot_number
 from wikisift.operators.skew import lookup
 from wikisift.settings import ViewScope
-from wikisift.sources.stored_tables import EventTable, KeyedTable
+from wikisift.sources.stored_tables import AppendTable, KeyedTable, days_of
 from wikisift.streaming import runner
 from wikisift.streaming.traffic import ALLOWED_DELAY, is_late
 
@@ -28,7 +28,7 @@ class EditExposure(runner.StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = timedelta(hours=1)):
         self._folder, self._period = folder, period
-        self._events = EventTable(spark, f"{folder}/events", self._EVENTS)
+        self._events = AppendTable(spark, f"{folder}/events", f"{self._EVENTS}, dt date", by_day=True)
         self._table = KeyedTable(spark, f"{folder}/edits", self._EVENTS, ["revid"])
 
     def start(
@@ -47,23 +47,24 @@ class EditExposure(runner.StreamJob):
         return runner.start(events, self._folder, self._add, every)
 
     def _add(self, batch: str, rows: DataFrame) -> None:
-        events = rows.groupBy("revid", "title", "ts").agg(
+        if batch in self._table:
+            return
+        ts, period = F.col("ts"), F.lit(self._period)
+        events = rows.groupBy("revid", "title", "ts", ts.cast("date").alias("dt")).agg(
             F.count("views").alias("matches"), F.sum("views").alias("views")
         )
-        span = self._events.append(batch, events)
-        if span is None or batch in self._table:
-            return
-        (first, last), period = span, micros(self._period)
-        slot = slot_number(F.col("ts"), self._period)
+        self._events.append(batch, events)
 
-        touched = self._events.read_batch(batch).select("title").distinct()
-        edits = self._events.read_between(first - period, last).where("revid IS NOT NULL")
-        edits = lookup(edits, touched, "title", "left_semi").distinct().withColumn("slot", slot)
-        counts = self._events.read_between(first - period, last + period).where("revid IS NULL")
+        slot = slot_number(ts, self._period)
+        touched = rows.select("title", days_from_to(ts - period, ts)).distinct()
+        edits = self._events.read(days_of(touched)).where("revid IS NOT NULL")
+        edits = lookup(edits, touched, ["title", "dt"], "left_semi").distinct().withColumn("slot", slot)
         with runner.cached(edits):
+            counts = self._events.read(days_of(edits.select(days_from_to(ts, ts + period))))
+            counts = counts.where("revid IS NULL").withColumn("slot", slot)
             needed = edits.selectExpr("title", "explode(array(slot, slot + 1)) AS slot").distinct()
-            counts = lookup(counts.withColumn("slot", slot), needed, ["title", "slot"], "left_semi")
-            self._table.upsert(batch, _totals_after(edits, counts, period))
+            counts = lookup(counts, needed, ["title", "slot"], "left_semi")
+            self._table.upsert(batch, _totals_after(edits, counts, micros(self._period)))
 
 
 def _totals_after(edits: DataFrame, counts: DataFrame, period: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wikisift.session import unless_set
-from wikisift.sources.stored_tables import AppendTable, CombiningTable, KeyedTable
+from wikisift.sources.stored_tables import StoredTable
 
 # Takes a batch's name and its rows.
 BatchHandler = Callable[[str, DataFrame], None]
@@ -30,7 +30,7 @@ _STATE_ON_DISK = {
 class StreamJob:
     """A job that is started on streams with ``start``, and whose result is read with ``read``."""
 
-    _table: AppendTable | CombiningTable | KeyedTable
+    _table: StoredTable
 
     def read(self) -> DataFrame:
         """The result so far. To see what another process has added, create the job anew."""
@@ -57,10 +57,10 @@ def start(
 
 
 def without_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Each key's first row, however much later it comes again.
+    """Each key's first row, for keys of which one may make up much of a stream.
 
-    Spark sends all copies of a key to one task without combining them first. So each task drops
-    the copies within its own rows before the shuffle.
+    ``dropDuplicates`` sends all copies of a key to one task without combining them first. So each
+    task drops the copies within its own rows before the shuffle.
     """
 
     def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +70,7 @@ def without_repeats(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(drop_local_copies, rows.schema).dropDuplicates([key])
 
 
-def once(table: AppendTable | KeyedTable, write: BatchHandler) -> BatchHandler:
+def once(table: StoredTable, write: BatchHandler) -> BatchHandler:
     """A handler that writes each batch to ``table`` unless the table already has it."""
 
     def handle(batch: str, rows: DataFrame) -> None:

@@ -41,4 +41,4 @@ class NewPageTopics(runner.StreamJob):
                 self._table.append(batch, label_rows(creations, model))
 
         creations = revisions.where("parentid IS NULL").select("revid", "page_id", "title")
-        return runner.start(runner.without_repeats(creations, "revid"), self._folder, label, every)
+        return runner.start(creations.dropDuplicates(["revid"]), self._folder, label, every)

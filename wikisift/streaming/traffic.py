@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wikisift.analytics.pages import distinct_titles
-from wikisift.analytics.traffic import countable, in_scope, most_viewed_first, sum_views
+from wikisift.analytics.traffic import countable, in_scope, most_viewed_first
 from wikisift.functions.times import floor_time
 from wikisift.operators.ranking import top_k
 from wikisift.operators.skew import among
 from wikisift.schemas import TABLE_SCHEMAS
 from wikisift.settings import LARGE_PROJECT, ViewScope
-from wikisift.sources.stored_tables import AppendTable, CombiningTable, KeyedTable
+from wikisift.sources.stored_tables import AppendTable, CombiningTable, KeyedTable, days_of
 from wikisift.streaming import runner
 
 ALLOWED_DELAY = timedelta(hours=2)
@@ -65,15 +65,16 @@ class HourlyViews(runner.StreamJob):
 class LiveTopTitles(runner.StreamJob):
     """Keeps each day's most viewed titles that exist in a dump.
 
-    All daily totals are kept, so a title that drops out and returns has its full sum. A batch
-    re-ranks only the days that it touches.
+    All totals are kept, by day, so a title that drops out and returns has its full sum. A batch
+    reads and re-ranks only the days that it touches. A title is looked up in the dump when it first
+    has the views to enter a day's list, so most batches do not read the dump at all.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         self._folder, self._k = folder, k
         self._titles = AppendTable(spark, f"{folder}/dump_titles", "title string")
-        totals = "dt date, title string, views bigint"
-        self._totals = CombiningTable(spark, f"{folder}/totals", totals, _daily_sums)
+        totals = "dt date, title string, views bigint, in_dump boolean"
+        self._totals = CombiningTable(spark, f"{folder}/totals", totals, _daily_sums, by_day=True)
         lists = "dt date, rank int, title string, views bigint"
         self._table = KeyedTable(spark, f"{folder}/lists", lists, ["dt", "rank"])
 
@@ -90,12 +91,32 @@ class LiveTopTitles(runner.StreamJob):
         return runner.start(counts, self._folder, self._add, every)
 
     def _add(self, batch: str, counts: DataFrame) -> None:
-        with runner.cached(_daily_sums(counts)) as added:
-            self._totals.upsert(batch, among(added, self._titles.read(), "title"))
-            days = [row.dt for row in added.select("dt").distinct().collect()]
-        totals = self._totals.read().where(F.col("dt").isin(days))
-        self._table.upsert(batch, top_k(totals, ["dt"], most_viewed_first(), self._k))
+        with runner.cached(_daily_sums(counts.withColumn("in_dump", F.lit(None).cast("boolean")))) as added:
+            days = days_of(added)
+            if batch not in self._totals:
+                with runner.cached(self._contenders(self._totals.read(days).union(added))) as contenders:
+                    self._totals.upsert(batch, added.union(self._verdicts(contenders)))
+        self._table.upsert(batch, self._ranked(self._totals.read(days)))
+
+    def _ranked(self, totals: DataFrame) -> DataFrame:
+        return top_k(totals.where("in_dump"), ["dt"], most_viewed_first(), self._k)
+
+    def _contenders(self, counts: DataFrame) -> DataFrame:
+        """The titles that were not looked up yet and would make their day's list."""
+        totals = _daily_sums(counts)
+        last_places = self._ranked(totals).where(F.col("rank") == self._k).selectExpr("dt", "views AS needed")
+        # One row per day of the batch at most.
+        unjudged = totals.where("in_dump IS NULL").join(F.broadcast(last_places), "dt", "left")
+        contenders = unjudged.where("needed IS NULL OR views >= needed")
+        return contenders.selectExpr("dt", "title", "0L AS views", "false AS in_dump")
+
+    def _verdicts(self, contenders: DataFrame) -> DataFrame:
+        if contenders.isEmpty():
+            return contenders
+        found = among(contenders, self._titles.read(), "title")
+        return contenders.union(found.withColumn("in_dump", F.lit(True)))
 
 
 def _daily_sums(counts: DataFrame) -> DataFrame:
-    return sum_views(counts, "dt", "title")
+    totals = F.sum("views").alias("views"), F.bool_or("in_dump").alias("in_dump")
+    return counts.groupBy("dt", "title").agg(*totals)
