@@ -3,17 +3,30 @@
 import bz2
 import random
 import re
+from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, page, settings, sorted_rows, stop_at_commit, write_chunk
+from tests.support import (
+    assert_rows,
+    page,
+    parquet_writes,
+    settings,
+    shuffles,
+    sorted_rows,
+    stop_at_commit,
+    write_chunk,
+)
 from wikisift.analytics.pages import page_summary
 from wikisift.jobs import dumps, insights
+from wikisift.jobs.topic_dumps import split_dump_by_topic
 from wikisift.sources.dumps import MissingDumpError, read_dump
 from wikisift.sources.tables import read_table, read_tables
+from wikisift.topics.models import TokenModel
 
 FULL_PAGE = """<page>
   <title>AT&amp;T</title><ns>0</ns><id>1</id><redirect title="Phone" />
@@ -50,6 +63,93 @@ def test_missing_dump_stops_the_job_and_spares_earlier_output(spark, dump, folde
     assert lines.count() == 5
 
 
+def test_a_dump_may_be_a_folder_a_file_or_a_glob_of_any_suffix(spark, tmp_path, folder):
+    def titles(dump):
+        return sorted(row.title for row in dumps.export_titles(spark, f"{tmp_path}/{dump}", folder).collect())
+
+    for name in ("packed", "plain"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "packed" / "articles1.xml-p1p41242.bz2").write_bytes(bz2.compress(page("Ranged").encode()))
+    for name in "ab":
+        (tmp_path / "plain" / f"{name}.export").write_text(page(name))
+    assert titles("packed") == titles("packed/*.bz2") == ["Ranged"]
+    assert titles("plain/a.export") == ["a"]
+    assert titles("pl*/?.export") == ["a", "b"]
+    for no_match in ("plain", "plain/*.bz2"):
+        with pytest.raises(MissingDumpError):
+            titles(no_match)
+    assert spark.read.text(folder).count() == 2
+
+
+def test_page_tags_may_have_attributes_and_spaces_and_names_match_exactly(spark, tmp_path):
+    records = [
+        '<page lang="en"><title>A</title><pages>3</pages></page>',
+        "<page\n><title>B</title></page >",
+        '<page note="empty"/>',
+        "<page><title>C</title><Title>D</Title><id>1</id><ID>2</ID></page>",
+        "<page><title><![CDATA[<B>]]></title><Revision><timestamp>x</timestamp></Revision></page>",
+    ]
+    dump = write_chunk(tmp_path, "a", records)
+    assert_rows(read_dump(spark, dump).select("xml"), zip(records))
+    expected = [(None, "A"), (None, "B"), (None, None), (1, "C"), (None, "<B>")]
+    assert_rows(dumps.preview_dump(spark, dump), [(*row, None) for row in expected])
+    assert dumps.preview_dump(spark, dump, 2).count() == 2
+
+
+def test_pages_are_read_with_the_callers_schema_and_mode(spark, tmp_path):
+    dump = write_chunk(tmp_path, "a", [FULL_PAGE, page("B", extra="<Rank>1.5</Rank><rank>2</rank>"), page("&")])
+    schema = "title string, Rank double, redirect struct<_title: string>, revision array<struct<id: bigint>>"
+    expected = [("AT&T", None, ("Phone",), [(12,), (11,)]), ("B", 1.5, None, [(10,)])]
+    assert_rows(dumps.read_pages(spark, dump, schema), [*expected, (None,) * 4])
+    assert_rows(dumps.read_pages(spark, dump, schema, "DROPMALFORMED"), expected)
+    with pytest.raises(Exception, match="Malformed record"):
+        dumps.read_pages(spark, dump, schema, "FAILFAST").count()
+
+
+def test_whole_files_can_be_read_where_page_tags_stand_in_literal_text(spark, tmp_path):
+    dump = write_chunk(tmp_path, "a", [page("<![CDATA[<page></page>]]>"), page("B")])
+    assert_rows(dumps.read_pages(spark, dump, "title string", split_files=False), [["<page></page>"], ["B"]])
+
+
+def test_edit_log_keeps_every_revision(spark, tmp_path, folder):
+    dump = write_chunk(tmp_path / "dump", "a", [FULL_PAGE, page("&"), "<page><id>4</id></page>"])
+    first = (1, 12, None, datetime(2024, 12, 1), *[None] * 6)
+    second = (2, 11, None, datetime(2024, 11, 30, 8, 15), "Ada", 7, None, "", "abc", 17)
+    assert_rows(dumps.export_edit_log(spark, f"{dump}/*", folder), [(1, 0, "AT&T", *r) for r in (first, second)])
+    narrow = dumps.export_edit_log(spark, dump, folder, "id bigint, revision array<struct<model: string>>")
+    assert narrow.columns == ["page_id", "pos", "model"]
+
+
+def test_importing_records_writes_their_xml_once_and_shuffles_none(spark, dump, folder, as_if_large):
+    with parquet_writes() as written:
+        assert_rows(dumps.export_records(spark, dump, folder).select("record_id"), spark.range(1, 9))
+    assert len(written) == 1
+    assert shuffles(written[0]) == []
+
+
+def test_validation_shuffles_only_the_xml_of_likely_repeats(spark, small_wiki, folder, as_if_large):
+    records = read_table(spark, small_wiki, "dump_records")
+    with parquet_writes() as written:
+        problems = dumps.validate_dump(records, folder)
+    repeats = problems.where("problem LIKE 'repeated%'").select("record_id").distinct().count()
+    moved = sum(sum(sizes) for rows in written for columns, sizes in shuffles(rows) if "xml" in columns)
+    assert 0 < repeats <= moved <= repeats + records.count() / 100
+
+
+def test_a_dump_is_split_into_well_formed_files_of_bounded_size(spark, tmp_path, folder):
+    weights = spark.createDataFrame([("paint", [1.0, 0.0])], "token string, logits array<double>")
+    pages = {("fine/art", f"Paint {n}"): page(f"Paint {n}", text="é\r\n" * n) for n in range(30)}
+    pages |= {("uncategorized", "Huge"): page("Huge", text="x" * 3000), ("uncategorized", None): "<page></page>"}
+    dump = write_chunk(tmp_path / "dump", "a", [*pages.values(), page("&")])
+    for _ in range(2):
+        rows = split_dump_by_topic(spark, dump, folder, TokenModel(["fine/art", "law"], weights), 2000)
+    assert_rows(rows, [(*key, xml) for key, xml in pages.items()])
+    assert_rows(spark.read.parquet(f"{folder}/quarantine").select("xml"), [[page("&")]])
+    contents = [bz2.decompress(file.read_bytes()) for file in Path(folder).glob("topics/*/*.xml.bz2")]
+    assert 4 < len(contents) < 10
+    assert all(len(ElementTree.fromstring(content)) == 1 or len(content) <= 2000 for content in contents)
+
+
 def test_a_folder_that_is_not_earlier_output_is_never_replaced(spark, dump):
     for mistyped in (dump, f"{dump}/notes.txt", str(Path(dump).parent)):
         with pytest.raises(FileExistsError):
@@ -105,7 +205,7 @@ def test_validation_puts_every_record_in_exactly_one_output(spark, odd_wiki, fol
 
 
 def test_load_resumes_after_a_stop_without_rereading(spark, dump, folder):
-    with stop_at_commit(2):
+    with stop_at_commit(4):
         dumps.DumpLoad(spark, folder).run(dump, chunks_per_commit=1)
     write_chunk(dump, "a", [page("Would show if this chunk were read again")])
 

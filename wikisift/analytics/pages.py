@@ -6,13 +6,15 @@ a record that is well-formed. Its text is entity-decoded and never trimmed.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wikisift.functions.pages import PAGE_FIELDS, is_well_formed, parse_page
+from wikisift.functions.pages import PAGE_FIELDS, is_well_formed, parse_as_text, parse_page, typed_fields
 from wikisift.functions.titles import normal_form
 from wikisift.operators.skew import spread
 from wikisift.sources.scratch import materialize_measured
 
 SUMMARY_FIELDS = ("id", "title", "timestamp")
+PARSE_MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 
 
 def parse_records(records: DataFrame, *fields: str) -> DataFrame:
@@ -26,6 +28,26 @@ def parse_records(records: DataFrame, *fields: str) -> DataFrame:
     return parsed.select(*kept, well_formed.alias("well_formed"), *values)
 
 
+def parse_with_schema(records: DataFrame, schema: StructType | str, mode: str = "PERMISSIVE") -> DataFrame:
+    """The records as rows of the caller's ``schema``, in which attributes start with an underscore.
+
+    Declare an element as an array to keep all its occurrences; otherwise the last one counts. As
+    with Spark's readers, ``mode`` says whether a malformed record gives a row of nulls, gives no
+    row, or fails the job.
+    """
+    if (mode := mode.upper()) not in PARSE_MODES:
+        raise ValueError(f"mode must be one of {PARSE_MODES}")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    page = F.col("_page")
+    parsed = spread(records).withColumn("_page", F.explode(F.array(parse_as_text("xml", schema))))
+    if mode == "DROPMALFORMED":
+        parsed = parsed.where(is_well_formed(page))
+    if mode == "FAILFAST":
+        complaint = F.concat(F.lit("Malformed record: "), F.left("xml", F.lit(200)))
+        parsed = parsed.where(F.when(is_well_formed(page), True).otherwise(F.raise_error(complaint)))
+    return parsed.select(F.when(is_well_formed(page), page).alias("_page")).select(typed_fields(page, schema))
+
+
 def pages(records: DataFrame, *fields: str) -> DataFrame:
     """The named fields of every page, of any namespace, with redirects and repeats."""
     return parse_records(records, *fields).where("well_formed").drop("well_formed")

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikisift.analytics.edits import EDIT_ORDER
-from wikisift.analytics.pages import pages, parse_records, titled
+from wikisift.analytics.pages import pages, titled
 from wikisift.functions.pages import as_time
 from wikisift.functions.times import midnight
 from wikisift.operators.ranking import latest
@@ -14,28 +14,28 @@ from wikisift.operators.skew import lookup
 from wikisift.settings import DUMP_DAY
 from wikisift.sources.scratch import materialize
 
+CHECKED_FIELDS = ("id", "title", "revision", "revision_count")
 
-def record_problems(records: DataFrame) -> DataFrame:
-    """One row ``(record_id, problem, chunk)`` per problem; a clean record has none.
 
-    Of records that share an id or a title, the one with the lowest ``record_id`` is the original.
-    """
-    parsed = materialize(parse_records(records, "id", "title", "timestamp", "revision_count"))
+def own_problems() -> Column:
+    """The problems that show in a record by itself, given its parsed ``CHECKED_FIELDS``."""
     revisions = F.col("revision_count")
     checks = {
         "bad_id": F.col("id").isNull(),
         "no_title": F.coalesce("title", F.lit("")) == "",
         "no_revision": revisions == 0,
         "several_revisions": revisions > 1,
-        "bad_timestamp": (revisions > 0) & as_time("timestamp").isNull(),
+        "bad_timestamp": (revisions > 0) & as_time("revision.timestamp").isNull(),
     }
     failed = F.array_compact(F.array(*(F.when(test, name) for name, test in checks.items())))
-    own = F.when(F.col("well_formed"), failed).otherwise(F.array(F.lit("malformed")))
-    return (
-        parsed.select("record_id", F.explode(own).alias("problem"), "chunk")
-        .union(_repeats(parsed.dropna(subset="id"), "id"))
-        .union(_repeats(titled(parsed), "title"))
-    )
+    return F.when(F.col("well_formed"), failed).otherwise(F.array(F.lit("malformed")))
+
+
+def repeated_records(records: DataFrame) -> DataFrame:
+    """``(record_id, repeats)`` for the pages whose id or title one with a lower ``record_id`` has."""
+    keys = materialize(pages(records.select("record_id", "xml"), "id", "title"))
+    found = _repeats(keys.dropna(subset="id"), "id").union(_repeats(titled(keys), "title"))
+    return found.groupBy("record_id").agg(F.collect_list("problem").alias("repeats"))
 
 
 def gaps_in_dump(records: DataFrame, revisions: DataFrame, taken: date = DUMP_DAY) -> DataFrame:
@@ -65,7 +65,7 @@ def _repeats(rows: DataFrame, key: str) -> DataFrame:
         .where("records > 1")
     )
     return (
-        lookup(rows.select("record_id", "chunk", key), repeated, key, "inner")
+        lookup(rows.select("record_id", key), repeated, key, "inner")
         .where("record_id > original")
-        .select("record_id", F.lit(f"repeated_{key}"), "chunk")
+        .select("record_id", F.lit(f"repeated_{key}").alias("problem"))
     )

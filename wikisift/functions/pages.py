@@ -5,11 +5,13 @@ and the parser's error column means exactly "not well-formed". Spark does not pr
 ``from_xml``, so the schema is cut down here to the fields that are asked for.
 """
 
+import re
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 _MALFORMED = "_malformed"
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": _MALFORMED}
@@ -22,6 +24,9 @@ _ELEMENT_TYPES = {
 _REVISION_ELEMENTS = (
     "id", "parentid", "timestamp", "comment", "contributor", "model", "format", "text", "sha1",
 )
+# Spark would match element names in any case. Writing the first capital of a name four times, in
+# tags and schemas alike, keeps <Title> from passing for <title>. Literal sections are stepped over.
+_FIRST_CAPITAL = r"(?s)<(?:(!\[CDATA\[.*?(?:]]>|\z)|!--.*?(?:-->|\z))|(/?[a-z0-9_]*+)([A-Z]))"
 _TIMESTAMP = r"^(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
 
 
@@ -92,7 +97,40 @@ def parse_page(xml: Column | str, fields: Iterable[str]) -> Column:
         declared.append(f"revision: array<struct<{', '.join(in_revision)}>>")
     # Spark shifts the values of any field that is declared after the error column.
     declared.append(f"{_MALFORMED}: string")
-    return F.from_xml(xml, f"struct<{', '.join(declared)}>", _OPTIONS)
+    return _from_xml(xml, f"struct<{', '.join(declared)}>")
+
+
+def parse_as_text(xml: Column | str, schema: StructType) -> Column:
+    """Parse a record into the shape of any ``schema``; ``typed_fields`` then converts its texts."""
+    return _from_xml(xml, _as_text(schema).add(_MALFORMED, StringType()))
+
+
+def typed_fields(parsed: Column, schema: StructType) -> list[Column]:
+    """The fields of ``schema``; a text that does not spell its type gives null."""
+    return [_typed(parsed[_marked(field.name)], field.dataType).alias(field.name) for field in schema]
+
+
+def _from_xml(xml: Column | str, schema: StructType | str) -> Column:
+    return F.from_xml(F.regexp_replace(xml, _FIRST_CAPITAL, "<$1$2$3$3$3$3"), schema, _OPTIONS)
+
+
+def _marked(name: str) -> str:
+    is_attribute = name.startswith("_")
+    return name if is_attribute else re.sub("^([a-z0-9_]*)([A-Z])", r"\1\2\2\2\2", name)
+
+
+def _as_text(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(_marked(field.name), _as_text(field.dataType)) for field in kind])
+    return ArrayType(_as_text(kind.elementType)) if isinstance(kind, ArrayType) else StringType()
+
+
+def _typed(parsed: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return F.when(parsed.isNotNull(), F.struct(*typed_fields(parsed, kind)))
+    if isinstance(kind, ArrayType):
+        return F.transform(parsed, lambda element: _typed(element, kind.elementType))
+    return as_int64(parsed) if isinstance(kind, LongType) else parsed.try_cast(kind)
 
 
 def is_well_formed(page: Column) -> Column:

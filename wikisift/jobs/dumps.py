@@ -1,19 +1,31 @@
 """Jobs that turn a dump into a title list or into stored tables.
 
-Those that take a ``dump_dir`` read its ``*.xml.bz2`` files and raise ``MissingDumpError``, before
-touching any output, if the folder does not exist.
+A ``dump`` is a folder of chunks, a file or a glob. If it names no file, a job raises
+``MissingDumpError`` before touching any output.
 """
 
 import logging
-from itertools import batched
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from wikisift.analytics.pages import SUMMARY_FIELDS, page_summary, parse_records
-from wikisift.analytics.validation import record_problems
-from wikisift.sources.dumps import fine_splits, list_chunks, read_dump, read_numbered_dump
-from wikisift.sources.filesystem import replacing
+from pyspark.sql.types import ArrayType, StructType
+
+from wikisift.analytics.pages import SUMMARY_FIELDS, page_summary, parse_records, parse_with_schema
+from wikisift.analytics.validation import CHECKED_FIELDS, own_problems, repeated_records
+from wikisift.functions.pages import as_time
+from wikisift.operators.screening import sparse_left_join
+from wikisift.operators.skew import spread
+from wikisift.schemas import PAGE_HISTORY_SCHEMA
+from wikisift.sources.dumps import (
+    fine_splits,
+    list_chunks,
+    locate_dump,
+    read_chunks,
+    read_dump,
+    read_numbered_dump,
+)
+from wikisift.sources.filesystem import escape_glob, replacing
 from wikisift.sources.scratch import materialize, store
 from wikisift.sources.stored_tables import AppendTable
 from wikisift.sources.title_lists import read_title_list, write_title_list
@@ -23,26 +35,81 @@ log = logging.getLogger(__name__)
 _PAGE_COLUMNS = ("id", "title", "revision")
 
 
-def export_titles(spark: SparkSession, dump_dir: str, output_dir: str) -> DataFrame:
+def read_pages(
+    spark: SparkSession,
+    dump: str,
+    schema: StructType | str = PAGE_HISTORY_SCHEMA,
+    mode: str = "PERMISSIVE",
+    split_files: bool = True,
+) -> DataFrame:
+    """The dump's pages as rows of the caller's ``schema``; see ``parse_with_schema``.
+
+    Files can be split only if no page tag stands in a comment or CDATA section. Without
+    ``split_files``, Spark's own XML reader takes each file whole, and types values by its own rules.
+    """
+    if split_files:
+        return parse_with_schema(read_dump(spark, dump), schema, mode)
+    path, options = locate_dump(spark, dump)
+    reader = spark.read.options(**options)
+    return reader.xml(path, rowTag="page", schema=schema, mode=mode, ignoreSurroundingSpaces=False)
+
+
+def preview_dump(spark: SparkSession, dump: str, n: int = 10) -> DataFrame:
+    """The summary of ``n`` pages, straight from the files; reading stops once they are found."""
+    return page_summary(read_dump(spark, dump)).limit(n)
+
+
+def export_titles(spark: SparkSession, dump: str, output_dir: str) -> DataFrame:
     """Replace ``output_dir`` with the title of every page, one per line; return the lines."""
     with fine_splits(spark):
-        write_title_list(page_summary(read_dump(spark, dump_dir)), output_dir)
+        write_title_list(page_summary(read_dump(spark, dump)), output_dir)
     return read_title_list(spark, output_dir)
 
 
-def export_pages(spark: SparkSession, dump_dir: str, output_dir: str) -> DataFrame:
+def export_pages(spark: SparkSession, dump: str, output_dir: str) -> DataFrame:
     """Replace ``output_dir`` with a Parquet table of ``id``, ``title`` and the nested ``revision``.
 
     A malformed record gives a row of nulls, so that rows and records can be reconciled.
     """
-    pages = parse_records(read_dump(spark, dump_dir), *_PAGE_COLUMNS).select(*_PAGE_COLUMNS)
+    pages = parse_records(read_dump(spark, dump), *_PAGE_COLUMNS).select(*_PAGE_COLUMNS)
     with fine_splits(spark):
         return store(pages, output_dir)
 
 
-def export_records(spark: SparkSession, dump_dir: str, output_dir: str) -> DataFrame:
+def export_records(spark: SparkSession, dump: str, output_dir: str) -> DataFrame:
     """Replace ``output_dir`` with the ``dump_records`` table: every raw record, numbered in order."""
-    return store(read_numbered_dump(spark, dump_dir), output_dir)
+    with fine_splits(spark):
+        return store(read_numbered_dump(spark, dump), output_dir)
+
+
+def export_edit_log(
+    spark: SparkSession,
+    dump: str,
+    output_dir: str,
+    schema: StructType | str = PAGE_HISTORY_SCHEMA,
+    mode: str = "PERMISSIVE",
+) -> DataFrame:
+    """Replace ``output_dir`` with one row per revision of every page, numbered by ``pos``.
+
+    The columns are the fields of ``schema``, with the names that the edit log has for them. The
+    timestamp becomes ``ts``, null unless valid, and the text its length ``text_bytes``.
+    """
+    pages = read_pages(spark, dump, schema, mode).withColumnRenamed("id", "page_id")
+    if "revision" not in pages.columns or not isinstance(pages.schema["revision"].dataType, ArrayType):
+        raise ValueError("To keep every revision, the schema must declare revision as an array")
+    edits = (
+        pages.select("*", F.posexplode("revision").alias("pos", "edit"))
+        .select(*(name for name in pages.columns if name != "revision"), F.expr("pos + 1 AS pos"), "edit.*")
+        .withColumnRenamed("id", "revid")
+    )
+    converted = {
+        "timestamp": as_time("timestamp").alias("ts"),
+        "contributor": "contributor.*",
+        "text": F.octet_length("text").cast("bigint").alias("text_bytes"),
+    }
+    edits = edits.select(*(converted.get(name, name) for name in edits.columns))
+    with fine_splits(spark):
+        return store(edits.withColumnRenamed("id", "contributor_id"), output_dir)
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
@@ -68,21 +135,24 @@ def validate_dump(records: DataFrame, output_dir: str) -> DataFrame:
 
     Clean records are stored as parsed pages. The quarantine keeps a record's raw ``xml`` and all
     its ``problems``, so that it can be repaired and offered again. Both are partitions of one
-    write: every record lands in exactly one, and the texts are shuffled once at most.
+    write, so every record lands in exactly one. Records are judged where they are read; only
+    those that may repeat an id or a title go through a join.
     """
-    problems = materialize(record_problems(records))
-    flagged = problems.groupBy("record_id").agg(F.sort_array(F.collect_list("problem")).alias("problems"))
-    is_clean, xml = F.col("problems").isNull(), F.col("xml")
-    judged = records.join(flagged, "record_id", "left").withColumns(
-        {
-            "verdict": F.when(is_clean, "clean").otherwise("quarantine"),
-            "raw": F.when(~is_clean, xml),
-            "xml": F.when(is_clean, xml),
-        }
+    marked = sparse_left_join(spread(records), repeated_records(records), "record_id")
+    problems = F.sort_array(F.concat(own_problems(), F.coalesce("repeats", F.array())))
+    parsed = parse_records(marked.withColumn("raw", F.col("xml")), *CHECKED_FIELDS)
+    is_clean = F.size("problems") == 0
+    output = parsed.withColumn("problems", problems).select(
+        "record_id",
+        "chunk",
+        F.when(~is_clean, F.col("problems")).alias("problems"),
+        F.when(~is_clean, F.col("raw")).alias("xml"),
+        *(F.when(is_clean, F.col(name)).alias(name) for name in _PAGE_COLUMNS),
+        F.when(is_clean, "clean").otherwise("quarantine").alias("verdict"),
     )
-    output = parse_records(judged, *_PAGE_COLUMNS).drop("well_formed").withColumnRenamed("raw", "xml")
     replacing(output, output_dir, partition_by="verdict").parquet(str(output_dir))
-    return problems
+    stored = records.sparkSession.read.schema(output.schema).parquet(escape_glob(output_dir))
+    return stored.where("verdict = 'quarantine'").selectExpr("record_id", "explode(problems) AS problem", "chunk")
 
 
 class DumpLoad:
@@ -96,21 +166,21 @@ class DumpLoad:
         self._spark = spark
         schema = "id bigint, title string, timestamp string, chunk string, well_formed boolean"
         self._table = AppendTable(spark, table_dir, schema)
-
-    def finished_chunks(self) -> set[str]:
-        return {chunk for commit in self._table.commits for chunk in commit.details["chunks"]}
+        self._finished = AppendTable(spark, f"{table_dir}/finished", "chunk string")
 
     def run(self, dump_dir: str, chunks_per_commit: int = 256, max_chunks: int | None = None) -> int:
-        """Load the unfinished chunks, or the next ``max_chunks`` of them; return their number."""
-        finished = self.finished_chunks()
-        waiting = [name for name in list_chunks(self._spark, dump_dir) if name not in finished]
-        waiting = waiting[:max_chunks]
-        for chunks in batched(waiting, chunks_per_commit):
-            records = parse_records(read_dump(self._spark, dump_dir, chunks), *SUMMARY_FIELDS)
+        """Load a folder's unfinished chunks, or the next ``max_chunks`` of them; return their number."""
+        self._finished.rewind(self._table.details.get("finished_version", 0))
+        waiting = materialize(list_chunks(self._spark, dump_dir).join(self._finished.read(), "chunk", "left_anti"))
+        names, loaded = (row.chunk for row in waiting.orderBy("chunk").toLocalIterator()), 0
+        for chunks in batched(islice(names, max_chunks), chunks_per_commit):
+            self._finished.append(None, waiting.where(F.col("chunk").between(chunks[0], chunks[-1])))
+            records = parse_records(read_chunks(self._spark, dump_dir, chunks), *SUMMARY_FIELDS)
             with fine_splits(self._spark):
-                self._table.append(chunks[0], records, chunks=chunks)
+                self._table.append(None, records, finished_version=self._finished.version)
             log.info("Loaded %s to %s", chunks[0], chunks[-1])
-        return len(waiting)
+            loaded += len(chunks)
+        return loaded
 
     def pages(self) -> DataFrame:
         return self._table.read().where("well_formed").drop("well_formed")

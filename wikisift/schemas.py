@@ -20,3 +20,11 @@ TABLE_SCHEMAS = {
     "token_vectors": "token string, vector array<float>",
     "topic_reviews": "review_id bigint, title string, label string, reviewed_at timestamp_ntz",
 }
+
+# A page with every one of its revisions, as full-history dumps have it.
+PAGE_HISTORY_SCHEMA = """
+    id bigint, ns bigint, title string,
+    revision array<struct<
+        id: bigint, parentid: bigint, timestamp: string,
+        contributor: struct<username: string, id: bigint, ip: string>,
+        comment: string, sha1: string, text: string>>"""

@@ -1,53 +1,74 @@
-"""Reading bzip2 XML dump files as raw page records.
+"""Reading XML dump files as raw page records.
 
 Spark's XML reader gives each file to one task. Reading the files as text that is delimited by
-``</page>`` instead splits them at bzip2 block boundaries, so that one oversized chunk is shared
-by many tasks, and a damaged record cannot take its neighbours with it.
+``</page>`` instead splits them, bzip2 ones at block boundaries, so that one oversized chunk is
+shared by many tasks, and a damaged record cannot take its neighbours with it.
+
+A ``dump`` is a folder of chunks, a single file, or a glob of files with any suffix.
 """
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikisift.session import unless_set
 from wikisift.sources import filesystem
-from wikisift.sources.scratch import materialize
 from wikisift.sources.tables import FILES_PER_BATCH, folder_watcher
 
-CHUNK_SUFFIX = ".xml.bz2"
+# The files of a folder that are chunks, such as pages.xml.bz2 and pages1.xml-p1p41242.bz2.
+CHUNK_PATTERN = "*.xml*.bz2"
 
-_OPEN, _CLOSE = "<page>", "</page>"
-_TEXT_OPTIONS = {"lineSep": _CLOSE, "pathGlobFilter": f"*{CHUNK_SUFFIX}"}
+_OPEN, _CLOSE = "<page", "</page>"
+_ENDS_EARLY = (r"(?s)</page(\s+)>.*", "</page$1>"), (r"(?s)\A(<page(?:\s[^<>]*)?/>).*", "$1")
 
 
 class MissingDumpError(FileNotFoundError):
-    """The dump folder does not exist."""
+    """There are no dump files where the caller said."""
 
 
-def _require_folder(spark: SparkSession, folder: str) -> None:
-    if not filesystem.exists(spark, folder):
-        raise MissingDumpError(f"No dump folder at {folder}: expected *{CHUNK_SUFFIX} files there.")
+def locate_dump(spark: SparkSession, dump: str) -> tuple[str, dict[str, str]]:
+    """The path and options with which Spark's readers find the dump's files.
+
+    Finding none is an error, except in a folder that is altogether empty.
+    """
+    if not filesystem.exists(spark, dump):
+        if not filesystem.matches_any(spark, dump):
+            raise MissingDumpError(f"No dump folder at {dump}, and no file matches that pattern.")
+        return str(dump), {}
+    path = filesystem.escape_glob(dump)
+    if not filesystem.is_folder(spark, dump):
+        return path, {}
+    has_chunks = filesystem.matches_any(spark, f"{path}/{CHUNK_PATTERN}")
+    if not has_chunks and filesystem.matches_any(spark, f"{path}/*"):
+        raise MissingDumpError(f"No file in {dump} is named like {CHUNK_PATTERN}; give a glob for other names.")
+    return path, {"pathGlobFilter": CHUNK_PATTERN}
 
 
 def _records(pieces: DataFrame) -> DataFrame:
     # A piece holds several opening tags if records before its last one were cut off. Those are
     # passed on without a closing tag, and so are rejected when they are parsed.
     chunk = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    parts = F.split(F.concat("value", F.lit(_CLOSE)), _OPEN)
-    split = F.col("_metadata.file_block_start").alias("split")
+    parts = F.split(F.concat("value", F.lit(_CLOSE)), rf"{_OPEN}(?=[\s>/])")
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    xml = F.concat(F.lit(_OPEN), "content")
+    for pattern, replacement in _ENDS_EARLY:
+        xml = F.regexp_replace(xml, pattern, replacement)
     return (
-        pieces.select(chunk.alias("chunk"), split, F.posexplode(parts).alias("index", "content"))
+        pieces.withColumns({"chunk": chunk, "split": split})
+        .select("*", F.posexplode(parts).alias("index", "content"))
         .where(F.col("index") > 0)
-        .select("chunk", "split", F.concat(F.lit(_OPEN), "content").alias("xml"))
+        .withColumn("xml", xml)
+        .drop("value", "index", "content")
     )
 
 
-def _scan(spark: SparkSession, folder: str, chunks: Sequence[str] | None = None) -> DataFrame:
-    _require_folder(spark, folder)
-    paths = [folder] if chunks is None else [f"{folder}/{chunk}" for chunk in chunks]
-    return _records(spark.read.text([filesystem.escape_glob(p) for p in paths], **_TEXT_OPTIONS))
+def _scan(spark: SparkSession, dump: str) -> DataFrame:
+    path, options = locate_dump(spark, dump)
+    return _records(spark.read.text(path, lineSep=_CLOSE, **options)).select("chunk", "split", "xml")
 
 
 def fine_splits(spark: SparkSession) -> AbstractContextManager:
@@ -60,35 +81,56 @@ def fine_splits(spark: SparkSession) -> AbstractContextManager:
     return unless_set(spark, settings)
 
 
-def list_chunks(spark: SparkSession, folder: str) -> list[str]:
-    """File names of the dump's chunks."""
-    _require_folder(spark, folder)
-    return filesystem.list_names(spark, folder, CHUNK_SUFFIX)
+def list_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """The file name of each ``chunk`` in a folder; no file is opened."""
+    path, options = locate_dump(spark, folder)
+    files = spark.read.format("binaryFile").options(**options).load(path)
+    return files.select(F.substring_index("path", "/", -1).alias("chunk"))
+
 
+def read_dump(spark: SparkSession, dump: str) -> DataFrame:
+    """One row ``(chunk, xml)`` per ``<page>`` element, whatever attributes or spaces its tags have."""
+    return _scan(spark, dump).drop("split")
 
-def read_dump(spark: SparkSession, folder: str, chunks: Sequence[str] | None = None) -> DataFrame:
-    """One row ``(chunk, xml)`` per record of the folder's chunks, or of the named ones."""
-    return _scan(spark, folder, chunks).drop("split")
 
+def read_chunks(spark: SparkSession, folder: str, chunks: Sequence[str]) -> DataFrame:
+    """Like ``read_dump``, for the named files of a folder."""
+    paths = [filesystem.escape_glob(f"{folder}/{chunk}") for chunk in chunks]
+    return _records(spark.read.text(paths, lineSep=_CLOSE)).drop("split")
 
-def read_numbered_dump(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_dumps_by(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """Like ``read_dump``, for subfolders named ``<column>=<value>``; the value becomes a column."""
+    reader = spark.read.schema(f"value string, {column} string")
+    pieces = reader.text(filesystem.escape_glob(folder), lineSep=_CLOSE, pathGlobFilter=CHUNK_PATTERN)
+    return _records(pieces).drop("split")
+
+
+def read_numbered_dump(spark: SparkSession, dump: str) -> DataFrame:
     """``(record_id, chunk, xml)``, numbered from 1 by chunk name and then by place in the file.
 
-    Nothing is sorted. Each task numbers its own records, and those numbers are then shifted by the
-    count of the records in all earlier splits.
+    No record is sorted, shuffled or stored. A first pass only counts those of each file split.
+    In the second, each task numbers its own and shifts that by the count of all earlier splits.
+    Both must split alike, so call this and use the result in one ``fine_splits`` block.
     """
-    with fine_splits(spark):
-        records = materialize(_scan(spark, folder).withColumn("number", F.monotonically_increasing_id()))
-    through = F.sum(F.count("*")).over(Window.orderBy("chunk", "split"))
-    shifts = materialize(records.groupBy("chunk", "split").agg((through - F.max("number")).alias("shift")))
-    return records.join(shifts, ["chunk", "split"]).selectExpr("number + shift AS record_id", "chunk", "xml")
+    records = _scan(spark, dump).selectExpr("chunk", "split.*", "xml", "monotonically_increasing_id() AS number")
+    keys = ["file_path", "file_block_start"]
+    # One row per split: no more than Spark itself holds to plan the scan.
+    splits = sorted(records.groupBy("chunk", *keys).agg(F.count("*"), F.max("number")).collect())
+    through = accumulate(count for *_, count, _ in splits)
+    shifts = {key: [split[key] for split in splits] for key in keys}
+    shifts["shift"] = [total - last for total, (*_, last) in zip(through, splits)]
+    table = pa.table(shifts, pa.schema(zip(shifts, [pa.string(), pa.int64(), pa.int64()])))
+    shifted = records.join(F.broadcast(spark.createDataFrame(table)), keys)
+    return shifted.selectExpr("number + shift AS record_id", "chunk", "xml")
 
 
 def stream_dump(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The records of chunks as they arrive in ``folder``."""
-    _require_folder(spark, folder)
+    if not filesystem.exists(spark, folder):
+        raise MissingDumpError(f"No dump folder at {folder}.")
     # Downloaded chunks often keep the server's modification time, so none counts as too old.
     watcher = folder_watcher(spark, files_per_batch).option("maxFileAge", "36500d")
-    return _records(watcher.text(str(folder), **_TEXT_OPTIONS)).drop("split")
+    return _records(watcher.text(str(folder), lineSep=_CLOSE, pathGlobFilter=CHUNK_PATTERN)).drop("split")
