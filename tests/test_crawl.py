@@ -1,8 +1,10 @@
 """Fetching, through transports that never open a connection. All replies are made up."""
 
 import io
+import json
 import time
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 import requests
@@ -10,6 +12,9 @@ import requests
 from tests.support import assert_rows
 from wikisift.analytics.reports import pageviews_report
 from wikisift.jobs import crawl
+from wikisift.jobs.insights import crawl_and_report
+from wikisift.settings import TopListKey, ViewScope
+from wikisift.sources import service
 from wikisift.sources.service import FetchPolicy, HttpTransport, Reply, fetch
 
 AGENT = "wikisift-tests (nobody@example.org)"
@@ -57,6 +62,47 @@ def test_a_requested_pause_is_kept(spark):
     assert float(fetch(urls(spark, ["a"]), throttling, QUICK).collect()[0].body) >= 0.5
 
 
+@pytest.mark.parametrize("header, pause", [("900", 900), ("Thu, 01 Jan 1970 02:00:00 GMT", 7200), ("soon", 60)])
+def test_only_the_jobs_own_backoff_is_capped(monkeypatch, header, pause):
+    pauses = []
+    clock = SimpleNamespace(time=lambda: sum(pauses), monotonic=lambda: sum(pauses), sleep=pauses.append)
+    monkeypatch.setattr(service, "time", clock)
+
+    def get(*_, **__):
+        return SimpleNamespace(status_code=200 if pauses else 429, headers={"Retry-After": header}, content=b"{}")
+
+    policy = FetchPolicy(AGENT, backoff=100, max_wait=60, requests_per_second=None)
+    connection = service._Connection(HttpTransport(lambda: SimpleNamespace(get=get)), policy)
+    assert connection.outcome({"url": "a"})[:2] == (2, 200)
+    assert pauses == [pause]
+
+
+def test_one_call_crawls_and_delivers_all_four_reports(spark, folder):
+    bodies = {
+        "de.pedia/all-access/all-agents/A%20b/monthly/20230101/20230131": {"items": [{"views": 3}, {"views": 4}]},
+        "categories&titles=A+b&": {"query": {"pages": {"1": {"categories": [{"title": "Category:C"}]}}}},
+        "revisions&titles=A+b&": {"query": {"pages": {"1": {"revisions": [{}, {}]}}}},
+        "top/fr.pedia/all-access/2023/01/05": {"items": [{"articles": [{}, {"article": "A_b", "views": 9}]}]},
+    }
+
+    def by_address(request):
+        found = [body for part, body in bodies.items() if part in request.url]
+        return Reply(503 if request.attempt == 1 else 200, json.dumps(found[0])) if found else Reply(404)
+
+    titles = spark.createDataFrame([["A b"], ["A b"], ["Gone"], [""]], "title string")
+    scope = ViewScope("de.pedia", start=date(2023, 1, 1), end=date(2023, 1, 31))
+    top_list = TopListKey("fr.pedia", day=date(2023, 1, 5))
+    expected = [("A b", 7, ["Category:C"], 2, 6, 2, 9)] * 2
+    expected += [(title, None, None, None, attempts, None, None) for title, attempts in [("Gone", 3), ("", 0)]]
+    for transport in (by_address, lambda _: Reply(500)):
+        assert_rows(crawl_and_report(titles, folder, transport, QUICK, scope, top_list, exact=False), expected)
+
+    reports = {"pageviews": ("A b", 7), "categories": ("A b", "['Category:C']"), "revisions": ("A b", 2)}
+    reports |= {"trending": (2, "A b", 9), "failures/titles": ("revisions", "Gone", "HTTP 404")}
+    for name, row in reports.items():
+        assert row in spark.read.parquet(f"{folder}/{name}").collect()
+
+
 def test_http_transport_passes_on_agent_timeout_and_address(spark):
     class Echo(requests.adapters.HTTPAdapter):
         def send(self, request, timeout=None, **_):

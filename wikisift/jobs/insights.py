@@ -1,4 +1,4 @@
-"""The main job: from dump files to the title list and the reports on its titles."""
+"""The main job: from dump files, or any titles, to the four reports on them."""
 
 from collections.abc import Collection
 from functools import partial
@@ -10,11 +10,14 @@ from wikisift.analytics.pages import SUMMARY_FIELDS, page_summary, page_titles
 from wikisift.analytics.reports import Report, look_up_titles, trending_report
 from wikisift.analytics.responses import ANSWERS, KINDS
 from wikisift.functions.rendering import list_text
-from wikisift.operators.skew import lookup
+from wikisift.functions.titles import spaced
+from wikisift.jobs.crawl import attempts_by_title, crawl_titles, crawl_top_lists, top_list_days
+from wikisift.operators.skew import lookup, lookup_few
 from wikisift.session import run_together
-from wikisift.settings import TopListKey
+from wikisift.settings import REPORT_SCOPE, Endpoints, TopListKey, ViewScope
 from wikisift.sources.dumps import fine_splits, read_dump
 from wikisift.sources.scratch import materialize, store
+from wikisift.sources.service import FetchPolicy, Transport
 from wikisift.sources.title_lists import write_title_list
 
 INSIGHTS = (*KINDS, "trending")
@@ -48,7 +51,7 @@ def dump_insights(
     ``output_dir`` gets the folder ``titles``, a Parquet report named after each insight, their
     failed lookups under ``failures``, and ``summary``: the page summary with a further column per
     insight, which is returned. Responses are needed only for the insights that are on. Unless
-    ``exact``, underscores in trending articles are read as spaces.
+    ``exact``, underscores count as spaces where trending articles meet titles.
     """
     kinds = [kind for kind in KINDS if kind in insights]
     if unknown := set(insights) - set(INSIGHTS):
@@ -68,9 +71,8 @@ def dump_insights(
         enriched = answered.select(*SUMMARY_FIELDS, *map(_summary_column, kinds))
     if "trending" in insights:
         trending, outputs["failures/trending"] = trending_report(top_responses, summary, top_list, exact)
-        outputs["trending"] = trending
-        ranks = trending.groupBy("title").agg(F.min("rank").alias("trending_rank"))
-        enriched = lookup(enriched, ranks, "title")
+        outputs["trending"] = materialize(trending)
+        enriched = _with_trending(enriched, outputs["trending"], exact).drop("trending_views")
 
     stored_summary, *_ = run_together(
         spark,
@@ -81,6 +83,49 @@ def dump_insights(
     return stored_summary
 
 
+def crawl_and_report(
+    titles: DataFrame,
+    output_dir: str,
+    transport: Transport,
+    policy: FetchPolicy,
+    scope: ViewScope = REPORT_SCOPE,
+    top_list: TopListKey = TopListKey(),
+    endpoints: Endpoints = Endpoints(),
+    exact: bool = True,
+) -> DataFrame:
+    """Ask the service about ``titles`` and one day's top list, and write all four reports.
+
+    ``output_dir`` gets the logs ``title_responses`` and ``top_responses``, and the reports and
+    ``failures`` as in ``dump_insights``. A second run sends only the requests that are still open.
+    Returns ``summary``: every row of ``titles`` with its views, categories, edits, the ``attempts``
+    made for it, and its first ``trending_rank`` with that entry's ``trending_views``.
+    """
+    spark, log = titles.sparkSession, f"{output_dir}/title_responses"
+    responses = crawl_titles(titles, log, transport, policy, endpoints=endpoints, scope=scope)
+    day = top_list_days(spark, top_list.project, top_list.access, top_list.day, top_list.day)
+    lists = crawl_top_lists(day, f"{output_dir}/top_responses", transport, policy, endpoints)
+
+    answered, failed_titles = look_up_titles(titles, responses)
+    trending, failed_list = trending_report(lists, titles, top_list, exact)
+    outputs = {kind: _title_report(answered, kind) for kind in KINDS} | {
+        "trending": materialize(trending),
+        "failures/titles": failed_titles,
+        "failures/trending": failed_list,
+    }
+    attempted = lookup(answered, attempts_by_title(spark, log), "title").fillna(0, "attempts")
+    outputs["summary"] = _with_trending(attempted, outputs["trending"], exact)
+    writes = (partial(store, rows, f"{output_dir}/{name}") for name, rows in outputs.items())
+    return run_together(spark, *writes)[-1]
+
+
+def _with_trending(rows: DataFrame, trending: DataFrame, exact: bool) -> DataFrame:
+    firsts = trending.groupBy(F.col("title").alias("_article")).agg(
+        F.min("rank").alias("trending_rank"), F.min_by("views", "rank").alias("trending_views")
+    )
+    named = rows.withColumn("_article", F.col("title") if exact else spaced("title"))
+    return lookup_few(named, firsts, "_article").drop("_article")
+
+
 def _title_report(answered: DataFrame, kind: str) -> DataFrame:
     name = ANSWERS[kind][0]
     value = list_text(name).alias(name) if kind == "categories" else F.col(name)
