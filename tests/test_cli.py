@@ -21,11 +21,18 @@ def test_dump_to_titles_to_topics_and_reports(spark, tiny_wiki, tmp_path):
     run(f"categorize {{d}}/titles {{d}}/csv --vectors {tiny_wiki}")
     with patch.object(cli, "HttpTransport", lambda: made_up_service):
         run("crawl {d}/titles {d}/log --kinds pageviews --user-agent tests")
+        run("report {d}/titles {d}/reports --user-agent tests")
+    run("preview {d}/dump/*.bz2")
+    run("edit-log {d}/dump/*.bz2 {d}/edits --mode FAILFAST")
+    run(f"split {{d}}/dump {{d}}/split --vectors {tiny_wiki}")
     run("insights {d}/dump {d}/insights --title-responses {d}/log --only pageviews")
     run("stream dump-titles {d}/dump {d}/stream")
 
     assert_rows(load_categorized(spark, f"{tmp_path}/csv"), [("1984", "uncategorized", None)])
     assert_rows(spark.read.parquet(f"{tmp_path}/insights/pageviews"), [("1984", 3)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/reports/pageviews"), [("1984", 3)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/edits").select("title", "pos"), [("1984", 1)])
+    assert len(list(tmp_path.glob("split/topics/topic=uncategorized/*.xml.bz2"))) == 1
     assert_rows(DumpTitles(spark, f"{tmp_path}/stream").read(), [["1984"]])
 
 
@@ -40,3 +47,10 @@ def test_queries_are_shown_or_stored(spark, tiny_wiki, tmp_path, folder, capsys)
     kept = f"{tmp_path}/kept"
     cli.main(["query", "fetch_backlog", tiny_wiki, "--output", folder, "--keep-in", kept], spark)
     assert_rows(spark.read.parquet(folder), spark.read.parquet(kept))
+
+
+def test_queries_take_a_project_and_a_period(spark, tiny_wiki, folder):
+    options = ["--project", "en.pedia", "--start", "2024-11-03", "--end", "2024-11-04", "--output", folder]
+    cli.main(["query", "pageview_slice", tiny_wiki, *options], spark)
+    found = spark.read.parquet(folder).selectExpr("project", "access", "day(dt)", "month(dt)").distinct()
+    assert_rows(found, [("en.pedia", "mobile-web", day, 11) for day in (3, 4)])

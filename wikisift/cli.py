@@ -5,13 +5,16 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from wikisift.analytics.pages import PARSE_MODES
 from wikisift.analytics.responses import KINDS
-from wikisift.jobs import crawl, dumps, insights, labelling
+from wikisift.jobs import crawl, dumps, insights, labelling, topic_dumps
 from wikisift.plans.catalog import all_queries
+from wikisift.schemas import PAGE_HISTORY_SCHEMA
 from wikisift.session import build_session
 from wikisift.settings import DEFAULT_LABELS, REPORT_SCOPE, Endpoints, TopListKey, ViewScope
 from wikisift.sources.dumps import MissingDumpError, stream_dump
@@ -55,7 +58,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _titles(spark: SparkSession, options: Namespace) -> None:
-    """Write the title list of a folder of dump chunks."""
+    """Write the title list of a dump: a folder of chunks, a file or a glob."""
     dumps.export_titles(spark, options.dump, options.output)
 
 
@@ -69,6 +72,22 @@ def _records(spark: SparkSession, options: Namespace) -> None:
     dumps.export_records(spark, options.dump, options.output)
 
 
+def _preview(spark: SparkSession, options: Namespace) -> None:
+    """Show the first pages of a dump without loading the rest."""
+    dumps.preview_dump(spark, options.dump, options.rows).show(options.rows, truncate=60)
+
+
+def _edit_log(spark: SparkSession, options: Namespace) -> None:
+    """Convert a dump into a table with one row per revision."""
+    dumps.export_edit_log(spark, options.dump, options.output, options.schema, options.mode)
+
+
+def _split(spark: SparkSession, options: Namespace) -> None:
+    """Split a dump into one smaller dump per topic."""
+    model = _model(spark, options)
+    topic_dumps.split_dump_by_topic(spark, options.dump, options.output, model, options.max_file_bytes)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the page summaries of the chunks that are not loaded yet."""
     dumps.DumpLoad(spark, options.output).run(options.dump)
@@ -114,10 +133,24 @@ def _crawl_top(spark: SparkSession, options: Namespace) -> None:
     crawl.crawl_top_lists(days, options.log, **_service(options))
 
 
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Ask the web service about listed titles and a day's top list, and write all four reports."""
+    titles = read_title_list(spark, options.titles)
+    scope = ViewScope(options.project, options.access, start=options.start, end=options.end)
+    top_list = TopListKey(options.top_project, options.access, options.day)
+    choices = {"scope": scope, "top_list": top_list, "exact": not options.spaces}
+    insights.crawl_and_report(titles, options.output, **choices, **_service(options))
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of the standard tables."""
-    keeps = {"output_dir": options.keep_in} if getattr(options, "keep_in", None) else {}
-    result = options.query(spark, options.data_dir, **keeps)
+    arguments = {
+        name: replace(default, **{field.name: getattr(options, field.name) for field in fields(default)})
+        if is_dataclass(default)
+        else getattr(options, name)
+        for name, default in _optional_parameters(options.query).items()
+    }
+    result = options.query(spark, options.data_dir, **arguments)
     if options.output:
         store(result, options.output)
     else:
@@ -174,13 +207,21 @@ def _parser() -> ArgumentParser:
     command("pages", _pages, "dump", "output")
     command("records", _records, "dump", "output")
     command("ingest", _ingest, "dump", "output")
+    command("preview", _preview, "dump").add_argument("--rows", type=int, default=10)
+
+    edit_log = command("edit-log", _edit_log, "dump", "output")
+    edit_log.add_argument("--schema", default=PAGE_HISTORY_SCHEMA, help="of a page, in Spark's notation")
+    edit_log.add_argument("--mode", choices=PARSE_MODES, default=PARSE_MODES[0], help="for malformed records")
+
+    split = command("split", _split, "dump", "output")
+    split.add_argument("--max-file-bytes", type=int, default=64 << 20, help="before compression")
+    _add_model_options(split)
 
     reports = command("insights", _insights, "dump", "output")
     reports.add_argument("--title-responses", metavar="LOG")
     reports.add_argument("--top-responses", metavar="LOG")
     reports.add_argument("--only", nargs="+", choices=insights.INSIGHTS, help="default: all with responses")
-    reports.add_argument("--day", type=date.fromisoformat, default=TopListKey.day)
-    reports.add_argument("--spaces", action="store_true", help="read _ in trending articles as a space")
+    _add_trending_options(reports)
     _add_project_options(reports, TopListKey.project)
 
     categorize = command("categorize", _categorize, "titles", "output")
@@ -196,6 +237,11 @@ def _parser() -> ArgumentParser:
     _add_service_options(crawl_titles, REPORT_SCOPE.project)
     _add_service_options(command("crawl-top", _crawl_top, "log"), TopListKey.project)
 
+    report = command("report", _report, "titles", "output")
+    report.add_argument("--top-project", default=TopListKey.project)
+    _add_trending_options(report)
+    _add_service_options(report, REPORT_SCOPE.project)
+
     _add_queries(command("query", _query))
     _add_streams(command("stream", _stream))
     return parser
@@ -216,8 +262,24 @@ def _add_queries(parser: ArgumentParser) -> None:
         added.set_defaults(query=query)
         added.add_argument("--output", help="write the result here as Parquet")
         added.add_argument("--rows", type=int, default=20, help="rows to show without --output")
-        if "output_dir" in inspect.signature(query).parameters:
-            added.add_argument("--keep-in", help="folder for the tables or models that it stores")
+        for parameter, default in _optional_parameters(query).items():
+            if parameter == "output_dir":
+                added.add_argument("--keep-in", dest=parameter, help="folder for what the query stores")
+                continue
+            for option, value in (vars(default) if is_dataclass(default) else {parameter: default}).items():
+                kind = str if isinstance(value, str) else date.fromisoformat
+                added.add_argument(f"--{option}", type=kind, default=value, help="default: %(default)s")
+
+
+def _optional_parameters(query: Callable) -> dict:
+    """The defaults of what a ready-made query takes after the session and the folder."""
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def _add_trending_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--day", type=date.fromisoformat, default=TopListKey.day, help="of the top list")
+    parser.add_argument("--spaces", action="store_true", help="match trending articles with _ as a space")
 
 
 def _add_streams(parser: ArgumentParser) -> None:

@@ -2,4 +2,6 @@
 
 Each takes a session and that folder, and returns a DataFrame. Those that store something also
 take an ``output_dir``; without one they write to scratch space that ends with the application.
+Those that concern one project or period take a ``scope``, a ``project`` or a ``top_list``; their
+descriptions name the defaults.
 """

@@ -7,6 +7,7 @@ from wikisift.analytics.estimates import category_editors
 from wikisift.analytics.responses import title_answers
 from wikisift.functions.rendering import list_text
 from wikisift.learning.suggestions import held_out_suggestions
+from wikisift.settings import REPORT_SCOPE, ViewScope
 from wikisift.sources.tables import read_table
 
 
@@ -30,9 +31,9 @@ def category_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_traffic(read_table(spark, data_dir, "title_responses"))
 
 
-def category_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_top_pages(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """The three most read titles of every category."""
-    return categories.top_pages(_lists(spark, data_dir), read_table(spark, data_dir, "pageviews"))
+    return categories.top_pages(_lists(spark, data_dir), read_table(spark, data_dir, "pageviews"), scope)
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,9 @@ def category_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.depths(_lists(spark, data_dir))
 
 
-def category_tree_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_tree_views(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """Titles and December views rolled up the whole hierarchy."""
-    return categories.tree_views(_lists(spark, data_dir), read_table(spark, data_dir, "pageviews"))
+    return categories.tree_views(_lists(spark, data_dir), read_table(spark, data_dir, "pageviews"), scope)
 
 
 def approx_category_editors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wikisift.analytics import reports, requests
 from wikisift.jobs.crawl import write_backlog
+from wikisift.settings import REPORT_SCOPE, ViewScope
 from wikisift.sources.scratch import scratch_path
 from wikisift.sources.tables import read_table, read_tables
 
 
-def _requests_of(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _requests_of(spark: SparkSession, data_dir: str, kind: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     titles = read_table(spark, data_dir, "title_lines")
-    return requests.with_urls(requests.request_keys(titles, [kind])).drop("kind")
+    return requests.with_urls(requests.request_keys(titles, [kind]), scope=scope).drop("kind")
 
 
 def _titles_and_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -18,14 +19,14 @@ def _titles_and_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return lines.select("title"), responses
 
 
-def title_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_requests(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """The address of every kind of request about every listed title."""
-    return requests.with_urls(requests.request_keys(read_table(spark, data_dir, "title_lines")))
+    return requests.with_urls(requests.request_keys(read_table(spark, data_dir, "title_lines")), scope=scope)
 
 
-def pageview_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def pageview_requests(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """The address that gives each listed title's December views."""
-    return _requests_of(spark, data_dir, "pageviews")
+    return _requests_of(spark, data_dir, "pageviews", scope)
 
 
 def category_requests(spark: SparkSession, data_dir: str) -> DataFrame:

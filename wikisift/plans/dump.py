@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikisift.analytics import links, pages
+from wikisift.analytics import links, pages, search
+from wikisift.analytics.reports import one_top_list
 from wikisift.analytics.validation import gaps_in_dump
 from wikisift.functions.rendering import list_text
 from wikisift.jobs.dumps import validate_dump
+from wikisift.settings import REPORT_SCOPE, TopListKey, ViewScope
 from wikisift.sources.scratch import scratch_path
 from wikisift.sources.tables import read_table, read_tables
 from wikisift.sources.title_lists import read_title_list, write_title_list
@@ -59,14 +61,14 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.page_links(read_table(spark, data_dir, "dump_records"))
 
 
-def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def wanted_pages(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """Pages that are linked to but don't exist, with their linking pages and December views."""
-    return links.wanted_pages(*read_tables(spark, data_dir, "dump_records", "pageviews"))
+    return links.wanted_pages(*read_tables(spark, data_dir, "dump_records", "pageviews"), scope)
 
 
-def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_pages(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """Pages that no other page links to, with their December views."""
-    return links.orphan_pages(*read_tables(spark, data_dir, "dump_records", "pageviews"))
+    return links.orphan_pages(*read_tables(spark, data_dir, "dump_records", "pageviews"), scope)
 
 
 def dump_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,17 @@ def dump_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.withColumn("categories", list_text("categories"))
 
 
+def dump_text_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_list: TopListKey = TopListKey()
+) -> DataFrame:
+    """Index the dump's text, and find the ten pages that best cover each article of a top list."""
+    records, responses = read_tables(spark, data_dir, "dump_records", "top_responses")
+    index_dir = output_dir or scratch_path(spark)
+    search.write_search_index(records, index_dir)
+    articles = one_top_list(responses, top_list).rows.selectExpr("title AS text")
+    return search.search_pages(articles, index_dir).withColumnRenamed("text", "article")
+
+
 def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's importance in the link graph."""
     return links.page_ranks(links.link_graph(read_table(spark, data_dir, "dump_records")))
@@ -95,6 +108,6 @@ def redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.resolve_redirects(read_table(spark, data_dir, "dump_records"))
 
 
-def redirect_folded_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def redirect_folded_views(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """Each page's December views, including those that came through redirects."""
-    return links.fold_redirect_views(*read_tables(spark, data_dir, "dump_records", "pageviews"))
+    return links.fold_redirect_views(*read_tables(spark, data_dir, "dump_records", "pageviews"), scope)

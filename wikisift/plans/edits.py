@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikisift.analytics import edits
+from wikisift.analytics import edits, moves
+from wikisift.settings import REPORT_SCOPE, ViewScope
 from wikisift.sources.tables import read_table, read_tables
 
 
@@ -16,9 +17,14 @@ def edit_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return edits.audit_edit_counts(*read_tables(spark, data_dir, "title_responses", "revisions"))
 
 
-def views_around_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def views_around_edits(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """A title's views in the weeks before and after each December day on which it was edited."""
-    return edits.views_around_edits(*read_tables(spark, data_dir, "revisions", "pageviews"))
+    return edits.views_around_edits(*read_tables(spark, data_dir, "revisions", "pageviews"), scope)
+
+
+def views_across_moves(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
+    """Each page's December views under whichever title it bore at the time."""
+    return moves.views_across_moves(*read_tables(spark, data_dir, "pageviews", "revisions"), scope)
 
 
 def page_title_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from wikisift.analytics.pages import distinct_titles, page_titles, titled
 from wikisift.analytics.responses import top_entries
 from wikisift.functions.rendering import label_text
 from wikisift.jobs.labelling import categorize, load_categorized, refresh_topics, topic_table
+from wikisift.settings import LARGE_PROJECT, REPORT_SCOPE, ViewScope
 from wikisift.sources.scratch import scratch_path
 from wikisift.sources.tables import read_table, read_tables
 from wikisift.sources.topic_csv import read_topic_csv
@@ -86,18 +87,18 @@ def topic_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_topic_views(pageviews, read_vector_model(spark, data_dir))
 
 
-def trending_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_topics(spark: SparkSession, data_dir: str, project: str = LARGE_PROJECT) -> DataFrame:
     """Each day's trending articles that exist in the dump, summed up by topic."""
     responses, records = read_tables(spark, data_dir, "top_responses", "dump_records")
-    entries = trending.in_dump(top_entries(trending.of_project(responses)), page_titles(records))
+    entries = trending.in_dump(top_entries(trending.of_project(responses, project)), page_titles(records))
     return reports.trending_topics(entries, read_vector_model(spark, data_dir))
 
 
-def topic_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_engagement(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """Typical views and edits per title of each topic, and how closely they go together."""
     pageviews, revisions = read_tables(spark, data_dir, "pageviews", "revisions")
     model = read_vector_model(spark, data_dir)
-    return reports.engagement(_listed_titles(spark, data_dir), pageviews, revisions, model)
+    return reports.engagement(_listed_titles(spark, data_dir), pageviews, revisions, model, scope)
 
 
 def topic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +107,11 @@ def topic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.accuracy_by_label(reviews, read_vector_model(spark, data_dir))
 
 
-def topic_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_review_queue(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """The 100 most read titles whose topic is doubtful and that nobody has reviewed."""
     reviews, pageviews = read_tables(spark, data_dir, "topic_reviews", "pageviews")
     model = read_vector_model(spark, data_dir)
-    return quality.review_queue(_listed_titles(spark, data_dir), reviews, pageviews, model)
+    return quality.review_queue(_listed_titles(spark, data_dir), reviews, pageviews, model, scope)
 
 
 def topic_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

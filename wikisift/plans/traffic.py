@@ -1,31 +1,35 @@
 """Queries over the raw view counts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wikisift.analytics import estimates, traffic
 from wikisift.analytics.pages import dump_titles, page_summary
 from wikisift.learning.forecast import backtest
 from wikisift.operators.fingerprints import write_fingerprints
-from wikisift.settings import REPORT_SCOPE, ViewScope
+from wikisift.settings import LARGE_PROJECT, READER_SCOPE, REPORT_SCOPE, ViewScope
 from wikisift.sources.scratch import materialize, scratch_path, store
 from wikisift.sources.tables import read_table, read_tables
 
+_MOBILE_SCOPE = replace(REPORT_SCOPE, access="mobile-web")
+_HISTORY_SCOPE = replace(READER_SCOPE, end=REPORT_SCOPE.end)
+
 
-def pageview_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def pageview_slice(spark: SparkSession, data_dir: str, scope: ViewScope = _MOBILE_SCOPE) -> DataFrame:
     """The home project's December counts from the mobile site, as they were reported."""
-    scope = ViewScope(access="mobile-web", start=REPORT_SCOPE.start, end=REPORT_SCOPE.end)
     rows = traffic.in_scope(read_table(spark, data_dir, "pageviews"), scope)
     return rows.select("project", "access", "agent", "title", "dt", "views")
 
 
-def pageview_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def pageview_totals(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """Each listed title's December views from the raw counts, without any request."""
-    return traffic.with_views(*read_tables(spark, data_dir, "title_lines", "pageviews"))
+    return traffic.with_views(*read_tables(spark, data_dir, "title_lines", "pageviews"), scope)
 
 
-def view_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_count_audit(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """The web service's December totals, checked against the raw counts."""
-    return traffic.audit_view_totals(*read_tables(spark, data_dir, "title_responses", "pageviews"))
+    return traffic.audit_view_totals(*read_tables(spark, data_dir, "title_responses", "pageviews"), scope)
 
 
 def top_articles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +37,9 @@ def top_articles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.top_titles_by_day(read_table(spark, data_dir, "pageviews"))
 
 
-def monthly_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_pageviews(spark: SparkSession, data_dir: str, scope: ViewScope = ViewScope()) -> DataFrame:
     """Every title's views by month, with the change from the month before."""
-    return traffic.monthly_views(read_table(spark, data_dir, "pageviews"))
+    return traffic.monthly_views(read_table(spark, data_dir, "pageviews"), scope)
 
 
 def pageview_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,26 +47,28 @@ def pageview_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.daily_rollup(read_table(spark, data_dir, "pageviews"))
 
 
-def pageview_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pageview_spikes(spark: SparkSession, data_dir: str, scope: ViewScope = READER_SCOPE) -> DataFrame:
     """The days on which a title had far more readers than in its week before."""
-    return traffic.spikes(read_table(spark, data_dir, "pageviews"))
+    return traffic.spikes(read_table(spark, data_dir, "pageviews"), scope)
 
 
-def pageview_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def pageview_forecast(spark: SparkSession, data_dir: str, scope: ViewScope = _HISTORY_SCOPE) -> DataFrame:
     """Each title's forecast and actual views for the week after December."""
-    return backtest(read_table(spark, data_dir, "pageviews"), REPORT_SCOPE.end)
+    return backtest(read_table(spark, data_dir, "pageviews"), scope.end, scope)
 
 
-def monthly_trending_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trending_report(
+    spark: SparkSession, data_dir: str, scope: ViewScope = ViewScope(LARGE_PROJECT)
+) -> DataFrame:
     """Each month's 100 most viewed titles of the large project that exist in the dump."""
     pageviews, records = read_tables(spark, data_dir, "pageviews", "dump_records")
-    return traffic.monthly_top_in_dump(pageviews, dump_titles(records))
+    return traffic.monthly_top_in_dump(pageviews, dump_titles(records), scope)
 
 
-def stale_popular_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_popular_pages(spark: SparkSession, data_dir: str, scope: ViewScope = REPORT_SCOPE) -> DataFrame:
     """The 100 most read pages that nobody had edited for a year when the dump was taken."""
     records, pageviews = read_tables(spark, data_dir, "dump_records", "pageviews")
-    return traffic.stale_popular_pages(page_summary(records), pageviews)
+    return traffic.stale_popular_pages(page_summary(records), pageviews, scope=scope)
 
 
 def missing_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +91,7 @@ def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of monthly views per title."""
+    """Quantiles of monthly views per title."""
     return estimates.view_quantiles(read_table(spark, data_dir, "pageviews"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wikisift.analytics import trending
 from wikisift.analytics.pages import page_titles
 from wikisift.analytics.responses import top_entries
+from wikisift.settings import LARGE_PROJECT
 from wikisift.sources.tables import read_table, read_tables
 
 
@@ -19,10 +20,10 @@ def trending_in_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.in_dump(top_entries(responses), page_titles(records))
 
 
-def trending_missing_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_missing_from_dump(spark: SparkSession, data_dir: str, project: str = LARGE_PROJECT) -> DataFrame:
     """Articles that trend on the large project but have no page in the dump."""
     responses, records = read_tables(spark, data_dir, "top_responses", "dump_records")
-    entries = top_entries(trending.of_project(responses))
+    entries = top_entries(trending.of_project(responses, project))
     return trending.missing_from_dump(entries, page_titles(records))
 
 
@@ -31,7 +32,7 @@ def trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.streaks(top_article_rows(spark, data_dir))
 
 
-def trending_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_rank_changes(spark: SparkSession, data_dir: str, project: str = LARGE_PROJECT) -> DataFrame:
     """Who entered, left, rose or fell on the large project's list from day to day."""
-    responses = trending.of_project(read_table(spark, data_dir, "top_responses"))
+    responses = trending.of_project(read_table(spark, data_dir, "top_responses"), project)
     return trending.rank_changes(top_entries(responses))
