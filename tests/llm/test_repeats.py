@@ -45,8 +45,8 @@ def test_query_matches_brute_force(spark, tiny_wiki):
     assert_rows(queries.repeated_passages(spark, tiny_wiki), expected)
 
 
-def test_odd_rows_match_brute_force(spark):
-    assert_exact(spark, ODD_ROWS, 200)
+def test_odd_and_much_repeated_rows_match_brute_force(spark, as_if_large):
+    assert_exact(spark, ODD_ROWS + [(10, prose("repeated row", 40)), (None, None)] * 10, 200)
 
 
 @pytest.mark.parametrize("length, alphabet", [(8, "abc\0é"), (17, "ab"), (30, "aaaaab\0")])
@@ -92,7 +92,7 @@ def test_multikey_quicksort_sorts(rows):
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from([0, 0, 0, 97, 255]), max_size=20).map(bytes), min_size=1))
 def test_sorted_strings_know_their_common_prefixes(strings):
-    result, ordered = SortedStrings.of(strings), sorted(strings)
+    result, ordered = SortedStrings.of(strings), sorted(set(strings))
     assert [ordered[rank] for rank in result.rank] == strings
     common = [sum(a[:n] == b[:n] for n in range(1, min(len(a), len(b)) + 1)) for a, b in zip(ordered, ordered[1:])]
     assert result.common.tolist() == [0, *common]

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_rows
 from wikisift.llm import queries
+from wikisift.llm.__main__ import main
 from wikisift.llm.addressable_codes import AddressableCodes, encode_numbers
 from wikisift.llm.byte_bpe import TextEncoder
 from wikisift.llm.corpus import read_corpus_table
@@ -77,6 +78,11 @@ def test_query_matches_the_library(spark, tiny_wiki, ids_of):
     assert_rows(queries.token_file_contents(spark, tiny_wiki), expected)
 
 
+def test_the_command_line_keeps_files_and_result(spark, tiny_wiki, tmp_path, folder):
+    main(["token_file_contents", tiny_wiki, f"{tmp_path}/result", "--keep-in", folder], spark)
+    assert_rows(read_token_files(spark, folder).drop("ids"), spark.read.parquet(f"{tmp_path}/result").drop("ids_crc32"))
+
+
 def test_odd_rows_round_trip_and_any_token_can_be_read(spark, folder, vocabulary, ids_of, as_if_large):
     rows = ODD_ROWS + [(100 - n, prose(n, 50) + "!") for n in range(40)]
     docs = documents(spark, rows).withColumns({name: F.lit("x") for name in ("start", "file", "text_hash")})

@@ -59,9 +59,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_quality_verdict(_texts(spark, data_dir)).drop("text")
 
 
-def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_file_contents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as token files, and read back each document's place, length and checksum."""
-    folder = scratch_path(spark, "tokens")
+    folder = output_dir or scratch_path(spark, "tokens")
     documents = read_corpus_table(spark, data_dir, "documents")
     write_token_files(documents, folder, tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
@@ -114,3 +116,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences whose text or notice each document holds."""
     return with_licences(_texts(spark, data_dir)).drop("text")
+
+
+ALL_QUERIES = (
+    document_languages,
+    near_duplicates,
+    repeated_passages,
+    benchmark_contamination,
+    quality_verdicts,
+    quality_scores,
+    toxicity_scores,
+    document_licences,
+    sampled_pieces,
+    token_file_contents,
+)

@@ -18,7 +18,7 @@ Hashes only rule suffixes out. Every removal rests on a comparison of the bytes
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial, reduce
@@ -26,6 +26,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ from wikisift.llm.arrays import flat_bytes
 from wikisift.llm.batches import chunks, map_texts, prepare_workers
 from wikisift.llm.corpus import row_key, stored, unused_name, whole_text
 from wikisift.llm.spans import SPANS, merged, span_lists, without
-from wikisift.llm.suffix_sort import anchor_hashes, find_anchors, repeated_extents
-from wikisift.operators.skew import shuffle_partitions
+from wikisift.llm.suffix_sort import Anchors, anchor_hashes, find_anchors, repeated_extents
+from wikisift.operators.skew import HotKeys, hot_keys, lookup, shuffle_partitions
 from wikisift.sources.scratch import discard
 
 _SAMPLES_PER_BUCKET = 32
@@ -54,6 +55,9 @@ _SUFFIX = pa.schema(
 )
 _SUFFIX_DDL = "id bigint, text_hash bigint, position int, stretch int, suffix binary, before binary"
 
+# A suffix, and the bytes before it.
+_Content = tuple[bytes, bytes]
+
 
 @dataclass(frozen=True)
 class _Lengths:
@@ -94,13 +98,14 @@ def with_repeats_removed(documents: DataFrame, min_bytes: int = 200, bucket_rows
     prepare_workers(documents.sparkSession)
     lengths = _Lengths(window=min_bytes, anchor=max(8, min_bytes // 3))
     texts = documents.select(row_key().alias("key"), whole_text()).select("key.*", "text")
-    spans = _repeated_spans(_candidate_suffixes(texts, lengths), lengths, bucket_rows)
+    much_repeated = hot_keys(texts, _KEY)
+    spans = _repeated_spans(_candidate_suffixes(texts, lengths, much_repeated), lengths, bucket_rows)
 
     key, found = unused_name(), unused_name()
     by_document = spans.groupBy(F.struct(*_KEY).alias(key)).agg(
         F.collect_set(F.struct("start", "end")).alias(found)
     )
-    marked = documents.withColumn(key, row_key()).join(by_document, key, "left")
+    marked = lookup(documents.withColumn(key, row_key()), by_document, key, hot=much_repeated)
     columns = f"n_bytes bigint, n_removed bigint, removed_spans {SPANS}, kept binary, clean_text string"
     untouched = {
         "kept": F.coalesce("kept", whole_text().cast("binary")),
@@ -115,13 +120,13 @@ def _cut(chunk: pa.RecordBatch) -> zip:
             return len(text), 0, [], None, None
         runs = merged(spans)
         pieces = without(text, runs)
-        kept = b"".join(pieces)
-        return len(text), len(text) - len(kept), runs, kept, "".join(p.decode(errors="ignore") for p in pieces)
+        kept, whole_characters = b"".join(pieces), "".join(piece.decode(errors="ignore") for piece in pieces)
+        return len(text), len(text) - len(kept), runs, kept, whole_characters
 
     return zip(*map(cut, chunk["text"].cast(pa.binary()).to_pylist(), span_lists(chunk["spans"])))
 
 
-def _candidate_suffixes(texts: DataFrame, lengths: _Lengths) -> DataFrame:
+def _candidate_suffixes(texts: DataFrame, lengths: _Lengths, hot: HotKeys) -> DataFrame:
     """The suffixes at all anchors that occur more than once."""
     anchors = texts.mapInArrow(
         partial(_list_anchors, lengths), "id bigint, text_hash bigint, position int, anchor bigint"
@@ -134,7 +139,7 @@ def _candidate_suffixes(texts: DataFrame, lengths: _Lengths) -> DataFrame:
         .groupBy(*_KEY)
         .agg(F.collect_list("position").alias("unique"))
     )
-    return texts.join(unique, _KEY, "left").mapInArrow(partial(_cut_suffixes, lengths), _SUFFIX_DDL)
+    return lookup(texts, unique, _KEY, hot=hot).mapInArrow(partial(_cut_suffixes, lengths), _SUFFIX_DDL)
 
 
 def _list_anchors(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,20 +162,23 @@ def _cut_suffixes(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Itera
         counts = chunk["unique"].value_lengths().fill_null(0).to_numpy()
         is_unique = np.zeros(len(data), bool)
         is_unique[chunk["unique"].flatten().to_numpy() + np.repeat(offsets[:-1], counts)] = True
-        positions, starts, ends = (column[~is_unique[anchors.positions]] for column in anchors)
-        rows = np.searchsorted(offsets, positions, "right") - 1
+        if (shared := ~is_unique[anchors.positions]).any():
+            yield _suffix_rows(chunk, data.tobytes(), offsets, Anchors(*(column[shared] for column in anchors)))
+
 
-        text, firsts, contents = data.tobytes(), [], []
-        for number, (row, at, start, end) in enumerate(zip(*map(memoryview, (rows, positions, starts, ends)))):
-            content = row, text[at:end], text[start:at][::-1]
-            if contents[-1:] != [content]:
-                firsts.append(number)
-                contents.append(content)
-        if contents:
-            rows, suffixes, befores = map(list, zip(*contents))
-            stretches = positions[np.append(firsts[1:], len(positions)).astype(int) - 1] - positions[firsts]
-            places = [positions[firsts] - offsets[rows], stretches]
-            yield pa.record_batch([*chunk.select(_KEY).take(rows).columns, *places, suffixes, befores], _SUFFIX)
+def _suffix_rows(chunk: pa.RecordBatch, text: bytes, offsets: np.ndarray, anchors: Anchors) -> pa.RecordBatch:
+    """One row per anchor, or per run of anchors with equal contents in one document."""
+    positions = anchors.positions
+    documents = np.searchsorted(offsets, positions, "right") - 1
+    suffixes = pa.array([text[at:end] for at, end in zip(positions.tolist(), anchors.ends.tolist())])
+    befores = pa.array([text[start:at][::-1] for start, at in zip(anchors.starts.tolist(), positions.tolist())])
+
+    differs = pc.or_(pc.not_equal(suffixes[1:], suffixes[:-1]), pc.not_equal(befores[1:], befores[:-1]))
+    lasts = np.flatnonzero(np.append(np.asarray(differs) | (np.diff(documents) > 0), True))
+    firsts = np.append(0, lasts[:-1] + 1)
+    keys = chunk.select(_KEY).take(documents[firsts]).columns
+    places = [positions[firsts] - offsets[documents[firsts]], positions[lasts] - positions[firsts]]
+    return pa.record_batch([*keys, *places, suffixes.take(firsts), befores.take(firsts)], _SUFFIX)
 
 
 def _repeated_spans(suffixes: DataFrame, lengths: _Lengths, bucket_rows: int) -> DataFrame:
@@ -223,46 +231,38 @@ def _compare_bucket(
     if not batches:
         return
     bucket = pa.Table.from_batches(batches)
-    numbers: dict[tuple[bytes, bytes], int] = {}
-    contents = (pair for b in batches for pair in zip(b["suffix"].to_pylist(), b["before"].to_pylist()))
-    kinds = np.array([numbers.setdefault(content, len(numbers)) for content in contents])
-    _, firsts, copies = np.unique(kinds, return_index=True, return_counts=True)
-    suffixes, befores = zip(*numbers)
-
+    suffixes, befores = (bucket[name].to_numpy().tolist() for name in ("suffix", "before"))
+    behind, ahead = repeated_extents(suffixes, befores, lengths.window, lengths.anchor)
     positions, stretches = bucket["position"].to_numpy(), bucket["stretch"].to_numpy()
-    whole = np.array([list(map(len, befores)), list(map(len, suffixes))])
-    in_part = np.array(repeated_extents(suffixes, befores, lengths.window, lengths.anchor))
-    behind, ahead = np.where((copies[kinds] > 1) | (stretches > 0), whole[:, kinds], in_part[:, kinds])
+    for row in np.flatnonzero(stretches):
+        behind[row], ahead[row] = len(befores[row]), stretches[row] + len(suffixes[row])
 
     number = bucket["bucket"][0].as_py()
-    boundaries = splitters.value[max(number - 1, 0) : number + 1]
+    boundaries = [] if order is _Order.ANCHOR else splitters.value[max(number - 1, 0) : number + 1]
     open_suffixes, open_befores = [None] * len(bucket), [None] * len(bucket)
-    for (suffix, before), kind in _open_parts(numbers, boundaries, order, lengths).items():
-        open_suffixes[firsts[kind]], open_befores[firsts[kind]] = suffix, before
+    for part, row in _open_parts(zip(suffixes, befores), boundaries, order, lengths).items():
+        open_suffixes[row], open_befores[row] = part
 
     result = pa.table([*bucket.columns[:4], open_suffixes, open_befores], schema=_SUFFIX)
-    for name, bound in {"start": positions - behind, "end": positions + stretches + ahead}.items():
+    for name, bound in {"start": positions - behind, "end": positions + ahead}.items():
         result = result.append_column(name, pa.array(bound, pa.int32(), mask=ahead == 0))
     yield from result.filter((ahead > 0) | result["suffix"].is_valid().to_numpy()).to_batches()
 
 
 def _open_parts(
-    contents: dict[tuple[bytes, bytes], int], boundaries: list[bytes], order: _Order, lengths: _Lengths
-) -> dict[tuple[bytes, bytes], int]:
-    """The contents cut down to their windows that may occur beyond the bucket's boundaries.
+    contents: Iterable[_Content], boundaries: list[bytes], order: _Order, lengths: _Lengths
+) -> dict[_Content, int]:
+    """The contents cut down to their windows that may occur beyond the boundaries, with their rows.
 
     Of parts that are equal one is enough, since they have just been found to repeat each other.
     """
-    parts: dict[tuple[bytes, bytes], int] = {}
-    if order is _Order.ANCHOR:
-        return parts
+    parts = {}
     split_anchors = tuple(boundary[: lengths.anchor] for boundary in boundaries)
-    for (suffix, before), kind in contents.items():
-        if not suffix.startswith(split_anchors):
-            continue
-        leading = suffix if order is _Order.SUFFIX else suffix[: lengths.anchor] + before
-        shared = max((commonprefix([leading, boundary]) for boundary in boundaries), key=len)
-        part = (shared, before) if order is _Order.SUFFIX else (suffix, shared[lengths.anchor :])
-        if sum(map(len, part)) >= lengths.window:
-            parts[part] = kind
+    for row, (suffix, before) in enumerate(contents):
+        if suffix.startswith(split_anchors):
+            leading = suffix if order is _Order.SUFFIX else suffix[: lengths.anchor] + before
+            shared = max((commonprefix([leading, boundary]) for boundary in boundaries), key=len)
+            part = (shared, before) if order is _Order.SUFFIX else (suffix, shared[lengths.anchor :])
+            if sum(map(len, part)) >= lengths.window:
+                parts[part] = row
     return parts

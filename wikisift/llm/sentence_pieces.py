@@ -6,6 +6,7 @@ function of the seed, the document's id and its text.
 """
 
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,28 +44,19 @@ class PieceModel:
                 ids[piece], surfaces[number] = number, piece.encode()
         self._surfaces = pa.array(surfaces, pa.large_binary())
 
-        scores = {piece: library.get_score(number) for piece, number in ids.items()}
-        ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-        self._merges = MergeTable(
-            [
-                (ids[piece[:cut]], ids[piece[cut:]], number, ranks[scores[piece]])
-                for piece, number in ids.items()
-                for cut in range(1, len(piece))
-                if piece[:cut] in ids and piece[cut:] in ids
-            ]
-        )
+        self._merges = _merge_table(ids, {piece: library.get_score(number) for piece, number in ids.items()})
         self._character_ids = np.full(sys.maxunicode + 1, self._unknown, np.int32)
+        # By the low bytes of two characters: whether a piece may have them side by side.
+        self._may_join = np.zeros(1 << 16, bool)
         for piece, number in ids.items():
             if len(piece) == 1:
                 self._character_ids[ord(piece)] = number
-        # By the low bytes of two characters: whether a piece may have them side by side.
-        self._may_join = np.zeros(1 << 16, bool)
-        for piece in ids:
-            for first, second in zip(piece, piece[1:]):
+            for first, second in pairwise(piece):
                 self._may_join[(ord(first) & 255) << 8 | ord(second) & 255] = True
 
         encoded = self.encode(pa.array([_PROBE]), np.zeros(1, np.uint64), 0)
-        if encoded.to_pylist() != [library.encode(_PROBE)] or self.decode(encoded)[0].as_py() != _PROBE.encode():
+        is_lossless = self.decode(encoded)[0].as_py() == _PROBE.encode()
+        if not is_lossless or encoded.to_pylist() != [library.encode(_PROBE)]:
             raise ValueError(f"{model_file} is not a BPE model with byte fallback that keeps text as it is")
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
@@ -98,10 +90,22 @@ class PieceModel:
         data, ends = flat_bytes(self._surfaces.take(ids.flatten()))
         offsets = ends[offsets_of(ids.value_lengths().fill_null(0).to_numpy())].tolist()
         text, prefix = data.tobytes(), self._prefix.encode()
-        texts = [text[start:end].removeprefix(prefix) for start, end in zip(offsets, offsets[1:])]
+        texts = [text[start:end].removeprefix(prefix) for start, end in pairwise(offsets)]
         return pa.array(texts, pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
+def _merge_table(ids: dict[str, int], scores: dict[str, float]) -> MergeTable:
+    """Any two pieces merge that together spell a third, the one with the highest score first."""
+    ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    merges = [
+        (ids[piece[:cut]], ids[piece[cut:]], number, ranks[scores[piece]])
+        for piece, number in ids.items()
+        for cut in range(1, len(piece))
+        if piece[:cut] in ids and piece[cut:] in ids
+    ]
+    return MergeTable(merges)
+
+
 def with_pieces(documents: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Add ``piece_ids``, their number ``n_pieces``, and ``lossless``: whether they decode to the text.
 

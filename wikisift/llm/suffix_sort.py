@@ -81,34 +81,35 @@ def multikey_quicksort(tokens: np.ndarray) -> np.ndarray:
 
 
 class SortedStrings(NamedTuple):
-    """Each string's ``rank``, and by rank the bytes that a string has in ``common`` with the one before."""
+    """The outcome of sorting strings.
 
+    Each has a length, and a ``rank`` that equal ones share. By rank, ``common`` is the length of the
+    prefix that a string has in common with the one before it.
+    """
+
+    lengths: np.ndarray
     rank: np.ndarray
     common: np.ndarray
 
     @classmethod
     def of(cls, strings: Sequence[bytes]) -> "SortedStrings":
         lengths = np.fromiter(map(len, strings), np.int64, len(strings))
-        width = lengths.max(initial=0) // 8 + 1
+        width = lengths.max() // 8 + 1
         # A token is eight bytes. The length comes last, to tell padding from zeros in the text.
-        padded = np.array(strings, f"S{8 * width + 8}").view(">u8").reshape(-1, width + 1)
-        padded[:, -1] = lengths
-        order = multikey_quicksort(padded)
-        ordered, lengths = padded[order].view(np.uint8), lengths[order]
-        differs = ordered[1:] != ordered[:-1]
-        differs[:, -1] = True
-
-        rank, common = np.zeros((2, len(strings)), np.int64)
-        rank[order] = np.arange(len(strings))
-        common[1:] = np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
-        return cls(rank, common)
+        tokens = np.array(strings, f"S{8 * width + 8}").view(">u8").reshape(-1, width + 1)
+        tokens[:, -1] = lengths
+        order = multikey_quicksort(tokens)
 
-    def longest_shared(self) -> np.ndarray:
-        """For each string, its longest prefix that another string starts with."""
-        return np.maximum(self.common, np.roll(self.common, -1))[self.rank]
+        ordered = tokens[order].view(np.uint8)
+        differs = ordered[1:] != ordered[:-1]
+        is_new = differs.any(axis=1)
+        common = np.minimum(differs.argmax(axis=1), np.minimum(lengths[order[1:]], lengths[order[:-1]]))
+        rank = np.empty(len(strings), np.int64)
+        rank[order] = offsets_of(is_new)
+        return cls(lengths, rank, np.append(0, common[is_new]))
 
     def groups(self, length: int, strings: np.ndarray) -> np.ndarray:
-        """Numbers that are equal for those of ``strings`` that have ``length`` leading bytes in common."""
+        """Numbers that are equal for those of ``strings`` that start with the same ``length`` bytes."""
         return np.cumsum(self.common < length)[self.rank[strings]]
 
 
@@ -122,14 +123,23 @@ def repeated_extents(
     suffix without such a window.
     """
     forward, backward = SortedStrings.of(suffixes), SortedStrings.of(befores)
-    most_after, most_before = forward.longest_shared(), backward.longest_shared()
+    contents = forward.rank << 32 | backward.rank
+    # Suffixes that tie in both orders share all their windows, so one can stand for them below.
+    distinct = np.unique(contents, return_index=True)[1]
+    rivals = distinct[_occur_twice(forward.groups(anchor, distinct))]
+
     before, after = np.zeros((2, len(suffixes)), np.int64)
     for behind in range(window - anchor + 1):
         ahead = window - behind
-        possible = np.flatnonzero((most_after >= ahead) & (most_before >= behind))
-        windows = forward.groups(ahead, possible) << 32 | backward.groups(behind, possible)
-        _, kinds, counts = np.unique(windows, return_inverse=True, return_counts=True)
-        repeated = possible[counts[kinds] > 1]
+        holders = rivals[(forward.lengths[rivals] >= ahead) & (backward.lengths[rivals] >= behind)]
+        windows = forward.groups(ahead, holders) << 32 | backward.groups(behind, holders)
+        repeated = holders[_occur_twice(windows)]
         before[repeated] = behind
         after[repeated] = np.maximum(after[repeated], ahead)
-    return before, after
+    tied = _occur_twice(contents)
+    return np.where(tied, backward.lengths, before), np.where(tied, forward.lengths, after)
+
+
+def _occur_twice(values: np.ndarray) -> np.ndarray:
+    _, kinds, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[kinds] > 1

@@ -102,8 +102,8 @@ def write_token_files(
     # One number per task comes back, and goes out again as that file's first position.
     totals = sorted(segments.groupBy("file").agg(F.sum("n_tokens")).collect())
     starts = list(accumulate((tokens for _, tokens in totals), initial=0))[:-1]
-    files = pa.table({"file": pa.array([file for file, _ in totals], "int32"), "start": pa.array(starts, "int64")})
-    index = segments.join(F.broadcast(spark.createDataFrame(files)), "file")
+    files = {"file": pa.array([file for file, _ in totals], "int32"), "start": pa.array(starts, "int64")}
+    index = segments.join(F.broadcast(spark.createDataFrame(pa.table(files))), "file")
     store(index.withColumn("first_token", F.expr("start + first_token")).drop("start"), f"{folder}/index")
 
 
@@ -122,7 +122,8 @@ def _write_file(
         for chunk in chain([first], pending):
             ids, offsets = text_encoder(definition.value).encode(chunk["text"])
             tokens = np.insert(ids, offsets[1:], end_id)
-            sizes.append(sink.write(Segment.encode(chunk["doc_id"], offsets + np.arange(len(offsets)), tokens)))
+            segment = Segment.encode(chunk["doc_id"], offsets + np.arange(len(offsets)), tokens)
+            sizes.append(sink.write(segment))
             counts.append(len(tokens))
     system.move(draft, path)
     yield pa.record_batch(
