@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ from wikisift.llm.queries import PIECE_MODEL_FILE, tokenizer_path
 from wikisift.llm.repeats import with_repeats_removed
 from wikisift.llm.sentence_pieces import PieceModel, with_pieces
 from wikisift.llm.simhash import drop_near_duplicates
-from wikisift.sources.scratch import discard
+from wikisift.operators.skew import quoted
+from wikisift.session import build_session
+from wikisift.sources.scratch import discard, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +44,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, and cut the benchmark passages out of those with only a few."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return _revised(docs, lambda texts: _cleaned(with_contamination(texts, benchmark).where("NOT contaminated")))
+
+    def decontaminated(texts: DataFrame) -> DataFrame:
+        return _cleaned(with_contamination(texts, benchmark).where("NOT contaminated"))
+
+    return _revised(docs, decontaminated)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,9 +87,8 @@ def _revised(docs: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataF
     ``n_chars`` is brought up to date where a text changed.
     """
     others, length = unused_name(), unused_name()
-    names = [f"`{name.replace('`', '``')}`" for name in docs.columns]
-    packed = F.struct(*(name for name in names if name != "`text`"))
-    revised = revise(docs.select("doc_id", "text", packed.alias(others), F.octet_length("text").alias(length)))
+    packed = F.struct(*(quoted(name) for name in docs.columns if name != "text")).alias(others)
+    revised = revise(docs.select("doc_id", "text", packed, F.octet_length("text").alias(length)))
 
     columns = {name: F.col(others)[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
@@ -90,3 +96,11 @@ def _revised(docs: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataF
         changed = F.octet_length("text") != F.col(length)
         columns["n_chars"] = F.when(changed, recounted).otherwise(columns["n_chars"])
     return revised.select(*(column.alias(name) for name, column in columns.items()))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a folder's documents into training tokens.")
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result, as Parquet")
+    options = parser.parse_args()
+    store(run(build_session("corpus-pipeline"), options.data_dir), options.output)
