@@ -45,6 +45,10 @@ def with_contamination(
     - ``contaminated``: some words are hit, and they make up ``max_hit_percent`` or more.
     - ``clean_text``: the text without its hit spans; unchanged, even if null, where there are none.
 
+    A null text has no words, and an empty benchmark hits nothing.
+    Each row is judged alone and whole, whatever its id, so repeated rows get equal results and no
+    rows give no rows. Of the caller's columns, only those with the new names are replaced.
+
     One automaton holds about ``automaton_words`` words, which bounds what is broadcast. A larger
     benchmark takes one pass over the documents per automaton, with the same result.
     """

@@ -180,9 +180,11 @@ def _count_batches(pending: dict[str, list]) -> Iterator[pa.RecordBatch]:
 def with_language(documents: DataFrame, filters: LanguageFilters, min_score: float = 0.25) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and whether the document is ``rejected``.
 
-    Ties go to the language that sorts first. A text without a letter is ``und`` with score 0, and
+    Ties go to the language that sorts first. A null or letterless text is ``und`` with score 0, and
     rejected; so is one in which no language reaches ``min_score``, but it keeps its best guess.
     Filters that know no language call every text ``und`` and reject only those without a letter.
+    Each row is judged alone and whole, whatever its id, so repeated rows get equal results and no
+    rows give no rows. Of the caller's columns, only those with the new names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(filters)
     identified = map_texts(

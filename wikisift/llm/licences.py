@@ -32,6 +32,9 @@ def with_licences(
     - ``licences``: all that were found, in alphabetical order; empty for none, as for a null text.
     - ``licence`` and ``dice``: the best match and its coefficient, or nulls. Ties go to the licence
       that sorts first.
+
+    Each row is judged alone and whole, whatever its id, so repeated rows get equal results and no
+    rows give no rows. Of the caller's columns, only those with the new names are replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and not above 1")

@@ -119,7 +119,9 @@ def train_quality_model(
 def with_quality_score(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that the text is of good quality.
 
-    A text without words has the zero vector, and gets the network's score for that.
+    A null text, or one without words, has the zero vector and gets the network's score for that.
+    Each row is judged alone and whole, whatever its id, so repeated rows get equal results and no
+    rows give no rows. Of the caller's columns, only those with the new names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -79,6 +79,9 @@ def with_quality_verdict(documents: DataFrame, rules: QualityRules = QualityRule
       share of its chunks outside their band. The last chunk overlaps so that it has the full size.
     - ``kept``, and otherwise the first ``reason``: ``too_short``, ``repeated_words``,
       ``repetitive``, ``incompressible`` or ``odd_chunks``. Null and empty texts are too short.
+
+    Each row is judged alone and whole, whatever its id, so repeated rows get equal results and no
+    rows give no rows. Of the caller's columns, only those with the new names are replaced.
     """
 
     def verdicts(chunk: pa.RecordBatch) -> zip:

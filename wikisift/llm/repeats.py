@@ -40,6 +40,8 @@ from wikisift.operators.skew import HotKeys, hot_keys, lookup, shuffle_partition
 from wikisift.sources.scratch import discard
 
 _SAMPLES_PER_BUCKET = 32
+# In a long run of one character, every byte is an anchor.
+_SUFFIXES_AT_ONCE = 20_000
 _KEY = ["id", "text_hash"]
 # A suffix of the document with this key. In periodic text it stands for all the equal ones that
 # follow it directly, the last of them ``stretch`` bytes on.
@@ -91,6 +93,8 @@ def with_repeats_removed(documents: DataFrame, min_bytes: int = 200, bucket_rows
     - ``kept``: the remaining bytes, which may hold parts of characters.
     - ``clean_text``: the remaining whole characters; the text itself, even if null, where none go.
 
+    A null text has no bytes. Rows with null or equal ids are separate documents, no rows give no
+    rows, and of the caller's columns only those with the names above are replaced.
     A task sorts about ``bucket_rows`` suffixes; the result does not depend on it.
     """
     if min_bytes < 8:
@@ -162,8 +166,9 @@ def _cut_suffixes(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Itera
         counts = chunk["unique"].value_lengths().fill_null(0).to_numpy()
         is_unique = np.zeros(len(data), bool)
         is_unique[chunk["unique"].flatten().to_numpy() + np.repeat(offsets[:-1], counts)] = True
-        if (shared := ~is_unique[anchors.positions]).any():
-            yield _suffix_rows(chunk, data.tobytes(), offsets, Anchors(*(column[shared] for column in anchors)))
+        text, shared = data.tobytes(), np.array(anchors)[:, ~is_unique[anchors.positions]]
+        for first in range(0, shared.shape[1], _SUFFIXES_AT_ONCE):
+            yield _suffix_rows(chunk, text, offsets, Anchors(*shared[:, first : first + _SUFFIXES_AT_ONCE]))
 
 
 def _suffix_rows(chunk: pa.RecordBatch, text: bytes, offsets: np.ndarray, anchors: Anchors) -> pa.RecordBatch:

@@ -112,7 +112,8 @@ def with_pieces(documents: DataFrame, model: PieceModel, dropout: float = 0.1, s
     Each candidate merge is skipped with probability ``dropout``. Another ``seed`` or ``doc_id`` gives
     another segmentation, and repeated rows get the same one. With a dropout of 0 the ids are the
     library's, except that a U+2581 in the text is spelled in bytes so as not to become a space.
-    Null and empty texts have no pieces.
+    Null and empty texts have no pieces, a null id is an id like any other, and no rows give no rows.
+    Of the caller's columns, only those with the new names are replaced.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")

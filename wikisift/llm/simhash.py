@@ -57,9 +57,11 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row.
 
-    Documents are linked if their fingerprints differ in at most ``max_distance`` bits; texts
-    without words are linked like any others. ``component_id`` is the least id that links lead to,
-    null if the whole group lacks ids. ``bucket_rows`` bounds the work of a task, not the result.
+    Documents are linked if their fingerprints differ in at most ``max_distance`` bits; null texts
+    and those without words are linked like any others. ``component_id`` is the least id that links
+    lead to, null if the whole group lacks ids. Repeated rows are copies, an equal id alone links
+    nothing, and no rows give no rows. Other columns are not read. ``bucket_rows`` bounds the work
+    of a task, not the result.
     """
     groups = _grouped(documents, shingle_words, max_distance, bucket_rows)
     return groups.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -70,7 +72,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of ``near_duplicate_groups``: the one with the least id.
 
-    Null ids come last, a hash of the text breaks ties, and of repeated rows one stays.
+    Null ids come last, a hash of the text breaks ties, and of repeated rows one stays. Null and
+    blank texts are all one group. The columns stay as they are, whatever their names.
     """
     key, copy = unused_name(), unused_name()
     groups = _grouped(documents, shingle_words, max_distance, bucket_rows)

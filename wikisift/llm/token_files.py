@@ -80,7 +80,8 @@ def write_token_files(
 
     Null ids come first, rows with the same id are ordered by a hash of their texts, and repeated
     rows are all written. A null or empty text is the end id alone; no documents give only an empty
-    index. A segment holds about ``segment_bytes`` of text.
+    index. Other columns are not read. A segment holds about ``segment_bytes`` of text, or one longer
+    text whole.
     """
     spark = documents.sparkSession
     if filesystem.list_names(spark, folder):
