@@ -1,7 +1,9 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-works on all that the stage before it kept. All but the last return the columns that they were given.
+works on all that the stage before it kept. All but the last return the columns that they were given,
+also where these have the names of an operator's results. Texts of any length are processed whole, a
+null in any column but ``text`` drops no row, and an empty table stays empty.
 """
 
 from argparse import ArgumentParser
@@ -23,26 +25,35 @@ from wikisift.sources.scratch import discard, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those in none of the languages that ``lang`` teaches.
+    """Drop null and letterless texts, and those in none of the languages that ``lang`` teaches.
 
-    A document whose own ``lang`` is null is judged like any other.
+    A document whose own ``lang`` is null is judged like any other, and repeated rows alike.
     """
     filters = train_language_filters(docs)
     return _revised(docs, lambda texts: with_language(texts, filters).where("NOT rejected"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies, once."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Of repeated rows one stays, null ids come last, and null and blank texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice; drop documents left blank by it."""
+    """Cut out every passage of 200 bytes or more that occurs twice; drop documents left blank by it.
+
+    Repeated rows repeat each other. A null or blank text has nothing to cut, and stays.
+    """
     return _revised(docs, lambda texts: _cleaned(with_repeats_removed(texts, min_bytes=200)))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut the benchmark passages out of those with only a few."""
+    """Drop contaminated documents, and cut the benchmark passages out of those with only a few.
+
+    A null or blank text has no words, and stays. Repeated rows are judged alike.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
 
     def decontaminated(texts: DataFrame) -> DataFrame:
@@ -52,7 +63,11 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put SentencePiece ids, sampled with merge dropout and checked by decoding, in place of the text."""
+    """Put SentencePiece ids, sampled with merge dropout and checked by decoding, in place of the text.
+
+    Every row stays; a null or empty text has no ids. Columns named ``piece_ids``, ``n_pieces`` or
+    ``lossless`` are replaced.
+    """
     return with_pieces(docs, PieceModel(tokenizer_path(PIECE_MODEL_FILE))).drop("text")
 
 
