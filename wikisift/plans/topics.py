@@ -111,7 +111,7 @@ def topic_review_queue(spark: SparkSession, data_dir: str, scope: ViewScope = RE
     """The 100 most read titles whose topic is doubtful and that nobody has reviewed."""
     reviews, pageviews = read_tables(spark, data_dir, "topic_reviews", "pageviews")
     model = read_vector_model(spark, data_dir)
-    return quality.review_queue(_listed_titles(spark, data_dir), reviews, pageviews, model, scope)
+    return quality.review_queue(_listed_titles(spark, data_dir), reviews, pageviews, model, scope=scope)
 
 
 def topic_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
