@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffles
 from wikisift.llm import queries
 from wikisift.llm.corpus import read_corpus_table
 from wikisift.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
@@ -75,13 +75,14 @@ def test_no_link_is_lost_however_crowded_the_buckets(spark, distance, bucket_row
     assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, distance))
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, as_if_large):
     a, b, c = (prose(name, 60) for name in "abc")
     rows = [(5, a), (3, a), (3, a), (None, a), (3, b), (None, c), (None, c), (8, None), (9, "")]
     docs = documents(spark, rows).withColumns({"key": F.lit(1), "fingerprint": F.lit(2), "leader": F.lit(3)})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept, [(*row, 1, 2, 3) for row in [(3, a), (3, b), (None, c), (8, None)]])
+    assert sum("text" in columns for columns, _ in shuffles(kept)) == 1
 
 
 def test_empty_table_has_no_groups(spark):

@@ -75,15 +75,16 @@ def drop_near_duplicates(
     Null ids come last, a hash of the text breaks ties, and of repeated rows one stays. Null and
     blank texts are all one group. The columns stay as they are, whatever their names.
     """
-    key, copy = unused_name(), unused_name()
+    # With the key in plain columns, the window and an inner join share one shuffle of the texts.
+    key, copy = {unused_name(): row_key()[field] for field in ("id", "text_hash")}, unused_name()
     groups = _grouped(documents, shingle_words, max_distance, bucket_rows)
-    leaders = groups.where("key = leader.key").select(F.col("key").alias(key)).distinct()
+    leaders = groups.where("key = leader.key").select("key.*").toDF(*key).distinct()
     return (
-        documents.withColumn(key, row_key())
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
+        documents.withColumns(key)
+        .withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy("doc_id")))
         .where(F.col(copy) == 1)
-        .join(leaders, key, "left_semi")
-        .drop(key, copy)
+        .join(leaders, list(key))
+        .drop(*key, copy)
     )
 
 
