@@ -212,7 +212,7 @@ def _repeated_spans(suffixes: DataFrame, lengths: _Lengths, bucket_rows: int) ->
 def _sample_splitters(keyed: DataFrame, rows: int, buckets: int) -> Broadcast:
     """Keys that cut the rows into about as many equal ranges: one short key per task of the sort."""
     stride = max(1, rows // (buckets * _SAMPLES_PER_BUCKET))
-    sample, size = stored(keyed.where(F.pmod(F.xxhash64("tie"), F.lit(stride)) == 0).select("key"))
+    sample, size = stored(keyed.where(F.pmod(F.xxhash64("tie"), F.lit(stride)) == 0).select("key").distinct())
     step = max(_SAMPLES_PER_BUCKET, size["rows"] // buckets)
     picked = sample.orderBy("key").withColumn("place", F.monotonically_increasing_id() % step)
     splitters = sorted({bytes(row.key) for row in picked.where(F.col("place") == step - 1).collect()})
