@@ -25,7 +25,8 @@ def test_held_out_languages_are_predicted(spark, small_wiki):
     assert (result.lang_pred == result.lang)[result.held_out].mean() > 0.99
 
 
-def test_scores_are_the_share_of_ngrams_that_the_best_language_has(spark):
+def test_scores_are_the_share_of_ngrams_that_the_best_language_has(spark, monkeypatch):
+    monkeypatch.setattr("wikisift.llm.language_id._POSITIONS_AT_ONCE", 17)
     rows = [(prose(0, 40, lang), lang) for lang in SYLLABLES] + [("only here", None), (None, "aa")]
     filters = train_language_filters(labelled(spark, rows), min_ratio=0)
     texts = [prose(n, 5, lang).title() for lang in SYLLABLES for n in range(5)] + ["only here"]

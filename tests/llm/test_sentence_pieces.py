@@ -70,6 +70,13 @@ def test_agendas_match_a_search_for_the_best_candidate_at_every_step(lengths, dr
     assert symbols[symbols != GONE].tolist() == expected
 
 
+def test_a_text_is_segmented_alike_alone_and_across_blocks(model, monkeypatch):
+    texts, keys = pa.array([prose(n, 40) + "🧪" for n in range(3)]), np.arange(3, dtype=np.uint64)
+    alone = [model.encode(texts[n : n + 1], keys[n : n + 1], 0.3)[0].as_py() for n in range(3)]
+    monkeypatch.setattr("wikisift.llm.sentence_pieces._WORDS_AT_ONCE", 7)
+    assert model.encode(texts, keys, 0.3).to_pylist() == alone
+
+
 def test_candidates_are_skipped_at_the_asked_rate():
     keys = np.arange(100_000, dtype=np.uint64)
     assert is_skipped(keys, keys % 7, 0.1).mean() == pytest.approx(0.1, abs=0.005)

@@ -41,6 +41,11 @@ def positions_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def owners(offsets: np.ndarray, start: int, end: int) -> np.ndarray:
+    """For each position from ``start`` up to ``end``, the number of the run that it lies in."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(np.clip(offsets, start, end)))
+
+
 def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

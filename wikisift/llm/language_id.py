@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wikisift.llm.arrays import GOLDEN, mix, offsets_of
+from wikisift.llm.arrays import GOLDEN, mix, offsets_of, owners
 from wikisift.llm.batches import chunks, map_texts, prepare_workers
 from wikisift.llm.corpus import stored, whole_text
 
@@ -28,6 +28,7 @@ MAX_LANGUAGES = 512
 
 _PROBES = 2
 _GAP = ord(" ")
+_POSITIONS_AT_ONCE = 1 << 19
 _NGRAMS_HELD = 1 << 21
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
@@ -56,15 +57,19 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ngrams(codes: np.ndarray, offsets: np.ndarray, orders: Sequence[int]) -> Iterator[tuple]:
-    """For each order, the hash of the n-gram at every position, and whether it lies within one text."""
-    symbols = mix(codes.astype(np.uint64))
-    hashes, inside = symbols.copy(), np.ones(len(codes), bool)
-    for order in range(1, max(orders) + 1):
-        if order in orders:
-            yield hashes, inside
-        hashes *= GOLDEN
-        hashes[:-order] += symbols[order:]
-        inside[np.maximum(offsets[1:] - order, offsets[:-1])] = False
+    """By block of positions and order: the n-grams' hashes, their texts, and which end within those."""
+    longest = max(orders)
+    for start in range(0, len(codes), _POSITIONS_AT_ONCE):
+        size = min(_POSITIONS_AT_ONCE, len(codes) - start)
+        symbols = mix(np.pad(codes[start : start + size + longest], (0, longest)).astype(np.uint64))
+        rows = owners(offsets, start, start + size)
+        room = offsets[1:].take(rows) - np.arange(start, start + size)
+        hashes = np.zeros(size, np.uint64)
+        for order in range(1, longest + 1):
+            hashes *= GOLDEN
+            hashes += symbols[order - 1 : order - 1 + size]
+            if order in orders:
+                yield hashes, rows, room >= order
 
 
 @dataclass(frozen=True)
@@ -79,17 +84,16 @@ class LanguageFilters:
     def identify(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's best language and the corrected share of its n-grams that this one has."""
         codes, offsets = _letters(texts)
-        bins = np.repeat(256 * np.arange(len(texts)), np.diff(offsets))
-        hits, totals = np.zeros((len(texts), len(self.cells), 8)), np.zeros(len(texts))
-        for order, (hashes, inside) in zip(self.orders, _ngrams(codes, offsets, self.orders)):
-            totals += np.maximum(np.diff(offsets) - order + 1, 0)
+        totals = sum(np.maximum(np.diff(offsets) - order + 1, 0) for order in self.orders)
+        mask_counts = np.zeros((len(texts), len(self.cells), 256))
+        for hashes, numbers, inside in _ngrams(codes, offsets, self.orders):
             probes = [(hashes >> 32 * n & self.cells.shape[1] - 1).view(np.int64) for n in range(_PROBES)]
             for row, cells in enumerate(self.cells):
                 masks = np.bitwise_and.reduce([cells.take(probe) for probe in probes]) * inside
-                by_mask = np.bincount(bins + masks, minlength=256 * len(texts)).reshape(-1, 256)
-                hits[:, row] += by_mask @ _BITS_OF_BYTE
+                mask_counts[:, row] += np.bincount(256 * numbers + masks, minlength=256 * len(texts)).reshape(-1, 256)
 
-        shares = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(totals, 1)[:, None]
+        hits = (mask_counts @ _BITS_OF_BYTE).reshape(len(texts), -1)[:, : len(self.languages)]
+        shares = hits / np.maximum(totals, 1)[:, None]
         corrected = (shares - self.false_positive_rates) / np.maximum(1 - self.false_positive_rates, 1e-9)
         # A last candidate wins only for texts without a letter, or if there is no other.
         has_letter = np.logical_or.reduceat(_alphabet()[1].take(codes), offsets[:-1])
@@ -151,7 +155,7 @@ def _count_ngrams(orders: Sequence[int], batches: Iterator[pa.RecordBatch]) -> I
     for chunk in chunks(batch.sort_by("lang") for batch in batches):
         for language in chunk["lang"].unique().to_pylist():
             texts = chunk["text"].filter(pc.equal(chunk["lang"], language))
-            for hashes, inside in _ngrams(*_letters(texts), orders):
+            for hashes, _, inside in _ngrams(*_letters(texts), orders):
                 pending[language].append(np.unique(hashes[inside], return_counts=True))
                 held += len(pending[language][-1][0])
         if held > _NGRAMS_HELD:

@@ -18,7 +18,6 @@ GONE = -1
 
 # Words are padded to the next of these lengths and merged side by side; longer ones one by one.
 _WIDTHS = (2, 3, 4, 6, 8, 11, 16, 32, 64)
-_SYMBOLS_AT_ONCE = 1 << 18
 _COLUMN_BITS = 6
 _PIECE_BITS = 24
 _NO_CANDIDATE = 1 << 62
@@ -54,9 +53,8 @@ def merge_words(
     """
     starts, lengths = edges[:-1], np.diff(edges)
     for shorter, width in zip((1, *_WIDTHS), _WIDTHS):
-        of_width = np.flatnonzero((lengths > shorter) & (lengths <= width))
-        for first in range(0, len(of_width), _SYMBOLS_AT_ONCE // width):
-            chosen = of_width[first : first + _SYMBOLS_AT_ONCE // width]
+        chosen = np.flatnonzero((lengths > shorter) & (lengths <= width))
+        if len(chosen):
             columns = np.arange(width + 1)[:, None]
             inside = columns < lengths[chosen]
             places = (starts[chosen] + columns)[inside]

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wikisift.llm.arrays import GOLDEN, as_lists, flat_bytes, offsets_of, positions_within
+from wikisift.llm.arrays import GOLDEN, as_lists, flat_bytes, offsets_of, owners
 from wikisift.llm.batches import map_texts, prepare_workers
 from wikisift.llm.corpus import whole_text
 from wikisift.llm.merge_agenda import GONE, MergeTable, merge_words
 
 _SPACE_MARK = "▁"
+_WORDS_AT_ONCE = 1 << 16
 # A model must encode this as the library does and get it back unchanged.
 _PROBE = " The ﬁrst  unsegmentable Wörter,\tnumbered 2025 \U0001f9ea\n"
 
@@ -62,28 +63,44 @@ class PieceModel:
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The ids of each text; ``keys`` holds their unsigned 64-bit dropout keys."""
         marked = [self._prefix + text if text else "" for text in texts.to_pylist()]
-        lengths = np.array(list(map(len, marked)))
-        offsets = offsets_of(lengths)
+        offsets = offsets_of(list(map(len, marked)))
         codes = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4")
-        symbols = self._character_ids.take(codes).astype(np.int64)
-
-        # No merge reaches across two characters that no piece has side by side.
+        all_edges = self._word_edges(codes, offsets)
+        first_keys = keys - offsets[:-1].view(np.uint64) * GOLDEN
+
+        ids, counts = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
+        for first in range(0, len(all_edges) - 1, _WORDS_AT_ONCE):
+            edges = all_edges[first : first + _WORDS_AT_ONCE + 1]
+            start, end = edges[0], edges[-1]
+            rows = owners(offsets, start, end)
+            # A character's key follows from that of its text and its place in it.
+            place_keys = first_keys.take(rows) + np.arange(start, end, dtype=np.uint64) * GOLDEN
+            symbols = self._character_ids.take(codes[start:end]).astype(np.int64)
+            merge_words(symbols, edges - start, place_keys, self._merges, dropout)
+            found, places = self._with_byte_fallback(symbols, codes[start:end])
+            ids.append(found.astype(np.int32))
+            counts += np.bincount(rows.take(places), minlength=len(texts))
+        return as_lists(offsets_of(counts), np.concatenate(ids))
+
+    def _word_edges(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """No merge reaches across two texts, or two characters that no piece has side by side."""
         low_bytes = codes.astype(np.uint8).astype(np.uint16)
         is_edge = np.ones(len(codes) + 1, bool)
-        is_edge[1:-1] = ~self._may_join.take(low_bytes[:-1] << 8 | low_bytes[1:])
+        is_edge[1:-1] = ~self._may_join[low_bytes[:-1] << 8 | low_bytes[1:]]
         is_edge[offsets] = True
-        place_keys = np.repeat(keys, lengths) + positions_within(lengths).view(np.uint64) * GOLDEN
-        merge_words(symbols, np.flatnonzero(is_edge), place_keys, self._merges, dropout)
+        return np.flatnonzero(is_edge)
 
+    def _with_byte_fallback(self, symbols: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that merging left and their places, with unknown characters spelled in bytes."""
         places = np.flatnonzero(symbols != GONE)
-        ids, offsets = symbols[places], np.searchsorted(places, offsets)
+        ids = symbols.take(places)
         if len(unknown := np.flatnonzero(ids == self._unknown)):
             spelled = [chr(code).encode() for code in codes[places[unknown]].tolist()]
             counts = np.ones(len(ids), np.int64)
             counts[unknown] = list(map(len, spelled))
-            ids, offsets = np.repeat(ids, counts), offsets_of(counts)[offsets]
+            ids, places = np.repeat(ids, counts), np.repeat(places, counts)
             ids[ids == self._unknown] = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
-        return as_lists(offsets, ids.astype(np.int32))
+        return ids, places
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The UTF-8 bytes that each list of ids stands for."""

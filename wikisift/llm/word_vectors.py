@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikisift.llm.arrays import hashed_words
+from wikisift.llm.arrays import hashed_words, owners
 from wikisift.llm.batches import chunks, prepare_workers
 from wikisift.llm.corpus import whole_text
 
@@ -92,7 +92,7 @@ def _add_contexts(sums: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, win
     rows, dimensions = sums.shape
     cells = sums.reshape(-1)
     row_starts = _rows_of(hashes, rows).astype(np.int64) * dimensions
-    texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    texts = owners(offsets, 0, len(hashes))
     for field in _ENTRY_FIELDS:
         bits = (hashes >> 16 * field & 0xFFFF).view(np.int64)
         places, signs = (bits >> 1) % dimensions, (bits & 1) * 2 - 1
