@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -12,16 +13,24 @@ from wikisift.llm.licences import with_licences
 
 
 def bigrams(text):
-    words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-    return set(zip(words, words[1:]))
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+
+
+def stretches(sequence, vocabulary, openings):
+    marks = "".join("o" if pair in openings else "k" if pair in vocabulary else "-" for pair in sequence)
+    for pattern in ("o[ok]*", "o(?:-{0,4}[ok])*"):
+        yield from (sequence[run.start() : run.end()] for run in re.finditer(pattern, marks))
 
 
 def brute_force(rows, templates, threshold):
     """Every passage against every template, without any pruning."""
-    prepared = [(bigrams(template.text), template.licence) for template in templates]
+    prepared = [(set(bigrams(template.text)), template.licence) for template in templates]
+    vocabulary = set().union(*(pairs for pairs, _ in prepared))
+    openings = {bigrams(template.text)[0] for template in templates}
     for doc_id, text in rows:
         text = text or ""
-        passages = filter(None, map(bigrams, {text, *text.split("\n"), *re.split(r"\n[^\w\n]*\n", text)}))
+        parts = map(bigrams, {text, *text.split("\n"), *re.split(r"\n[^\w\n]*\n", text)})
+        passages = map(set, filter(None, [*parts, *stretches(bigrams(text), vocabulary, openings)]))
         best = [min((-2 * len(a & b) / (len(a) + len(b)), name) for b, name in prepared) for a in passages]
         found = sorted(match for match in best if -match[0] >= threshold)
         top = (found[0][1], -found[0][0]) if found else (None, None)
@@ -61,6 +70,26 @@ def test_each_template_is_recognised_as_a_comment_inside_a_document(spark):
     assert found == [(template.licence, 1) for template in DEFAULT_TEMPLATES]
 
 
+@pytest.mark.parametrize("separator", [" ", "\n"])
+def test_each_template_is_recognised_where_no_blank_line_sets_it_off(spark, separator):
+    texts = [separator.join([prose(1, 300), template.text, prose(2, 300)]) for template in DEFAULT_TEMPLATES]
+    result = by_id(with_licences(documents(spark, texts)))
+    found = [(result[n].licence, result[n].dice) for n in range(len(texts))]
+    assert found == [(template.licence, 1) for template in DEFAULT_TEMPLATES]
+
+
+def test_notices_within_a_line_are_found_but_a_bare_name_is_not(spark):
+    filler = prose(1, 40).replace("\n", " ")
+    wordings = [
+        "All rights reserved. Released under the MIT License.",
+        "This is free and quite unencumbered software released into the public domain.",
+        "The GNU General Public License, version 3, came out in 2007.",
+    ]
+    result = with_licences(documents(spark, [f"{filler} {wording} {filler}" for wording in wordings]))
+    expected = [(0, ["LicenseRef-All-Rights-Reserved", "MIT"]), (1, ["Unlicense"]), (2, [])]
+    assert_rows(result.select("doc_id", "licences"), expected)
+
+
 def test_own_templates_ties_and_several_licences(spark):
     templates = [Template("B", "free to use"), Template("A", "Free, to use!"), Template("C", "no use at all")]
     docs = documents(spark, ["free to use\nno use at all here", "free", None])

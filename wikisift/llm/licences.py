@@ -3,11 +3,13 @@
 A passage with the bigrams A matches a template with the bigrams T if 2 |A ∩ T| / (|A| + |T|)
 reaches a threshold. The overlap can exceed neither |T| nor the number of the passage's bigrams
 that any template has, so sizes alone rule out nearly all passages, and most templates for the
-rest. The templates are constants of the plan: nothing is joined or shuffled.
+rest. Nor can it exceed the overlap of the whole text, so most texts are never cut into passages.
+The templates are constants of the plan: nothing is joined or shuffled.
 """
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +21,17 @@ from wikisift.llm.licence_templates import DEFAULT_TEMPLATES, Template
 _COPYRIGHT_HOLDER = r"\n[^\p{L}\n]{0,8}(?:copyright|\(c\)|©) ?(?:\(c\)|©|\d{4}).{0,120}?(?=all rights|\. |\r?\n)"
 _NOT_A_WORD = r"[^a-z0-9\n\p{L}\p{N}]+"
 _TEMPLATES = "array<struct<licence: string, bigrams: array<bigint>>>"
+# Unbroken stretches tell neighbouring notices apart; the others bridge up to three changed words.
+_STRETCH_GAPS = (0, 4)
 
 
 def with_licences(
     documents: DataFrame, templates: Sequence[Template] = DEFAULT_TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """Add the licences that a text's lines, its paragraphs or the whole of it match.
+    """Add the licences that a text's lines, its paragraphs, its stretches or the whole of it match.
 
+    A stretch is a run of template wording, wherever it lies, from the first two words with which
+    any template opens. So a notice is found within a line, but the bare name of a licence is not.
     Case, punctuation, the spelling of "licence" and statements of the copyright holder are
     ignored. Each passage counts for its best template only.
 
@@ -38,42 +44,103 @@ def with_licences(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and not above 1")
-    prepared = _prepared(documents.sparkSession, templates)
-    table = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES)
-    vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"]})
 
-    def dice(overlap: Column, size: Column, other_size: Column) -> Column:
-        return F.try_divide(2 * overlap, size + other_size)
+    def findings(matches: Column) -> Column:
+        return F.struct(
+            F.array_min(matches).licence.alias("licence"),
+            (-F.array_min(matches).loss).alias("dice"),
+            F.coalesce(F.array_sort(F.array_distinct(matches.licence)), F.array()).alias("licences"),
+        )
 
-    def best_match(size: Column, known: Column) -> Column:
-        """For a passage of ``size`` distinct bigrams, of which ``known`` occur in templates."""
+    scan = _Scan(_prepared(documents.sparkSession, templates), threshold)
+    return with_fields(documents, _let(_let(_normalised(whole_text()), scan.matches), findings))
 
-        def is_within_bounds(template: Column) -> Column:
-            own_size = F.size(template.bigrams)
-            return dice(F.least(F.size(known), own_size), size, own_size) >= threshold
 
-        def match(template: Column) -> Column:
-            overlap = F.size(F.array_intersect(template.bigrams, known))
-            loss = -dice(overlap, size, F.size(template.bigrams))
-            return F.struct(loss.alias("loss"), template.licence.alias("licence"))
+class _Scan:
+    """Builds the expressions that compare a text with the prepared templates."""
 
-        candidates = F.filter(table, is_within_bounds)
-        could_match = dice(F.size(known), size, F.size(known)) >= threshold
-        return F.when(could_match, F.array_min(F.transform(candidates, match)))
+    def __init__(self, templates: list[dict], threshold: float):
+        distinct = [template | {"bigrams": sorted(set(template["bigrams"]))} for template in templates]
+        self._templates = F.from_json(F.lit(json.dumps(distinct)), _TEMPLATES)
+        self._vocabulary = sorted({bigram for template in templates for bigram in template["bigrams"]})
+        self._openings = sorted({bigram for template in templates for bigram in template["bigrams"][:1]})
+        self._threshold = threshold
 
-    def scan(bigrams: Column) -> Column:
-        known = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
-        return _let(known, lambda known: best_match(F.size(bigrams), known))
+    def matches(self, text: Column) -> Column:
+        """``(loss, licence)`` for the passages of a normalised text that match; null if none can."""
+
+        def from_bigrams(bigrams: Column) -> Column:
+            places = F.transform(bigrams, lambda bigram, index: F.when(self._is_known(bigram), index + 1))
+            return _let(F.array_compact(places), partial(from_places, bigrams))
+
+        def from_places(bigrams: Column, places: Column) -> Column:
+            known = F.array_distinct(F.transform(places, lambda place: F.element_at(bigrams, place)))
+            stretches = (self._stretches(bigrams, places, gap) for gap in _STRETCH_GAPS)
+            passages = F.concat(F.transform(_lines_and_paragraphs(text), _bigrams), F.array(bigrams), *stretches)
+            return F.when(F.size(places) > 0, _let(_let(known, self._candidates), partial(compared, passages)))
+
+        def compared(passages: Column, candidates: Column) -> Column:
+            best = F.transform(passages, lambda passage: self._best_match(passage, candidates))
+            return F.when(F.size(candidates) > 0, F.filter(best, lambda match: -match.loss >= self._threshold))
+
+        return _let(_bigrams(text), from_bigrams)
+
+    def _is_known(self, bigram: Column) -> Column:
+        return bigram.isin(self._vocabulary)
+
+    def _candidates(self, known: Column) -> Column:
+        """The templates that some passage could match, if the whole text has these ``known`` bigrams."""
+
+        def is_possible(template: Column) -> Column:
+            def suffices(overlap: Column) -> Column:
+                return _dice(overlap, overlap, F.size(template.bigrams)) >= self._threshold
+
+            return suffices(F.size(known)) & _let(F.size(F.array_intersect(known, template.bigrams)), suffices)
+
+        return F.filter(self._templates, is_possible)
+
+    def _stretches(self, bigrams: Column, places: Column, gap: int) -> Column:
+        """The runs of ``bigrams`` with at most ``gap`` unknown ones in a row, each from its first opening."""
+
+        def edges(side: int) -> Column:
+            def is_edge(place: Column, index: Column) -> Column:
+                return F.coalesce(F.abs(F.get(places, index + side) - place) > gap + 1, F.lit(True))
+
+            return F.filter(places, is_edge)
+
+        def from_opening(run: Column) -> Column:
+            first = F.array_position(F.transform(run, lambda bigram: bigram.isin(self._openings)), True)
+            return _let(first.cast("int"), lambda first: F.when(first > 0, F.slice(run, first, F.size(run))))
+
+        runs = F.zip_with(edges(-1), edges(1), lambda start, end: F.slice(bigrams, start, end - start + 1))
+        return F.array_compact(F.transform(runs, from_opening))
+
+    def _best_match(self, passage: Column, candidates: Column) -> Column:
+        """The best of the candidates that are not ruled out by their size."""
+
+        def among(size: Column, known: Column) -> Column:
+            """For a passage of ``size`` distinct bigrams, of which ``known`` occur in templates."""
+
+            def is_within_bounds(template: Column) -> Column:
+                own_size = F.size(template.bigrams)
+                return _dice(F.least(F.size(known), own_size), size, own_size) >= self._threshold
+
+            def match(template: Column) -> Column:
+                overlap = F.size(F.array_intersect(template.bigrams, known))
+                loss = -_dice(overlap, size, F.size(template.bigrams))
+                return F.struct(loss.alias("loss"), template.licence.alias("licence"))
+
+            could_match = _dice(F.size(known), size, F.size(known)) >= self._threshold
+            return F.when(could_match, F.array_min(F.transform(F.filter(candidates, is_within_bounds), match)))
+
+        def from_distinct(bigrams: Column) -> Column:
+            return _let(F.filter(bigrams, self._is_known), partial(among, F.size(bigrams)))
+
+        return _let(F.array_distinct(passage), from_distinct)
 
-    def findings(matches: Column) -> Column:
-        return F.struct(
-            F.array_min(matches).licence.alias("licence"),
-            (-F.array_min(matches).loss).alias("dice"),
-            F.array_sort(F.array_distinct(matches.licence)).alias("licences"),
-        )
 
-    best = F.transform(_let(_normalised(whole_text()), _passages), lambda text: _let(_bigrams(text), scan))
-    return with_fields(documents, _let(F.filter(best, lambda match: -match.loss >= threshold), findings))
+def _dice(overlap: Column, size: Column, other_size: Column) -> Column:
+    return F.try_divide(2 * overlap, size + other_size)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -90,17 +157,16 @@ def _normalised(text: Column) -> Column:
     return words
 
 
-def _passages(text: Column) -> Column:
-    """The distinct lines and paragraphs of a normalised text, and the text itself."""
-    return F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, "\n\n"), F.array(text)))
+def _lines_and_paragraphs(text: Column) -> Column:
+    return F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, "\n\n")))
 
 
 def _bigrams(passage: Column) -> Column:
-    """The distinct 64-bit hashes of a normalised passage's word bigrams."""
+    """The 64-bit hashes of a normalised passage's word bigrams, in order."""
 
     def hashes(words: Column) -> Column:
         seconds = F.slice(words, 2, F.size(words))
-        return F.array_distinct(F.transform(seconds, lambda word, place: F.xxhash64(F.get(words, place), word)))
+        return F.transform(seconds, lambda word, place: F.xxhash64(F.get(words, place), word))
 
     return _let(F.array_remove(F.split(F.replace(passage, F.lit("\n"), F.lit(" ")), " "), ""), hashes)
 
