@@ -2,9 +2,11 @@ import random
 import re
 
 import duckdb
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose
 from tests.support import assert_rows, physical_plan
@@ -12,6 +14,7 @@ from wikisift.llm import queries
 from wikisift.llm.decontamination import with_contamination
 from wikisift.llm.sql import corpus_sql
 from wikisift.llm.suffix_automaton import SuffixAutomaton
+from wikisift.llm.window_filter import build_window_filter
 
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=12)
 
@@ -72,6 +75,30 @@ def test_odd_rows_match_brute_force_with_one_automaton_or_several(spark, automat
     assert_rows(result.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
+def test_large_benchmark_stores_only_suspects_and_changes_no_result(spark):
+    items = benchmark(spark, [(n, prose(n, 40)) for n in range(6)] + [(6, "Short ITEM")])
+    texts = [prose(f"clean {n}", 100) for n in range(200)] + [None, "", "a short-item!"]
+    texts += [f"{prose(n, 20).upper()} {prose('own', 50)} {prose(5 - n, 40)}" for n in range(6)]
+    docs = documents(spark, texts).withColumns({"n_hit": F.lit("mine"), "a.b c": F.col("doc_id")})
+
+    result, expected = with_contamination(docs, items, automaton_words=90), with_contamination(docs, items)
+    assert result.dtypes == expected.dtypes
+    assert by_id(result) == by_id(expected)
+    assert result.count() == len(texts)
+    assert 7 <= spark.read.parquet(*result.inputFiles()).count() < 20
+
+
+@pytest.mark.parametrize("max_bytes", [8, 256, 1 << 20])
+def test_window_filter_overlooks_nothing_however_full_it_is(spark, max_bytes):
+    items = [(n, prose(n, size, "bb")) for n, size in enumerate([1, 2, 12, 13, 14, 400])] + [(9, None)]
+    windows = build_window_filter(benchmark(spark, items), 13, max_bytes)
+    texts = [" ".join(["x", *words_of(text)[-13:]]).encode().upper().decode() for _, text in items[:-1]] + ["", "?!"]
+    sizes, suspected = windows.screen(pa.array(texts))
+    assert windows.cells.nbytes <= max_bytes
+    assert sizes.tolist() == [len(words_of(text)) for text in texts]
+    assert suspected.tolist() == [True] * 6 + [False] * 2
+
+
 def test_length_and_coverage_limits(spark):
     item = [f"w{n}" for n in range(20)]
     texts = [" ".join(item[:size] + ["x"] * rest) for size, rest in [(12, 0), (13, 247), (13, 248)]]

@@ -7,15 +7,17 @@ beyond ASCII, with A-Z in lower case.
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikisift.llm.batches import map_texts
-from wikisift.llm.corpus import stored, whole_text
+from wikisift.llm.corpus import stored, unused_name, whole_text
 from wikisift.llm.spans import SPANS, merged, span_lists, without
 from wikisift.llm.suffix_automaton import SuffixAutomaton
+from wikisift.llm.window_filter import WindowFilter, build_window_filter
 from wikisift.sources.scratch import discard
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -49,8 +51,9 @@ def with_contamination(
     Each row is judged alone and whole, whatever its id, so repeated rows get equal results and no
     rows give no rows. Of the caller's columns, only those with the new names are replaced.
 
-    One automaton holds about ``automaton_words`` words, which bounds what is broadcast. A larger
-    benchmark takes one pass over the documents per automaton, with the same result.
+    One automaton holds about ``automaton_words`` words, which bounds what is broadcast. With a
+    larger benchmark, the documents are read twice, and only those that a filter of all windows
+    suspects pass through each of its automata. The result is the same.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -61,13 +64,12 @@ def with_contamination(
             "item_ids": F.array().cast("array<string>"),
         }
     )
-    earlier = rows
-    for number, automaton in enumerate(_automata(benchmark, window, automaton_words)):
-        if number:
-            rows, _ = stored(rows)
-            discard(earlier)
-            earlier = rows
-        rows = _add_hits(rows, automaton)
+    automata = _automata(benchmark, window, automaton_words)
+    first, second = next(automata), next(automata, None)
+    if second is None:
+        rows = _add_hits(rows, first)
+    else:
+        rows = _add_hits_of_suspects(rows, chain([first, second], automata), build_window_filter(benchmark, window))
     covered = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_hit_percent * F.col("n_words"))
     return rows.withColumns({"contaminated": covered, "clean_text": F.coalesce("clean_text", "text")})
 
@@ -90,6 +92,19 @@ def _automata(benchmark: DataFrame, window: int, max_words: int) -> Iterator[Suf
     yield SuffixAutomaton(items, window)
 
 
+def _add_hits_of_suspects(rows: DataFrame, automata: Iterator[SuffixAutomaton], windows: WindowFilter) -> DataFrame:
+    """Add the hits of many automata. Only the rows that may have one are stored between the passes."""
+    shared, suspected = rows.sparkSession.sparkContext.broadcast(windows), unused_name()
+    screened = map_texts(rows, lambda chunk: shared.value.screen(chunk["text"]), f"n_words bigint, {suspected} boolean")
+    suspects = screened.where(suspected)
+    for automaton in automata:
+        scanned, _ = stored(_add_hits(suspects, automaton))
+        discard(suspects)
+        suspects = scanned
+    no_hits = {"n_hit": F.lit(0).cast("bigint"), "clean_text": F.lit(None).cast("string")}
+    return screened.where(~F.col(suspected)).withColumns(no_hits).unionByName(suspects).drop(suspected)
+
+
 def _add_hits(rows: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
     """Add the hits of one automaton to those that the rows have already."""
     shared = rows.sparkSession.sparkContext.broadcast(automaton)
