@@ -21,6 +21,7 @@ from wikisift.llm.batches import map_texts, prepare_workers
 from wikisift.llm.corpus import row_key, stored, unused_name
 from wikisift.operators.components import connected_components, least_linked
 from wikisift.operators.skew import lookup, spread
+from wikisift.sources.scratch import discard
 
 _SEED = 42
 _SHARED_BLOCKS = 3
@@ -103,6 +104,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, bucket
             "component", F.coalesce("component", "fingerprint")
         )
     )
+    discard(distinct, links)
     leaders, _ = stored(members.groupBy("component").agg(F.min("leader").alias("leader")))
     return lookup(prints, lookup(members.drop("leader"), leaders, "component"), "fingerprint")
 
@@ -125,20 +127,24 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 3, bucket_ro
         return pa.array(choices, pa.list_(pa.int64())).take(masks.indices)
 
     masks = F.lit(_block_masks(0, max_distance, _SHARED_BLOCKS)).cast("array<bigint>")
-    rows, settled = fingerprints, None
+    rows, settled, working_tables = fingerprints, None, []
     while rows is not None:
         bucketed = rows.select("fingerprint", F.explode(masks).alias("mask"))
         bucketed, rows = bucketed.withColumn("shared", F.expr("fingerprint & mask")), None
         crowded, size = stored(bucketed.groupBy(*_BUCKET).count().where(F.col("count") > bucket_rows))
+        working_tables.append(crowded)
         if size["rows"]:
             marked, _ = stored(lookup(bucketed, crowded, _BUCKET))
+            working_tables.append(marked)
             bucketed = marked.where("count IS NULL").drop("count")
             rows, masks = marked.where("count IS NOT NULL"), finer("mask")
         settled = bucketed if settled is None else settled.unionByName(bucketed)
 
     buckets = settled.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET)
     forests = buckets.mapInArrow(partial(_link_buckets, max_distance), "source bigint, target bigint")
-    return stored(forests.distinct())[0]
+    links, _ = stored(forests.distinct())
+    discard(*working_tables)
+    return links
 
 
 def _block_masks(fixed: int, max_distance: int, shared: int) -> list[int]:
