@@ -96,6 +96,18 @@ def test_page_tags_may_have_attributes_and_spaces_and_names_match_exactly(spark,
     assert dumps.preview_dump(spark, dump, 2).count() == 2
 
 
+def test_attribute_names_and_later_capitals_match_exactly(spark, tmp_path):
+    records = [
+        """<page><redirect title="A > B" Title='C' TITLE="D"/><PageRank>1</PageRank><Pagerank>2</Pagerank></page>""",
+        """<page><redirect Title="It's E"/><note Lang="X" lang="Y">Z="Z"></note><!-- <A B="C"> --></page>""",
+        f"<page>{'<other>Text</other>' * 100_000}<PageRank>3</PageRank></page>",
+    ]
+    schema = "redirect struct<_title: string>, PageRank int, note struct<_VALUE: string, _Lang: string>"
+    pages = dumps.read_pages(spark, write_chunk(tmp_path, "a", records), schema)
+    expected = [("A > B", 1, None, None), (None, None, 'Z="Z">', "X"), (None, 3, None, None)]
+    assert_rows(pages.select("redirect._title", "PageRank", "note.*"), expected)
+
+
 def test_pages_are_read_with_the_callers_schema_and_mode(spark, tmp_path):
     dump = write_chunk(tmp_path, "a", [FULL_PAGE, page("B", extra="<Rank>1.5</Rank><rank>2</rank>"), page("&")])
     schema = "title string, Rank double, redirect struct<_title: string>, revision array<struct<id: bigint>>"

@@ -24,9 +24,14 @@ _ELEMENT_TYPES = {
 _REVISION_ELEMENTS = (
     "id", "parentid", "timestamp", "comment", "contributor", "model", "format", "text", "sha1",
 )
-# Spark would match element names in any case. Writing the first capital of a name four times, in
-# tags and schemas alike, keeps <Title> from passing for <title>. Literal sections are stepped over.
-_FIRST_CAPITAL = r"(?s)<(?:(!\[CDATA\[.*?(?:]]>|\z)|!--.*?(?:-->|\z))|(/?[a-z0-9_]*+)([A-Z]))"
+# Spark would match the names of elements and attributes in any case. Writing their capitals four
+# times, in tags and schemas alike, keeps <Title> from passing for <title>. Each match runs up to the
+# next such capital or to the end, stepping over attribute values, text and literal sections.
+_LITERAL_SECTION = r"<(?:!\[CDATA\[.*?(?:]]>|\z)|!--.*?(?:-->|\z)|[!?])"
+_NO_CAPITAL_OF_A_NAME = rf"""[^<>"'A-Z]++|(?:>|{_LITERAL_SECTION})[^<]*+|"[^"<]*+"|'[^'<]*+'|[^A-Z]"""
+_CAPITAL_IN_NAME = rf"(?s)((?:{_NO_CAPITAL_OF_A_NAME})*+)([A-Z]?)"
+# Spark's name for the text of an element that also has attributes.
+_OWN_TEXT = "_VALUE"
 _TIMESTAMP = r"^(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
 
 
@@ -111,12 +116,11 @@ def typed_fields(parsed: Column, schema: StructType) -> list[Column]:
 
 
 def _from_xml(xml: Column | str, schema: StructType | str) -> Column:
-    return F.from_xml(F.regexp_replace(xml, _FIRST_CAPITAL, "<$1$2$3$3$3$3"), schema, _OPTIONS)
+    return F.from_xml(F.regexp_replace(xml, _CAPITAL_IN_NAME, "$1$2$2$2$2"), schema, _OPTIONS)
 
 
 def _marked(name: str) -> str:
-    is_attribute = name.startswith("_")
-    return name if is_attribute else re.sub("^([a-z0-9_]*)([A-Z])", r"\1\2\2\2\2", name)
+    return name if name == _OWN_TEXT else re.sub("([A-Z])", r"\1\1\1\1", name)
 
 
 def _as_text(kind: DataType) -> DataType:
