@@ -90,6 +90,11 @@ def test_notices_within_a_line_are_found_but_a_bare_name_is_not(spark):
     assert_rows(result.select("doc_id", "licences"), expected)
 
 
+def test_notice_at_the_end_of_a_very_long_line_full_of_template_wording(spark):
+    text = " ".join(f"some of the word{n} went by" for n in range(100_000)) + " released under the MIT License"
+    assert_rows(with_licences(documents(spark, [text])).select("licences", "dice"), [(["MIT"], 1.0)])
+
+
 def test_own_templates_ties_and_several_licences(spark):
     templates = [Template("B", "free to use"), Template("A", "Free, to use!"), Template("C", "no use at all")]
     docs = documents(spark, ["free to use\nno use at all here", "free", None])
