@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose
 from tests.support import assert_rows, physical_plan
-from wikisift.llm import queries
+from wikisift.llm import decontamination, queries
 from wikisift.llm.decontamination import with_contamination
 from wikisift.llm.sql import corpus_sql
 from wikisift.llm.suffix_automaton import SuffixAutomaton
-from wikisift.llm.window_filter import build_window_filter
+from wikisift.llm.window_filter import build_window_filter, list_windows
 
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=12)
 
@@ -91,12 +91,39 @@ def test_large_benchmark_stores_only_suspects_and_changes_no_result(spark):
 @pytest.mark.parametrize("max_bytes", [8, 256, 1 << 20])
 def test_window_filter_overlooks_nothing_however_full_it_is(spark, max_bytes):
     items = [(n, prose(n, size, "bb")) for n, size in enumerate([1, 2, 12, 13, 14, 400])] + [(9, None)]
-    windows = build_window_filter(benchmark(spark, items), 13, max_bytes)
+    windows = build_window_filter(list_windows(benchmark(spark, items).withColumn("shard", F.lit(0)), 13), max_bytes)
     texts = [" ".join(["x", *words_of(text)[-13:]]).encode().upper().decode() for _, text in items[:-1]] + ["", "?!"]
     sizes, suspected = windows.screen(pa.array(texts))
     assert windows.cells.nbytes <= max_bytes
     assert sizes.tolist() == [len(words_of(text)) for text in texts]
-    assert suspected.tolist() == [True] * 6 + [False] * 2
+    runs = [{(run["start"], run["end"]) for run in runs} for runs in suspected.to_pylist()]
+    assert all((1, size) in found for size, found in zip(sizes[:6], runs))
+    assert runs[6:] == [set(), set()]
+
+
+def test_passage_of_many_documents_is_split_into_lanes_and_changes_no_result(spark, request, monkeypatch):
+    draw = random.Random(2)
+    items = [(n, " ".join(draw.choices("abcdef", k=draw.randint(2, 12)))) for n in range(30)]
+    items = benchmark(spark, [*items, (30, "the passage that everyone quotes")])
+    texts = [" ".join(draw.choices("abcdefg", k=30)) + n % 2 * " The passage that everyone quotes." for n in range(300)]
+    expected = by_id(with_contamination(documents(spark, texts), items, window=4))
+
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(decontamination, "_LANE_BYTES", 5000)
+    assert by_id(with_contamination(documents(spark, texts), items, window=4, automaton_words=40)) == expected
+
+
+@pytest.mark.parametrize("automaton_words", [100, 1])
+def test_run_of_another_item_does_not_lengthen_the_match_of_a_short_one(spark, automaton_words):
+    items = benchmark(spark, [(1, "c d"), (2, "a b c d e f")])
+    result = with_contamination(documents(spark, ["a b c d x"]), items, automaton_words=automaton_words)
+    assert_rows(result.select("n_hit", "longest_match", "item_ids"), [(2, 2, ["1"])])
+
+
+@pytest.mark.parametrize("texts", [[], ["nothing alike", None]])
+def test_sharded_benchmark_takes_documents_without_any_suspect(spark, texts):
+    result = with_contamination(documents(spark, texts), benchmark(spark, [(1, prose(1, 40))]), automaton_words=9)
+    assert_rows(result.select("clean_text", "n_hit", "item_ids"), [(text, 0, []) for text in texts])
 
 
 def test_length_and_coverage_limits(spark):

@@ -1,31 +1,42 @@
 """Finding and removing passages of benchmark items in training documents.
 
-The items become a suffix automaton, and the documents stream through it where they lie: they are
-never shuffled. Both are normalised alike: words are runs of ASCII letters, digits and characters
-beyond ASCII, with A-Z in lower case.
+The items become a suffix automaton, and the documents stream through it where they lie. Both are
+normalised alike: words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in
+lower case.
+
+A benchmark too large for one automaton is cut into shards, whose automata the tasks build. Hashes
+of the windows tell which excerpts of a document may match in which shard, and only those excerpts
+are sent there. Hashes only rule text out: every hit is found by an automaton.
 """
 
+import math
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wikisift.llm.batches import map_texts
 from wikisift.llm.corpus import stored, unused_name, whole_text
-from wikisift.llm.spans import SPANS, merged, span_lists, without
+from wikisift.llm.spans import SPANS, Span, merged, span_lists, without
 from wikisift.llm.suffix_automaton import SuffixAutomaton
-from wikisift.llm.window_filter import WindowFilter, build_window_filter
+from wikisift.llm.window_filter import SUSPECTED_RUNS, build_window_filter, list_windows
+from wikisift.operators.skew import fits_broadcast, lookup
 from wikisift.sources.scratch import discard
 
-_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+_WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = re.compile(_WORD_PATTERN.encode())
 _NORMAL_BYTES = bytes(byte if _WORD.match(bytes([byte])) else ord(" ") for byte in range(256)).lower()
-_COLUMNS = f"""
-    n_words bigint, n_hit bigint, hit_spans {SPANS}, longest_match bigint, item_ids array<string>,
-    clean_text string
-"""
+_HITS = f"hit_spans {SPANS}, longest_match bigint, item_ids array<string>"
+_COLUMNS = f"n_words bigint, n_hit bigint, {_HITS}, clean_text string"
+_PARCELS = "array<struct<shard: bigint, starts: array<bigint>, excerpts: binary>>"
+# A shard that is sent more than this is split into lanes, each with its own copy of the automaton.
+_LANE_BYTES = 16 << 20
+_PARCEL_BYTES = 128
 
 
 def with_contamination(
@@ -41,7 +52,7 @@ def with_contamination(
     of the document is hit if it lies in an occurrence of a window.
 
     - ``n_words``, ``n_hit``, and ``hit_spans``, the runs of hit words as word positions.
-    - ``longest_match``: the longest run of one item's words that ends with a window; else 0.
+    - ``longest_match``: the longest run of one item's words that holds a window of it; else 0.
     - ``item_ids``: the distinct ids of items whose windows occur, sorted as strings. An item
       without an id hits words but is not listed, and one without words has no window.
     - ``contaminated``: some words are hit, and they make up ``max_hit_percent`` or more.
@@ -51,25 +62,24 @@ def with_contamination(
     Each row is judged alone and whole, whatever its id, so repeated rows get equal results and no
     rows give no rows. Of the caller's columns, only those with the new names are replaced.
 
-    One automaton holds about ``automaton_words`` words, which bounds what is broadcast. With a
-    larger benchmark, the documents are read twice, and only those that a filter of all windows
-    suspects pass through each of its automata. The result is the same.
+    A benchmark is broadcast only if it is measured at ``automaton_words`` words or fewer. A larger
+    one is cut into shards of about that size, and the documents are then read twice, however many
+    shards there are. The result is the same.
     """
-    if window < 1:
-        raise ValueError("A window needs at least one word")
-    rows = documents.withColumns(
-        {
-            "hit_spans": F.array().cast(SPANS),
-            "longest_match": F.lit(0).cast("bigint"),
-            "item_ids": F.array().cast("array<string>"),
-        }
+    if window < 1 or automaton_words < 1:
+        raise ValueError("A window and an automaton need at least one word")
+    items = (
+        benchmark.select(F.col("item_id").cast("string"), whole_text())
+        .withColumn("words", F.regexp_count("text", F.lit(_WORD_PATTERN)))
+        .where("words > 0")
     )
-    automata = _automata(benchmark, window, automaton_words)
-    first, second = next(automata), next(automata, None)
-    if second is None:
-        rows = _add_hits(rows, first)
+    content = F.octet_length(F.concat_ws("", "item_id", "text"))
+    count, words, size = items.agg(F.count("*"), F.zeroifnull(F.sum("words")), F.sum(content)).first()
+    if words <= automaton_words and fits_broadcast(items.sparkSession, count, size):
+        rows = _scan_in_place(documents, _automaton(items.toArrow(), window))
     else:
-        rows = _add_hits_of_suspects(rows, chain([first, second], automata), build_window_filter(benchmark, window))
+        shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(words / automaton_words)))
+        rows = _scan_by_shard(documents, items.select("item_id", "text", shard.alias("shard")), window)
     covered = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_hit_percent * F.col("n_words"))
     return rows.withColumns({"contaminated": covered, "clean_text": F.coalesce("clean_text", "text")})
 
@@ -78,54 +88,130 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL_BYTES).split()
 
 
-def _automata(benchmark: DataFrame, window: int, max_words: int) -> Iterator[SuffixAutomaton]:
-    """Automata that hold all items between them; one at least."""
-    items, size = [], 0
-    for name, text in benchmark.select(F.col("item_id").cast("string"), whole_text()).toLocalIterator():
-        words = _words(text.encode())
-        if items and size + len(words) > max_words:
-            yield SuffixAutomaton(items, window)
-            items, size = [], 0
-        if words:
-            items.append((name, words))
-            size += len(words)
-    yield SuffixAutomaton(items, window)
-
-
-def _add_hits_of_suspects(rows: DataFrame, automata: Iterator[SuffixAutomaton], windows: WindowFilter) -> DataFrame:
-    """Add the hits of many automata. Only the rows that may have one are stored between the passes."""
-    shared, suspected = rows.sparkSession.sparkContext.broadcast(windows), unused_name()
-    screened = map_texts(rows, lambda chunk: shared.value.screen(chunk["text"]), f"n_words bigint, {suspected} boolean")
-    suspects = screened.where(suspected)
-    for automaton in automata:
-        scanned, _ = stored(_add_hits(suspects, automaton))
-        discard(suspects)
-        suspects = scanned
-    no_hits = {"n_hit": F.lit(0).cast("bigint"), "clean_text": F.lit(None).cast("string")}
-    return screened.where(~F.col(suspected)).withColumns(no_hits).unionByName(suspects).drop(suspected)
-
-
-def _add_hits(rows: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
-    """Add the hits of one automaton to those that the rows have already."""
-    shared = rows.sparkSession.sparkContext.broadcast(automaton)
-
-    def scan(chunk: pa.RecordBatch) -> zip:
-        texts = chunk["text"].cast(pa.binary()).to_pylist()
-        so_far = span_lists(chunk["spans"]), chunk["longest"].to_pylist(), chunk["items"].to_pylist()
-        return zip(*(_scan(shared.value, *row) for row in zip(texts, *so_far)))
-
-    so_far = {"spans": F.col("hit_spans"), "longest": F.col("longest_match"), "items": F.col("item_ids")}
-    return map_texts(rows, scan, _COLUMNS, **so_far)
-
-
-def _scan(automaton: SuffixAutomaton, text: bytes, spans: list, longest: int, item_ids: list[str]) -> tuple:
-    words, items = _words(text), set(item_ids)
-    for start, end, matched, owners in automaton.occurrences(words):
-        spans.append((start, end))
-        longest = max(longest, matched)
-        items |= owners
-    spans, clean = merged(spans), None
-    if spans:
-        places = [word.span() for word in _WORD.finditer(text)]
-        clean = b"".join(without(text, [(places[start][0], places[end - 1][1]) for start, end in spans]))
-    return len(words), sum(end - start for start, end in spans), spans, longest, sorted(items - {None}), clean
+def _texts(rows: pa.Table | pa.RecordBatch) -> list[bytes]:
+    return rows["text"].cast(pa.binary()).to_pylist()
+
+
+def _automaton(items: pa.Table, window: int) -> SuffixAutomaton:
+    return SuffixAutomaton(zip(items["item_id"].to_pylist(), map(_words, _texts(items))), window)
+
+
+def _hits(automaton: SuffixAutomaton, excerpts: Iterable[tuple[int, list[bytes]]]) -> tuple:
+    """The values of ``_HITS`` for one document's excerpts, each a first position and its words."""
+    spans, longest, items = [], 0, set()
+    for first, words in excerpts:
+        for start, end, matched, owners in automaton.occurrences(words):
+            spans.append((first + start, first + end))
+            longest = max(longest, matched if matched >= automaton.window else end - start)
+            items |= owners
+    return merged(spans), longest, sorted(items - {None})
+
+
+def _without_words(text: bytes, spans: list[Span]) -> tuple[int, bytes | None]:
+    """The number of words in the ordered runs ``spans``, and the text without them if there are any."""
+    if not spans:
+        return 0, None
+    places = [word.span() for word in _WORD.finditer(text)]
+    pieces = without(text, [(places[start][0], places[end - 1][1]) for start, end in spans])
+    return sum(end - start for start, end in spans), b"".join(pieces)
+
+
+def _scan_in_place(documents: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(automaton)
+
+    def scan(text: bytes) -> tuple:
+        words = _words(text)
+        spans, longest, item_ids = _hits(shared.value, [(0, words)])
+        n_hit, clean = _without_words(text, spans)
+        return len(words), n_hit, spans, longest, item_ids, clean
+
+    return map_texts(documents, lambda chunk: zip(*map(scan, _texts(chunk))), _COLUMNS)
+
+
+def _scan_by_shard(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Add the hits of ``(item_id, text, shard)`` rows. Only documents that may have one are stored."""
+    items, _ = stored(items.distinct())
+    windows, _ = stored(list_windows(items, window))
+    shared = documents.sparkSession.sparkContext.broadcast(build_window_filter(windows))
+    runs, number, found = unused_name(), unused_name(), unused_name()
+    screened = map_texts(
+        documents, lambda chunk: shared.value.screen(chunk["text"]), f"n_words bigint, {runs} {SUSPECTED_RUNS}"
+    ).withColumns(
+        {
+            "n_hit": F.lit(0).cast("bigint"),
+            "hit_spans": F.array().cast(SPANS),
+            "longest_match": F.lit(0).cast("bigint"),
+            "item_ids": F.array().cast("array<string>"),
+            "clean_text": F.lit(None).cast("string"),
+        }
+    )
+    # The numbers are stored with the rows, so a task that runs again cannot change them.
+    suspects, _ = stored(screened.where(F.size(runs) > 0).withColumn(number, F.monotonically_increasing_id()))
+    parcels, _ = stored(_parcels(suspects.select(number, "text", runs).toDF("number", "text", "runs"), windows))
+    hits = _hits_of_parcels(parcels, items, window).toDF(number, found)
+    marked = suspects.drop(runs).join(hits, number, "left").drop(number)
+    marked = marked.withColumns({name: F.coalesce(F.col(found)[name], name) for name in ("longest_match", "item_ids")})
+
+    def cut(chunk: pa.RecordBatch) -> list:
+        spans = list(map(merged, span_lists(chunk["spans"])))
+        return [spans, *zip(*map(_without_words, _texts(chunk), spans))]
+
+    columns = f"hit_spans {SPANS}, n_hit bigint, clean_text string"
+    scanned, _ = stored(map_texts(marked, cut, columns, spans=F.col(found).hit_spans).drop(found))
+    discard(items, windows, suspects, parcels)
+    return screened.where(F.size(runs) == 0).drop(runs).unionByName(scanned)
+
+
+def _parcels(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each suspect and shard, the runs that have the hash of a window there, one per line."""
+    runs = suspects.select("number", F.inline("runs"))
+    routes = (
+        lookup(runs, windows.select("hash", "shard"), "hash", "inner")
+        .groupBy("number", "shard")
+        .agg(F.collect_list(F.array("start", "end")).alias("spans"))
+        .groupBy("number")
+        .agg(F.collect_list(F.struct("shard", "spans")).alias("routes"))
+    )
+
+    def pack(text: bytes, routes: list[dict]) -> list[tuple]:
+        words, parcels = _words(text), []
+        for route in routes:
+            spans = merged(route["spans"])
+            excerpts = b"\n".join(b" ".join(words[start:end]) for start, end in spans)
+            parcels.append((route["shard"], [start for start, _ in spans], excerpts))
+        return parcels
+
+    def pack_all(chunk: pa.RecordBatch) -> list:
+        return [list(map(pack, _texts(chunk), chunk["routes"].to_pylist()))]
+
+    routed = suspects.drop("runs").join(routes, "number")
+    packed = map_texts(routed, pack_all, f"parcels {_PARCELS}", routes=F.col("routes"))
+    return packed.select("number", F.inline("parcels"))
+
+
+def _hits_of_parcels(parcels: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Each suspect's number, and a struct of ``_HITS`` from all shards; its spans may overlap."""
+    result_type = StructType.fromDDL(f"number bigint, {_HITS}")
+    schema = to_arrow_schema(result_type)
+
+    def scan(lane: pa.Table, shard: pa.Table) -> pa.Table:
+        automaton = _automaton(shard, window)
+        hits = [
+            _hits(automaton, zip(starts, map(bytes.split, excerpts.split(b"\n"))))
+            for starts, excerpts in zip(lane["starts"].to_pylist(), lane["excerpts"].to_pylist())
+        ]
+        return pa.table([lane["number"], *zip(*hits)], schema=schema)
+
+    load = F.sum(F.octet_length("excerpts") + _PARCEL_BYTES)
+    lanes = parcels.groupBy("shard").agg(F.ceil(load / _LANE_BYTES).alias("lanes"))
+    dealt = lookup(parcels, lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("number"), "lanes"))
+    copied = items.join(lanes, "shard").withColumn("lane", F.explode(F.expr("sequence(0L, lanes - 1)")))
+    dealt, copied = (side.drop("lanes").groupBy("shard", "lane") for side in (dealt, copied))
+    hits = dealt.cogroup(copied).applyInArrow(scan, result_type)
+    return hits.groupBy("number").agg(
+        F.struct(
+            F.flatten(F.collect_list("hit_spans")).alias("hit_spans"),
+            F.max("longest_match").alias("longest_match"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        )
+    )

@@ -15,6 +15,7 @@ class SuffixAutomaton:
     """Finds the items' windows: their runs of ``window`` words, or all words of a shorter item."""
 
     def __init__(self, items: Iterable[tuple[str | None, Sequence[bytes]]], window: int):
+        self.window = window
         items = [(name, words) for name, words in items if words]
         self._moves: list[dict[bytes, int]] = [{}]
         self._links, self._lengths = [-1], [0]

@@ -1,7 +1,7 @@
-"""A Bloom filter of the windows of benchmark items, which tells the documents that hold none.
+"""A Bloom filter of the windows of benchmark items, which rules out nearly all other text.
 
 It takes a few bytes per window where a suffix automaton takes hundreds, and never more than a
-fixed size. A fuller filter suspects more documents in vain, but it never overlooks one.
+fixed size. A fuller filter suspects more runs of words in vain, but it never overlooks a window.
 """
 
 from collections.abc import Collection, Iterator
@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikisift.llm.arrays import GOLDEN, hashed_words, mix, owners
+from wikisift.llm.arrays import GOLDEN, as_lists, hashed_words, mix, owners
 from wikisift.llm.batches import chunks, prepare_workers
-from wikisift.llm.corpus import stored, whole_text
-from wikisift.sources.scratch import discard
+from wikisift.llm.corpus import whole_text
+
+SUSPECTED_RUNS = "array<struct<start: bigint, end: bigint, hash: bigint>>"
 
 _PROBES = 8
 _BITS_PER_WINDOW = 32
@@ -31,28 +32,40 @@ class WindowFilter:
     lengths: frozenset[int]
     cells: np.ndarray
 
-    def screen(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of words, and whether it may hold a window."""
+    def screen(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Each text's number of words, and its ``SUSPECTED_RUNS``: those that may be a window."""
         words, offsets = _normalised_words(texts)
-        suspected = np.zeros(len(texts), bool)
-        for _, hashes, rows in _hashed_runs(words, offsets, self.lengths):
+        suspected = [np.empty((3, 0), np.int64)]
+        for length, hashes, starts in _hashed_runs(words, offsets, self.lengths):
             for probe in range(_PROBES):
                 bits = ((hashes & _LOW_HALF) + probe * (hashes >> 32 | 1)) % (64 * len(self.cells))
                 is_set = (self.cells[bits >> 6] >> (bits & 63) & 1).astype(bool)
-                hashes, rows = hashes[is_set], rows[is_set]
-            suspected[rows] = True
-        return np.diff(offsets), suspected
+                hashes, starts = hashes[is_set], starts[is_set]
+            suspected.append(np.stack([starts, starts + length, hashes.view(np.int64)]))
+        runs = np.concatenate(suspected, axis=1)
+        runs = runs.take(np.argsort(runs[0]), axis=1)
+        firsts = np.searchsorted(runs[0], offsets)
+        runs[:2] -= np.repeat(offsets[:-1], np.diff(firsts))
+        return np.diff(offsets), as_lists(firsts, pa.StructArray.from_arrays(list(runs), ["start", "end", "hash"]))
+
+
+def list_windows(items: DataFrame, window: int) -> DataFrame:
+    """The distinct ``(length, hash, shard)`` of the windows of ``(text, shard)`` rows.
+
+    These are an item's runs of ``window`` words, or all words of a shorter item.
+    """
+    prepare_workers(items.sparkSession)
+    texts = items.select(whole_text(), F.col("shard").cast("bigint"))
+    return texts.mapInArrow(partial(_list_windows, window), "length bigint, hash bigint, shard bigint").distinct()
 
 
-def build_window_filter(benchmark: DataFrame, window: int, max_bytes: int = 64 << 20) -> WindowFilter:
-    """Enter each item's runs of ``window`` words, or all words of a shorter item.
+def build_window_filter(windows: DataFrame, max_bytes: int = 64 << 20) -> WindowFilter:
+    """Enter the rows of ``list_windows``, which are read twice.
 
     The tasks set the bits, so what is collected is bounded by ``max_bytes`` for any benchmark.
     """
-    prepare_workers(benchmark.sparkSession)
-    listed = benchmark.select(whole_text()).mapInArrow(partial(_list_windows, window), "length bigint, hash bigint")
-    windows, measured = stored(listed, lengths=F.collect_set("length"))
-    cells = np.zeros(max(1, min(measured["rows"] * _BITS_PER_WINDOW // 64, max_bytes // 8)), np.uint64)
+    count, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
+    cells = np.zeros(max(1, min(count * _BITS_PER_WINDOW // 64, max_bytes // 8)), np.uint64)
 
     start, stride = F.col("hash").bitwiseAND(_LOW_HALF), F.shiftrightunsigned("hash", 32).bitwiseOR(1)
     bits = F.array(*((start + probe * stride) % (64 * len(cells)) for probe in range(_PROBES)))
@@ -62,18 +75,19 @@ def build_window_filter(benchmark: DataFrame, window: int, max_bytes: int = 64 <
         .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
         .toArrow()
     )
-    discard(windows)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return WindowFilter(frozenset(measured["lengths"] or ()), cells)
+    return WindowFilter(frozenset(lengths), cells)
 
 
 def _list_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words, offsets = _normalised_words(chunk["text"])
-        lengths = np.minimum(np.diff(offsets), window)
-        for length, hashes, rows in _hashed_runs(words, offsets, set(lengths.tolist())):
-            windows = np.unique(hashes[lengths[rows] == length])
-            yield pa.record_batch([np.full(len(windows), length), windows.view(np.int64)], ["length", "hash"])
+        lengths, rows = np.minimum(np.diff(offsets), window), owners(offsets, 0, len(words))
+        for length, hashes, starts in _hashed_runs(words, offsets, set(lengths.tolist())):
+            is_window = lengths[rows[starts]] == length
+            shards = chunk["shard"].take(rows[starts[is_window]])
+            columns = [np.full(len(shards), length), hashes[is_window].view(np.int64), shards]
+            yield pa.record_batch(columns, ["length", "hash", "shard"])
 
 
 def _normalised_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +95,7 @@ def _normalised_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hashed_runs(words: np.ndarray, offsets: np.ndarray, lengths: Collection[int]) -> Iterator[tuple]:
-    """For each of the ``lengths``: it, the hashes of all runs of so many words, and the runs' texts."""
+    """For each of the ``lengths``: it, the hashes of all runs of so many words, and their starts."""
     rows = owners(offsets, 0, len(words))
     room = offsets[1:].take(rows) - np.arange(len(words))
     hashes = np.zeros(len(words) + 1, np.uint64)
@@ -89,4 +103,4 @@ def _hashed_runs(words: np.ndarray, offsets: np.ndarray, lengths: Collection[int
         hashes = hashes[:-1] * GOLDEN + words[length - 1 :]
         if length in lengths:
             starts = np.flatnonzero(room >= length)
-            yield length, mix(hashes[starts]), rows[starts]
+            yield length, mix(hashes[starts]), starts
