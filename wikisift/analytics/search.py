@@ -8,13 +8,15 @@ from wikisift.functions.titles import letter_runs
 from wikisift.operators.ranking import latest, top_k
 from wikisift.operators.skew import lookup, lookup_few
 from wikisift.sources.filesystem import escape_glob
-from wikisift.sources.scratch import materialize, store
+from wikisift.sources.scratch import materialize, materialize_measured, store
 from wikisift.sources.tables import literal_rows
 
 # BM25's usual constants: how soon repeats of a word stop counting, and how much length matters.
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 _POSTINGS = "title string, length int, word string, count bigint"
 _TOTALS = "pages bigint, mean_length double"
+# Up to this many words are handed to the Parquet reader, which skips what lies between them.
+_WORDS_IN_FILTER = 200
 
 
 def _words(text: Column | str) -> Column:
@@ -47,7 +49,7 @@ def search_pages(texts: DataFrame, index_dir: str, k: int = 10) -> DataFrame:
     postings = reader.schema(_POSTINGS).parquet(escape_glob(f"{index_dir}/postings"))
 
     terms = materialize(texts.select("text", F.explode(_words("text")).alias("word")).distinct())
-    matched = materialize(lookup_few(postings, materialize(terms.select("word").distinct()), "word", "inner"))
+    matched = materialize(_postings_of(terms, postings))
     rarity = F.log((size + 1) / (F.count("*") + 0.5))
     terms = lookup(terms, matched.groupBy("word").agg(rarity.alias("rarity")), "word", "inner")
 
@@ -56,3 +58,10 @@ def search_pages(texts: DataFrame, index_dir: str, k: int = 10) -> DataFrame:
     scores = lookup(matched, terms, "word", "inner").groupBy("text", "title").agg(F.sum(weight).alias("score"))
     best = top_k(scores, ["text"], [F.round("score", 6).desc(), "title"], k)
     return best.select("text", "rank", "title", "score")
+
+
+def _postings_of(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    words, size = materialize_measured(terms.select("word").distinct(), words=F.count("*"))
+    if size["words"] <= _WORDS_IN_FILTER:
+        return postings.where(F.col("word").isin([row.word for row in words.collect()]))
+    return lookup_few(postings, words, "word", "inner")
