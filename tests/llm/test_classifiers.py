@@ -10,7 +10,7 @@ from wikisift.llm import queries
 from wikisift.llm.arrays import sigmoid
 from wikisift.llm.corpus import in_fold, labelled_sample, read_corpus_table
 from wikisift.llm.quality_model import Network, train_quality_model, with_quality_score
-from wikisift.llm.toxicity import KneserNeyModels, count_ngrams, train_toxicity_model, with_toxicity_score
+from wikisift.llm.toxicity import Calibration, KneserNeyModels, count_ngrams, train_toxicity_model, with_toxicity_score
 from wikisift.llm.word_vectors import learn_word_vectors
 
 QUERIES = [(queries.quality_scores, "quality", 0.3), (queries.toxicity_scores, "toxic", 0.5)]
@@ -117,3 +117,23 @@ def test_a_few_insults_mark_unseen_texts_of_any_length(spark):
     result = by_id(with_toxicity_score(documents(spark, [*unseen, None]), model))
     assert [result[n].score > 0.5 for n in range(7)] == [False, True] * 3 + [False]
     assert result[6].log_ratio == 0
+
+
+def test_near_copies_of_a_toxic_post_do_not_taint_its_language(spark):
+    ordinary = [prose(n, 120) for n in range(200)] + [prose(n, 120, "bb") for n in range(10)]
+    toxic = [insulting(f"toxic {n}", 120) for n in range(50)]
+    toxic += [f"{prose('post', 300, 'bb')} blorg {n}" for n in range(100)]
+    labels = label_table(spark, [(n, int(n >= len(ordinary))) for n in range(len(ordinary + toxic))])
+    model = train_toxicity_model(documents(spark, ordinary + toxic), labels)
+    result = by_id(with_toxicity_score(documents(spark, [prose("post", 150, "bb"), insulting("new", 120)]), model))
+    assert result[0].score < 0.5 < result[1].score
+
+
+def test_calibration_withstands_extreme_ratios_and_doubts_very_short_texts():
+    draw = np.random.default_rng(0)
+    ratios = np.concatenate([draw.normal(-0.02, 0.003, 900), draw.normal(0.05, 0.01, 95), np.full(5, 50.0)])
+    lengths, labels = np.full(1000, 300), np.repeat([0, 1], [900, 100])
+    calibration = Calibration.fit(ratios, lengths, labels, prior=0.1)
+    assert ((calibration.probabilities(ratios, lengths) > 0.5) == labels).all()
+    none, few, many = calibration.probabilities(np.full(3, 0.05), np.array([0, 2, 300]))
+    assert none < few < 0.5 < many
