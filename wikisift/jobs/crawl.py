@@ -20,7 +20,7 @@ from wikisift.schemas import TABLE_SCHEMAS
 from wikisift.settings import REPORT_SCOPE, Endpoints, ViewScope
 from wikisift.sources import filesystem
 from wikisift.sources.scratch import materialize_measured, store
-from wikisift.sources.service import OUTCOME, FetchPolicy, Transport, fetch
+from wikisift.sources.service import OUTCOME, FetchPolicy, Transport, fetch, sending_order
 from wikisift.sources.stored_tables import AppendTable, CombiningTable
 from wikisift.sources.tables import literal_rows, read_parquet_table
 
@@ -114,7 +114,7 @@ def _crawl(
     for portion in range(portions):
         log = read_log(spark, log_dir, table)
         next_id = (log.agg(F.max("response_id")).first()[0] or 0) + 1
-        due = requests.where(F.pmod(F.xxhash64("url"), F.lit(portions)) == portion)
+        due = requests.where(F.shiftright(sending_order() * portions, 32) == portion)
         responses = fetch(due, transport, policy).withColumn(
             "response_id", F.monotonically_increasing_id() + next_id
         )

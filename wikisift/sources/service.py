@@ -8,7 +8,8 @@ from email.utils import parsedate_to_datetime
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -146,12 +147,18 @@ class _Connection:
         self._next_turn = time.monotonic() + self._spacing
 
 
+def sending_order() -> Column:
+    """Where a ``url`` comes in a crawl: a checksum below 2^32, which mixes the endpoints evenly."""
+    return F.crc32(F.coalesce("url", F.lit("")))
+
+
 def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
     """Send each row's ``url``, adding attempts, status, body, error and fetched_at.
 
     Transport errors, 429 and 5xx are retried. A request that fails in the end has an ``error``
     and no ``body``; it never fails the job. The result is lazy and every action on it sends the
     requests again, so store it before use, as the jobs in ``wikisift.jobs.crawl`` do.
+    Each connection keeps to ``sending_order``, so a transport can read a sorted recording alongside.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,4 +173,5 @@ def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> Dat
     ship_package(requests.sparkSession)
     outcome = from_arrow_schema(OUTCOME, prefer_timestamp_ntz=True)
     schema = StructType(requests.schema.fields + outcome.fields)
-    return requests.repartition(policy.connections, "url").mapInArrow(send, schema)
+    dealt = requests.repartition(policy.connections, "url").sortWithinPartitions(sending_order())
+    return dealt.mapInArrow(send, schema)
