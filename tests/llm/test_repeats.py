@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, parquet_writes, physical_plan
 from wikisift.llm import queries
+from wikisift.llm.anchor_filter import build_anchor_filter, may_be_repeated
 from wikisift.llm.corpus import read_corpus_table
 from wikisift.llm.repeats import with_repeats_removed
 from wikisift.llm.suffix_sort import SortedStrings, multikey_quicksort
@@ -74,6 +75,21 @@ def test_the_limit_is_exact_and_matches_do_not_cross_documents(spark):
     assert [result[n].clean_text for n in range(7)] == ["12", "34", *texts[2:]]
 
 
+def test_suffixes_are_cut_where_the_texts_lie_and_equal_ones_are_sorted_once(spark):
+    rows = [(0, f"{prose('loop', 60)}\n" * 300), (1, prose("loop", 60)), (2, prose("other", 5000))]
+    with parquet_writes() as written:
+        assert_exact(spark, rows, 200)
+    candidates = next(table for table in written if "suffix" in table.columns)
+    assert "Join" not in physical_plan(candidates)
+    assert candidates.where("suffix IS NOT NULL").count() < 50
+
+
+def test_anchor_filter_passes_all_repeated_anchors_and_few_others(spark):
+    hashes = spark.range(25_000).selectExpr("xxhash64(id % 20000) AS anchor")
+    passes = may_be_repeated(build_anchor_filter(hashes).value, hashes.toArrow()["anchor"].to_numpy())
+    assert passes[:5000].all() and passes[5000:20_000].mean() < 0.02
+
+
 def test_clean_text_drops_the_rest_of_a_cut_character(spark):
     passage = prose(4, 60)
     result = by_id(with_repeats_removed(documents(spark, [f"{passage}éa", f"{passage}èb", None])))

@@ -5,7 +5,8 @@ remove every window of ``min_bytes`` bytes that occurs twice.
 
 1. Equal windows hold an anchor at the same place, so it is enough to sort the suffixes that start
    at anchors, each with the bytes just before it. A suffix is cut where its last window ends, and
-   one whose anchor occurs once in the corpus is left out: it can match nothing.
+   one whose anchor occurs once in the corpus is left out: it can match nothing. Suffixes of one
+   chunk that are equal, with the bytes before them, repeat each other, so one is sorted for all.
 2. Splitters from a sample range-partition the suffixes by their leading bytes. Equal suffixes are
    ordered by a hash, so a passage with any number of copies is spread over many buckets.
 3. Each bucket is sorted by multikey quicksort, and repeats are read off the common prefixes.
@@ -26,11 +27,11 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikisift.llm.anchor_filter import build_anchor_filter, may_be_repeated
 from wikisift.llm.arrays import flat_bytes
 from wikisift.llm.batches import chunks, map_texts, prepare_workers
 from wikisift.llm.corpus import row_key, stored, unused_name, whole_text
@@ -42,20 +43,24 @@ from wikisift.sources.scratch import discard
 _SAMPLES_PER_BUCKET = 32
 # In a long run of one character, every byte is an anchor.
 _SUFFIXES_AT_ONCE = 20_000
+_CHUNK_BYTES = 1 << 20
 _KEY = ["id", "text_hash"]
-# A suffix of the document with this key. In periodic text it stands for all the equal ones that
-# follow it directly, the last of them ``stretch`` bytes on.
+# A suffix of the document with this key. If it is ``settled``, all its windows are known to be
+# repeated, and it is sorted only for the sake of the others.
 _SUFFIX = pa.schema(
     {
         "id": pa.int64(),
         "text_hash": pa.int64(),
         "position": pa.int32(),
-        "stretch": pa.int32(),
+        "settled": pa.bool_(),
         "suffix": pa.binary(),
         "before": pa.binary(),
     }
 )
-_SUFFIX_DDL = "id bigint, text_hash bigint, position int, stretch int, suffix binary, before binary"
+# A row holds a suffix that is still to be sorted, a repeated span, or both.
+_ROW_DDL = (
+    "id bigint, text_hash bigint, position int, settled boolean, suffix binary, before binary, start int, end int"
+)
 
 # A suffix, and the bytes before it.
 _Content = tuple[bytes, bytes]
@@ -102,36 +107,51 @@ def with_repeats_removed(documents: DataFrame, min_bytes: int = 200, bucket_rows
     prepare_workers(documents.sparkSession)
     lengths = _Lengths(window=min_bytes, anchor=max(8, min_bytes // 3))
     texts = documents.select(row_key().alias("key"), whole_text()).select("key.*", "text")
-    much_repeated = hot_keys(texts, _KEY)
+    # A key can be hot only if its id is, and the ids can be read without the texts.
+    much_repeated = hot_keys(texts, "id") and hot_keys(texts, _KEY)
     spans = _repeated_spans(_candidate_suffixes(texts, lengths, much_repeated), lengths, bucket_rows)
 
-    key, found = unused_name(), unused_name()
-    by_document = spans.groupBy(F.struct(*_KEY).alias(key)).agg(
-        F.collect_set(F.struct("start", "end")).alias(found)
+    key, found, text = {unused_name(): row_key()[field] for field in _KEY}, unused_name(), unused_name()
+    marked = lookup(documents.withColumns(key), spans.toDF(*key, found), list(key), hot=much_repeated)
+    # Only the texts that lose something are handed to Python.
+    affected = marked.withColumns(
+        {
+            "n_bytes": F.octet_length(whole_text()).cast("bigint"),
+            text: F.col("text"),
+            "text": F.when(F.col(found).isNotNull(), F.col("text")),
+        }
     )
-    marked = lookup(documents.withColumn(key, row_key()), by_document, key, hot=much_repeated)
-    columns = f"n_bytes bigint, n_removed bigint, removed_spans {SPANS}, kept binary, clean_text string"
+    columns = f"n_removed bigint, removed_spans {SPANS}, kept binary, clean_text string"
+    cut = map_texts(affected, _cut, columns, spans=F.col(found)).withColumn("text", F.col(text))
     untouched = {
         "kept": F.coalesce("kept", whole_text().cast("binary")),
         "clean_text": F.coalesce("clean_text", "text"),
     }
-    return map_texts(marked, _cut, columns, spans=F.col(found)).withColumns(untouched).drop(key, found)
+    return cut.withColumns(untouched).drop(*key, found, text)
 
 
 def _cut(chunk: pa.RecordBatch) -> zip:
     def cut(text: bytes, spans: list) -> tuple:
         if not spans:
-            return len(text), 0, [], None, None
+            return 0, [], None, None
         runs = merged(spans)
         pieces = without(text, runs)
         kept, whole_characters = b"".join(pieces), "".join(piece.decode(errors="ignore") for piece in pieces)
-        return len(text), len(text) - len(kept), runs, kept, whole_characters
+        return len(text) - len(kept), runs, kept, whole_characters
 
     return zip(*map(cut, chunk["text"].cast(pa.binary()).to_pylist(), span_lists(chunk["spans"])))
 
 
 def _candidate_suffixes(texts: DataFrame, lengths: _Lengths, hot: HotKeys) -> DataFrame:
-    """The suffixes at all anchors that occur more than once."""
+    """The suffixes at all anchors that occur more than once, and perhaps at a few others.
+
+    A filter of those anchors lets the texts stay where they lie. If they are too many for one, each
+    text is joined to the positions of its unique anchors instead.
+    """
+    hashes = texts.select("text").mapInArrow(partial(_list_hashes, lengths), "anchor bigint")
+    if repeated := build_anchor_filter(hashes):
+        return texts.mapInArrow(partial(_cut_suffixes, lengths, repeated), _ROW_DDL)
+
     anchors = texts.mapInArrow(
         partial(_list_anchors, lengths), "id bigint, text_hash bigint, position int, anchor bigint"
     )
@@ -143,11 +163,20 @@ def _candidate_suffixes(texts: DataFrame, lengths: _Lengths, hot: HotKeys) -> Da
         .groupBy(*_KEY)
         .agg(F.collect_list("position").alias("unique"))
     )
-    return lookup(texts, unique, _KEY, hot=hot).mapInArrow(partial(_cut_suffixes, lengths), _SUFFIX_DDL)
+    return lookup(texts, unique, _KEY, hot=hot).mapInArrow(partial(_cut_suffixes, lengths, None), _ROW_DDL)
+
+
+def _list_hashes(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of the anchors, none of them more than twice a chunk."""
+    for chunk in chunks(batches, _CHUNK_BYTES):
+        data, offsets = flat_bytes(chunk["text"])
+        positions = find_anchors(data, offsets, lengths.window, lengths.anchor).positions
+        hashes = np.sort(anchor_hashes(data, positions, lengths.anchor))
+        yield pa.record_batch([np.append(hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]])], ["anchor"])
 
 
 def _list_anchors(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, _CHUNK_BYTES):
         data, offsets = flat_bytes(chunk["text"])
         positions = find_anchors(data, offsets, lengths.window, lengths.anchor).positions
         rows = np.searchsorted(offsets, positions, "right") - 1
@@ -159,54 +188,70 @@ def _list_anchors(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Itera
         )
 
 
-def _cut_suffixes(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+def _cut_suffixes(
+    lengths: _Lengths, repeated: Broadcast | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, _CHUNK_BYTES):
         data, offsets = flat_bytes(chunk["text"])
         anchors = find_anchors(data, offsets, lengths.window, lengths.anchor)
-        counts = chunk["unique"].value_lengths().fill_null(0).to_numpy()
-        is_unique = np.zeros(len(data), bool)
-        is_unique[chunk["unique"].flatten().to_numpy() + np.repeat(offsets[:-1], counts)] = True
-        text, shared = data.tobytes(), np.array(anchors)[:, ~is_unique[anchors.positions]]
+        if repeated:
+            wanted = may_be_repeated(repeated.value, anchor_hashes(data, anchors.positions, lengths.anchor))
+        else:
+            counts = chunk["unique"].value_lengths().fill_null(0).to_numpy()
+            is_unique = np.zeros(len(data), bool)
+            is_unique[chunk["unique"].flatten().to_numpy() + np.repeat(offsets[:-1], counts)] = True
+            wanted = ~is_unique[anchors.positions]
+        text, shared = data.tobytes(), np.array(anchors)[:, wanted]
         for first in range(0, shared.shape[1], _SUFFIXES_AT_ONCE):
             yield _suffix_rows(chunk, text, offsets, Anchors(*shared[:, first : first + _SUFFIXES_AT_ONCE]))
 
 
 def _suffix_rows(chunk: pa.RecordBatch, text: bytes, offsets: np.ndarray, anchors: Anchors) -> pa.RecordBatch:
-    """One row per anchor, or per run of anchors with equal contents in one document."""
-    positions = anchors.positions
-    documents = np.searchsorted(offsets, positions, "right") - 1
-    suffixes = pa.array([text[at:end] for at, end in zip(positions.tolist(), anchors.ends.tolist())])
-    befores = pa.array([text[start:at][::-1] for start, at in zip(anchors.starts.tolist(), positions.tolist())])
-
-    differs = pc.or_(pc.not_equal(suffixes[1:], suffixes[:-1]), pc.not_equal(befores[1:], befores[:-1]))
-    lasts = np.flatnonzero(np.append(np.asarray(differs) | (np.diff(documents) > 0), True))
-    firsts = np.append(0, lasts[:-1] + 1)
-    keys = chunk.select(_KEY).take(documents[firsts]).columns
-    places = [positions[firsts] - offsets[documents[firsts]], positions[lasts] - positions[firsts]]
-    return pa.record_batch([*keys, *places, suffixes.take(firsts), befores.take(firsts)], _SUFFIX)
-
-
-def _repeated_spans(suffixes: DataFrame, lengths: _Lengths, bucket_rows: int) -> DataFrame:
-    """Ranges of bytes, by document key, that together cover all repeated windows."""
+    """One suffix for each distinct content, and then the spans that the contents with a twin cover."""
+    documents = np.searchsorted(offsets, anchors.positions, "right") - 1
+    # Equal excerpts consist of equal windows, so they have their anchor at the same place.
+    excerpts = [text[start:end] for start, end in zip(anchors.starts.tolist(), anchors.ends.tolist())]
+    kinds = pa.array(excerpts, pa.large_binary()).dictionary_encode().indices.to_numpy()
+    _, firsts, copies = np.unique(kinds, return_index=True, return_counts=True)
+    places = np.array(anchors)[:, firsts].T.tolist()
+    suffixes, befores = [text[at:end] for at, _, end in places], [text[start:at][::-1] for at, start, _ in places]
+
+    positions, starts, ends = (np.array(anchors) - offsets[documents]).astype(np.int32)
+    twins = np.flatnonzero(copies[kinds] > 1)
+    is_gap = np.ones(len(twins) + 1, bool)
+    is_gap[1:-1] = (starts[twins[1:]] > ends[twins[:-1]]) | (np.diff(documents[twins]) > 0)
+    opening, closing = twins[is_gap[:-1]], twins[is_gap[1:]]
+
+    rows, absent = np.append(firsts, opening), [None] * len(opening)
+    keys = chunk.select(_KEY).take(documents[rows]).columns
+    columns = [*keys, positions[rows], copies[kinds[rows]] > 1, suffixes + absent, befores + absent]
+    result = pa.record_batch(columns, _SUFFIX)
+    for name, bound in {"start": starts[opening], "end": ends[closing]}.items():
+        result = result.append_column(name, pa.concat_arrays([pa.nulls(len(firsts), pa.int32()), pa.array(bound)]))
+    return result
+
+
+def _repeated_spans(candidates: DataFrame, lengths: _Lengths, bucket_rows: int) -> DataFrame:
+    """For each document key that has any, the ranges of bytes that together cover its repeated windows."""
     # Stored with the rows, so that a task that runs again sends them where it did before.
-    tie = F.hash(*_KEY, "position", F.monotonically_increasing_id())
-    candidates, sizes = stored(suffixes.withColumn("tie", tie), suffixes=F.count("suffix"))
-    suffixes, spans = candidates, []
+    tie = F.when(F.col("suffix").isNotNull(), F.hash(*_KEY, "position", F.monotonically_increasing_id()))
+    rows, sizes = stored(candidates.withColumn("tie", tie), suffixes=F.count("tie"))
+    passes = [rows]
     for order in _Order:
-        buckets = max(shuffle_partitions(suffixes.sparkSession), math.ceil(sizes["suffixes"] / bucket_rows))
-        keyed = suffixes.withColumn("key", order.key(lengths))
+        if not sizes["suffixes"]:
+            break
+        buckets = max(shuffle_partitions(rows.sparkSession), math.ceil(sizes["suffixes"] / bucket_rows))
+        keyed = rows.where("tie IS NOT NULL").withColumn("key", order.key(lengths))
         splitters = _sample_splitters(keyed, sizes["suffixes"], buckets)
         compared = _range_partitioned(keyed, splitters).mapInArrow(
-            partial(_compare_bucket, lengths, order, splitters), f"{_SUFFIX_DDL}, start int, end int"
+            partial(_compare_bucket, lengths, order, splitters), _ROW_DDL
         )
-        compared = compared.withColumn("tie", F.when(F.col("suffix").isNotNull(), tie))
-        compared, sizes = stored(compared, suffixes=F.count("suffix"))
-        spans.append(compared.where("start IS NOT NULL").select(*_KEY, "start", "end"))
-        suffixes = compared.where("suffix IS NOT NULL")
-        if not sizes["suffixes"]:
-            break
-    discard(candidates)
-    return reduce(DataFrame.union, spans)
+        rows, sizes = stored(compared.withColumn("tie", tie), suffixes=F.count("tie"))
+        passes.append(rows)
+    spans = reduce(DataFrame.union, passes).where("start IS NOT NULL")
+    by_document, _ = stored(spans.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    discard(*passes)
+    return by_document
 
 
 def _sample_splitters(keyed: DataFrame, rows: int, buckets: int) -> Broadcast:
@@ -238,9 +283,8 @@ def _compare_bucket(
     bucket = pa.Table.from_batches(batches)
     suffixes, befores = (bucket[name].to_numpy().tolist() for name in ("suffix", "before"))
     behind, ahead = repeated_extents(suffixes, befores, lengths.window, lengths.anchor)
-    positions, stretches = bucket["position"].to_numpy(), bucket["stretch"].to_numpy()
-    for row in np.flatnonzero(stretches):
-        behind[row], ahead[row] = len(befores[row]), stretches[row] + len(suffixes[row])
+    positions = bucket["position"].to_numpy()
+    ahead[bucket["settled"].to_numpy()] = 0
 
     number = bucket["bucket"][0].as_py()
     boundaries = [] if order is _Order.ANCHOR else splitters.value[max(number - 1, 0) : number + 1]

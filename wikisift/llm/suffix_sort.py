@@ -4,10 +4,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from wikisift.llm.arrays import GOLDEN, eight_bytes, mix, offsets_of
 
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
+# The hashes of this many windows stay in the processor's cache.
+_WINDOWS_AT_ONCE = 15_000
 
 
 class Anchors(NamedTuple):
@@ -27,24 +30,32 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int
     """
     if len(data) < window:
         return Anchors(*np.empty((3, 0), np.int64))
-    places, choices = len(data) - anchor + 1, window - anchor + 1
-    least = eight_bytes(data)[:places] * GOLDEN
-    least &= _HIGH_HALF
-    least |= np.arange(places, dtype=np.uint64)
-    seen = 1
-    while seen < choices:
-        step = min(seen, choices - seen)
-        least, seen = np.minimum(least[:-step], least[step:]), seen + step
+    blocks, choices = eight_bytes(data)[: len(data) - anchor + 1], window - anchor + 1
+    chosen, step = np.empty(len(data) - window + 1, np.uint32), max(_WINDOWS_AT_ONCE, window)
+    for first in range(0, len(chosen), step):
+        chosen[first : first + step] = first + _least_places(blocks[first : first + step + choices - 1], choices)
 
     last_starts = offsets[1:] - window
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[1 : len(least)] = least[1:] != least[:-1]
+    is_edge[1 : len(chosen)] = chosen[1:] != chosen[:-1]
     is_edge[offsets] = True
     is_edge[np.maximum(last_starts + 1, offsets[:-1])] = True
     edges = np.flatnonzero(is_edge)
     within_text = edges[:-1] <= last_starts[np.searchsorted(offsets, edges[:-1], "right") - 1]
     starts, ends = edges[:-1][within_text], edges[1:][within_text] - 1 + window
-    return Anchors((least[starts] & ~_HIGH_HALF).view(np.int64), starts, ends)
+    return Anchors(chosen[starts].astype(np.int64), starts, ends)
+
+
+def _least_places(blocks: np.ndarray, choices: int) -> np.ndarray:
+    """For each run of ``choices`` blocks, the place of the first one that hashes least."""
+    least = blocks * GOLDEN
+    least &= _HIGH_HALF
+    least |= np.arange(len(blocks), dtype=np.uint64)
+    seen = 1
+    while seen < choices:
+        step = min(seen, choices - seen)
+        least, seen = np.minimum(least[:-step], least[step:]), seen + step
+    return least.astype(np.uint32)
 
 
 def anchor_hashes(data: np.ndarray, positions: np.ndarray, anchor: int) -> np.ndarray:
@@ -93,20 +104,21 @@ class SortedStrings(NamedTuple):
 
     @classmethod
     def of(cls, strings: Sequence[bytes]) -> "SortedStrings":
-        lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        encoded = pa.array(strings, pa.large_binary()).dictionary_encode()
+        distinct, kinds = encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
+        lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
         width = lengths.max() // 8 + 1
         # A token is eight bytes. The length comes last, to tell padding from zeros in the text.
-        tokens = np.array(strings, f"S{8 * width + 8}").view(">u8").reshape(-1, width + 1)
+        tokens = np.array(distinct, f"S{8 * width + 8}").view(">u8").reshape(-1, width + 1)
         tokens[:, -1] = lengths
-        order = multikey_quicksort(tokens)
+        order = multikey_quicksort(tokens.astype(np.uint64))
 
         ordered = tokens[order].view(np.uint8)
         differs = ordered[1:] != ordered[:-1]
-        is_new = differs.any(axis=1)
         common = np.minimum(differs.argmax(axis=1), np.minimum(lengths[order[1:]], lengths[order[:-1]]))
-        rank = np.empty(len(strings), np.int64)
-        rank[order] = offsets_of(is_new)
-        return cls(lengths, rank, np.append(0, common[is_new]))
+        rank = np.empty(len(distinct), np.int64)
+        rank[order] = np.arange(len(distinct))
+        return cls(lengths[kinds], rank[kinds], np.append(0, common))
 
     def groups(self, length: int, strings: np.ndarray) -> np.ndarray:
         """Numbers that are equal for those of ``strings`` that start with the same ``length`` bytes."""
