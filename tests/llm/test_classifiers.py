@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import ODD_ROWS, by_id, documents, prose
 from wikisift.llm import queries
 from wikisift.llm.arrays import sigmoid
 from wikisift.llm.corpus import in_fold, labelled_sample, read_corpus_table
+from wikisift.llm.kneser_ney import StoredModels
 from wikisift.llm.quality_model import Network, train_quality_model, with_quality_score
 from wikisift.llm.toxicity import Calibration, KneserNeyModels, count_ngrams, train_toxicity_model, with_toxicity_score
 from wikisift.llm.word_vectors import learn_word_vectors
@@ -129,6 +130,35 @@ def test_near_copies_of_a_toxic_post_do_not_taint_its_language(spark):
     assert result[0].score < 0.5 < result[1].score
 
 
+def test_the_words_of_every_labelled_text_are_counted(spark):
+    """Each text is a word of its own, which leans to its class only if that text was counted."""
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "concat('w', id) AS text", "int(id % 2) AS toxic")
+    ratios = with_toxicity_score(docs, train_toxicity_model(docs, docs)).toPandas().groupby("toxic").log_ratio
+    assert ratios.max()[0] < ratios.min()[1]
+
+
+def test_models_in_a_table_score_like_those_in_memory(spark, as_if_large):
+    texts = [insulting(n, 120) if n % 5 == 0 else prose(n, 120) for n in range(300)]
+    docs = documents(spark, [*enumerate(texts, 10), *ODD_ROWS])
+    labels = label_table(spark, [(n, int(n % 5 == 0)) for n in range(250)])
+    in_memory, in_table = train_toxicity_model(docs, labels), train_toxicity_model(docs, labels, class_bytes=4000)
+    assert isinstance(in_memory.language_models, KneserNeyModels) and isinstance(in_table.language_models, StoredModels)
+    expected, found = (
+        with_toxicity_score(docs, model).orderBy("doc_id", "text").select("log_ratio", "score").collect()
+        for model in (in_memory, in_table)
+    )
+    assert np.array(found) == pytest.approx(np.array(expected), abs=1e-5)
+
+
+def test_calibration_counts_an_entry_once_for_each_of_its_texts():
+    draw = np.random.default_rng(0)
+    labels, lengths, texts = draw.integers(2, size=200), draw.integers(500, size=200), draw.integers(1, 9, 200)
+    ratios = draw.normal(0.02 * labels, 0.02)
+    grouped = Calibration.fit(ratios, lengths, labels, 0.1, texts)
+    single = Calibration.fit(*(np.repeat(values, texts) for values in (ratios, lengths, labels)), 0.1)
+    assert vars(grouped) == pytest.approx(vars(single))
+
+
 def test_calibration_withstands_extreme_ratios_and_doubts_very_short_texts():
     draw = np.random.default_rng(0)
     ratios = np.concatenate([draw.normal(-0.02, 0.003, 900), draw.normal(0.05, 0.01, 95), np.full(5, 50.0)])

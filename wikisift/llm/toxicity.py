@@ -11,110 +11,26 @@ much-copied post cannot pass for evidence.
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikisift.llm.arrays import KeyIndex, as_lists, hashed_words, mix, sigmoid
-from wikisift.llm.batches import map_texts
-from wikisift.llm.corpus import labelled_sample, stored
-from wikisift.llm.simhash import with_fingerprint
+from wikisift.llm.arrays import sigmoid
+from wikisift.llm.corpus import stored, unused_name, whole_text, with_fields
+from wikisift.llm.kneser_ney import KneserNeyModels, StoredModels
+from wikisift.llm.ngram_counts import CLASS_BYTES, FOLDS, NGRAM_BYTES, NgramTables, count_ngrams, unlike_examples
+from wikisift.operators.skew import fits_broadcast, lookup
 from wikisift.sources.scratch import discard
 
-_DISCOUNT = 0.75
-_FOLDS = 3
-# The log-likelihood ratio, in nats, at which an n-gram's own class portions get half the weight.
-_EVIDENCE = 7.0
-# The SimHash fingerprints of unrelated texts are this close once in about 300,000 pairs.
-_NEAR_COPY_BITS = 14
 # The ratio of a few words is mostly chance, so a text is judged as if it had this many ordinary ones more.
 _PRIOR_WORDS = 50
 # Beyond this many nats per word a ratio counts by its logarithm, or extreme texts would flatten the curve.
 _LINEAR_RANGE = 0.01
 
 
-def _words_in_context(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number, the preceding word (0 for none) and the word, for each word in lower case."""
-    words, offsets = hashed_words(pc.utf8_lower(texts), symbols=False)
-    previous = np.append(np.uint64(0), words)
-    previous[offsets] = 0
-    return np.repeat(np.arange(len(texts)), np.diff(offsets)), previous[:-1], words
-
-
-@dataclass(frozen=True)
-class NgramCounts:
-    """What both models are made from. ``*_texts`` count texts by n-gram, fold and class."""
-
-    words: np.ndarray
-    word_texts: np.ndarray
-    # For each word: how many words it follows, and how many follow it in a single text only.
-    continuations: np.ndarray
-    rare_followers: np.ndarray
-    # The bigrams of more than one text. A text's first word is scored as if after an unknown one.
-    firsts: np.ndarray
-    seconds: np.ndarray
-    bigram_texts: np.ndarray
-
-
-class KneserNeyModels:
-    """Interpolated bigram models; row 0 of every table is the ordinary one, row 1 the toxic one."""
-
-    def __init__(self, counts: NgramCounts, without_fold: int | None = None):
-        """``without_fold`` hides the labels of that fold."""
-        folds = [fold for fold in range(_FOLDS) if fold != without_fold]
-        self._words = KeyIndex(counts.words)
-        self._bigrams = KeyIndex(mix(counts.firsts) + counts.seconds)
-        firsts, seconds = self._words.find(counts.firsts), self._words.find(counts.seconds)
-
-        word_texts = counts.word_texts[:, folds].sum(axis=1)
-        overall = (word_texts[:, 1].sum() + 1) / (word_texts.sum() + 2)
-        by_word = _toxic_portion(word_texts, overall)
-        by_bigram = _toxic_portion(counts.bigram_texts[:, folds].sum(axis=1), by_word[seconds])
-        pooled = counts.bigram_texts.sum(axis=(1, 2))
-
-        # The last place of each table is for the unknown word or bigram.
-        vocabulary = len(counts.words) + 1
-        self._unigram, self._backoff = np.ones((2, 2, vocabulary), np.float32)
-        self._direct = np.zeros((2, len(firsts) + 1), np.float32)
-        if not len(counts.words):
-            return
-        for toxic in (0, 1):
-            share, words, bigrams = (p if toxic else 1 - p for p in (overall, by_word, by_bigram))
-            kept = np.append(words * (counts.continuations - _DISCOUNT), 0)
-            freed = _DISCOUNT * words.sum()
-            self._unigram[toxic] = (kept + freed / vocabulary) / (kept.sum() + freed)
-
-            rare = np.append(share * counts.rare_followers, 0)
-            totals = rare + np.bincount(firsts, bigrams * pooled, vocabulary)
-            freed = rare + np.bincount(firsts, bigrams * _DISCOUNT, vocabulary)
-            np.divide(freed, totals, out=self._backoff[toxic], where=totals > 0)
-            self._direct[toxic, :-1] = bigrams * (pooled - _DISCOUNT) / totals[firsts]
-
-    def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Each model's probability of the hashed ``words`` after ``previous``."""
-        direct = self._direct.take(self._bigrams.find(mix(previous) + words), axis=1)
-        backoff = self._backoff.take(self._words.find(previous), axis=1)
-        return direct + backoff * self._unigram.take(self._words.find(words), axis=1)
-
-    def log_ratios(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The toxic less the ordinary log-likelihood per word, 0 without words; and the numbers of words."""
-        rows, previous, words = _words_in_context(texts)
-        ordinary, toxic = self.probabilities(previous, words).astype(float)
-        lengths = np.bincount(rows, minlength=len(texts))
-        return np.bincount(rows, np.log(toxic / ordinary), len(texts)) / np.maximum(lengths, 1), lengths
-
-
-def _toxic_portion(texts: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
-    """The toxic portion of n-grams that occur in these numbers of ordinary and toxic texts."""
-    ordinary, toxic = texts.T
-    own = np.clip((toxic + 0.1 * backoff) / (ordinary + toxic + 0.1), 1e-6, 1 - 1e-6)
-    evidence = toxic * np.log(own / backoff) + ordinary * np.log((1 - own) / (1 - backoff))
-    return backoff + sigmoid(evidence - _EVIDENCE) * (own - backoff)
-
-
 @dataclass(frozen=True)
 class Calibration:
     """A logistic curve over how far a text's log ratio lies from the ``usual`` one of ordinary texts."""
@@ -124,10 +40,13 @@ class Calibration:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, ratios: np.ndarray, lengths: np.ndarray, labels: np.ndarray, prior: float) -> "Calibration":
-        ordinary = ratios[labels == 0]
-        usual = float(np.median(ordinary)) if len(ordinary) else 0.0
-        return cls(usual, *_fit_logistic_curve(cls(usual)._excess(ratios, lengths), labels, prior))
+    def fit(
+        cls, ratios: np.ndarray, lengths: np.ndarray, labels: np.ndarray, prior: float, texts: np.ndarray | None = None
+    ) -> "Calibration":
+        """``texts`` tells how many texts each entry stands for; one by default."""
+        texts = np.ones(len(labels), np.int64) if texts is None else texts
+        usual = _median(ratios[labels == 0], texts[labels == 0]) if (labels == 0).any() else 0.0
+        return cls(usual, *_fit_logistic_curve(cls(usual)._excess(ratios, lengths), labels, texts, prior))
 
     def probabilities(self, ratios: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return sigmoid(self.slope * self._excess(ratios, lengths) + self.intercept)
@@ -138,117 +57,78 @@ class Calibration:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    language_models: KneserNeyModels
+    language_models: KneserNeyModels | StoredModels
     calibration: Calibration
 
 
-def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 30_000, class_bytes: int = 10 << 20
-) -> ToxicityModel:
-    """Count the n-grams of documents with ``(doc_id, toxic)`` labels, and calibrate on held-out folds.
-
-    Of at most ``max_examples`` labelled ids, whole texts are taken until a class has ``class_bytes``
-    bytes; that bounds the size of the model. Exact and near copies of a text that the class has
-    already are passed over. Null and contradictory labels are ignored. With one class only, all
-    texts score alike, and with no labels they score one half.
-    """
-    sample, sizes = stored(labelled_sample(documents, labels, "toxic", max_examples), toxic=F.sum("label"))
-    examples = _within_budget(sample, max_examples, class_bytes)
-    discard(sample)
-    counts = count_ngrams(examples)
-
-    unseen = pa.concat_tables(
-        _labelled_ratios(examples.where(F.col("fold") == fold), KneserNeyModels(counts, without_fold=fold))
-        for fold in range(_FOLDS)
-    )
-    prior = ((sizes["toxic"] or 0) + 1) / (sizes["rows"] + 2)
-    calibration = Calibration.fit(*(column.to_numpy() for column in unseen.columns), prior)
-    return ToxicityModel(KneserNeyModels(counts), calibration)
-
-
-def _within_budget(sample: DataFrame, max_texts: int, class_bytes: int) -> DataFrame:
-    """``(text, label, fold)`` for each class's first unlike texts, in the order of their hashes."""
-    keyed = sample.withColumn("text_hash", F.xxhash64("text"))
-    summaries = with_fingerprint(keyed).select("text_hash", "label", "fingerprint", F.octet_length("text") + 1)
-    offered = summaries.distinct().orderBy("text_hash", "label").limit(max_texts).toArrow()
-    _, labels, fingerprints, sizes = (column.to_numpy() for column in offered.columns)
-
-    used, known, taken = [0, 0], [np.empty(0, np.uint64)] * 2, np.zeros(len(offered), bool)
-    for row, (label, fingerprint, size) in enumerate(zip(labels, fingerprints.view(np.uint64), sizes.tolist())):
-        if used[label] < class_bytes and (np.bitwise_count(known[label] ^ fingerprint) > _NEAR_COPY_BITS).all():
-            used[label], known[label], taken[row] = used[label] + size, np.append(known[label], fingerprint), True
-
-    chosen = sample.sparkSession.createDataFrame(offered.select(["text_hash", "label"]).filter(taken))
-    examples = keyed.join(F.broadcast(chosen), chosen.columns, "left_semi").distinct()
-    return stored(examples.select("text", "label", F.pmod("text_hash", F.lit(_FOLDS)).alias("fold")))[0]
+def train_toxicity_model(documents: DataFrame, labels: DataFrame, *, class_bytes: int = CLASS_BYTES) -> ToxicityModel:
+    """Count the n-grams of all documents with ``(doc_id, toxic)`` labels, and calibrate on held-out folds.
 
+    Exact and near copies within a class count once. Null and contradictory labels are ignored. With
+    one class only, all texts score alike, and with no labels they score one half.
 
-def _labelled_ratios(examples: DataFrame, models: KneserNeyModels) -> pa.Table:
-    """The examples' log ratios, lengths and labels, in an order that no partitioning changes."""
-    shared = examples.sparkSession.sparkContext.broadcast(models)
-    scored = map_texts(examples, lambda chunk: shared.value.log_ratios(chunk["text"]), "ratio double, words bigint")
-    table = scored.select("ratio", "words", "label").toArrow()
-    return table.sort_by([(name, "ascending") for name in table.column_names])
-
-
-def count_ngrams(examples: DataFrame) -> NgramCounts:
-    """Count the words and bigrams of ``(text, label, fold)`` rows."""
-    cell = (2 * F.col("fold") + F.col("label")).alias("cell")
-    texts = F.array(*(F.count_if(F.col("cell") == cell).cast("int") for cell in range(2 * _FOLDS)))
-    listed = map_texts(examples, _distinct_bigrams, "bigrams array<struct<previous: bigint, word: bigint>>")
-    bigrams, _ = stored(
-        listed.select(cell, F.inline("bigrams"))
-        .groupBy("previous", "word")
-        .agg(F.when(F.count("*") > 1, texts).alias("texts"))
+    About ``class_bytes`` of each class's model are held in memory; the scores do not depend on it.
+    Models that fit can be pickled. Larger ones lie in a scratch table of this Spark application.
+    """
+    if class_bytes < 0:
+        raise ValueError("class_bytes must not be negative")
+    agreed, size = stored(
+        labels.where(F.col("toxic").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min("toxic").alias("least"), F.max("toxic").alias("label"))
+        .where("least = label")
+        .select("doc_id", F.col("label").cast("int"))
     )
-    continuations = bigrams.groupBy("word").agg(F.count("*").alias("continuations"))
-    followers = bigrams.where("texts IS NULL").groupBy(F.col("previous").alias("word")).count()
-    words = (
-        listed.select(cell, F.explode(F.array_distinct("bigrams.word")).alias("word"))
-        .groupBy("word")
-        .agg(texts.alias("texts"))
-        .join(continuations, "word")
-        .join(followers, "word", "left")
-        .fillna(0)
+    texts = documents.select("doc_id", whole_text())
+    if fits_broadcast(documents.sparkSession, size["rows"], 0):
+        labelled = texts.join(F.broadcast(agreed), "doc_id")
+    else:
+        same_type = F.col("doc_id").try_cast(texts.schema["doc_id"].dataType)
+        labelled = lookup(texts, agreed.withColumn("doc_id", same_type), "doc_id", "inner")
+    examples, sizes = unlike_examples(labelled.drop("doc_id"))
+
+    counts = count_ngrams(examples, class_bytes)
+    if isinstance(counts, NgramTables):
+        without_fold = StoredModels(counts, class_bytes // NGRAM_BYTES).without_fold
+        discard(counts.words, counts.bigrams)
+    else:
+        without_fold = partial(KneserNeyModels, counts)
+
+    unseen = (without_fold(n).with_log_ratio(examples.where(F.col("fold") == n), "words") for n in range(FOLDS))
+    calibration = _calibrate(reduce(DataFrame.union, unseen), (sizes["positives"] + 1) / (sizes["rows"] + 2))
+    discard(agreed, examples)
+    return ToxicityModel(without_fold(None), calibration)
+
+
+def _calibrate(unseen: DataFrame, prior: float) -> Calibration:
+    """Fit the curve to all examples, through the means of a fine histogram whose size they do not affect."""
+    strength = F.floor(100 * F.asinh(F.col("log_ratio") / _LINEAR_RANGE) + 0.5)
+    trust = F.floor(50 * F.col("words") / (F.col("words") + _PRIOR_WORDS))
+    cells = (
+        unseen.groupBy("label", strength.alias("strength"), trust.alias("trust"))
+        .agg(F.avg("log_ratio"), F.avg("words"), F.count("*"))
         .toArrow()
-        .sort_by("word")
-    )
-    common = bigrams.where("texts IS NOT NULL AND previous != 0").toArrow()
-    common = common.sort_by([("previous", "ascending"), ("word", "ascending")])
-
-    def hashes(table: pa.Table, name: str) -> np.ndarray:
-        return table[name].to_numpy().view(np.uint64)
-
-    def by_fold_and_class(table: pa.Table) -> np.ndarray:
-        return table["texts"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS, 2)
-
-    return NgramCounts(
-        words=hashes(words, "word"),
-        word_texts=by_fold_and_class(words),
-        continuations=words["continuations"].to_numpy(),
-        rare_followers=words["count"].to_numpy(),
-        firsts=hashes(common, "previous"),
-        seconds=hashes(common, "word"),
-        bigram_texts=by_fold_and_class(common),
+        .sort_by([(name, "ascending") for name in ("label", "strength", "trust")])
     )
+    labels, _, _, ratios, lengths, texts = (column.to_numpy() for column in cells.columns)
+    return Calibration.fit(ratios, lengths, labels, prior, texts)
 
 
-def _distinct_bigrams(chunk: pa.RecordBatch) -> list[pa.Array]:
-    rows, previous, words = _words_in_context(chunk["text"])
-    firsts = np.sort(np.unique(mix(mix(previous) + words) + rows.view(np.uint64), return_index=True)[1])
-    bigrams = [previous[firsts].view(np.int64), words[firsts].view(np.int64)]
-    offsets = np.searchsorted(rows[firsts], np.arange(len(chunk) + 1))
-    return [as_lists(offsets, pa.StructArray.from_arrays(bigrams, ["previous", "word"]))]
+def _median(values: np.ndarray, counts: np.ndarray) -> float:
+    order, middle = np.argsort(values), [(counts.sum() - 1) // 2, counts.sum() // 2]
+    return float(values[order[np.searchsorted(np.cumsum(counts[order]), middle, "right")]].mean())
 
 
-def _fit_logistic_curve(evidence: np.ndarray, labels: np.ndarray, prior: float) -> tuple[float, float]:
+def _fit_logistic_curve(
+    evidence: np.ndarray, labels: np.ndarray, texts: np.ndarray, prior: float
+) -> tuple[float, float]:
     """Platt scaling by Newton's method, with the classes weighted back to the toxic share ``prior``."""
-    sizes = np.bincount(labels, minlength=2)
+    sizes = np.bincount(labels, texts, 2)
     curve = np.array([0.0, np.log(prior / (1 - prior))])
     if not sizes.all():
         return tuple(curve.tolist())
     inputs = np.column_stack([evidence, np.ones(len(labels))])
-    weights = (np.array([1 - prior, prior]) / sizes)[labels]
+    weights = (np.array([1 - prior, prior]) / sizes)[labels] * texts
     targets = np.array([1 / (sizes[0] + 2), 1 - 1 / (sizes[1] + 2)])[labels]
     strides = 0.5 ** np.arange(12)
     for _ in range(50):
@@ -267,11 +147,13 @@ def with_toxicity_score(documents: DataFrame, model: ToxicityModel) -> DataFrame
     A null text, or one without words, has the ratio 0 and the score of a typical ordinary text.
     Each row is judged alone and whole, whatever its id, so repeated rows get equal results and no
     rows give no rows. Of the caller's columns, only those with the new names are replaced.
+    A model that lies in a table reads the rows several times, so pass a scan or a stored table.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    calibration, words = model.calibration, unused_name()
 
-    def scores(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        ratios, lengths = shared.value.language_models.log_ratios(chunk["text"])
-        return [ratios, shared.value.calibration.probabilities(ratios, lengths)]
+    @F.arrow_udf("double")
+    def score(ratios: pa.Array, lengths: pa.Array) -> pa.Array:
+        return pa.array(calibration.probabilities(ratios.to_numpy(), lengths.to_numpy()))
 
-    return map_texts(documents, scores, "log_ratio double, score double")
+    judged = model.language_models.with_log_ratio(documents, words)
+    return with_fields(judged, F.struct(score("log_ratio", words).alias("score"))).drop(words)
