@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose
+from tests.support import parquet_writes
 from wikisift.llm import queries
 from wikisift.llm.arrays import sigmoid
 from wikisift.llm.corpus import in_fold, labelled_sample, read_corpus_table
 from wikisift.llm.kneser_ney import StoredModels
+from wikisift.llm.ngram_counts import FOLDS
 from wikisift.llm.quality_model import Network, train_quality_model, with_quality_score
 from wikisift.llm.toxicity import Calibration, KneserNeyModels, count_ngrams, train_toxicity_model, with_toxicity_score
 from wikisift.llm.word_vectors import learn_word_vectors
@@ -150,6 +152,24 @@ def test_models_in_a_table_score_like_those_in_memory(spark, as_if_large):
     assert np.array(found) == pytest.approx(np.array(expected), abs=1e-5)
 
 
+def test_one_lookup_of_each_text_serves_calibration_and_scores(spark):
+    def scores(rows, model):
+        scored = with_toxicity_score(rows, model).orderBy("doc_id", "text")
+        return np.array(scored.select("log_ratio", "score").collect())
+
+    texts = [insulting(n, 60) if n % 5 == 0 else prose(n, 60) for n in range(150)]
+    docs, others = documents(spark, [*enumerate(texts, 10), *ODD_ROWS]), documents(spark, [insulting("new", 60), None])
+    labels = label_table(spark, [(n, int(n % 5 == 0)) for n in range(120)] + [(None, 1), (7, 0), (11, 1), (130, None)])
+    with parquet_writes() as written:
+        in_table = train_toxicity_model(docs, labels, class_bytes=4000, will_score=True)
+        found = scores(docs, in_table)
+    assert sum(rows.columns[0] == "text_hash" for rows in written) == FOLDS
+
+    in_memory = train_toxicity_model(docs, labels)
+    assert found == pytest.approx(scores(docs, in_memory), abs=1e-5)
+    assert scores(others, in_table) == pytest.approx(scores(others, in_memory), abs=1e-5)
+
+
 def test_calibration_counts_an_entry_once_for_each_of_its_texts():
     draw = np.random.default_rng(0)
     labels, lengths, texts = draw.integers(2, size=200), draw.integers(500, size=200), draw.integers(1, 9, 200)

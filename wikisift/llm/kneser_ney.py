@@ -29,6 +29,7 @@ from wikisift.llm.ngram_counts import (
     NgramCounts,
     NgramTables,
     by_fold_and_class,
+    fold_of_text,
     hashes,
     ngram_keys,
     parcels,
@@ -50,6 +51,7 @@ _FOLLOWERS = [f"{name}_{part}" for name in ("bigrams", "texts") for part in rang
 _END = np.uint64(0)
 _SHARD_WEIGHTS = 1_000_000
 _PARCEL_DDL = "shard int, key array<bigint>"
+_ASKED_DDL = f"{_PARCEL_DDL}, text_hash array<bigint>, words array<bigint>"
 
 
 class KneserNeyModels:
@@ -129,6 +131,8 @@ class StoredModels:
         is_frequent = F.col("texts") > int(left_over[:, 0].max(initial=0))
         self._frequent, self._rare = self._weights.where(is_frequent).toArrow(), self._weights.where(~is_frequent)
         self._least_shards = math.ceil(left_over[:, 1].sum() / _SHARD_WEIGHTS)
+        # The stored ratios that ``look_ahead`` found, by view and by the rows that they are for.
+        self._ready: dict[tuple[int, DataFrame], list[DataFrame]] = {}
 
     def without_fold(self, fold: int | None) -> "StoredModels":
         """The models that the labels of the other folds give."""
@@ -136,38 +140,69 @@ class StoredModels:
         models._view = FOLDS if fold is None else fold
         return models
 
+    def look_ahead(self, documents: DataFrame, folds: list[DataFrame]) -> None:
+        """Prepare ``with_log_ratio`` for ``documents``, and for each of the ``folds`` without its own labels.
+
+        The folds hold examples from ``documents``, so an n-gram is sent once and fetches both its weights.
+        """
+        texts, parts = _hashed_texts(documents), []
+        for fold, examples in enumerate(folds):
+            parts += self._ratios([fold, FOLDS], [texts.where(fold_of_text() == fold)])
+            self._ready[fold, examples] = [parts[fold]]
+        self._ready[FOLDS, documents] = parts
+
     def with_log_ratio(self, documents: DataFrame, words: str) -> DataFrame:
         """Add ``log_ratio``, and the number of words under the name ``words``. The rows are read several times."""
-        spark, weight, key = documents.sparkSession, _WEIGHTS[self._view], unused_name()
-        index, weights = KeyIndex(hashes(self._frequent, "key")), np.append(self._frequent[weight].to_numpy(), 0)
-        frequent = spark.sparkContext.broadcast((index, weights, self._unknown[self._view]))
+        parts = self._ready.get((self._view, documents))
+        if parts is None:
+            # A single fold is no larger than a portion.
+            texts, portions = _hashed_texts(documents), PORTIONS if self._view == FOLDS else 1
+            portion = F.pmod("text_hash", F.lit(portions))
+            parts = self._ratios([self._view], [texts.where(portion == number) for number in range(portions)])
+
+        key, ratio = unused_name(), unused_name()
+        ratios = reduce(DataFrame.union, parts).select("text_hash", f"ratio_{self._view}", "words")
+        judged = lookup(documents.withColumn(key, F.xxhash64(whole_text())), ratios.toDF(key, ratio, words), key)
+        return judged.withColumn("log_ratio", F.col(ratio)).drop(key, ratio)
+
+    def _ratios(self, views: list[int], portions: list[DataFrame]) -> list[DataFrame]:
+        """For each portion of hashed texts, a stored table of ``text_hash``, each view's ratio and ``words``."""
+        spark, weights, evidence = self._weights.sparkSession, _named("weight", views), _named("evidence", views)
+        held = [np.append(self._frequent[name].to_numpy(), np.float32(0)) for name in weights]
+        frequent = spark.sparkContext.broadcast((KeyIndex(hashes(self._frequent, "key")), held, self._unknown[views]))
         shards = max(self._least_shards, shuffle_partitions(spark) // PORTIONS, spark.sparkContext.defaultParallelism)
-        rare = self._rare.select("key", F.col(weight).alias("weight")).mapInArrow(
-            partial(_deal_weights, shards), f"{_PARCEL_DDL}, weight array<float>"
+        # A second weight makes the table a third larger; further shards take that up, so tasks do not grow.
+        shards += math.ceil(self._least_shards * (len(views) - 1) / 3)
+        rare = self._rare.select("key", *weights).mapInArrow(
+            partial(_deal_weights, shards), ", ".join([_PARCEL_DDL, *(f"{name} array<float>" for name in weights)])
         )
-        texts = documents.select(whole_text()).withColumn("text_hash", F.xxhash64("text"))
-        # A single fold is no larger than a portion.
-        portions, parts = PORTIONS if self._view == FOLDS else 1, []
-        for portion in range(portions):
-            asked = texts.where(F.pmod("text_hash", F.lit(portions)) == portion).mapInArrow(
-                partial(_weigh_frequent, frequent, shards),
-                f"{_PARCEL_DDL}, text_hash array<bigint>, evidence array<double>, words array<bigint>",
-            )
+        schema = ", ".join([_ASKED_DDL, *(f"{name} array<double>" for name in evidence)])
+        per_word = [F.sum(name) / F.greatest(F.sum("words"), F.lit(1)) for name in evidence]
+        parts = []
+        for texts in portions:
             sums = (
-                asked.unionByName(rare, allowMissingColumns=True)
+                texts.mapInArrow(partial(_weigh_frequent, frequent, shards, views), schema)
+                .unionByName(rare, allowMissingColumns=True)
                 .repartitionById(shards, "shard")
-                .sortWithinPartitions(F.isnull("weight"))
-                .mapInArrow(_weigh_rare, "text_hash bigint, evidence double, words bigint")
+                .sortWithinPartitions(F.isnull(weights[0]))
+                .mapInArrow(
+                    partial(_weigh_rare, views),
+                    ", ".join(["text_hash bigint, words bigint", *(f"{name} double" for name in evidence)]),
+                )
                 .groupBy("text_hash")
-                .agg((F.sum("evidence") / F.greatest(F.sum("words"), F.lit(1))).alias("ratio"), F.max("words"))
+                .agg(*per_word, F.max("words"))
             )
-            parts.append(stored(sums.toDF("text_hash", "ratio", "words"))[0])
+            parts.append(stored(sums.toDF("text_hash", *_named("ratio", views), "words"))[0])
         frequent.unpersist()
+        return parts
 
-        ratio = unused_name()
-        keyed = documents.withColumn(key, F.xxhash64(whole_text()))
-        judged = lookup(keyed, reduce(DataFrame.union, parts).toDF(key, ratio, words), key)
-        return judged.withColumn("log_ratio", F.col(ratio)).drop(key, ratio)
+
+def _hashed_texts(documents: DataFrame) -> DataFrame:
+    return documents.select(whole_text()).withColumn("text_hash", F.xxhash64("text"))
+
+
+def _named(column: str, views: list[int]) -> list[str]:
+    return [f"{column}_{view}" for view in views]
 
 
 @dataclass(frozen=True)
@@ -282,12 +317,14 @@ def _bigram_weights(totals: _Totals, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _deal_weights(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield parcels(hashes(batch, "key") % shards, key=batch["key"].to_numpy(), weight=batch["weight"].to_numpy())
+        yield parcels(hashes(batch, "key") % shards, **{name: batch[name].to_numpy() for name in batch.schema.names})
 
 
-def _weigh_frequent(frequent: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parcels of the texts' ``evidence`` from the broadcast weights, and of the ``key`` of every other n-gram."""
-    index, weights, unknown = frequent.value
+def _weigh_frequent(
+    frequent: Broadcast, shards: int, views: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Parcels of the texts' evidence from the broadcast weights, and of the ``key`` of every other n-gram."""
+    (index, weights, unknown), names = frequent.value, _named("evidence", views)
 
     def weigh(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         rows, previous, words = words_in_context(chunk["text"])
@@ -295,37 +332,39 @@ def _weigh_frequent(frequent: Broadcast, shards: int, batches: Iterator[pa.Recor
         lasts = np.cumsum(lengths)[lengths > 0] - 1
         keys = np.concatenate([ngram_keys(ALONE, words), ngram_keys(previous, words), ngram_keys(words[lasts], _END)])
         rows, places = np.concatenate([rows, rows, rows[lasts]]), index.find(keys)
-        evidence = np.bincount(rows, weights[places], len(chunk)) + unknown * lengths
+        evidence = [np.bincount(rows, own[places], len(chunk)) + base * lengths for own, base in zip(weights, unknown)]
         others = np.flatnonzero(places == index.missing)
-        return evidence, lengths, keys[others], chunk["text_hash"].to_numpy()[rows[others]]
+        return lengths, keys[others], chunk["text_hash"].to_numpy()[rows[others]], *evidence
 
-    kinds = {"key": pa.int64(), "text_hash": pa.int64(), "evidence": pa.float64(), "words": pa.int64()}
+    kinds = dict.fromkeys(["key", "text_hash", "words"], pa.int64()) | dict.fromkeys(names, pa.float64())
     schema = pa.schema({"shard": pa.int32()} | {name: pa.list_(kind) for name, kind in kinds.items()})
     for parcel in chunks(batches, PARCEL_BYTES):
-        evidence, lengths, keys, askers = map(np.concatenate, zip(*map(weigh, chunks([parcel]))))
+        lengths, keys, askers, *evidence = map(np.concatenate, zip(*map(weigh, chunks([parcel]))))
         texts = parcel["text_hash"].to_numpy()
         for rows in (
-            parcels((texts >> 8) % shards, text_hash=texts, evidence=evidence, words=lengths),
+            parcels((texts >> 8) % shards, text_hash=texts, words=lengths, **dict(zip(names, evidence))),
             parcels(keys % shards, key=keys.view(np.int64), text_hash=askers),
         ):
             given = dict(zip(rows.schema.names, rows.columns))
             yield pa.record_batch([given.get(field.name, pa.nulls(len(rows), field.type)) for field in schema], schema)
 
 
-def _weigh_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _weigh_rare(views: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parts of the texts' evidence, from a shard's parcels. Those with its weights come first."""
 
     def values(rows: pa.RecordBatch, name: str) -> np.ndarray:
         return pc.list_flatten(rows[name]).to_numpy()
 
-    names, keys, weights, index = ["text_hash", "evidence", "words"], [], [], None
+    names, weight_names = ["text_hash", "words", *_named("evidence", views)], _named("weight", views)
+    keys, weights, index = [], [], None
     for batch in batches:
         if index is None:
-            keys.append(values(batch.filter(batch["weight"].is_valid()), "key"))
-            weights.append(values(batch, "weight"))
-            if not batch["weight"].null_count:
+            dealt = batch[weight_names[0]]
+            keys.append(values(batch.filter(dealt.is_valid()), "key"))
+            weights.append([values(batch, name) for name in weight_names])
+            if not dealt.null_count:
                 continue
-            index, weights = KeyIndex(np.concatenate(keys).view(np.uint64)), np.concatenate(weights, dtype=float)
+            index, weights = KeyIndex(np.concatenate(keys).view(np.uint64)), list(map(np.concatenate, zip(*weights)))
         weighed = batch.filter(batch["words"].is_valid())
         yield pa.record_batch([values(weighed, name) for name in names], names)
 
@@ -333,5 +372,5 @@ def _weigh_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = index.find(values(asked, "key").view(np.uint64))
         known = np.flatnonzero(places != index.missing)
         texts = pa.array(values(asked, "text_hash")[known]).dictionary_encode()
-        evidence = np.bincount(texts.indices.to_numpy(), weights[places[known]]).astype(float)
-        yield pa.record_batch([texts.dictionary, evidence, np.zeros(len(evidence), np.int64)], names)
+        evidence = [np.bincount(texts.indices.to_numpy(), own[places[known]]).astype(float) for own in weights]
+        yield pa.record_batch([texts.dictionary, np.zeros(len(texts.dictionary), np.int64), *evidence], names)

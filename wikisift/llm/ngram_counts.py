@@ -8,7 +8,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikisift.llm.arrays import GOLDEN, as_lists, hashed_words, mix
@@ -67,6 +67,11 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
 
 
+def fold_of_text() -> Column:
+    """The fold that a text with this ``text_hash`` lies in if it is an example."""
+    return F.pmod("text_hash", F.lit(FOLDS))
+
+
 def unlike_examples(labelled: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Stored ``(text, label, fold)`` rows without copies, and the numbers of ``rows`` and ``positives`` given.
 
@@ -86,7 +91,7 @@ def unlike_examples(labelled: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     )
     if fits_broadcast(texts.sparkSession, sizes["rows"], 0):
         originals = F.broadcast(originals)
-    fold = F.pmod("text_hash", F.lit(FOLDS)).alias("fold")
+    fold = fold_of_text().alias("fold")
     examples, _ = stored(texts.join(originals, "number", "left_semi").select("text", "label", fold))
     discard(texts)
     return examples, sizes

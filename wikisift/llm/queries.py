@@ -72,7 +72,7 @@ def token_file_contents(
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic; a fifth of the labels is held out of training."""
     documents = _texts(spark, data_dir)
-    model = train_toxicity_model(documents, _training_labels(spark, data_dir))
+    model = train_toxicity_model(documents, _training_labels(spark, data_dir), will_score=True)
     return _predictions(with_toxicity_score(documents, model), 0.5, "log_ratio")
 
 

@@ -61,7 +61,9 @@ class ToxicityModel:
     calibration: Calibration
 
 
-def train_toxicity_model(documents: DataFrame, labels: DataFrame, *, class_bytes: int = CLASS_BYTES) -> ToxicityModel:
+def train_toxicity_model(
+    documents: DataFrame, labels: DataFrame, *, class_bytes: int = CLASS_BYTES, will_score: bool = False
+) -> ToxicityModel:
     """Count the n-grams of all documents with ``(doc_id, toxic)`` labels, and calibrate on held-out folds.
 
     Exact and near copies within a class count once. Null and contradictory labels are ignored. With
@@ -69,6 +71,9 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, *, class_bytes
 
     About ``class_bytes`` of each class's model are held in memory; the scores do not depend on it.
     Models that fit can be pickled. Larger ones lie in a scratch table of this Spark application.
+
+    Set ``will_score`` if this very DataFrame, a scan or a stored table, goes to ``with_toxicity_score``
+    next. A model in a table then looks its n-grams up once, for the calibration and the scores alike.
     """
     if class_bytes < 0:
         raise ValueError("class_bytes must not be negative")
@@ -88,13 +93,17 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, *, class_bytes
     examples, sizes = unlike_examples(labelled.drop("doc_id"))
 
     counts = count_ngrams(examples, class_bytes)
+    folds = [examples.where(F.col("fold") == n) for n in range(FOLDS)]
     if isinstance(counts, NgramTables):
-        without_fold = StoredModels(counts, class_bytes // NGRAM_BYTES).without_fold
+        models = StoredModels(counts, class_bytes // NGRAM_BYTES)
         discard(counts.words, counts.bigrams)
+        if will_score:
+            models.look_ahead(documents, folds)
+        without_fold = models.without_fold
     else:
         without_fold = partial(KneserNeyModels, counts)
 
-    unseen = (without_fold(n).with_log_ratio(examples.where(F.col("fold") == n), "words") for n in range(FOLDS))
+    unseen = (without_fold(n).with_log_ratio(fold, "words") for n, fold in enumerate(folds))
     calibration = _calibrate(reduce(DataFrame.union, unseen), (sizes["positives"] + 1) / (sizes["rows"] + 2))
     discard(agreed, examples)
     return ToxicityModel(without_fold(None), calibration)
