@@ -13,7 +13,7 @@ from wikisift.jobs.loads import DailyViews, PageSnapshot
 from wikisift.plans.sql import equivalent_sql
 from wikisift.sources import filesystem
 from wikisift.sources.scratch import discard, materialize, shared_folder
-from wikisift.sources.stored_tables import AppendTable, CombiningTable, KeyedTable
+from wikisift.sources.stored_tables import AppendTable, CombiningTable, DailyLog, KeyedTable
 from wikisift.sources.tables import in_batches, read_table, read_tables
 
 SQL = equivalent_sql()
@@ -66,6 +66,14 @@ def test_combining_table_adds_up_across_compactions(spark, folder):
     assert len(table.unused_folders()) == 3
 
 
+def test_a_daily_log_returns_only_the_added_rows_even_after_a_merge_or_a_replay(spark, folder):
+    table = DailyLog(spark, folder, "id bigint, dt date", fan_in=2)
+    for number in (0, 1, 1):
+        rows = spark.range(number, number + 1).selectExpr("DATE '2024-03-10' AS dt", "id")
+        assert_rows(table.append_and_read(f"batch-{number}", rows), [(number, date(2024, 3, 10))])
+    assert table.read().count() == 2
+
+
 def test_reopening_reads_one_commit_and_few_folders_yet_knows_every_batch(spark, folder):
     table = AppendTable(spark, folder, "id bigint", fan_in=3)
     for number in range(11):

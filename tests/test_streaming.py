@@ -222,3 +222,29 @@ def test_edits_meet_their_views_whichever_comes_first(feed):
     ]
     job = feed(EditExposure, ["revisions", "pageviews"], batches, stop_at=2)
     assert_rows(job.read(), [(1, "A", at(150), 3, 10), (2, "A", at(180), 3, 24)])
+
+
+def test_a_batch_of_edits_and_views_is_read_once(spark, tmp_path, folder):
+    rows = [edit(1, 150), view(150, 2), view(160, 3)]
+    streams = []
+    for name in ("revisions", "pageviews"):
+        table(spark, name, [row for target, row in rows if target == name]).write.parquet(f"{tmp_path}/{name}")
+        streams.append(stream_table(spark, f"{tmp_path}/{name}", name))
+    job = EditExposure(spark, folder)
+    query = job.start(*streams)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+    assert_rows(job.read(), [(1, "A", at(150), 2, 5)])
+
+
+def test_views_of_a_new_day_reach_the_edits_before_midnight_among_odd_rows(feed):
+    midnight = 24 * 60
+    timeless = "revisions", edit(3, 0)[1] | {"ts": None}
+    batches = [
+        [edit(1, midnight - 10), edit(1, midnight - 10), edit(2, midnight - 10, title=None), timeless],
+        [],
+        [view(midnight + 5, 2), view(midnight + 5, 2), view(midnight + 5, None), view(midnight + 5, 8, None)],
+        [edit(4, 3 * midnight, title=""), view(3 * midnight, 0, "")],
+    ]
+    job = feed(EditExposure, ["revisions", "pageviews"], batches)
+    assert_rows(job.read(), [(1, "A", at(midnight - 10), 2, 4), (4, "", at(3 * midnight), 1, 0)])

Edit exposure: read each batch of the feeds once

Symptom: stream_edit_exposure read every arriving file three times, and the batch's own edits twice more.
Evidence: three stages per batch scanned both feeds: to store the events, to list the touched days, and to join all touched titles with the edits.
Fix: the job goes on from the events that it has just stored. New edits need no join, and touched titles are read only for days that reach a day stored before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 872 -> 766 s, shuffle 3.17 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.37 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3371 -> 2946 s, shuffle 18.83 -> 17.75 GB, spill 10.81 -> 10.01 GB, read 30.86 -> 20.26 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 776 -> 738 s, shuffle 2.84 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.09 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -168,6 +168,31 @@ class AppendTable(StoredTable):
         self._add(batch, rows.select(self.columns), details)
 
 
+class DailyLog(AppendTable):
+    """A growing table laid out by its ``dt`` column, for jobs that go on working with the rows they add."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fan_in: int = 8):
+        super().__init__(spark, path, schema, by_day=True, fan_in=fan_in)
+        self._writes: list[dict[str, str]] = []
+
+    def append_and_read(self, batch: str | None, rows: DataFrame) -> DataFrame:
+        """``append`` the rows and return them: from their new files, unless the table had the batch before."""
+        self._writes = []
+        self.append(batch, rows)
+        if not self._writes:
+            return rows.select(self.columns)
+        # A second write is a merge with older rows.
+        return self._scan({part: [(folder, 1)] for part, folder in self._writes[0].items()})
+
+    def has_day(self, day: Column) -> Column:
+        """Whether the table has rows of ``day``. No file is opened for it."""
+        return F.find_in_set(F.concat(F.lit("dt="), day.cast("string")), F.lit(",".join(self._parts))) > 0
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        self._writes.append(super()._write(rows))
+        return self._writes[-1]
+
+
 class DailyTable(StoredTable):
     """A table laid out by its ``dt`` column, in which a batch replaces whole days."""
 

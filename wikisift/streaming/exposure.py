@@ -5,6 +5,7 @@ task, and its watermark would make the result depend on how the feeds interleave
 go into one table of events, and edits read their totals off a running sum of the counts.
 """
 
+from copy import copy
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from wikisift.analytics.traffic import countable, in_scope
 from wikisift.functions.times import days_from_to, epoch_micros, micros, slot_number
 from wikisift.operators.skew import lookup
 from wikisift.settings import ViewScope
-from wikisift.sources.stored_tables import AppendTable, KeyedTable, days_of
+from wikisift.sources.stored_tables import DailyLog, KeyedTable, days_of
 from wikisift.streaming import runner
 from wikisift.streaming.traffic import ALLOWED_DELAY, is_late
 
@@ -28,7 +29,7 @@ class EditExposure(runner.StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = timedelta(hours=1)):
         self._folder, self._period = folder, period
-        self._events = AppendTable(spark, f"{folder}/events", f"{self._EVENTS}, dt date", by_day=True)
+        self._events = DailyLog(spark, f"{folder}/events", f"{self._EVENTS}, dt date")
         self._table = KeyedTable(spark, f"{folder}/edits", self._EVENTS, ["revid"])
 
     def start(
@@ -53,12 +54,11 @@ class EditExposure(runner.StreamJob):
         events = rows.groupBy("revid", "title", "ts", ts.cast("date").alias("dt")).agg(
             F.count("views").alias("matches"), F.sum("views").alias("views")
         )
-        self._events.append(batch, events)
+        earlier = copy(self._events)
+        events = self._events.append_and_read(batch, events)
 
         slot = slot_number(ts, self._period)
-        touched = rows.select("title", days_from_to(ts - period, ts)).distinct()
-        edits = self._events.read(days_of(touched)).where("revid IS NOT NULL")
-        edits = lookup(edits, touched, ["title", "dt"], "left_semi").distinct().withColumn("slot", slot)
+        edits = _edits(events).unionByName(self._touched_edits(earlier, events)).distinct().withColumn("slot", slot)
         with runner.cached(edits):
             counts = self._events.read(days_of(edits.select(days_from_to(ts, ts + period))))
             counts = counts.where("revid IS NULL").withColumn("slot", slot)
@@ -66,6 +66,19 @@ class EditExposure(runner.StreamJob):
             counts = lookup(counts, needed, ["title", "slot"], "left_semi")
             self._table.upsert(batch, _totals_after(edits, counts, micros(self._period)))
 
+    def _touched_edits(self, earlier: DailyLog, events: DataFrame) -> DataFrame:
+        """The ``earlier`` edits whose totals the new ``events`` may change."""
+        ts, day, period = F.col("ts"), F.col("dt"), F.lit(self._period)
+        # This depends on the day alone, so the files of days that reach no earlier one are not read.
+        reached = F.sequence((day.cast("timestamp_ntz") - period).cast("date"), day)
+        near = events.where(F.exists(reached, earlier.has_day))
+        touched = near.select("title", days_from_to(ts - period, ts)).distinct()
+        return lookup(_edits(earlier.read(days_of(touched))), touched, ["title", "dt"], "left_semi")
+
+
+def _edits(events: DataFrame) -> DataFrame:
+    return events.where("revid IS NOT NULL AND title IS NOT NULL")
+
 
 def _totals_after(edits: DataFrame, counts: DataFrame, period: int) -> DataFrame:
     # A count at time t belongs to the edits after t - period, up to t. In the slot before its own
