@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, page, settings, stop_at_commit, table, write_chunk
+from tests.support import assert_rows, page, parquet_writes, settings, stop_at_commit, table, write_chunk
 from wikisift.sources.dumps import stream_dump
 from wikisift.sources.tables import stream_table
 from wikisift.streaming.crawl import FetchHealth, TitleInsights
@@ -141,6 +141,31 @@ def test_a_title_returns_to_the_top_with_its_full_sum(spark, feed):
     assert_rows(job.read(), [(DAY, 1, "A", 5), (DAY, 2, "C", 5)])
 
 
+def test_top_lists_are_ranked_without_reading_the_new_totals_back(spark, feed):
+    titles = spark.createDataFrame([["A"]], "title string")
+    with parquet_writes() as written:
+        job = feed(LiveTopTitles, ["pageviews"], [[view(0, 3, "A", "en.pedia")]], titles)
+    (lists,) = (rows for rows in written if "rank" in rows.columns)
+    assert not any("/totals/" in file for file in lists.inputFiles())
+    assert_rows(job.read(), [(DAY, 1, "A", 3)])
+
+
+def test_top_lists_pass_over_nulls_and_follow_repeated_and_negative_counts(spark, feed):
+    def views(*counts):
+        return [view(0, count, title, "en.pedia") for title, count in counts]
+
+    titles = spark.createDataFrame([["A"], ["B"], ["C"], [""], [None]], "title string")
+    dayless = "pageviews", view(0, 99, "A", "en.pedia")[1] | {"dt": None}
+    batches = [
+        [*views(("A", 4), ("A", 4), ("B", 5), ("B", None), (None, 99), ("", 99)), dayless],
+        [*views(("C", 2)), dayless],
+        [],
+        views(("B", -4)),
+    ]
+    job = feed(lambda *place: LiveTopTitles(*place, k=2), ["pageviews"], batches, titles)
+    assert_rows(job.read(), [(DAY, 1, "A", 8), (DAY, 2, "C", 2)])
+
+
 def test_an_old_edit_raises_the_count_and_a_copy_does_not(feed):
     batches = [[edit(5, 0), edit(3, 150, title="Moved")], [edit(9, -90_000, title="Old"), edit(5, 0)]]
     assert_rows(feed(PageEditCounts, ["revisions"], batches).read(), [(1, "Moved", 3, 3, at(150))])

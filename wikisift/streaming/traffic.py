@@ -66,7 +66,7 @@ class LiveTopTitles(runner.StreamJob):
     """Keeps each day's most viewed titles that exist in a dump.
 
     All totals are kept, by day, so a title that drops out and returns has its full sum. A batch
-    reads and re-ranks only the days that it touches. A title is looked up in the dump when it first
+    reads and re-ranks only the days that it touches, once. A title is looked up in the dump when it first
     has the views to enter a day's list, so most batches do not read the dump at all.
     """
 
@@ -92,29 +92,36 @@ class LiveTopTitles(runner.StreamJob):
 
     def _add(self, batch: str, counts: DataFrame) -> None:
         with runner.cached(_daily_sums(counts.withColumn("in_dump", F.lit(None).cast("boolean")))) as added:
-            days = days_of(added)
-            if batch not in self._totals:
-                with runner.cached(self._contenders(self._totals.read(days).union(added))) as contenders:
-                    self._totals.upsert(batch, added.union(self._verdicts(contenders)))
-        self._table.upsert(batch, self._ranked(self._totals.read(days)))
+            stored = self._totals.read(days_of(added))
+            if batch in self._totals:
+                self._table.upsert(batch, self._ranked(stored))
+                return
+            # Counts without a day are stored, but belong to no list.
+            with runner.kept_on_disk(_daily_sums(stored.union(added.where("dt IS NOT NULL")))) as totals:
+                contenders = self._contenders(totals)
+                with runner.kept_on_disk(self._verdicts(contenders)) as found:
+                    judged = contenders.union(found).withColumn("views", F.lit(0))
+                    self._totals.upsert(batch, added.union(judged))
+                    self._table.upsert(batch, self._ranked(totals.union(found)))
 
     def _ranked(self, totals: DataFrame) -> DataFrame:
         return top_k(totals.where("in_dump"), ["dt"], most_viewed_first(), self._k)
 
-    def _contenders(self, counts: DataFrame) -> DataFrame:
-        """The titles that were not looked up yet and would make their day's list."""
-        totals = _daily_sums(counts)
-        last_places = self._ranked(totals).where(F.col("rank") == self._k).selectExpr("dt", "views AS needed")
+    def _contenders(self, totals: DataFrame) -> DataFrame:
+        """The totals of the titles that were not looked up yet and would make their day's list."""
+        day = F.unix_date("dt")
         # One row per day of the batch at most.
-        unjudged = totals.where("in_dump IS NULL").join(F.broadcast(last_places), "dt", "left")
-        contenders = unjudged.where("needed IS NULL OR views >= needed")
-        return contenders.selectExpr("dt", "title", "0L AS views", "false AS in_dump")
+        last_places = self._ranked(totals).where(F.col("rank") == self._k).select(day, "views").collect()
+        by_day = F.create_map(*(F.lit(value) for place in last_places for value in place))
+        needed = by_day.cast("map<int, bigint>")[day]
+        contenders = totals.where("in_dump IS NULL").where(needed.isNull() | (F.col("views") >= needed))
+        return contenders.withColumn("in_dump", F.lit(False))
 
     def _verdicts(self, contenders: DataFrame) -> DataFrame:
+        """The contenders that the dump has, marked as such."""
         if contenders.isEmpty():
-            return contenders
-        found = among(contenders, self._titles.read(), "title")
-        return contenders.union(found.withColumn("in_dump", F.lit(True)))
+            return contenders.limit(0)
+        return among(contenders, self._titles.read(), "title").withColumn("in_dump", F.lit(True))
 
 
 def _daily_sums(counts: DataFrame) -> DataFrame:
