@@ -11,7 +11,7 @@ from wikisift.llm import queries
 from wikisift.llm.arrays import sigmoid
 from wikisift.llm.corpus import in_fold, labelled_sample, read_corpus_table
 from wikisift.llm.kneser_ney import StoredModels
-from wikisift.llm.ngram_counts import FOLDS
+from wikisift.llm.ngram_counts import ALONE, FOLDS, _list_ngrams
 from wikisift.llm.quality_model import Network, train_quality_model, with_quality_score
 from wikisift.llm.toxicity import Calibration, KneserNeyModels, count_ngrams, train_toxicity_model, with_toxicity_score
 from wikisift.llm.word_vectors import learn_word_vectors
@@ -112,6 +112,15 @@ def test_both_language_models_are_distributions_after_any_word(spark):
         assert probabilities.sum(axis=1) == pytest.approx([1, 1], abs=1e-4)
 
 
+def test_ngrams_travel_in_runs_of_equal_kind_and_tally():
+    texts = [prose(n % 40, 60) for n in range(60)] + ["", " ?! "]
+    (listed,) = _list_ngrams(0, 1, 4, [pa.record_batch([texts, np.arange(len(texts)) % 6], ["text", "cell"])])
+    assert len(listed) == 4
+    for parcel in listed.to_pylist():
+        kinds = [(previous == int(ALONE), tally) for previous, tally in zip(parcel["previous"], parcel["tally"])]
+        assert kinds == sorted(kinds)
+
+
 def test_a_few_insults_mark_unseen_texts_of_any_length(spark):
     training = [insulting(n, 120) if n % 5 == 0 else prose(n, 120) for n in range(300)]
     labels = label_table(spark, [(n, int(n % 5 == 0)) for n in range(300)])

@@ -188,11 +188,15 @@ def _list_ngrams(
         order = np.argsort(tallied)
         starts = _run_starts(tallied[order])
         firsts, counts = order[starts], np.diff(starts, append=len(order))
+        tallies = (counts * _CELLS + cells[firsts]).astype(np.int32)
+        # The shuffle compresses runs of equal values, so single words go together, and equal tallies too.
+        alike = np.lexsort((tallies, previous[firsts] == ALONE))
+        firsts, tallies = firsts[alike], tallies[alike]
         yield parcels(
             keys[firsts] // portions % shards,
             previous=previous[firsts].view(np.int64),
             word=words[firsts].view(np.int64),
-            tally=(counts * _CELLS + cells[firsts]).astype(np.int32),
+            tally=tallies,
         )
 
 
