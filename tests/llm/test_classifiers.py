@@ -1,4 +1,5 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, by_id, documents, prose
-from tests.support import parquet_writes
+from tests.support import parquet_writes, settings, shuffles
 from wikisift.llm import queries
 from wikisift.llm.arrays import sigmoid
 from wikisift.llm.corpus import in_fold, labelled_sample, read_corpus_table
@@ -161,6 +162,16 @@ def test_models_in_a_table_score_like_those_in_memory(spark, as_if_large):
     assert np.array(found) == pytest.approx(np.array(expected), abs=1e-5)
 
 
+def test_words_of_a_single_text_are_not_shuffled_to_the_bigrams(spark):
+    rows = [(f"the cat w{n}", n % 2, n % 3) for n in range(30)] + [(None, 0, 0), ("", 1, 1)]
+    counts = count_ngrams(spark.createDataFrame(rows, "text string, label int, fold int"), class_bytes=0)
+    with parquet_writes() as written, patch("wikisift.llm.kneser_ney.discard"):
+        StoredModels(counts, 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sent = [sum(tasks) for rows in written[:2] for columns, tasks in shuffles(rows) if "word_texts" in columns]
+    assert sent == [2, 2]
+
+
 def test_one_lookup_of_each_text_serves_calibration_and_scores(spark):
     def scores(rows, model):
         scored = with_toxicity_score(rows, model).orderBy("doc_id", "text")

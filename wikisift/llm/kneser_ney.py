@@ -228,14 +228,17 @@ def _weigh(counts: NgramTables) -> tuple[DataFrame, np.ndarray]:
     masses = np.array(sorted(masses.groupBy("place").sum("mass").collect()))[:, 1]
     totals = _Totals(overall, *masses.reshape(2, 2, -1, 1), known + 1)
 
-    bigrams, _ = stored(lookup(counts.bigrams, counts.words.drop("rare_followers"), "word", "inner"))
+    # Much of a vocabulary occurs in one text only. Such a word is in no common bigram, so it needs no join.
+    is_common = sum(F.col("word_texts")[cell] for cell in range(2 * FOLDS)) > 1
+    common, single = counts.words.where(is_common), counts.words.where(~is_common)
+    bigrams, _ = stored(lookup(counts.bigrams, common.drop("rare_followers"), "word", "inner"))
     schema = ", ".join(["word bigint", *(f"{name} double" for name in _FOLLOWERS)])
     followers = (
         bigrams.mapInArrow(partial(_follower_counts, overall), schema)
         .groupBy("word")
         .agg(*(F.sum(name).alias(name) for name in _FOLLOWERS))
     )
-    words, _ = stored(counts.words.join(followers, "word", "left").fillna(0))
+    words, _ = stored(common.join(followers, "word", "left").unionByName(single, allowMissingColumns=True).fillna(0))
     contexts = words.where(F.col(_FOLLOWERS[0]) > 0).select(
         F.col("word").alias("previous"), "rare_followers", *_FOLLOWERS
     )
