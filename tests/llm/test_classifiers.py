@@ -184,6 +184,7 @@ def test_one_lookup_of_each_text_serves_calibration_and_scores(spark):
         in_table = train_toxicity_model(docs, labels, class_bytes=4000, will_score=True)
         found = scores(docs, in_table)
     assert sum(rows.columns[0] == "text_hash" for rows in written) == FOLDS
+    assert ["label", "fold", "text_hash"] in [rows.columns for rows in written]
 
     in_memory = train_toxicity_model(docs, labels)
     assert found == pytest.approx(scores(docs, in_memory), abs=1e-5)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikisift.llm.arrays import KeyIndex, sigmoid
@@ -131,8 +131,8 @@ class StoredModels:
         is_frequent = F.col("texts") > int(left_over[:, 0].max(initial=0))
         self._frequent, self._rare = self._weights.where(is_frequent).toArrow(), self._weights.where(~is_frequent)
         self._least_shards = math.ceil(left_over[:, 1].sum() / _SHARD_WEIGHTS)
-        # The stored ratios that ``look_ahead`` found, by view and by the rows that they are for.
-        self._ready: dict[tuple[int, DataFrame], list[DataFrame]] = {}
+        # By view and rows: how the rows name their text, and the stored ratios that ``look_ahead`` found.
+        self._ready: dict[tuple[int, DataFrame], tuple[Column, list[DataFrame]]] = {}
 
     def without_fold(self, fold: int | None) -> "StoredModels":
         """The models that the labels of the other folds give."""
@@ -143,17 +143,17 @@ class StoredModels:
     def look_ahead(self, documents: DataFrame, folds: list[DataFrame]) -> None:
         """Prepare ``with_log_ratio`` for ``documents``, and for each of the ``folds`` without its own labels.
 
-        The folds hold examples from ``documents``, so an n-gram is sent once and fetches both its weights.
+        The folds name texts of ``documents`` by ``text_hash``, so an n-gram is sent once for both its weights.
         """
         texts, parts = _hashed_texts(documents), []
         for fold, examples in enumerate(folds):
             parts += self._ratios([fold, FOLDS], [texts.where(fold_of_text() == fold)])
-            self._ready[fold, examples] = [parts[fold]]
-        self._ready[FOLDS, documents] = parts
+            self._ready[fold, examples] = F.col("text_hash"), [parts[fold]]
+        self._ready[FOLDS, documents] = F.xxhash64(whole_text()), parts
 
     def with_log_ratio(self, documents: DataFrame, words: str) -> DataFrame:
         """Add ``log_ratio``, and the number of words under the name ``words``. The rows are read several times."""
-        parts = self._ready.get((self._view, documents))
+        text_hash, parts = self._ready.get((self._view, documents), (F.xxhash64(whole_text()), None))
         if parts is None:
             # A single fold is no larger than a portion.
             texts, portions = _hashed_texts(documents), PORTIONS if self._view == FOLDS else 1
@@ -162,7 +162,7 @@ class StoredModels:
 
         key, ratio = unused_name(), unused_name()
         ratios = reduce(DataFrame.union, parts).select("text_hash", f"ratio_{self._view}", "words")
-        judged = lookup(documents.withColumn(key, F.xxhash64(whole_text())), ratios.toDF(key, ratio, words), key)
+        judged = lookup(documents.withColumn(key, text_hash), ratios.toDF(key, ratio, words), key)
         return judged.withColumn("log_ratio", F.col(ratio)).drop(key, ratio)
 
     def _ratios(self, views: list[int], portions: list[DataFrame]) -> list[DataFrame]:

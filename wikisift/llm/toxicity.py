@@ -93,6 +93,11 @@ def train_toxicity_model(
     examples, sizes = unlike_examples(labelled.drop("doc_id"))
 
     counts = count_ngrams(examples, class_bytes)
+    if will_score and isinstance(counts, NgramTables):
+        # The texts are now read from ``documents``, so their copies need not take up disk any longer.
+        hashed, _ = stored(examples.select("label", "fold", F.xxhash64("text").alias("text_hash")))
+        discard(examples)
+        examples = hashed
     folds = [examples.where(F.col("fold") == n) for n in range(FOLDS)]
     if isinstance(counts, NgramTables):
         models = StoredModels(counts, class_bytes // NGRAM_BYTES)
